@@ -1,0 +1,189 @@
+"""The two steps of a boosting pass that run inside Spark tasks.
+
+`measure` is the map side: it sums one block's gradients by tree node and bin. `deepen` is the reduce
+side: from the sums over all blocks it adds one level to the tree. Gains and leaf values are the
+second-order ones of Chen and Guestrin (2016).
+"""
+
+from __future__ import annotations
+
+import sys
+from types import SimpleNamespace
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+
+from riskframe.models.tree_arrays import NODE, is_leaf, leaves_reached
+
+# These functions travel with the tasks that use them, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# Gradients are kept on this grid. Their sums are then exact, so partitioning cannot change a model.
+_GRID = 2.0**-16
+_MAX_NEWTON_STEP = 10.0
+_ROWS_IN_CACHE = 1024
+
+
+def bin_layout(features, quantiles: dict[str, list[float]]) -> SimpleNamespace:
+    """Number the bins of all features in one sequence: one per quantile interval or category."""
+    edges = [f.categories if f.is_text else np.unique(quantiles[f.name])[:-1] for f in features]
+    # The extra bin holds numbers above the last edge, or text that training never saw.
+    sizes = np.array([len(found) + 1 for found in edges], np.intp)
+    starts = np.cumsum(sizes) - sizes
+    feature = np.repeat(np.arange(len(features)), sizes)
+    code = np.arange(sizes.sum()) - starts[feature]
+    is_category = np.array([f.is_text for f in features], bool)[feature]
+    first_input = np.cumsum([0, *(f.input_count for f in features)])
+    return SimpleNamespace(
+        columns=[(f.name, f.fill, found) for f, found in zip(features, edges)],
+        starts=starts,
+        feature=feature,
+        code=code,
+        is_category=is_category,
+        can_split=code < sizes[feature] - 1,
+        input=first_input[feature] + code * is_category,
+        input_count=int(first_input[-1]),
+    )
+
+
+def make_block(rows: pa.Table, layout: SimpleNamespace) -> SimpleNamespace:
+    """Fill and bin rows with `id`, `label`, `draw` and `trains`. Those that train come first."""
+    rows = rows.sort_by([("trains", "descending"), ("id", "ascending")])
+    trained = pc.sum(rows["trains"]).as_py()
+    codes = np.empty((len(layout.columns), len(rows)), np.min_scalar_type(layout.code.max(initial=0)))
+    for row, (name, fill, edges) in zip(codes, layout.columns):
+        if isinstance(fill, str):
+            known = pc.index_in(rows[name].fill_null(fill), value_set=pa.array(edges, rows[name].type))
+            row[:] = known.fill_null(len(edges)).to_numpy()
+        else:
+            values = rows[name].cast(pa.float64(), safe=False).to_numpy()
+            row[:] = np.searchsorted(edges, np.where(np.isfinite(values), values, fill))
+
+    # Most cells hold their feature's commonest bin. Only the others are listed; it gets what is left over.
+    commonest = np.array([np.bincount(row).argmax() for row in codes], np.intp)
+    by_applicant = codes[:, :trained].T
+    listed = by_applicant != commonest
+    return SimpleNamespace(
+        training=np.ascontiguousarray(codes[:, :trained]),
+        held=np.ascontiguousarray(codes[:, trained:]),
+        held_ids=rows["id"].to_numpy()[trained:],
+        labels=rows["label"].to_numpy().astype(np.int8),
+        draws=rows["draw"].to_numpy()[:trained].astype(np.uint64),
+        bins=(by_applicant + layout.starts)[listed].astype(np.min_scalar_type(len(layout.code))),
+        first_bin=np.concatenate([[0], np.cumsum(listed.sum(axis=1))]),
+        unlisted=layout.starts + commonest,
+    )
+
+
+def gradients(block: SimpleNamespace, log_odds: np.ndarray, default_weight: float) -> tuple[np.ndarray, float]:
+    """Each training row's gradient, hessian and count in one complex number, and the unit of the count.
+
+    The real part is the gradient. The imaginary part is the hessian plus a unit larger than all the
+    block's hessians together. One scattered addition then updates all three sums, at a third of the cost.
+    """
+    labels = block.labels[: len(block.draws)]
+    risk = 0.5 + 0.5 * np.tanh(log_odds[: len(labels)] / 2)
+    weights = np.where(labels == 1, default_weight, 1.0) / _GRID
+    first = np.rint(weights * (risk - labels)) * _GRID
+    second = np.maximum(np.rint(weights * risk * (1 - risk)), 1) * _GRID
+    unit = 2.0 ** np.ceil(np.log2(second.sum() + 1))
+    return first + 1j * (second + unit), unit
+
+
+def measure(tree, number, settings, layout, block, packed, unit) -> tuple[np.ndarray, np.ndarray]:
+    """Gradient, hessian and row count of a block: by leaf, and by open leaf and bin."""
+    multiplier = np.random.SeedSequence([settings.seed, number]).generate_state(1, np.uint64)[0] | np.uint64(1)
+    packed = packed * ((block.draws * multiplier >> np.uint64(40)) < settings.row_fraction * 2**24)
+    leaves = leaves_reached(tree, block.training)
+    totals = np.zeros(len(tree), complex)
+    np.add.at(totals, leaves, packed)
+
+    opened, width = _open_leaves(tree, settings), len(layout.code)
+    # Rows in closed leaves go to a spare histogram, which is cheaper than sorting them out.
+    slots = np.full(len(tree), len(opened))
+    slots[opened] = np.arange(len(opened))
+    offsets, sums = (slots * width).take(leaves), np.zeros((len(opened) + 1) * width, complex)
+    listed = np.diff(block.first_bin)
+    for start in range(0, len(leaves), _ROWS_IN_CACHE):
+        stop = min(start + _ROWS_IN_CACHE, len(leaves))
+        cells = offsets[start:stop].repeat(listed[start:stop])
+        cells += block.bins[block.first_bin[start] : block.first_bin[stop]]
+        np.add.at(sums, cells, packed[start:stop].repeat(listed[start:stop]))
+    sums = sums.reshape(len(opened) + 1, width)[:-1]
+    if width:
+        sums[:, block.unlisted] = totals[opened, None] - np.add.reduceat(sums, layout.starts, axis=1)
+    return _unpacked(totals, unit), _unpacked(sums, unit)
+
+
+def _unpacked(sums: np.ndarray, unit: float) -> np.ndarray:
+    rows = np.floor(sums.imag / unit)
+    return np.stack([sums.real, sums.imag - rows * unit, rows])
+
+
+def _open_leaves(tree: np.ndarray, settings) -> np.ndarray:
+    """The newest leaves, if they are large enough to split."""
+    return np.flatnonzero((tree["depth"] == tree["depth"][-1]) & (tree["cover"] >= 2 * settings.min_leaf_rows))
+
+
+def seedling() -> np.ndarray:
+    return np.array([(0, -1, 0.0, (0, 0), 0.0, np.inf, 0.0, 0)], NODE)
+
+
+def deepen(tree, number, settings, layout, totals, histograms) -> tuple[np.ndarray, bool]:
+    """Split the open leaves, best first while the leaf budget lasts, and say whether the tree is complete.
+
+    Thresholds are bin codes. All leaf values are set anew, so they reflect the trees finished meanwhile.
+    """
+    opened = _open_leaves(tree, settings)
+    gains, bins, left = _best_splits(number, settings, layout, totals[:, opened], histograms)
+    spare_leaves = settings.num_leaves - is_leaf(tree).sum() if settings.num_leaves else len(opened) + 1
+    chosen = np.argsort(-gains, kind="stable")[: min(spare_leaves, np.count_nonzero(gains > 1e-9))]
+    parents, bins, left = opened[chosen], bins[chosen], left[:, chosen]
+
+    new = np.arange(len(tree), len(tree) + 2 * len(parents))
+    depth = tree["depth"][-1] + 1
+    tree = np.concatenate([tree, seedling().repeat(len(new))], dtype=NODE)
+    tree["children"][new], tree["depth"][new] = new[:, None], depth
+    tree["children"][parents] = new.reshape(2, -1).T
+    tree["feature"][parents], tree["gain"][parents] = layout.feature[bins], gains[chosen]
+    tree["category"][parents] = np.where(layout.is_category[bins], layout.code[bins], -1)
+    tree["threshold"][parents] = np.where(layout.is_category[bins], 0.5, layout.code[bins])
+
+    gradient, hessian, rows = np.concatenate([totals, left, totals[:, parents] - left], axis=1)
+    step = -np.sign(gradient) * _shrunk(gradient, settings) / np.maximum(hessian + settings.l2_penalty, _GRID)
+    tree["value"] = settings.learning_rate * step.clip(-_MAX_NEWTON_STEP, _MAX_NEWTON_STEP)
+    tree["cover"] = np.maximum(rows, 1)
+    at_limit = len(parents) in (0, spare_leaves) or depth == settings.max_depth
+    return tree, bool(at_limit or not len(_open_leaves(tree, settings)))
+
+
+def _shrunk(gradient: np.ndarray, settings) -> np.ndarray:
+    return np.maximum(np.abs(gradient) - settings.l1_penalty, 0) if settings.l1_penalty else np.abs(gradient)
+
+
+def _best_splits(number, settings, layout, totals, histograms) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per open leaf: the best gain among the tree's inputs, its bin, and the sums that would go left."""
+    order = np.random.default_rng([settings.seed, number, 1]).permutation(layout.input_count)
+    drawn = np.append(order < max(1, int(settings.input_fraction * layout.input_count + 0.5)), False)
+    usable = layout.can_split & drawn[layout.input]
+    cuts, categories = np.flatnonzero(usable & ~layout.is_category), np.flatnonzero(usable & layout.is_category)
+    leaves = np.arange(totals.shape[1])
+    if not usable.any():
+        return np.zeros(len(leaves)), np.zeros(len(leaves), np.intp), totals
+
+    whole = totals[:, :, None]
+    # Each feature's bins add up to the whole leaf, so one running sum serves all features.
+    up_to_cut = histograms.cumsum(axis=2).take(cuts, axis=2) - whole * layout.feature[cuts].astype(float)
+    left = np.concatenate([up_to_cut, whole - histograms.take(categories, axis=2)], axis=2)
+    right = whole - left
+
+    def merit(sums: np.ndarray) -> np.ndarray:
+        return _shrunk(sums[0], settings) ** 2 / (sums[1] + (settings.l2_penalty + 1e-12))
+
+    allowed = np.minimum(left[2], right[2]) >= max(settings.min_leaf_rows, 1)
+    allowed &= np.minimum(left[1], right[1]) >= settings.min_leaf_hessian
+    merits = (merit(left) + merit(right)) * allowed
+    best = merits.argmax(axis=1)
+    return (merits[leaves, best] - merit(totals)) / 2, np.append(cuts, categories)[best], left[:, leaves, best]

@@ -1,0 +1,126 @@
+"""The Spark jobs that boosting runs over its table of binned blocks."""
+
+from __future__ import annotations
+
+import math
+import pickle
+import sys
+from collections.abc import Iterable, Iterator, Sequence
+from types import SimpleNamespace
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+
+from riskframe.columns import APPLICANT, SCORE, TARGET
+from riskframe.models.histograms import deepen, gradients, measure
+from riskframe.models.tree_arrays import output
+
+# This class travels with the tasks that use it, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+FIT = "fit"
+_HISTOGRAMS_PER_SUM = 32
+_SUMS = "fit long, number long, shard long, sums binary"
+_Batches = Iterator[pa.RecordBatch]
+
+
+class Pass:
+    """The trees of all fits at one moment.
+
+    Per fit, `trees` holds its settings, its growing trees by number, and the finished trees that the
+    blocks' log-odds still lack. They stay serialised, since a task needs only those of its own fits.
+    """
+
+    def __init__(self, trees: Sequence[bytes], layouts: Sequence[SimpleNamespace], default_weight: float) -> None:
+        self._trees = trees
+        self._layouts = layouts
+        self._default_weight = default_weight
+
+    def deepened_trees(self, blocks: DataFrame, shards: int) -> list[tuple[int, int, np.ndarray, bool]]:
+        """Add a level to every growing tree: (fit, number, tree, whether it is complete), in that order.
+
+        Histograms are added in groups of bounded size, in as many steps as the number of shards takes.
+        Those of a single shard are already complete, and skip the shuffle.
+        """
+        if shards == 1:
+            deepened = blocks.mapInArrow(self._measure_and_deepen, "trees binary")
+        else:
+            sums = blocks.mapInArrow(self._measure, _SUMS)
+            while shards > _HISTOGRAMS_PER_SUM:
+                shards = math.ceil(shards / _HISTOGRAMS_PER_SUM)
+                merged = sums.withColumn("shard", sums["shard"] % shards).groupBy(FIT, "number", "shard")
+                sums = merged.applyInArrow(_add_up, _SUMS)
+            deepened = sums.groupBy(FIT, "number").applyInArrow(lambda rows: self._deepen(rows), "trees binary")
+        trees = (tree for row in deepened.collect() for tree in pickle.loads(row.trees))
+        return sorted(trees, key=lambda tree: tree[:2])
+
+    def with_trees_applied(self, blocks: DataFrame) -> DataFrame:
+        def apply(batches: _Batches) -> _Batches:
+            for shard, block, log_odds in _unpack(batches):
+                current = {fit: _with_trees(old, block, self._of(fit)[2]) for fit, old in log_odds.items()}
+                yield pa.record_batch({"shard": [shard], "block": [pickle.dumps((block, current))]})
+
+        return blocks.mapInArrow(apply, "shard long, block binary")
+
+    def held_scores(self, blocks: DataFrame) -> DataFrame:
+        """Each fit's score for the rows that it didn't learn from."""
+
+        def score(batches: _Batches) -> _Batches:
+            for _, block, log_odds in _unpack(batches):
+                held = slice(len(block.draws), None)
+                for fit, old in log_odds.items():
+                    risk = 0.5 + 0.5 * np.tanh(_with_trees(old, block, self._of(fit)[2])[held] / 2)
+                    fits, labels = np.full(len(risk), fit, np.int32), block.labels[held].astype(np.int32)
+                    yield pa.record_batch({FIT: fits, APPLICANT: block.held_ids, TARGET: labels, SCORE: risk})
+
+        return blocks.mapInArrow(score, f"{FIT} int, {APPLICANT} long, {TARGET} int, {SCORE} double")
+
+    def _of(self, fit: int) -> tuple[SimpleNamespace, dict[int, np.ndarray], list[np.ndarray]]:
+        return pickle.loads(self._trees[fit])
+
+    def _histograms(self, batches: _Batches) -> Iterator[tuple]:
+        for shard, block, log_odds in _unpack(batches):
+            for fit, old in log_odds.items():
+                settings, growing, unapplied = self._of(fit)
+                if growing:
+                    slopes = gradients(block, _with_trees(old, block, unapplied), self._default_weight)
+                    for number, tree in growing.items():
+                        subject = (tree, number, settings, self._layouts[fit])
+                        yield shard, fit, number, subject, measure(*subject, block, *slopes)
+
+    def _measure(self, batches: _Batches) -> _Batches:
+        for shard, fit, number, _, sums in self._histograms(batches):
+            yield pa.record_batch({FIT: [fit], "number": [number], "shard": [shard], "sums": [pickle.dumps(sums)]})
+
+    def _deepen(self, rows: pa.Table) -> pa.Table:
+        fit, number = rows[FIT][0].as_py(), rows["number"][0].as_py()
+        settings, growing, _ = self._of(fit)
+        grown = deepen(growing[number], number, settings, self._layouts[fit], *_total(rows))
+        return pa.table({"trees": [pickle.dumps([(fit, number, *grown)])]})
+
+    def _measure_and_deepen(self, batches: _Batches) -> _Batches:
+        histograms = self._histograms(batches)
+        trees = [(fit, number, *deepen(*subject, *sums)) for _, fit, number, subject, sums in histograms]
+        yield pa.record_batch({"trees": [pickle.dumps(trees)]})
+
+
+def _unpack(batches: _Batches) -> Iterator[tuple[int, SimpleNamespace, dict[int, np.ndarray]]]:
+    for batch in batches:
+        for shard, block in zip(batch["shard"].to_pylist(), batch["block"]):
+            yield shard, *pickle.loads(block.as_buffer())
+
+
+def _with_trees(log_odds: np.ndarray, block: SimpleNamespace, trees: Iterable[np.ndarray]) -> np.ndarray:
+    for tree in trees:
+        log_odds = log_odds + np.concatenate([output(tree, block.training), output(tree, block.held)])
+    return log_odds
+
+
+def _total(rows: pa.Table) -> list[np.ndarray]:
+    return [sum(parts) for parts in zip(*(pickle.loads(sums.as_buffer()) for sums in rows["sums"]))]
+
+
+def _add_up(rows: pa.Table) -> pa.Table:
+    return rows.drop_columns("sums").slice(0, 1).append_column("sums", [[pickle.dumps(_total(rows))]])

@@ -1,0 +1,44 @@
+"""Working state of iterative jobs."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from riskframe.session import fresh_folder
+from riskframe.sources.files import Files
+
+# Rows may be megabytes each, so Parquet has to check its buffer sizes after every one.
+_LARGE_ROWS = {
+    "parquet.enable.dictionary": "false",
+    "parquet.column.statistics.enabled": "false",
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "1",
+}
+
+
+class RollingTable:
+    """A table that each step derives from the one before, kept in a new folder of the shared folder.
+
+    Like a checkpoint it cuts the lineage and outlives any executor, but it holds only the newest state,
+    and nothing once the `with` block ends.
+    """
+
+    def __init__(self, spark: SparkSession, label: str) -> None:
+        self._spark = spark
+        self._files = Files(spark)
+        self._folder = fresh_folder(spark, label)
+        self._steps = 0
+
+    def __enter__(self) -> RollingTable:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self._files.remove_own(self._folder)
+
+    def advance(self, state: DataFrame) -> DataFrame:
+        """Store the next state. What the last call returned can no longer be read."""
+        self._steps += 1
+        path = f"{self._folder}/{self._steps}"
+        state.write.options(**_LARGE_ROWS).parquet(path)
+        self._files.remove_own(f"{self._folder}/{self._steps - 1}")
+        return self._spark.read.schema(state.schema).parquet(path)
