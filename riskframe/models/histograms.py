@@ -1,12 +1,13 @@
 """The two steps of a boosting pass that run inside Spark tasks.
 
-`measure` is the map side: it sums one block's gradients by tree node and bin. `deepen` is the reduce
+`Level.measure` is the map side: it sums one block's gradients by leaf and bin. `Level.split` is the reduce
 side: from the sums over all blocks it adds one level to the tree. Gains and leaf values are the
 second-order ones of Chen and Guestrin (2016).
 """
 
 from __future__ import annotations
 
+import hashlib
 import sys
 from types import SimpleNamespace
 
@@ -15,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
 
-from riskframe.models.tree_arrays import NODE, is_leaf, leaves_reached
+from riskframe.models.tree_arrays import NODE, leaves_reached
 
 # These functions travel with the tasks that use them, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -27,7 +28,9 @@ _ROWS_IN_CACHE = 1024
 
 
 def bin_layout(features, quantiles: dict[str, list[float]]) -> SimpleNamespace:
-    """Number the bins of all features in one sequence: one per quantile interval or category."""
+    """Number the bins of all features in one sequence: one per quantile interval, then one per category."""
+    order = sorted(range(len(features)), key=lambda position: features[position].is_text)
+    features = [features[position] for position in order]
     edges = [f.categories if f.is_text else np.unique(quantiles[f.name])[:-1] for f in features]
     # The extra bin holds numbers above the last edge, or text that training never saw.
     sizes = np.array([len(found) + 1 for found in edges], np.intp)
@@ -37,11 +40,12 @@ def bin_layout(features, quantiles: dict[str, list[float]]) -> SimpleNamespace:
     is_category = np.array([f.is_text for f in features], bool)[feature]
     first_input = np.cumsum([0, *(f.input_count for f in features)])
     return SimpleNamespace(
+        order=np.array(order, np.intp),
         columns=[(f.name, f.fill, found) for f, found in zip(features, edges)],
         starts=starts,
         feature=feature,
         code=code,
-        is_category=is_category,
+        numeric_bins=int((~is_category).sum()),
         can_split=code < sizes[feature] - 1,
         input=first_input[feature] + code * is_category,
         input_count=int(first_input[-1]),
@@ -65,14 +69,16 @@ def make_block(rows: pa.Table, layout: SimpleNamespace) -> SimpleNamespace:
     commonest = np.array([np.bincount(row).argmax() for row in codes], np.intp)
     by_applicant = codes[:, :trained].T
     listed = by_applicant != commonest
+    bins = (by_applicant + layout.starts).astype(np.min_scalar_type(len(layout.code)))
+    chunks = [slice(start, start + _ROWS_IN_CACHE) for start in range(0, trained, _ROWS_IN_CACHE)]
     return SimpleNamespace(
         training=np.ascontiguousarray(codes[:, :trained]),
         held=np.ascontiguousarray(codes[:, trained:]),
         held_ids=rows["id"].to_numpy()[trained:],
         labels=rows["label"].to_numpy().astype(np.int8),
         draws=rows["draw"].to_numpy()[:trained].astype(np.uint64),
-        bins=(by_applicant + layout.starts)[listed].astype(np.min_scalar_type(len(layout.code))),
-        first_bin=np.concatenate([[0], np.cumsum(listed.sum(axis=1))]),
+        chunks=[(chunk, bins[chunk][listed[chunk]]) for chunk in chunks],
+        listed=listed.sum(axis=1),
         unlisted=layout.starts + commonest,
     )
 
@@ -92,98 +98,110 @@ def gradients(block: SimpleNamespace, log_odds: np.ndarray, default_weight: floa
     return first + 1j * (second + unit), unit
 
 
-def measure(tree, number, settings, layout, block, packed, unit) -> tuple[np.ndarray, np.ndarray]:
-    """Gradient, hessian and row count of a block: by leaf, and by open leaf and bin."""
-    multiplier = np.random.SeedSequence([settings.seed, number]).generate_state(1, np.uint64)[0] | np.uint64(1)
-    packed = packed * ((block.draws * multiplier >> np.uint64(40)) < settings.row_fraction * 2**24)
-    leaves = leaves_reached(tree, block.training)
-    totals = np.zeros(len(tree), complex)
-    np.add.at(totals, leaves, packed)
-
-    opened, width = _open_leaves(tree, settings), len(layout.code)
-    # Rows in closed leaves go to a spare histogram, which is cheaper than sorting them out.
-    slots = np.full(len(tree), len(opened))
-    slots[opened] = np.arange(len(opened))
-    offsets, sums = (slots * width).take(leaves), np.zeros((len(opened) + 1) * width, complex)
-    listed = np.diff(block.first_bin)
-    for start in range(0, len(leaves), _ROWS_IN_CACHE):
-        stop = min(start + _ROWS_IN_CACHE, len(leaves))
-        cells = offsets[start:stop].repeat(listed[start:stop])
-        cells += block.bins[block.first_bin[start] : block.first_bin[stop]]
-        np.add.at(sums, cells, packed[start:stop].repeat(listed[start:stop]))
-    sums = sums.reshape(len(opened) + 1, width)[:-1]
-    if width:
-        sums[:, block.unlisted] = totals[opened, None] - np.add.reduceat(sums, layout.starts, axis=1)
-    return _unpacked(totals, unit), _unpacked(sums, unit)
+def seedling() -> np.ndarray:
+    return np.array([(0, -1, 0.0, (0, 0), 0.0, np.inf, 0.0, 0)], NODE)
 
 
-def _unpacked(sums: np.ndarray, unit: float) -> np.ndarray:
-    rows = np.floor(sums.imag / unit)
-    return np.stack([sums.real, sums.imag - rows * unit, rows])
+class Level:
+    """The next level of one growing tree.
 
+    The tree's share of rows and inputs follows from a hash of its number and the seed, so every task, and
+    every retry of one, draws the same.
+    """
 
-def _open_leaves(tree: np.ndarray, settings) -> np.ndarray:
-    """The newest leaves, if they are large enough to split."""
-    return np.flatnonzero((tree["depth"] == tree["depth"][-1]) & (tree["cover"] >= 2 * settings.min_leaf_rows))
+    def __init__(self, tree: np.ndarray, number: int, settings: SimpleNamespace, layout: SimpleNamespace) -> None:
+        self._tree, self._settings, self._layout = tree, settings, layout
+        self._open = _open_leaves(tree, settings)
+        digest = hashlib.shake_128(f"{settings.seed}:{number}".encode()).digest(8 * (layout.input_count + 1))
+        draws = np.frombuffer(digest, "<u8")
+        self._row_multiplier = draws[0] | np.uint64(1)
+        drawn = np.append(draws[1:].argsort() < max(1, int(settings.input_fraction * layout.input_count + 0.5)), False)
+        self._candidates = np.flatnonzero(layout.can_split & drawn.take(layout.input))
+
+    def measure(self, block: SimpleNamespace, packed: np.ndarray, unit: float) -> tuple[np.ndarray, np.ndarray]:
+        """A block's gradient, hessian and row count: by leaf, and by open leaf on one side of each candidate split."""
+        layout, opened, width = self._layout, self._open, len(self._layout.code)
+        in_sample = (block.draws * self._row_multiplier >> np.uint64(40)) < int(self._settings.row_fraction * 2**24)
+        leaves = leaves_reached(self._tree, block.training)
+        totals = np.zeros(len(self._tree), complex)
+        np.add.at(totals, leaves, packed * in_sample)
+
+        first_cell = np.full(len(self._tree), -1)
+        first_cell[opened] = np.arange(len(opened)) * width
+        offsets = first_cell.take(leaves)
+        counts = in_sample & (offsets >= 0)
+        repeats, sums = block.listed * counts, np.zeros(len(opened) * width, complex)
+        for rows, bins in block.chunks:
+            cells = offsets[rows].repeat(repeats[rows])
+            cells += bins[counts[rows].repeat(block.listed[rows])]
+            np.add.at(sums, cells, packed[rows].repeat(repeats[rows]))
+
+        sums, whole = sums.reshape(len(opened), width), totals[opened, None]
+        if width:
+            sums[:, block.unlisted] = whole - np.add.reduceat(sums, layout.starts, axis=1)
+        # Each feature's bins add up to the leaf. Taking that off its last bin restarts the running sum.
+        sums[:, ~layout.can_split] -= whole
+        numeric = sums[:, : layout.numeric_bins]
+        np.cumsum(numeric, axis=1, out=numeric)
+        return _unpacked(totals, unit), _unpacked(sums.take(self._candidates, axis=1), unit)
+
+    def split(self, totals: np.ndarray, sides: np.ndarray) -> tuple[np.ndarray, bool]:
+        """Split the open leaves, best first while the leaf budget lasts, and say whether the tree is complete.
+
+        Thresholds are bin codes. All leaf values are set anew, so they reflect the trees finished meanwhile.
+        """
+        settings, layout, size = self._settings, self._layout, len(self._tree)
+        spare_leaves = settings.num_leaves - (size + 1) // 2 if settings.num_leaves else size + 1
+        parents, bins, left, gains = self._best_splits(totals, sides, spare_leaves)
+        is_category, depth = bins >= layout.numeric_bins, self._tree["depth"][-1] + 1
+        new = np.arange(size, size + 2 * len(parents))
+
+        tree = np.zeros(size + len(new), NODE)
+        tree[:size] = self._tree
+        tree["children"][size:], tree["category"][size:], tree["depth"][size:] = new[:, None], -1, depth
+        tree["children"][parents] = new.reshape(2, -1).T
+        tree["feature"][parents], tree["gain"][parents] = layout.feature[bins], gains
+        tree["category"][parents] = np.where(is_category, layout.code[bins], -1)
+        tree["threshold"][parents] = np.where(is_category, 0.5, layout.code[bins])
+
+        gradient, hessian, rows = np.concatenate([totals, left, totals[:, parents] - left], axis=1)
+        step = np.minimum(self._shrunk(gradient) / np.maximum(hessian + settings.l2_penalty, _GRID), _MAX_NEWTON_STEP)
+        tree["value"], tree["cover"] = -settings.learning_rate * np.sign(gradient) * step, np.maximum(rows, 1)
+        at_limit = len(parents) in (0, spare_leaves) or depth == settings.max_depth
+        return tree, bool(at_limit or not len(_open_leaves(tree, settings)))
+
+    def _best_splits(self, totals: np.ndarray, sides: np.ndarray, limit: int) -> tuple[np.ndarray, ...]:
+        """Up to `limit` leaves worth splitting, each with its best bin, the sums that go left, and the gain."""
+        if not len(self._candidates):
+            return self._open[:0], self._candidates, totals[:, :0], totals[0, :0]
+        whole = totals[:, self._open]
+        # Single precision is enough to find a leaf's best candidate, and twice as fast.
+        one, other = sides.astype(np.float32), (whole[:, :, None] - sides).astype(np.float32)
+        smaller = np.minimum(one[1:], other[1:])
+        allowed = (smaller[0] >= self._settings.min_leaf_hessian) & (smaller[1] >= max(self._settings.min_leaf_rows, 1))
+        leaves, best = np.arange(len(self._open)), ((self._merit(one) + self._merit(other)) * allowed).argmax(axis=1)
+        side, bins = sides[:, leaves, best], self._candidates[best]
+        gains = (self._merit(side) + self._merit(whole - side) - self._merit(whole)) / 2 * allowed[leaves, best]
+        left = np.where(bins >= self._layout.numeric_bins, whole - side, side)
+        chosen = np.argsort(-gains, kind="stable")[: min(limit, np.count_nonzero(gains > 1e-9))]
+        return self._open[chosen], bins[chosen], left[:, chosen], gains[chosen]
+
+    def _shrunk(self, gradient: np.ndarray) -> np.ndarray:
+        l1_penalty = self._settings.l1_penalty
+        return np.maximum(np.abs(gradient) - l1_penalty, 0) if l1_penalty else np.abs(gradient)
+
+    def _merit(self, sums: np.ndarray) -> np.ndarray:
+        return self._shrunk(sums[0]) ** 2 / (sums[1] + (self._settings.l2_penalty + 1e-12))
 
 
-def seedling() -> np.ndarray:
-    return np.array([(0, -1, 0.0, (0, 0), 0.0, np.inf, 0.0, 0)], NODE)
-
+def _unpacked(sums: np.ndarray, unit: float) -> np.ndarray:
+    parts = np.empty((3, *sums.shape))
+    parts[0], parts[1] = sums.real, sums.imag
+    np.floor(parts[1] * (1 / unit), out=parts[2])
+    parts[1] -= parts[2] * unit
+    return parts
 
-def deepen(tree, number, settings, layout, totals, histograms) -> tuple[np.ndarray, bool]:
-    """Split the open leaves, best first while the leaf budget lasts, and say whether the tree is complete.
 
-    Thresholds are bin codes. All leaf values are set anew, so they reflect the trees finished meanwhile.
-    """
-    opened = _open_leaves(tree, settings)
-    gains, bins, left = _best_splits(number, settings, layout, totals[:, opened], histograms)
-    spare_leaves = settings.num_leaves - is_leaf(tree).sum() if settings.num_leaves else len(opened) + 1
-    chosen = np.argsort(-gains, kind="stable")[: min(spare_leaves, np.count_nonzero(gains > 1e-9))]
-    parents, bins, left = opened[chosen], bins[chosen], left[:, chosen]
-
-    new = np.arange(len(tree), len(tree) + 2 * len(parents))
-    depth = tree["depth"][-1] + 1
-    tree = np.concatenate([tree, seedling().repeat(len(new))], dtype=NODE)
-    tree["children"][new], tree["depth"][new] = new[:, None], depth
-    tree["children"][parents] = new.reshape(2, -1).T
-    tree["feature"][parents], tree["gain"][parents] = layout.feature[bins], gains[chosen]
-    tree["category"][parents] = np.where(layout.is_category[bins], layout.code[bins], -1)
-    tree["threshold"][parents] = np.where(layout.is_category[bins], 0.5, layout.code[bins])
-
-    gradient, hessian, rows = np.concatenate([totals, left, totals[:, parents] - left], axis=1)
-    step = -np.sign(gradient) * _shrunk(gradient, settings) / np.maximum(hessian + settings.l2_penalty, _GRID)
-    tree["value"] = settings.learning_rate * step.clip(-_MAX_NEWTON_STEP, _MAX_NEWTON_STEP)
-    tree["cover"] = np.maximum(rows, 1)
-    at_limit = len(parents) in (0, spare_leaves) or depth == settings.max_depth
-    return tree, bool(at_limit or not len(_open_leaves(tree, settings)))
-
-
-def _shrunk(gradient: np.ndarray, settings) -> np.ndarray:
-    return np.maximum(np.abs(gradient) - settings.l1_penalty, 0) if settings.l1_penalty else np.abs(gradient)
-
-
-def _best_splits(number, settings, layout, totals, histograms) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per open leaf: the best gain among the tree's inputs, its bin, and the sums that would go left."""
-    order = np.random.default_rng([settings.seed, number, 1]).permutation(layout.input_count)
-    drawn = np.append(order < max(1, int(settings.input_fraction * layout.input_count + 0.5)), False)
-    usable = layout.can_split & drawn[layout.input]
-    cuts, categories = np.flatnonzero(usable & ~layout.is_category), np.flatnonzero(usable & layout.is_category)
-    leaves = np.arange(totals.shape[1])
-    if not usable.any():
-        return np.zeros(len(leaves)), np.zeros(len(leaves), np.intp), totals
-
-    whole = totals[:, :, None]
-    # Each feature's bins add up to the whole leaf, so one running sum serves all features.
-    up_to_cut = histograms.cumsum(axis=2).take(cuts, axis=2) - whole * layout.feature[cuts].astype(float)
-    left = np.concatenate([up_to_cut, whole - histograms.take(categories, axis=2)], axis=2)
-    right = whole - left
-
-    def merit(sums: np.ndarray) -> np.ndarray:
-        return _shrunk(sums[0], settings) ** 2 / (sums[1] + (settings.l2_penalty + 1e-12))
-
-    allowed = np.minimum(left[2], right[2]) >= max(settings.min_leaf_rows, 1)
-    allowed &= np.minimum(left[1], right[1]) >= settings.min_leaf_hessian
-    merits = (merit(left) + merit(right)) * allowed
-    best = merits.argmax(axis=1)
-    return (merits[leaves, best] - merit(totals)) / 2, np.append(cuts, categories)[best], left[:, leaves, best]
+def _open_leaves(tree: np.ndarray, settings: SimpleNamespace) -> np.ndarray:
+    """The newest leaves, if they are large enough to split."""
+    return np.flatnonzero((tree["depth"] == tree["depth"][-1]) & (tree["cover"] >= 2 * settings.min_leaf_rows))

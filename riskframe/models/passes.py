@@ -14,7 +14,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from riskframe.columns import APPLICANT, SCORE, TARGET
-from riskframe.models.histograms import deepen, gradients, measure
+from riskframe.models.histograms import Level, gradients
 from riskframe.models.tree_arrays import output
 
 # This class travels with the tasks that use it, so executors need no copy of the package.
@@ -58,9 +58,9 @@ class Pass:
 
     def with_trees_applied(self, blocks: DataFrame) -> DataFrame:
         def apply(batches: _Batches) -> _Batches:
-            for shard, block, log_odds in _unpack(batches):
+            for shard, block, stripe, log_odds in _unpack(batches):
                 current = {fit: _with_trees(old, block, self._of(fit)[2]) for fit, old in log_odds.items()}
-                yield pa.record_batch({"shard": [shard], "block": [pickle.dumps((block, current))]})
+                yield pa.record_batch({"shard": [shard], "block": [pickle.dumps((block, stripe, current))]})
 
         return blocks.mapInArrow(apply, "shard long, block binary")
 
@@ -68,7 +68,7 @@ class Pass:
         """Each fit's score for the rows that it didn't learn from."""
 
         def score(batches: _Batches) -> _Batches:
-            for _, block, log_odds in _unpack(batches):
+            for _, block, _, log_odds in _unpack(batches):
                 held = slice(len(block.draws), None)
                 for fit, old in log_odds.items():
                     risk = 0.5 + 0.5 * np.tanh(_with_trees(old, block, self._of(fit)[2])[held] / 2)
@@ -81,14 +81,15 @@ class Pass:
         return pickle.loads(self._trees[fit])
 
     def _histograms(self, batches: _Batches) -> Iterator[tuple]:
-        for shard, block, log_odds in _unpack(batches):
+        for shard, block, stripe, log_odds in _unpack(batches):
             for fit, old in log_odds.items():
                 settings, growing, unapplied = self._of(fit)
                 if growing:
                     slopes = gradients(block, _with_trees(old, block, unapplied), self._default_weight)
                     for number, tree in growing.items():
-                        subject = (tree, number, settings, self._layouts[fit])
-                        yield shard, fit, number, subject, measure(*subject, block, *slopes)
+                        if number % stripe[1] == stripe[0]:
+                            level = Level(tree, number, settings, self._layouts[fit])
+                            yield shard, fit, number, level, level.measure(block, *slopes)
 
     def _measure(self, batches: _Batches) -> _Batches:
         for shard, fit, number, _, sums in self._histograms(batches):
@@ -97,16 +98,16 @@ class Pass:
     def _deepen(self, rows: pa.Table) -> pa.Table:
         fit, number = rows[FIT][0].as_py(), rows["number"][0].as_py()
         settings, growing, _ = self._of(fit)
-        grown = deepen(growing[number], number, settings, self._layouts[fit], *_total(rows))
+        grown = Level(growing[number], number, settings, self._layouts[fit]).split(*_total(rows))
         return pa.table({"trees": [pickle.dumps([(fit, number, *grown)])]})
 
     def _measure_and_deepen(self, batches: _Batches) -> _Batches:
         histograms = self._histograms(batches)
-        trees = [(fit, number, *deepen(*subject, *sums)) for _, fit, number, subject, sums in histograms]
+        trees = [(fit, number, *level.split(*sums)) for _, fit, number, level, sums in histograms]
         yield pa.record_batch({"trees": [pickle.dumps(trees)]})
 
 
-def _unpack(batches: _Batches) -> Iterator[tuple[int, SimpleNamespace, dict[int, np.ndarray]]]:
+def _unpack(batches: _Batches) -> Iterator[tuple[int, SimpleNamespace, tuple[int, int], dict[int, np.ndarray]]]:
     for batch in batches:
         for shard, block in zip(batch["shard"].to_pylist(), batch["block"]):
             yield shard, *pickle.loads(block.as_buffer())

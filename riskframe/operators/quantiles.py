@@ -13,22 +13,33 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskframe.functions.numeric import constants, finite_sql, or_zero
+from riskframe.functions.numeric import constants, finite, or_zero, quoted
 from riskframe.operators.ranking import with_running_totals
 from riskframe.session import MAX_BROADCAST_ROWS, snapshot
 
 SLOT, VALUE = "slot", "value"
 
+_ANY_NUMBER_OF_PARTITIONS = 1_000_000
 _BAND_BITS = 10
 _MAX_BAND_ROWS_PER_TASK = 2_000_000
 # Spark sorts its input once an aggregation holds more than 128 sketches.
 _SKETCHES_PER_SCAN = 32
 
 
+def stack(frame: DataFrame, cells: Column, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per element of an array, with its `slot` and `value`.
+
+    Spark fuses neighbouring steps into one method, which the JVM only interprets once it exceeds 8 KB.
+    A `coalesce` that merges nothing keeps the work per cell out of the method that reads the wide row.
+    """
+    wide = frame.select(*keep, cells.alias("cells")).coalesce(_ANY_NUMBER_OF_PARTITIONS)
+    return wide.select(*keep, F.posexplode_outer("cells").alias(SLOT, VALUE)).where(f"{SLOT} IS NOT NULL")
+
+
 def stack_numbers(frame: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per cell: the column's `slot` in `columns`, and its finite `value` or null."""
-    cells = F.expr(f"cast(array({', '.join(map(finite_sql, columns))}) AS array<double>)")
-    return frame.select(*keep, F.posexplode(cells).alias(SLOT, VALUE))
+    cells = F.expr(f"cast(array({', '.join(f'double({quoted(name)})' for name in columns)}) AS array<double>)")
+    return stack(frame, cells, keep).withColumn(VALUE, finite(VALUE))
 
 
 def name_slots(measured: DataFrame, columns: Sequence[str], name: str) -> DataFrame:

@@ -28,17 +28,24 @@ class RollingTable:
         self._files = Files(spark)
         self._folder = fresh_folder(spark, label)
         self._steps = 0
+        self._cached: DataFrame | None = None
 
     def __enter__(self) -> RollingTable:
         return self
 
     def __exit__(self, *error: object) -> None:
-        self._files.remove_own(self._folder)
+        self._release(self._folder)
 
     def advance(self, state: DataFrame) -> DataFrame:
         """Store the next state. What the last call returned can no longer be read."""
         self._steps += 1
         path = f"{self._folder}/{self._steps}"
         state.write.options(**_LARGE_ROWS).parquet(path)
-        self._files.remove_own(f"{self._folder}/{self._steps - 1}")
-        return self._spark.read.schema(state.schema).parquet(path)
+        self._release(f"{self._folder}/{self._steps - 1}")
+        self._cached = self._spark.read.schema(state.schema).parquet(path).persist()
+        return self._cached
+
+    def _release(self, own_folder: str) -> None:
+        if self._cached is not None:
+            self._cached.unpersist()
+        self._files.remove_own(own_folder)
