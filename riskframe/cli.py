@@ -42,8 +42,8 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--master", help="Spark master, unless spark-submit sets it")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="result rows to print")
         for option in _own_options(job):
-            flag = "--" + option.name.replace("_", "-")
-            command.add_argument(flag, type=_value, default=option.default, help=f"default: {json.dumps(option.default)}")
+            flag, hint = "--" + option.name.replace("_", "-"), f"default: {json.dumps(option.default)}"
+            command.add_argument(flag, type=_value, default=option.default, help=hint)
     return parser
 
 

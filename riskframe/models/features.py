@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.functions.numeric import constants, finite_sql, pick
+from riskframe.functions.numeric import constants, finite, finite_sql, pick
 from riskframe.operators.history import BUREAU_PREFIX
 
 MAX_INPUTS = 200_000
@@ -39,17 +39,13 @@ class Feature:
     def input_count(self) -> int:
         return len(self.categories) if self.is_text else 1
 
-    def encoded(self) -> Column:
-        """The filled number, or the position of the filled text among the categories (-1 if unknown)."""
-        if self.is_text:
-            return _position_among(F.coalesce(F.col(self.name), F.lit(self.fill)), self.categories)
-        return F.expr(self._filled_sql())
+    def position(self) -> Column:
+        """The position of the filled text among the categories; -1 if it is none of them."""
+        return _position_among(F.coalesce(F.col(self.name), F.lit(self.fill)), self.categories)
 
     def standardised(self) -> Column:
-        return F.expr(f"({self._filled_sql()} - {float(self.center)!r}D) / {float(self.spread)!r}D")
-
-    def _filled_sql(self) -> str:
-        return f"coalesce({finite_sql(self.name)}, {float(self.fill)!r}D)"
+        filled = f"coalesce({finite_sql(self.name)}, {float(self.fill)!r}D)"
+        return F.expr(f"({filled} - {float(self.center)!r}D) / {float(self.spread)!r}D")
 
 
 def _position_among(text: Column, categories: Sequence[str]) -> Column:
@@ -63,9 +59,21 @@ def _position_among(text: Column, categories: Sequence[str]) -> Column:
     return F.coalesce(F.try_element_at(shelf, text), F.lit(-1))
 
 
-def input_names(features: Sequence[Feature]) -> list[tuple[str, str | None]]:
-    """The (feature, category) of every input, in the order that models number them."""
-    return [(f.name, category) for f in features for category in (f.categories if f.is_text else [None])]
+def cells(features: Sequence[Feature]) -> Column:
+    """An array with a cell per feature: the number as it is, or the position of the text."""
+    values = (f.position() if f.is_text else f.name for f in features)
+    return F.array(*values).cast("array<double>")
+
+
+def filled_cell(features: Sequence[Feature], slot: Column, cell: Column) -> Column:
+    """The cell at position `slot`, with the feature's fill value for a null, NaN or infinite number."""
+    return F.coalesce(finite(cell), pick((None if f.is_text else f.fill for f in features), slot, "double"))
+
+
+def standardised_cell(features: Sequence[Feature], slot: Column, cell: Column) -> Column:
+    """`Feature.standardised` for cells in long form: one small expression, however many features there are."""
+    centred = filled_cell(features, slot, cell) - pick((f.center for f in features), slot, "double")
+    return centred / pick((f.spread for f in features), slot, "double")
 
 
 def align(frame: DataFrame, features: Sequence[Feature]) -> DataFrame:

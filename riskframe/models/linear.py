@@ -12,11 +12,12 @@ from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.columns import TARGET
+from riskframe.columns import APPLICANT, TARGET
 from riskframe.functions.numeric import or_zero, pick
 from riskframe.models.balance import ClassBalance
-from riskframe.models.features import Feature
+from riskframe.models.features import Feature, cells, standardised_cell
 from riskframe.models.preprocessing import learn_features
+from riskframe.operators.quantiles import SLOT, VALUE, stack
 from riskframe.session import local_table
 from riskframe.settings import Logistic
 
@@ -29,18 +30,20 @@ class LinearModel:
     intercept: float = 0.0
 
     def log_odds(self) -> Column:
-        return sum(self._terms(), F.lit(self.intercept))
+        return _total([F.lit(self.intercept), *self._terms()])
 
-    def contributions(self, population: DataFrame) -> tuple[Column, float]:
-        """Each feature's term less its mean in `population`, as an array, and the mean log-odds.
+    def attributions(self, applicants: DataFrame) -> tuple[DataFrame, float]:
+        """Per applicant and feature `slot`, the `value` of its term less the mean term; and the mean log-odds.
 
         For a linear model these are the Shapley values.
         """
-        terms = self._terms()
-        cells = population.select(F.posexplode(F.array(*terms).cast("array<double>")))
-        means = dict(cells.groupBy("pos").agg(F.avg("col")).collect())
-        centred = F.array(*(term - means.get(index, 0.0) for index, term in enumerate(terms)))
-        return centred.cast("array<double>"), self.intercept + sum(means[index] for index in sorted(means))
+        means = self._mean_terms(applicants)
+        centred = F.col(VALUE) - pick(means, SLOT, "double")
+        return self._long_terms(applicants).withColumn(VALUE, centred), self.intercept + sum(means)
+
+    def contributions(self, applicants: DataFrame) -> Column:
+        """An applicant's `attributions` as one array."""
+        return F.array(*(term - mean for term, mean in zip(self._terms(), self._mean_terms(applicants))))
 
     def scorecard(self, spark: SparkSession) -> DataFrame:
         """One row per coefficient. `category_index` is -1 for numeric features and the intercept."""
@@ -52,19 +55,36 @@ class LinearModel:
         card = local_table(spark, entries, "feature string, category_index int, coefficient double")
         return card.withColumn("odds_ratio", F.exp("coefficient"))
 
+    def _mean_terms(self, applicants: DataFrame) -> list[float]:
+        means = dict(self._long_terms(applicants).groupBy(SLOT).agg(F.avg(VALUE)).collect())
+        return [means.get(slot, 0.0) for slot in range(len(self.features))]
+
+    def _long_terms(self, applicants: DataFrame) -> DataFrame:
+        features, cell = self.features, F.col(VALUE)
+        weights = pick((f.weights for f in features), SLOT, "array<double>")
+        term = F.when(pick((f.is_text for f in features), SLOT, "boolean"), or_zero(F.get(weights, cell.cast("int"))))
+        term = term.otherwise(standardised_cell(features, F.col(SLOT), cell) * F.get(weights, 0))
+        return stack(applicants, cells(features), [APPLICANT]).withColumn(VALUE, term)
+
     def _terms(self) -> list[Column]:
         return [
-            or_zero(pick(f.weights, f.encoded(), "double")) if f.is_text else f.standardised() * f.weights[0]
+            or_zero(pick(f.weights, f.position(), "double")) if f.is_text else f.standardised() * f.weights[0]
             for f in self.features
         ]
 
 
+def _total(terms: Sequence[Column]) -> Column:
+    """Add by halves. One long chain of additions takes Spark seconds to analyse."""
+    half = len(terms) // 2
+    return _total(terms[:half]) + _total(terms[half:]) if half else terms[0]
+
+
 def fit_logistic(training: DataFrame, columns: Sequence[str], settings: Logistic = Logistic()) -> LinearModel:
     """Minimise the class-balanced log-loss plus an L2 penalty, on standardised and one-hot inputs."""
     balance = ClassBalance.of(training)
     features = sorted(learn_features(training, columns), key=lambda feature: feature.is_text)
     numbers = {f"number_{i}": f.standardised() for i, f in enumerate(features) if not f.is_text}
-    codes = {f"code_{i}": f.encoded() for i, f in enumerate(features) if f.is_text}
+    codes = {f"code_{i}": f.position() for i, f in enumerate(features) if f.is_text}
     one_hot = [f"one_hot_{name}" for name in codes]
     inputs = training.withColumns({**numbers, **codes, "weight": balance.balanced_weight()})
 

@@ -57,8 +57,10 @@ def read_tree_model(tables: Inputs) -> TreeModel:
     features, rows = in_parallel(
         tables.spark, lambda: read_features(tables), lambda: _read_rows(tables, TREES_TABLE, _MAX_TREES)
     )
-    inputs = {(f.name, None): (index, -1) for index, f in enumerate(features)} | {
-        (f.name, category): (index, code) for index, f in enumerate(features) for code, category in enumerate(f.categories)
+    inputs = {
+        (feature.name, category): (index, code)
+        for index, feature in enumerate(features)
+        for code, category in enumerate((None, *feature.categories), start=-1)
     }
     rows.sort(key=lambda row: row.tree_id)
     return TreeModel(features, tuple(_tree_from_nodes(row.nodes, inputs) for row in rows))

@@ -10,8 +10,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.models.features import Feature
+from riskframe.columns import APPLICANT
+from riskframe.models.features import Feature, cells
 from riskframe.models.tree_arrays import add_shapley_values, mean_output, output
+from riskframe.operators.quantiles import stack
 from riskframe.session import local_table
 
 
@@ -22,9 +24,6 @@ class TreeModel:
     features: tuple[Feature, ...]
     trees: tuple[np.ndarray, ...]
 
-    def encoded(self) -> Column:
-        return F.array(*(feature.encoded() for feature in self.features)).cast("array<double>")
-
     def log_odds(self) -> Column:
         trees = self.trees
 
@@ -33,15 +32,17 @@ class TreeModel:
 
         return self._per_batch(score, "double")
 
-    def contributions(self, population: DataFrame | None = None) -> tuple[Column, float]:
-        """Each feature's Shapley value, as an array, and the base value that they add to.
+    def attributions(self, applicants: DataFrame) -> tuple[DataFrame, float]:
+        """Per applicant and feature `slot`, its Shapley `value`; and the base value that those add to."""
+        long_form = stack(applicants, self.contributions(applicants), [APPLICANT])
+        return long_form, float(sum(map(mean_output, self.trees)))
 
-        Covers stand for the population, so unlike a linear model this one doesn't read it.
-        """
-        return self._shapley_values(per_feature=True), float(sum(map(mean_output, self.trees)))
+    def contributions(self, applicants: DataFrame) -> Column:
+        """An applicant's `attributions` as one array. The covers stand in for a mean over `applicants`."""
+        return self._shapley_values(per_feature=True)
 
     def input_contributions(self) -> Column:
-        """Each input's Shapley value, as an array in the order of `input_names`."""
+        """Each input's Shapley value, as an array ordered by feature and then by category."""
         return self._shapley_values(per_feature=False)
 
     def split_importance(self, spark: SparkSession) -> DataFrame:
@@ -77,10 +78,11 @@ class TreeModel:
         return self._per_batch(explain, "array<double>")
 
     def _per_batch(self, compute: Callable[[np.ndarray], pa.Array], result_type: str) -> Column:
-        width = len(self.features)
+        fills = np.array([-1.0 if feature.is_text else feature.fill for feature in self.features])
 
         def walk_trees(rows: pa.Array) -> pa.Array:
-            return compute(np.ascontiguousarray(rows.flatten().to_numpy().reshape(len(rows), width).T))
+            values = rows.flatten().to_numpy(zero_copy_only=False).reshape(len(rows), len(fills))
+            return compute(np.ascontiguousarray(np.where(np.isfinite(values), values, fills).T))
 
         # The mark only stops the optimiser from copying the call into filters and running it twice.
-        return F.arrow_udf(walk_trees, result_type).asNondeterministic()(self.encoded())
+        return F.arrow_udf(walk_trees, result_type).asNondeterministic()(cells(self.features))

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from functools import reduce
 from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.functions.numeric import finite, or_zero, ratio
+from riskframe.functions.numeric import finite, or_zero, ratio, with_finite_numbers
 
 DAYS_PER_YEAR = 365.25
 # What the loan system stores in days_employed for someone without employment.
@@ -18,11 +17,11 @@ RATINGS = ("ext_source_1", "ext_source_2", "ext_source_3")
 
 
 def _years(days: Column) -> Column:
-    return F.abs(days) / DAYS_PER_YEAR
+    return F.abs(days / DAYS_PER_YEAR)
 
 
 def _employed_days(days: Column) -> Column:
-    return F.when(days != NOT_EMPLOYED, days)
+    return F.when(days != NOT_EMPLOYED, days.cast("double"))
 
 
 def _mean_of_known(*values: Column) -> Column:
@@ -38,9 +37,9 @@ def _credit_per_income_and_term(credit: Column, income: Column, annuity: Column)
     return ratio(credit, finite(income * F.try_divide(annuity, credit)))
 
 
-def engineered_features(columns: Iterable[str]) -> dict[str, Column]:
-    """The features that a table with these columns allows, by name. None is ever NaN or infinite."""
-    present = set(columns)
+def with_engineered_features(applications: DataFrame) -> DataFrame:
+    """Append every feature whose source columns the table has. NaN and infinities become null throughout."""
+    present = set(applications.columns)
     ratings = [name for name in RATINGS if name in present]
     recipes = {
         "credit_income_ratio": (ratio, ["amt_credit", "amt_income_total"]),
@@ -60,13 +59,9 @@ def engineered_features(columns: Iterable[str]) -> dict[str, Column]:
             ["amt_credit", "amt_income_total", "amt_annuity"],
         ),
     }
-    return {
-        name: formula(*map(finite, sources))
+    features = {
+        name: formula(*map(F.col, sources))
         for name, (formula, sources) in recipes.items()
         if sources and present.issuperset(sources)
     }
-
-
-def with_engineered_features(applications: DataFrame) -> DataFrame:
-    """Append every feature whose source columns the table has."""
-    return applications.withColumns(engineered_features(applications.columns))
+    return with_finite_numbers(applications).withColumns(features)

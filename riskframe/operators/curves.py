@@ -113,28 +113,37 @@ def estimate_ranking_quality(
 ) -> DataFrame:
     """ROC-AUC and average precision from a fixed-size histogram, with no sort of the scores.
 
-    The histogram also bounds its own error, because only the order inside a bin is unknown. A group
-    whose scores crowd into too few bins to meet the tolerances is measured exactly instead.
+    Only the order inside a bin is unknown, so the histogram bounds its own error. If a group misses the
+    tolerances, its crowded bins are counted again by exact score.
     """
-    binned = tallied(cases).groupBy(*by, F.floor(F.col(SCORE) * bins).alias("bin"))
-    counts = binned.agg(*outcome_counts(), (F.min(SCORE) < F.max(SCORE)).alias("is_mixed"))
+    binned = tallied(cases).withColumn("bin", F.floor(F.col(SCORE) * bins))
+    counts = binned.groupBy(*by, "bin").agg(*outcome_counts(), F.min(SCORE).alias(SCORE), F.max(SCORE).alias("top"))
     so_far = Window.partitionBy(*by).orderBy(F.desc("bin")).rowsBetween(Window.unboundedPreceding, 0)
-    curve = counts.withColumns({"tp": F.sum("defaults").over(so_far), "fp": F.sum("repaid").over(so_far)})
-    unordered_pairs = "sum(double(defaults) * repaid) FILTER (WHERE is_mixed)"
-    best, worst = "tp / (tp + fp - repaid)", "(tp - defaults + 1) / (tp - defaults + 1 + fp)"
-    precision_range = f"sum(if(is_mixed AND defaults > 0, defaults * ({best} - {worst}), 0))"
-    auc_error = F.expr(f"try_divide({unordered_pairs}, 2D * sum(defaults) * sum(repaid))")
-    precision_error = F.expr(f"try_divide({precision_range}, sum(defaults))")
-    is_close = (or_zero(auc_error) <= auc_tolerance) & (or_zero(precision_error) <= precision_tolerance)
-    measures = [
+    all_repaid = F.sum("repaid").over(so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    is_uncertain = F.expr(f"{SCORE} < top AND defaults > 0")
+    best, worst = F.expr("tp / (tp + fp - repaid)"), F.expr("(tp - defaults + 1) / (tp - defaults + 1 + fp)")
+    # Both measures are means over defaults. This is the most that a bin's defaults can be off, in tolerances.
+    errors = {
+        "auc_error": or_zero(F.when(is_uncertain, F.try_divide("repaid", all_repaid) / 2)) / auc_tolerance,
+        "precision_error": or_zero(F.when(is_uncertain, best - worst)) / precision_tolerance,
+    }
+    running = {"tp": F.sum("defaults").over(so_far), "fp": F.sum("repaid").over(so_far)}
+    curve = snapshot(counts.withColumns(running).withColumns(errors))
+
+    group = Window.partitionBy(*by)
+    misses = [F.sum((F.col(error) - 1) * F.col("defaults")).over(group) > 0 for error in errors]
+    crowded = (
+        curve.withColumn("group_misses", F.greatest(*misses))
+        .where(F.col("group_misses") & (F.greatest(*errors) > 1))
+        .select(*by, "bin")
+    )
+    if not crowded.isEmpty():
+        keys, columns, crowded = [*by, "bin"], [*by, SCORE, "defaults", "repaid"], broadcast_if_small(crowded)
+        refined = binned.join(crowded, keys, "left_semi").select(*columns)
+        curve = score_curve(curve.join(crowded, keys, "left_anti").select(*columns).unionByName(refined), by)
+    return curve.groupBy(*by).agg(
         F.expr("sum(defaults + repaid)").alias("case_count"),
         F.sum("defaults").alias("default_count"),
         roc_auc().alias("approx_roc_auc"),
         average_precision().alias("approx_average_precision"),
-    ]
-    estimates = snapshot(curve.groupBy(*by).agg(*measures, is_close.alias("is_close")))
-    close, crowded = estimates.where("is_close").drop("is_close"), estimates.where("NOT is_close").select(*by)
-    if crowded.isEmpty():
-        return close
-    exact = score_curve(cases.join(broadcast_if_small(crowded), list(by), "left_semi"), by)
-    return close.unionByName(exact.groupBy(*by).agg(*measures))
+    )

@@ -162,15 +162,19 @@ def credit_owners(bureau: DataFrame) -> DataFrame:
 def summarise_bureau_balances(months: DataFrame, bureau: DataFrame) -> DataFrame:
     """Monthly bureau statuses, rolled up to credits before they are joined to their owners."""
     require_columns(months.columns, REQUIRED_COLUMNS["bureau_balance"], "bureau_balance")
-    status = F.col("status")
-    observed = F.count_distinct("months_balance") if "months_balance" in months.columns else F.count("*")
-    per_credit = months.groupBy(CREDIT).agg(
+    status, is_dated = F.col("status"), "months_balance" in months.columns
+    # Distinct months are kept as bits, 64 to a word, so that a credit's rows combine before the shuffle.
+    words = [F.shiftright("months_balance", 6)] if is_dated else []
+    observed = "coalesce(bit_count(bit_or(shiftleft(1L, months_balance & 63))), 0)" if is_dated else "count(*)"
+    per_word = months.groupBy(CREDIT, *words).agg(
         F.count("*").alias("records"),
-        observed.alias("months"),
+        F.expr(observed).alias("months"),
         F.count_if(status.isin(*LATE_STATUSES)).alias("late"),
         F.count_if(status == "C").alias("closed"),
         F.count_if(status == "X").alias("unknown"),
     )
+    counts = ("records", "months", "late", "closed", "unknown")
+    per_credit = per_word.groupBy(CREDIT).agg(*(F.sum(name).alias(name) for name in counts))
     return (
         per_credit.join(credit_owners(bureau), CREDIT)
         .groupBy(APPLICANT)

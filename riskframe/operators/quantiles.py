@@ -8,12 +8,11 @@ second scan shuffles only the distinct values of those few bands.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskframe.functions.numeric import constants, finite, or_zero, quoted
+from riskframe.functions.numeric import constants, finite, quoted
 from riskframe.operators.ranking import with_running_totals
 from riskframe.session import MAX_BROADCAST_ROWS, snapshot
 
@@ -21,9 +20,7 @@ SLOT, VALUE = "slot", "value"
 
 _ANY_NUMBER_OF_PARTITIONS = 1_000_000
 _BAND_BITS = 10
-_MAX_BAND_ROWS_PER_TASK = 2_000_000
-# Spark sorts its input once an aggregation holds more than 128 sketches.
-_SKETCHES_PER_SCAN = 32
+_MAX_ROWS_PER_TASK = 1_000_000
 
 
 def stack(frame: DataFrame, cells: Column, keep: Sequence[str] = ()) -> DataFrame:
@@ -53,9 +50,9 @@ def name_slots(measured: DataFrame, columns: Sequence[str], name: str) -> DataFr
 class Distributions:
     """The distribution of `value` in each group of `by`, whose keys must not be null."""
 
-    def __init__(self, values: DataFrame, by: Sequence[str]) -> None:
+    def __init__(self, values: DataFrame, by: Sequence[str], band_bits: int = _BAND_BITS) -> None:
         self._by = list(by)
-        self._values = values.select(*by, VALUE, _band(F.col(VALUE)).alias("band"))
+        self._values = values.select(*by, VALUE, _band(F.col(VALUE), band_bits).alias("band"))
         bands = self._values.groupBy(*by, "band").agg(
             F.count("*").alias("rows"),
             F.count(VALUE).alias("n"),
@@ -64,7 +61,7 @@ class Distributions:
             F.avg(VALUE).alias("mean"),
             F.var_pop(VALUE).alias("variance"),
         )
-        # Doubles allow only two million bands, so a group's window is bounded whatever the data.
+        # The number of possible bands is fixed, so a group's window is bounded whatever the data.
         so_far = Window.partitionBy(*by).orderBy("band").rowsBetween(Window.unboundedPreceding, 0)
         overall = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         self._bands = snapshot(
@@ -93,14 +90,16 @@ class Distributions:
         quantiles = self.quantiles(parts).groupBy(*self._by).agg(in_order.alias("quantiles"))
         return moments.join(quantiles, self._by, "left")
 
-    def quantiles(self, parts: int) -> DataFrame:
+    def quantiles(self, parts: int, tolerance: float = 0.0) -> DataFrame:
         """One row per group with values and `part` from 0 to `parts`.
 
         `quantile` is interpolated linearly at position part * (n - 1) / parts of the n sorted values.
         Positions are worked out in whole numbers, so a quantile that falls on a value equals it exactly.
-        `at_or_above` of the `value_count` values reach it.
+        `at_or_above` of the `value_count` values reach it, and `low` is the value at or just before it.
+
+        With a `tolerance`, a band that holds no more than that share of the values counts as its lowest one.
         """
-        neighbours = self._wanted_values(parts).select(
+        neighbours = self._wanted_values(parts, tolerance).select(
             *self._by,
             VALUE,
             "n_total",
@@ -119,38 +118,41 @@ class Distributions:
             *self._by,
             F.col("part").cast("int"),
             "quantile",
+            "low",
             F.expr("if(quantile <= low, reaching_low, reaching_high)").alias("at_or_above"),
             "value_count",
         )
 
-    def _wanted_values(self, parts: int) -> DataFrame:
+    def _wanted_values(self, parts: int, tolerance: float) -> DataFrame:
         """The distinct values on or next to a wanted position, with `n`, `n_running` and `n_total`."""
         first, last = _parts_served(parts)
         wanted = self._bands.where(F.when(F.col("n") > 0, first <= last))
+        is_settled = F.expr(f"low = high OR n <= n_total * {float(tolerance)!r}D")
         columns = [*self._by, VALUE, "n", "n_running", "n_total"]
-        single = wanted.where("low = high").withColumnRenamed("low", VALUE).select(*columns)
-        mixed = wanted.where("low < high")
-        band_count, largest = mixed.agg(F.count("*"), F.max("n")).first()
+        settled = wanted.where(is_settled).withColumnRenamed("low", VALUE).select(*columns)
+        mixed = wanted.where(~is_settled)
+        band_count, largest, rows = mixed.selectExpr("count(*)", "max(n)", "sum(n)").first()
         if not band_count:
-            return single
+            return settled
 
         keys = [*self._by, "band"]
         starts = mixed.select(*keys, F.expr("n_running - n AS below"), F.expr("n_total AS value_count"))
-        starts = F.broadcast(starts) if band_count <= MAX_BROADCAST_ROWS else starts
-        inside = self._values.join(starts, keys)
+        inside = self._values.join(F.broadcast(starts) if band_count <= MAX_BROADCAST_ROWS else starts, keys)
         counts = inside.groupBy(*keys, "below", "value_count", VALUE).agg(F.count("*").alias("n"))
-        if largest <= _MAX_BAND_ROWS_PER_TASK:
+        if rows <= _MAX_ROWS_PER_TASK:
+            counts = counts.coalesce(1)
+        if largest <= _MAX_ROWS_PER_TASK:
             counts = counts.withColumn("n_running", F.sum("n").over(Window.partitionBy(*keys).orderBy(VALUE)))
         else:
             counts = with_running_totals(counts, keys, [VALUE], ["n"])
         exact = counts.withColumns({"n_running": F.expr("below + n_running"), "n_total": F.col("value_count")})
-        return single.unionByName(exact.where(first <= last).select(*columns))
+        return settled.unionByName(exact.where(first <= last).select(*columns))
 
 
-def _band(value: Column) -> Column:
-    """The nearest number of ten significant bits (Veltkamp's splitting). It never falls as values rise."""
+def _band(value: Column, bits: int) -> Column:
+    """The nearest number of that many significant bits (Veltkamp's splitting). It never falls as values rise."""
     bounded = F.when(value > 1e290, 1e290).when(value < -1e290, -1e290).otherwise(value)
-    scaled = bounded * (2.0 ** (53 - _BAND_BITS) + 1)
+    scaled = bounded * (2.0 ** (53 - bits) + 1)
     return scaled - (scaled - bounded)
 
 
@@ -161,20 +163,24 @@ def _parts_served(parts: int) -> tuple[Column, Column]:
     return F.expr(first), F.expr(last)
 
 
-def sketch_deciles(frame: DataFrame, columns: Sequence[str], accuracy: int = 4000) -> DataFrame:
-    """The nine inner deciles of each column in one scan, each off by at most n / accuracy positions."""
-    percents = range(10, 100, 10)
-    sketch = F.percentile_approx(VALUE, [percent / 100 for percent in percents], accuracy)
-    sketches = [
-        stack_numbers(frame, columns[start : start + _SKETCHES_PER_SCAN])
-        .groupBy((F.col(SLOT) + start).alias(SLOT))
-        .agg(F.count(VALUE).alias("value_count"), sketch.alias("deciles"))
-        for start in range(0, len(columns), _SKETCHES_PER_SCAN)
-    ]
-    named = name_slots(reduce(DataFrame.unionByName, sketches), columns, "feature")
-    return named.select("*", F.posexplode(constants(percents, "int")).alias("index", "percent")).select(
-        "feature",
-        F.col("percent").alias("quantile_percent"),
-        or_zero("value_count").alias("value_count"),
-        F.get("deciles", "index").alias("approx_value"),
+def approximate_deciles(frame: DataFrame, columns: Sequence[str], tolerance: float = 0.001) -> DataFrame:
+    """The nine inner deciles of each column, as values at most `tolerance` of the rows away from them.
+
+    One scan is enough unless many different values crowd into a band.
+    """
+    deciles = (
+        Distributions(stack_numbers(frame, columns), [SLOT], band_bits=_BAND_BITS + 3)
+        .quantiles(parts=10, tolerance=tolerance)
+        .groupBy(SLOT)
+        .agg(F.max("value_count").alias("value_count"), F.sort_array(F.collect_list("low")).alias("deciles"))
+    )
+    return (
+        name_slots(deciles, columns, "feature")
+        .selectExpr("*", "explode(sequence(1, 9)) AS part")
+        .selectExpr(
+            "feature",
+            "part * 10 AS quantile_percent",
+            "coalesce(value_count, 0) AS value_count",
+            "deciles[part] AS approx_value",
+        )
     )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from riskframe.columns import APPLICANT, SCORE
 from riskframe.functions.numeric import or_zero, whole_quotient
-from riskframe.session import snapshot
+from riskframe.session import partition_count, snapshot
 
 _SLICE, _EVERYTHING = "_slice", "_everything"
 
@@ -38,14 +38,16 @@ def with_running_totals(
     whole_slice = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     within = sliced.select(
         "*",
-        *(F.sum(name).over(so_far).alias(f"_{name}_running") for name in counts),
-        *(F.sum(name).over(whole_slice).alias(f"_{name}_total") for name in counts),
+        *(F.sum(name).over(so_far).alias(f"{name}_running") for name in counts),
+        *(F.sum(name).over(whole_slice).alias(f"{name}_total") for name in counts),
     )
+    if partition_count(sliced) <= 1:
+        return within
     same_slice = [F.col(key).eqNullSafe(F.col(f"_carry_{key}")) for key in keys]
     return within.join(F.broadcast(_carries(sliced, by, counts)), same_slice, "left").select(
         *rows.columns,
-        *((F.col(f"_{c}_running") + or_zero(f"_{c}_before")).alias(f"{c}_running") for c in counts),
-        *(F.coalesce(f"_{c}_overall", f"_{c}_total").alias(f"{c}_total") for c in counts),
+        *((F.col(f"{c}_running") + or_zero(f"_{c}_before")).alias(f"{c}_running") for c in counts),
+        *(F.coalesce(f"_{c}_overall", f"{c}_total").alias(f"{c}_total") for c in counts),
     )
 
 

@@ -183,4 +183,5 @@ def sketched_deciles(scored: DataFrame, accuracy: int = 4000) -> DataFrame:
     tenths = [tenth / 10 - 1e-15 for tenth in range(1, 10)]
     cuts = scored.groupBy(MODEL).agg(F.percentile_approx(-F.col(SCORE), tenths, accuracy).alias("cuts"))
     decile = "1" + "".join(f" + int(-{SCORE} > cuts[{index}])" for index in range(len(tenths)))
-    return scored.join(broadcast_if_small(snapshot(cuts)), MODEL).selectExpr(*scored.columns, f"{decile} AS approx_decile")
+    with_cuts = scored.join(broadcast_if_small(snapshot(cuts)), MODEL)
+    return with_cuts.selectExpr(*scored.columns, f"{decile} AS approx_decile")

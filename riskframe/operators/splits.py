@@ -6,23 +6,25 @@ involved, so row order, partitioning, other columns and retried tasks cannot cha
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Mapping
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
 from operator import or_
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.columns import APPLICANT, TARGET
-from riskframe.functions.numeric import whole_quotient
 from riskframe.operators.ranking import with_positions
 from riskframe.session import collect_bounded
 from riskframe.settings import Split
 from riskframe.sources.schemas import require_columns
 
-_MAX_CLASSES = 100
-_PREFIX_DIGITS = 4
+_DIGEST_DIGITS = 32
+_MAX_BUCKETS = 500_000
 
 
 def digest(seed: int) -> Column:
@@ -75,31 +77,63 @@ class Holdout:
         return reduce(DataFrame.unionByName, drawn, applicants.limit(0))
 
 
-def find_holdout(applicants: DataFrame, split: Split = Split()) -> Holdout:
-    """Find where each class's holdout ends, sorting only the 1/65,536 of it that lies at the cut."""
+class _Bucket(NamedTuple):
+    """The `rows` of a class whose digests start with `prefix`, and the `place` of the cut among them."""
+
+    prefix: str
+    rows: int
+    place: int
+
+
+def find_holdout(applicants: DataFrame, split: Split = Split(), max_keys: int = 20_000) -> Holdout:
+    """Find where each class's holdout ends, without sorting the applicants.
+
+    Digests are spread evenly, so counting them by their first digits closes in on the cut quickly: once for
+    millions of applicants, twice for billions. Only then are the up to `max_keys` around it fetched.
+    """
     require_columns(applicants.columns, [APPLICANT, TARGET], "application_train")
     if not 0 < split.holdout_share < 1:
         raise ValueError(f"holdout_share must lie between 0 and 1, not {split.holdout_share}")
+    keys = applicants.select(TARGET, digest(split.seed).alias("digest"), APPLICANT)
+
+    def inside(buckets: Mapping[int, _Bucket]) -> DataFrame:
+        tests = (F.col(TARGET).eqNullSafe(t) & F.col("digest").startswith(b.prefix) for t, b in buckets.items())
+        return keys.where(reduce(or_, tests, F.lit(False)))
+
+    digits = 2
+    counts = _count_prefixes(keys, digits)
     share = Fraction(split.holdout_share).limit_denominator(1_000_000)
-    keys = applicants.select(APPLICANT, TARGET, digest(split.seed).alias("digest"))
-    keys = keys.withColumn("prefix", F.substring("digest", 1, _PREFIX_DIGITS))
-
-    so_far = Window.partitionBy(TARGET).orderBy("prefix").rowsBetween(Window.unboundedPreceding, 0)
-    class_size = F.sum("count").over(so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    nearest = whole_quotient(class_size * (2 * share.numerator) + share.denominator, 2 * share.denominator)
-    buckets = (
-        keys.groupBy(TARGET, "prefix")
-        .count()
-        .withColumns({"size": nearest, "before": F.sum("count").over(so_far) - F.col("count")})
-        .where("size - before BETWEEN 1 AND count")
-        .select(TARGET, "prefix", "size", F.expr("size - before").alias("place"))
+    sizes = {target: int(sum(found.values()) * share + Fraction(1, 2)) for target, found in counts.items()}
+    buckets = {target: _bucket_at(counts[target], size) for target, size in sizes.items() if size}
+    while any(bucket.rows > max_keys for bucket in buckets.values()):
+        if digits == _DIGEST_DIGITS:
+            raise ValueError(f"Cannot split applications in which one id occurs over {max_keys:,} times")
+        digits += 3
+        counts = _count_prefixes(inside(buckets), digits)
+        buckets = {target: _bucket_at(counts[target], bucket.place) for target, bucket in buckets.items()}
+
+    near_cuts = inside(buckets).collect()
+    cuts = (
+        _ClassCut(target, sizes[target], *sorted(key[1:] for key in near_cuts if key[0] == target)[bucket.place - 1])
+        for target, bucket in buckets.items()
     )
-    # One row per class. The limit only bounds the broadcast: with more classes the collect below fails.
-    at_cut = keys.join(F.broadcast(buckets.limit(_MAX_CLASSES + 1)), [TARGET, "prefix"])
-    place = F.row_number().over(Window.partitionBy(TARGET, "prefix").orderBy("digest", APPLICANT))
-    last = at_cut.withColumn("found", place).where("found = place").select(TARGET, "size", "digest", APPLICANT)
-    cuts = sorted(collect_bounded(last, _MAX_CLASSES, "target values"))
-    return Holdout(split.seed, tuple(_ClassCut(*cut) for cut in cuts))
+    return Holdout(split.seed, tuple(cuts))
+
+
+def _count_prefixes(keys: DataFrame, digits: int) -> dict[int, dict[str, int]]:
+    counted = keys.groupBy(TARGET, F.substring("digest", 1, digits)).count()
+    counts: dict[int, dict[str, int]] = defaultdict(dict)
+    for target, prefix, rows in collect_bounded(counted, _MAX_BUCKETS, "digest buckets over all target values"):
+        counts[target][prefix] = rows
+    return counts
+
+
+def _bucket_at(counts: Mapping[str, int], place: int) -> _Bucket:
+    for prefix, rows in sorted(counts.items()):
+        if place <= rows:
+            return _Bucket(prefix, rows, place)
+        place -= rows
+    raise RuntimeError("The applications changed while they were being split")
 
 
 def assign_folds(training: DataFrame, split: Split = Split()) -> DataFrame:

@@ -13,8 +13,8 @@ from riskframe.functions.numeric import numeric_columns
 from riskframe.models import preprocessing
 from riskframe.models.store import read_features, write_features
 from riskframe.operators import history
-from riskframe.operators.application import engineered_features
-from riskframe.operators.quantiles import sketch_deciles
+from riskframe.operators.application import with_engineered_features
+from riskframe.operators.quantiles import approximate_deciles
 from riskframe.plans.portfolio import APPLICATION_ONLY, FULL_RELATIONAL, WITH_BUREAU, Portfolio, feature_columns
 from riskframe.session import in_parallel, local_table
 from riskframe.settings import DEFAULTS, Settings
@@ -27,8 +27,7 @@ _log = logging.getLogger(__name__)
 def application_features(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Derive each application's affordability, age, employment and outside-rating features."""
     applications = Portfolio(spark, data_dir, settings).applications()
-    features = engineered_features(applications.columns)
-    return applications.select(APPLICANT, *(value.alias(name) for name, value in features.items()))
+    return with_engineered_features(applications).drop(*(set(applications.columns) - {APPLICANT}))
 
 
 def bureau_features(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
@@ -122,7 +121,7 @@ def approx_feature_quantiles(spark: SparkSession, data_dir: str, *, settings: Se
     """Estimate the deciles of every raw, engineered and bureau number, for tables too large for exact ones."""
     portfolio = Portfolio(spark, data_dir, settings)
     table = portfolio.with_features(portfolio.applications(), WITH_BUREAU)
-    return sketch_deciles(table, numeric_columns(table, without=(APPLICANT, TARGET)))
+    return approximate_deciles(table, numeric_columns(table, without=(APPLICANT, TARGET)))
 
 
 def stratified_holdout_split(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:

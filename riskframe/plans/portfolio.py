@@ -10,7 +10,6 @@ from typing import Any, TypeVar
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.columns import APPLICANT, TARGET
-from riskframe.functions.numeric import with_finite_numbers
 from riskframe.operators import history, quality
 from riskframe.operators.application import with_engineered_features
 from riskframe.operators.scores import has_outcome, labelled_cases, scored_rows
@@ -105,7 +104,7 @@ class Portfolio:
         """Add the engineered features, and the history summaries of a feature set, to some applications."""
         if feature_set not in FEATURE_SETS:
             raise ValueError(f"Unknown feature set {feature_set!r}; choose from {', '.join(FEATURE_SETS)}")
-        table = with_engineered_features(with_finite_numbers(applications))
+        table = with_engineered_features(applications)
         if feature_set != APPLICATION_ONLY:
             table = history.with_bureau_features(table, self.bureau_summary())
         if feature_set == FULL_RELATIONAL:

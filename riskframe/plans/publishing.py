@@ -32,9 +32,10 @@ def metrics_name(model_name: str) -> str:
 
 def threshold_policy(compared: Mapping[str, Any] | Row, settings: Settings) -> Document:
     """A model's three candidate thresholds, and the one that the configured policy puts into operation."""
+    found = ("f1_optimal_threshold", "f1_at_optimal", "cost_min_threshold", "min_cost")
     policy = {
         "default_threshold": settings.thresholds.default,
-        **{name: compared[name] for name in ("f1_optimal_threshold", "f1_at_optimal", "cost_min_threshold", "min_cost")},
+        **{name: compared[name] for name in found},
         "costs": asdict(settings.thresholds.costs),
         "risk_tiers": asdict(settings.thresholds.tiers),
         "policy": settings.champion.threshold_policy,
@@ -73,7 +74,8 @@ def publish_manifest(outputs: Outputs, compared: Row, settings: Settings) -> Non
         MODEL: champion.model_name,
         "feature_set": champion.feature_set,
         "model_path": training.get("model_path"),
-        "metrics": {**{name: compared[name] for name in measures}, "cross_validation": training.get("cross_validation")},
+        "metrics": {name: compared[name] for name in measures},
+        "cross_validation": training.get("cross_validation"),
         "threshold_policy": threshold_policy(compared, settings),
         "split": asdict(settings.split),
         "limitations": champion.limitations,
@@ -140,13 +142,14 @@ def publish_comparison(outputs: Outputs, log: DataFrame, settings: Settings) ->
         )
         return comparison
 
+    reliability = calibration.reliability_curve(curve, [MODEL])
     champion_sweep = thresholds.sweep(curve.where(F.col(MODEL) == champion), limits.grid)
     return in_parallel(
         outputs.spark,
         table_and_manifest,
         lambda: outputs.write_table("roc_curves", curves.roc_points(curve, [MODEL])),
         lambda: outputs.write_table("precision_recall_curves", curves.precision_recall_points(curve, [MODEL])),
-        lambda: outputs.write_report("reliability_bins", calibration.reliability_curve(curve, [MODEL]), MODEL, "score_bin"),
+        lambda: outputs.write_report("reliability_bins", reliability, MODEL, "score_bin"),
         lambda: outputs.write_report("champion_costs", thresholds.priced(champion_sweep, limits.scenarios)),
     )[0]
 

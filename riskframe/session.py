@@ -59,7 +59,13 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
 def snapshot(frame: DataFrame) -> DataFrame:
     """Compute `frame` once into the shared folder, so that reuse or a lost executor doesn't redo it."""
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    stored = frame.checkpoint()
+    # Once Spark is told that a result is a single partition, it sorts and groups it without a shuffle.
+    return stored.coalesce(1) if partition_count(stored) == 1 else stored
+
+
+def partition_count(stored: DataFrame) -> int:
+    return stored.rdd.getNumPartitions()
 
 
 def local_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:

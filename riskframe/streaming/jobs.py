@@ -108,11 +108,9 @@ def daily_queue(latest_forms: DataFrame, capacity: float) -> DataFrame:
 
     One new form can move everyone in its day, so positions are given on reading instead of being stored.
     """
-    return rank_by_risk(latest_forms.select(APPLICANT, EVENT, "queue_day", PROBABILITY), ["queue_day"], PROBABILITY).select(
-        APPLICANT,
-        EVENT,
-        "queue_day",
-        PROBABILITY,
+    entries = latest_forms.select(APPLICANT, EVENT, "queue_day", PROBABILITY)
+    return rank_by_risk(entries, ["queue_day"], PROBABILITY).select(
+        *entries.columns,
         F.col("position").alias("queue_position"),
         (F.col("position") <= share_of(F.col("group_size"), capacity)).alias("within_capacity"),
     )
