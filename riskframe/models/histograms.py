@@ -166,7 +166,8 @@ class Level:
 
         gradient, hessian, rows = np.concatenate([totals, left, totals[:, parents] - left], axis=1)
         step = np.minimum(self._shrunk(gradient) / np.maximum(hessian + settings.l2_penalty, _GRID), _MAX_NEWTON_STEP)
-        tree["value"], tree["cover"] = -settings.learning_rate * np.sign(gradient) * step, np.maximum(rows, 1)
+        tree["value"] = -settings.learning_rate * np.sign(gradient) * step
+        tree["cover"][size:], tree["cover"][0] = rows[size:], max(totals[2].sum(), 1)
         at_limit = len(parents) in (0, spare_leaves) or depth == settings.max_depth
         return tree, bool(at_limit or not len(_open_leaves(tree, settings)))
 

@@ -9,6 +9,7 @@ from itertools import islice
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +19,7 @@ from riskframe.models.balance import ClassBalance
 from riskframe.models.features import Feature, cells, standardised_cell
 from riskframe.models.preprocessing import learn_features
 from riskframe.operators.quantiles import SLOT, VALUE, stack
-from riskframe.session import local_table
+from riskframe.session import local_table, snapshot
 from riskframe.settings import Logistic
 
 INTERCEPT = "(intercept)"
@@ -83,10 +84,11 @@ def fit_logistic(training: DataFrame, columns: Sequence[str], settings: Logistic
     """Minimise the class-balanced log-loss plus an L2 penalty, on standardised and one-hot inputs."""
     balance = ClassBalance.of(training)
     features = sorted(learn_features(training, columns), key=lambda feature: feature.is_text)
-    numbers = {f"number_{i}": f.standardised() for i, f in enumerate(features) if not f.is_text}
+    numbers = F.array(*(f.standardised() for f in features if not f.is_text)).cast("array<double>")
     codes = {f"code_{i}": f.position() for i, f in enumerate(features) if f.is_text}
     one_hot = [f"one_hot_{name}" for name in codes]
-    inputs = training.withColumns({**numbers, **codes, "weight": balance.balanced_weight()})
+    prepared = {"numbers": array_to_vector(numbers), **codes, "weight": balance.balanced_weight()}
+    inputs = training.withColumns(prepared).select(*prepared, TARGET)
 
     encoder = [OneHotEncoder(inputCols=list(codes), outputCols=one_hot, dropLast=False)] if codes else []
     classifier = LogisticRegression(
@@ -98,8 +100,9 @@ def fit_logistic(training: DataFrame, columns: Sequence[str], settings: Logistic
         maxIter=settings.max_iterations,
         tol=settings.tolerance,
     )
-    stages = [*encoder, VectorAssembler(inputCols=[*numbers, *one_hot], outputCol="features"), classifier]
-    fitted = Pipeline(stages=stages).fit(inputs.select(*numbers, *codes, "weight", TARGET)).stages[-1]
+    assembler = VectorAssembler(inputCols=["numbers", *one_hot], outputCol="features")
+    vectors = Pipeline(stages=[*encoder, assembler]).fit(inputs).transform(inputs)
+    fitted = classifier.fit(snapshot(vectors.select("features", "weight", TARGET)))
 
     coefficients = iter(fitted.coefficients.toArray().tolist())
     weighted = [replace(f, weights=tuple(islice(coefficients, f.input_count))) for f in features]

@@ -68,7 +68,9 @@ class Pass:
         """Each fit's score for the rows that it didn't learn from."""
 
         def score(batches: _Batches) -> _Batches:
-            for _, block, _, log_odds in _unpack(batches):
+            for _, block, stripe, log_odds in _unpack(batches):
+                if stripe[0]:
+                    continue
                 held = slice(len(block.draws), None)
                 for fit, old in log_odds.items():
                     risk = 0.5 + 0.5 * np.tanh(_with_trees(old, block, self._of(fit)[2])[held] / 2)

@@ -23,8 +23,13 @@ _MAX_STEPS = 200
 
 @dataclass
 class _Ascent:
-    """Newton's method for one model's (slope, intercept), with the step halved whenever it overshoots."""
+    """Newton's method for one model's (slope, intercept), with the step halved whenever it overshoots.
 
+    It works on standardised log-odds, which keeps the steps accurate when all scores lie close together.
+    """
+
+    center: float
+    spread: float
     trial: np.ndarray
     best: np.ndarray | None = None
     loss: float = math.inf
@@ -40,6 +45,10 @@ class _Ascent:
             self.trial = (self.trial + self.best) / 2
         self.is_done = np.allclose(self.trial, self.best, rtol=1e-10, atol=1e-10)
 
+    def unstandardised(self) -> tuple[float, float]:
+        slope = self.best[0] / self.spread
+        return slope, self.best[1] - slope * self.center
+
 
 def sigmoid_corrections(cases: DataFrame) -> DataFrame:
     """Per model, the maximum-likelihood slope and intercept on the score's log-odds (Platt, 1999).
@@ -57,14 +66,18 @@ def sigmoid_corrections(cases: DataFrame) -> DataFrame:
         F.sum("defaults").alias("defaults"),
         F.sum("repaid").alias("repaid"),
         brier_of_counts(F.col(SCORE)).alias("brier"),
+        F.avg("x").alias("center"),
+        F.stddev_pop("x").alias("spread"),
         F.expr(overlap).alias("classes_overlap"),
     )
     models = collect_bounded(overview, _MAX_MODELS, "models in the score log")
     ascents = {
-        m[MODEL]: _Ascent(np.array([0.0, math.log(m.defaults / m.repaid)])) for m in models if m.classes_overlap
+        m[MODEL]: _Ascent(m.center, m.spread, np.array([0.0, math.log(m.defaults / m.repaid)]))
+        for m in models
+        if m.classes_overlap
     }
     for _ in range(_MAX_STEPS):
-        trials = [(name, *ascent.trial) for name, ascent in ascents.items() if not ascent.is_done]
+        trials = [(name, a.center, a.spread, *a.trial) for name, a in ascents.items() if not a.is_done]
         if not trials:
             break
         for row in _derivatives(counts, trials).collect():
@@ -72,7 +85,7 @@ def sigmoid_corrections(cases: DataFrame) -> DataFrame:
 
     def result(model: Row) -> tuple:
         ascent = ascents.get(model[MODEL])
-        slope, intercept, brier = (*ascent.best, ascent.brier) if ascent else (None, None, None)
+        slope, intercept, brier = (*ascent.unstandardised(), ascent.brier) if ascent else (None, None, None)
         return model[MODEL], model.defaults + model.repaid, slope, intercept, model.brier, brier
 
     return local_table(
@@ -82,10 +95,11 @@ def sigmoid_corrections(cases: DataFrame) -> DataFrame:
     )
 
 
-def _derivatives(counts: DataFrame, trials: list[tuple[str, float, float]]) -> DataFrame:
-    parameters = local_table(counts.sparkSession, trials, f"{MODEL} string, slope double, intercept double")
+def _derivatives(counts: DataFrame, trials: list[tuple]) -> DataFrame:
+    schema = f"{MODEL} string, center double, spread double, slope double, intercept double"
     return (
-        counts.join(F.broadcast(parameters), MODEL)
+        counts.join(F.broadcast(local_table(counts.sparkSession, trials, schema)), MODEL)
+        .withColumn("x", F.expr("(x - center) / spread"))
         .withColumn("z", F.expr("slope * x + intercept"))
         .withColumn("p", probability(F.col("z")))
         .selectExpr("*", "defaults - (defaults + repaid) * p AS miss", "(defaults + repaid) * p * (1 - p) AS bend")

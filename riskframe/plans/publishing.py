@@ -143,7 +143,7 @@ def publish_comparison(outputs: Outputs, log: DataFrame, settings: Settings) ->
         return comparison
 
     reliability = calibration.reliability_curve(curve, [MODEL])
-    champion_sweep = thresholds.sweep(curve.where(F.col(MODEL) == champion), limits.grid)
+    champion_sweep = thresholds.sweep(curve.where(F.col(MODEL) == champion), limits.grid, [MODEL])
     return in_parallel(
         outputs.spark,
         table_and_manifest,

@@ -73,9 +73,10 @@ def holdout_scores(portfolio: Portfolio, scorers: Mapping[str, Scorer], *keep: s
     table = portfolio.with_features(portfolio.held_out(), widest)
     table = align(table, [feature for scorer in scorers.values() for feature in scorer.model.features])
     risks = F.create_map(*(part for name, scorer in scorers.items() for part in (F.lit(name), scorer.risk())))
+    # A plain explode would have Spark filter on the map's size first, and so score everyone twice.
     return (
         table.select(APPLICANT, TARGET, *keep, risks.alias("risks"))
-        .select("*", F.explode("risks").alias(MODEL, SCORE))
+        .select("*", F.explode_outer("risks").alias(MODEL, SCORE))
         .select(MODEL, APPLICANT, TARGET, SCORE, *keep)
     )
 

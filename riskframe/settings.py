@@ -111,7 +111,7 @@ class Logistic:
 
     l2_penalty: float = 1.0
     max_iterations: int = 1000
-    tolerance: float = 1e-7
+    tolerance: float = 1e-6
 
 
 @dataclass(frozen=True)

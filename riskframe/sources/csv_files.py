@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructField, StructType
 
-from riskframe.functions.numeric import with_finite_numbers
-from riskframe.sources.schemas import REQUIRED_COLUMNS, SCHEMAS, TEXT, require_columns
+from riskframe.functions.numeric import quoted, with_finite_numbers
+from riskframe.sources.schemas import BIGINT, DOUBLE, INT, REQUIRED_COLUMNS, SCHEMAS, TEXT, require_columns
 
 _DIALECT = {
     "header": True,
@@ -30,10 +31,24 @@ def read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     declared = {field.name: field.dataType for field in SCHEMAS[table]}
     header = [name.lower() for name in spark.read.options(**_DIALECT).csv(path).columns]
     require_columns(header, REQUIRED_COLUMNS[table], f"{table} at {path}")
-    schema = StructType([StructField(name, declared.get(name, TEXT)) for name in header])
-    has_text = any(field.dataType == TEXT for field in schema)
+    types = {name: declared.get(name, TEXT) for name in header}
+    schema = StructType([StructField(name, DOUBLE if kind == DOUBLE else TEXT) for name, kind in types.items()])
     reader = spark.read.schema(schema).options(**_DIALECT, **_NON_FINITE)
-    return with_finite_numbers(reader.csv(path, multiLine=has_text, mode="FAILFAST", enforceSchema=False))
+    rows = reader.csv(path, multiLine=TEXT in types.values(), mode="FAILFAST", enforceSchema=False)
+    whole_numbers = {name: _whole_number(name, kind) for name, kind in types.items() if kind in (INT, BIGINT)}
+    return with_finite_numbers(rows.withColumns(whole_numbers))
+
+
+def _whole_number(name: str, kind: DataType) -> Column:
+    """Also accepts '12.0', which is how many tools export a whole-number column that has gaps."""
+    text, target = quoted(name), kind.simpleString()
+    return F.expr(
+        f"""coalesce(
+            try_cast({text} AS {target}),
+            try_cast(regexp_replace({text}, '[.]0+$', '') AS {target}),
+            if(lower({text}) != 'nan', raise_error(concat('{name} is not a valid {target}: ', {text})), NULL)
+        )"""
+    )
 
 
 def write_csv(frame: DataFrame, path: str) -> None:

@@ -20,7 +20,7 @@ def run_sql(query: str, data_dir: str) -> pa.Table:
         return connection.sql(query).to_arrow_table()
 
 
-def link_tables(source: str, folder: Path, *tables: str) -> str:
+def copy_tables(source: str, folder: Path, *tables: str) -> str:
     """Make `folder` a data folder that holds only some of another's tables."""
     folder.mkdir(parents=True, exist_ok=True)
     for table in tables:
