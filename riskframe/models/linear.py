@@ -84,6 +84,8 @@ def fit_logistic(training: DataFrame, columns: Sequence[str], settings: Logistic
     """Minimise the class-balanced log-loss plus an L2 penalty, on standardised and one-hot inputs."""
     balance = ClassBalance.of(training)
     features = sorted(learn_features(training, columns), key=lambda feature: feature.is_text)
+    if not features:
+        return LinearModel(())
     numbers = F.array(*(f.standardised() for f in features if not f.is_text)).cast("array<double>")
     codes = {f"code_{i}": f.position() for i, f in enumerate(features) if f.is_text}
     one_hot = [f"one_hot_{name}" for name in codes]

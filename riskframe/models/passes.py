@@ -33,10 +33,10 @@ class Pass:
     blocks' log-odds still lack. They stay serialised, since a task needs only those of its own fits.
     """
 
-    def __init__(self, trees: Sequence[bytes], layouts: Sequence[SimpleNamespace], default_weight: float) -> None:
+    def __init__(self, trees: Sequence[bytes], layouts: Sequence[SimpleNamespace], weights: Sequence[float]) -> None:
         self._trees = trees
         self._layouts = layouts
-        self._default_weight = default_weight
+        self._default_weights = weights
 
     def deepened_trees(self, blocks: DataFrame, shards: int) -> list[tuple[int, int, np.ndarray, bool]]:
         """Add a level to every growing tree: (fit, number, tree, whether it is complete), in that order.
@@ -87,7 +87,7 @@ class Pass:
             for fit, old in log_odds.items():
                 settings, growing, unapplied = self._of(fit)
                 if growing:
-                    slopes = gradients(block, _with_trees(old, block, unapplied), self._default_weight)
+                    slopes = gradients(block, _with_trees(old, block, unapplied), self._default_weights[fit])
                     for number, tree in growing.items():
                         if number % stripe[1] == stripe[0]:
                             level = Level(tree, number, settings, self._layouts[fit])

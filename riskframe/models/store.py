@@ -81,6 +81,10 @@ def save_model(outputs: Outputs, name: str, saved: SavedModel) -> None:
     outputs.files.write_text(_description_path(outputs, name), json.dumps(description, indent=2))
 
 
+def saved_models(outputs: Outputs) -> list[str]:
+    return sorted(path.split("/")[-2] for path in outputs.files.matching(outputs.folder, "models/*/model.json"))
+
+
 def has_model(outputs: Outputs, name: str) -> bool:
     return outputs.files.exists(_description_path(outputs, name))
 

@@ -201,10 +201,10 @@ def combine_summaries(summaries: Sequence[DataFrame]) -> DataFrame:
     return combined.fillna(0, _zero_without_history(features))
 
 
-def with_bureau_features(applicants: DataFrame, summary: DataFrame) -> DataFrame:
+def with_bureau_features(applicants: DataFrame, summary: DataFrame, keys: Sequence[str] = (APPLICANT,)) -> DataFrame:
     """Attach the bureau summary. Without credits elsewhere, every one of its features is 0."""
-    features = [name for name in summary.columns if name != APPLICANT]
-    return applicants.join(summary, APPLICANT, "left").fillna(0, features)
+    features = [name for name in summary.columns if name not in keys]
+    return applicants.join(summary, list(keys), "left").fillna(0, features)
 
 
 def with_history_features(applicants: DataFrame, summaries: Iterable[DataFrame]) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.columns import APPLICANT, CREDIT
-from riskframe.session import broadcast_if_small, snapshot
+from riskframe.session import narrowed_to, snapshot
 
 # The later file wins, and within a file the later line.
 _RECENCY = ("extracted_at", "line_id")
@@ -33,7 +33,7 @@ def newer_records(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     newest = F.max_by(F.struct(*delivered.columns), recency).alias("record")
     winners = snapshot(delivered.groupBy(CREDIT).agg(newest).select("record.*"))
     known = (
-        stored.join(broadcast_if_small(winners.select(CREDIT)), CREDIT, "left_semi")
+        narrowed_to(stored, winners.select(CREDIT))
         .groupBy(CREDIT)
         .agg(
             F.max(F.when(F.col("line_id").isNotNull(), recency)).alias("stored_recency"),
@@ -51,5 +51,5 @@ def newer_records(stored: DataFrame, delivered: DataFrame) -> DataFrame:
 def owners_of(credits: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
     """Everyone who held one of the credits before a merge or holds one after it."""
     holdings = before.select(CREDIT, APPLICANT).unionByName(after.select(CREDIT, APPLICANT))
-    touched = holdings.join(broadcast_if_small(credits), CREDIT, "left_semi")
+    touched = narrowed_to(holdings, credits).distinct().join(credits, CREDIT)
     return touched.where(F.col(APPLICANT).isNotNull()).select(APPLICANT).distinct()

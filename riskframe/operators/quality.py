@@ -92,10 +92,9 @@ def missing_value_report(applications: DataFrame, cleaning: Cleaning = Cleaning(
     )
 
 
-def drop_empty_columns(applications: DataFrame, report: DataFrame) -> DataFrame:
-    """Remove the columns that `missing_value_report` drops; values stay as they are."""
-    dropped = report.where("decision = 'dropped'").select("column_name").collect()
-    return applications.drop(*(row.column_name for row in dropped))
+def dropped_columns(report: DataFrame) -> list[str]:
+    """The columns that a `missing_value_report` finds too empty to keep."""
+    return [row.column_name for row in report.where("decision = 'dropped'").collect()]
 
 
 def numeric_profile(applications: DataFrame) -> DataFrame:

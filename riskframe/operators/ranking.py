@@ -33,16 +33,17 @@ def with_running_totals(
 
     # Range boundaries come from a sample, so both uses below must read one stored copy.
     sliced = snapshot(rows.repartitionByRange(*by, *order).withColumn(_SLICE, F.spark_partition_id()))
-    keys = [*by, _SLICE]
+    keys, slices = [*by, _SLICE], partition_count(sliced)
     so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     whole_slice = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    within = sliced.select(
+    # Hashing the slices would put several into one task and leave other tasks idle.
+    within = (sliced.repartitionById(slices, _SLICE) if slices > 1 else sliced).select(
         "*",
         *(F.sum(name).over(so_far).alias(f"{name}_running") for name in counts),
         *(F.sum(name).over(whole_slice).alias(f"{name}_total") for name in counts),
     )
-    if partition_count(sliced) <= 1:
-        return within
+    if slices <= 1:
+        return within.drop(_SLICE)
     same_slice = [F.col(key).eqNullSafe(F.col(f"_carry_{key}")) for key in keys]
     return within.join(F.broadcast(_carries(sliced, by, counts)), same_slice, "left").select(
         *rows.columns,

@@ -17,6 +17,15 @@ from riskframe.session import broadcast_if_small, snapshot
 from riskframe.settings import Costs, Thresholds, Tiers
 
 PROBABILITY = "default_probability"
+_SHOWN_TO_ANALYSTS = (
+    APPLICANT,
+    SCORE,
+    "risk_tier",
+    "predicted_class",
+    "operating_threshold",
+    "review_recommendation",
+    "actual_target",
+)
 
 
 def decision_columns(operating_threshold: float, tiers: Tiers) -> list[Column]:
@@ -136,6 +145,13 @@ def queue_head(scored: DataFrame, thresholds: Thresholds, size: int) -> DataFram
     )
 
 
+def queue_of_predictions(predictions: DataFrame) -> DataFrame:
+    """A prediction table in queue order, with whichever of the columns that analysts see it has."""
+    renamed = predictions.withColumnRenamed(PROBABILITY, SCORE)
+    shown = [name for name in _SHOWN_TO_ANALYSTS if name in renamed.columns]
+    return rank_by_risk(renamed.select(*shown)).select(F.col("position").alias("queue_position"), *shown)
+
+
 def tier_distribution(scored: DataFrame, tiers: Tiers) -> DataFrame:
     """How many of each model's applicants fall in each analyst tier."""
     counts = scored.groupBy(MODEL, labels.analyst_tier(F.col(SCORE), tiers).alias("risk_tier")).count()

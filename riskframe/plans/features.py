@@ -109,12 +109,13 @@ def full_relational_feature_table(
 
 
 def _publish_features(portfolio: Portfolio, outputs: Outputs, name: str, feature_set: str) -> DataFrame:
-    _, table = in_parallel(
+    _, dropped, table = in_parallel(
         portfolio.spark,
         lambda: portfolio.validate(outputs),
-        lambda: portfolio.with_features(portfolio.cleaned(), feature_set),
+        portfolio.mostly_empty,
+        lambda: portfolio.with_features(portfolio.applications(), feature_set),
     )
-    return outputs.write_table(name, table).drop(*feature_columns(portfolio.cleaned()))
+    return outputs.write_table(name, table.drop(*dropped)).drop(*feature_columns(portfolio.applications()))
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:

@@ -68,10 +68,10 @@ class Portfolio:
 
         return self.once("missing_values", measure)
 
-    def cleaned(self) -> DataFrame:
-        """The applications without their mostly empty columns."""
+    def mostly_empty(self) -> list[str]:
+        """The application columns that cleaning drops."""
         require_columns(self.applications().columns, [APPLICANT, TARGET], "application_train")
-        return self.once("cleaned", lambda: quality.drop_empty_columns(self.applications(), self.missing_values()))
+        return self.once("mostly_empty", lambda: quality.dropped_columns(self.missing_values()))
 
     def holdout(self) -> Holdout:
         return self.once("holdout", lambda: find_holdout(self.applications(), self.settings.split))
@@ -81,9 +81,13 @@ class Portfolio:
         return self.applications().where(self.holdout().contains())
 
     def training_side(self, feature_set: str = APPLICATION_ONLY) -> DataFrame:
-        """The cleaned applications outside the holdout, with their features."""
-        cleaned, holdout = in_parallel(self.spark, self.cleaned, self.holdout)
-        return self.with_features(cleaned.where(~holdout.contains()), feature_set)
+        """The applications outside the holdout, with their features and without the mostly empty columns."""
+        table, dropped = in_parallel(
+            self.spark,
+            lambda: self.with_features(self.applications().where(~self.holdout().contains()), feature_set),
+            self.mostly_empty,
+        )
+        return table.drop(*dropped)
 
     def folds(self) -> DataFrame:
         def deal() -> DataFrame:

@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import asdict
 from datetime import UTC, datetime
 from typing import Any
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ Document = dict[str, Any]
 
 
 def metrics_name(model_name: str) -> str:
-    return f"{model_name}_metrics"
+    return f"{quote(model_name, safe='')}_metrics"
 
 
 def threshold_policy(compared: Mapping[str, Any] | Row, settings: Settings) -> Document:

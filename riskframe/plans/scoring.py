@@ -17,7 +17,7 @@ from riskframe.columns import APPLICANT, MODEL, SCORE, TARGET
 from riskframe.models import store
 from riskframe.models.features import align, probability
 from riskframe.operators.application import with_engineered_features
-from riskframe.operators.review import PROBABILITY, decision_columns
+from riskframe.operators.review import PROBABILITY, decision_columns, queue_of_predictions
 from riskframe.operators.scores import has_outcome
 from riskframe.plans import publishing
 from riskframe.plans.portfolio import FEATURE_SETS, WITH_BUREAU, Portfolio
@@ -110,6 +110,19 @@ def score_applicants(
     return written
 
 
+def prediction_queue(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    model_name: str = STORED_TREES,
+) -> DataFrame:
+    """Score every applicant and order the predictions for analysts, for a model that has no score log yet."""
+    predictions = score_applicants(spark, data_dir, output_dir=output_dir, settings=settings, model_name=model_name)
+    return queue_of_predictions(predictions)
+
+
 def score_form_applications(
     spark: SparkSession,
     data_dir: str,
@@ -153,6 +166,18 @@ def score_holdout_all_models(
     return outputs.write_table("holdout_scores", holdout_scores(portfolio, scorers))
 
 
+def compare_saved_models(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Score the holdout afresh with the stored models and all those trained into `output_dir`, and compare them."""
+    outputs = Outputs(spark, output_dir)
+    names = [STORED_LINEAR, STORED_TREES, *store.saved_models(outputs)]
+    scores = score_holdout_all_models(
+        spark, data_dir, output_dir=outputs.folder, settings=settings, required=(), optional=names
+    )
+    return publishing.publish_comparison(outputs, scores, settings)
+
+
 def evaluate_stored_baseline(
     spark: SparkSession,
     data_dir: str,

@@ -88,6 +88,16 @@ def broadcast_if_small(stored: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) ->
     return F.broadcast(stored) if stored.count() <= max_rows else stored
 
 
+def narrowed_to(rows: DataFrame, stored_keys: DataFrame) -> DataFrame:
+    """Drop the rows of other keys if that takes no shuffle; with too many keys to broadcast, keep all rows.
+
+    This only saves work ahead of an aggregation. Joining its result instead is safe from hot keys.
+    """
+    if stored_keys.count() > MAX_BROADCAST_ROWS:
+        return rows
+    return rows.join(F.broadcast(stored_keys), stored_keys.columns, "left_semi")
+
+
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:

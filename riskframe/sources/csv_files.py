@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
 from riskframe.functions.numeric import quoted, with_finite_numbers
+from riskframe.session import partition_count
 from riskframe.sources.schemas import BIGINT, DOUBLE, INT, REQUIRED_COLUMNS, SCHEMAS, TEXT, require_columns
 
 _DIALECT = {
@@ -24,9 +25,6 @@ def read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
 
     Columns are matched by name, in any order and case; undeclared ones stay text. Empty text, NaN and
     infinities become null. A value that doesn't fit its type fails the job instead of vanishing.
-
-    Text may hold line breaks, so a table with text columns is read one file per task and should be
-    delivered in many files when it is large. Other tables are split within files too.
     """
     declared = {field.name: field.dataType for field in SCHEMAS[table]}
     header = [name.lower() for name in spark.read.options(**_DIALECT).csv(path).columns]
@@ -34,11 +32,23 @@ def read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     types = {name: declared.get(name, TEXT) for name in header}
     schema = StructType([StructField(name, DOUBLE if kind == DOUBLE else TEXT) for name, kind in types.items()])
     reader = spark.read.schema(schema).options(**_DIALECT, **_NON_FINITE)
-    rows = reader.csv(path, multiLine=TEXT in types.values(), mode="FAILFAST", enforceSchema=False)
+    whole_files = TEXT in types.values() and _keep_files_whole(spark, path)
+    rows = reader.csv(path, multiLine=whole_files, mode="FAILFAST", enforceSchema=False)
     whole_numbers = {name: _whole_number(name, kind) for name, kind in types.items() if kind in (INT, BIGINT)}
     return with_finite_numbers(rows.withColumns(whole_numbers))
 
 
+def _keep_files_whole(spark: SparkSession, path: str) -> bool:
+    """Whether to read each file in one task: if that costs nothing, or if a quoted field spans lines.
+
+    A large table with line breaks in its text should therefore be delivered in many files.
+    """
+    lines = spark.read.text(path)
+    if partition_count(lines) <= len(lines.inputFiles()):
+        return True
+    return not lines.where("""(length(value) - length(replace(value, '"'))) % 2 = 1""").isEmpty()
+
+
 def _whole_number(name: str, kind: DataType) -> Column:
     """Also accepts '12.0', which is how many tools export a whole-number column that has gaps."""
     text, target = quoted(name), kind.simpleString()

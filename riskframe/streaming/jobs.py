@@ -27,9 +27,10 @@ from riskframe.plans.scoring import STORED_TREES, load_scorer
 from riskframe.session import MAX_BROADCAST_ROWS, in_parallel, snapshot
 from riskframe.settings import DEFAULTS, Settings
 from riskframe.sources.outputs import Outputs
-from riskframe.streaming.runtime import keep_current, read_arrivals, wait_for
+from riskframe.streaming.runtime import first_deliveries, keep_current, read_arrivals, wait_for
 
 EVENT = "event_id"
+_SALTS = 1024
 
 
 def _stream(portfolio: Portfolio, table: str, arrivals: DataFrame | None) -> DataFrame:
@@ -51,11 +52,15 @@ class _FormScorer:
         )
 
     def score(self, batch: DataFrame, *keep: str) -> DataFrame:
-        forms, history = snapshot(batch), self._bureau
+        forms, keys = snapshot(batch), [APPLICANT]
         if forms.count() <= MAX_BROADCAST_ROWS:
             # The summary is scanned for the batch's applicants, one row each, instead of being shuffled.
-            history = F.broadcast(history.join(F.broadcast(forms.select(APPLICANT)), APPLICANT, "left_semi"))
-        return self._scorer.decide(with_bureau_features(with_engineered_features(forms), history), *keep)
+            history = F.broadcast(self._bureau.join(F.broadcast(forms.select(APPLICANT)), APPLICANT, "left_semi"))
+        else:
+            # The salt spreads the forms of a busy or missing applicant; history is repeated only for salts in use.
+            forms, keys = forms.withColumn("salt", F.xxhash64(EVENT) % _SALTS), [APPLICANT, "salt"]
+            history = forms.select(*keys).distinct().join(self._bureau, APPLICANT)
+        return self._scorer.decide(with_bureau_features(with_engineered_features(forms), history, keys), *keep)
 
 
 def stream_score_applications(
@@ -72,7 +77,7 @@ def stream_score_applications(
     portfolio, outputs = Portfolio(spark, data_dir, settings), Outputs(spark, output_dir)
     scorer = _FormScorer(portfolio, outputs, model_name, "form_predictions")
     predictions = outputs.store("form_predictions", [EVENT])
-    new_forms = _forms(portfolio, arrivals).dropDuplicates([EVENT])
+    new_forms = first_deliveries(_forms(portfolio, arrivals), [EVENT])
     wait_for(keep_current(new_forms, predictions, interval, lambda batch: scorer.score(batch, EVENT, APPLICANT)))
     return predictions.read()
 
@@ -136,7 +141,7 @@ def stream_cohort_drift(
         outputs.write_document("form_drift_bins", {"features": [row.asDict() for row in one_per_feature.collect()]})
     expected = outputs.read_document("form_drift_bins")["features"]
 
-    forms = _forms(portfolio, arrivals).where(F.col("submitted_at").isNotNull()).dropDuplicates([EVENT])
+    forms = first_deliveries(_forms(portfolio, arrivals).where("submitted_at IS NOT NULL"), [EVENT])
     forms = with_engineered_features(forms).withColumn("cohort_day", day_of("submitted_at"))
     table = outputs.store("form_drift", ["cohort_day", "feature"])
     wait_for(keep_current(drift.cohort_drift(forms, "cohort_day", expected), table, interval))
@@ -170,7 +175,7 @@ def stream_outcome_monitor(
 ) -> DataFrame:
     """Monitor every model's volume, calibration and outcomes by month and tier as the score log grows."""
     log = _stream(Portfolio(spark, data_dir, settings), "model_scores", arrivals)
-    once = log.select(MODEL, APPLICANT, "scored_at", SCORE, TARGET).dropDuplicates([MODEL, APPLICANT])
+    once = first_deliveries(log.select(MODEL, APPLICANT, "scored_at", SCORE, TARGET), [MODEL, APPLICANT])
     monitor = Outputs(spark, output_dir).store("outcome_monitor", [MODEL, "cohort_month", "risk_tier"])
     wait_for(keep_current(outcomes_by_month_and_tier(once, settings.thresholds.tiers), monitor, interval))
     return monitor.read()

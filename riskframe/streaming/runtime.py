@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,6 +21,22 @@ def read_arrivals(spark: SparkSession, path: str, table: str, files_per_batch: i
     return reader.parquet(f"{parent or '.'}/{{{name}}}")
 
 
+def first_deliveries(arrivals: DataFrame, key: list[str]) -> DataFrame:
+    """Each key's row the first time it arrives.
+
+    Spark's streaming deduplication sends all copies of a key to one task, so the copies within each Arrow
+    batch are dropped before they are shuffled.
+    """
+
+    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(key)).append_column("row", [np.arange(len(batch))])
+            firsts = numbered.group_by(key, use_threads=False).aggregate([("row", "min")])
+            yield batch.take(firsts["row_min"].to_numpy())
+
+    return arrivals.mapInArrow(without_copies, arrivals.schema).dropDuplicates(key)
+
+
 def keep_current(
     changes: DataFrame,
     table: VersionedTable,

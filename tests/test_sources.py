@@ -8,6 +8,7 @@ import pytest
 
 from riskframe import DEFAULTS
 from riskframe.plans.ingestion import ingest_bureau_extract, ingest_source_csv
+from riskframe.session import partition_count
 from riskframe.sources.csv_files import read_csv, write_csv
 from riskframe.sources.inputs import Inputs, MissingTableError
 from riskframe.sources.outputs import Outputs
@@ -37,6 +38,16 @@ def test_csv_columns_are_matched_by_name_and_non_finite_numbers_become_null(spar
     assert table.collect() == [(2.5, "x", 1), *((None, None, key) for key in range(2, 6))]
 
 
+@pytest.mark.parametrize(("text", "is_split"), [('"a, ""b"""', True), ('"a\nb"', False)])
+def test_a_large_csv_file_is_split_unless_a_field_spans_lines(spark, tmp_path, text, is_split):
+    (tmp_path / "t.csv").write_text("SK_ID_BUREAU,STATUS\n" + f"1,{text}\n" * 1000)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 2000)
+    table = read_csv(session, str(tmp_path / "t.csv"), "bureau_balance")
+    assert (partition_count(table) > 1) == is_split
+    assert [row["count"] for row in table.groupBy("sk_id_bureau", "status").count().collect()] == [1000]
+
+
 def test_whole_numbers_may_be_written_with_a_zero_fraction(spark, tmp_path):
     (tmp_path / "installments_payments.csv").write_text("SK_ID_CURR,DAYS_INSTALMENT\n1,-1180.0\n2,\n3,20\n")
     table = Inputs(spark, str(tmp_path)).read("installments_payments")

@@ -50,3 +50,9 @@ def test_a_replayed_batch_and_late_files_change_nothing(spark, awkward_dir, tmp_
         incomplete = {row["event_id"] for row in rows.to_pylist() if None in (row["sk_id_curr"], row["submitted_at"])}
         quarantine = Outputs(spark, str(tmp_path)).store("form_quarantine", ["event_id"])
         assert set(by_key(quarantine.read(), "event_id")) == incomplete != set()
+
+
+def test_a_batch_too_large_to_broadcast_gets_the_same_history(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(jobs, "MAX_BROADCAST_ROWS", 0)
+    expected = run_sql(statement("stream_score_applications"), awkward_dir)
+    assert_same_table(jobs.stream_score_applications(spark, awkward_dir), expected)

@@ -117,6 +117,12 @@ def test_the_training_workflow_keeps_its_models_and_its_reports_agree(spark, sma
     assert all(served[row.sk_id_curr].default_probability == row.score for row in champion)
     assert {row.operating_threshold for row in served.values()} == {manifest["threshold_policy"]["operating_threshold"]}
 
+    rescored = scoring.compare_saved_models(spark, small_dir, **options)
+    stored = run_sql(statement("score_holdout_all_models"), small_dir)
+    logs = [log_dir, write_table(tmp_path / "stored", "model_scores", stored)]
+    expected = [row.values() for log in logs for row in run_sql(statement("compare_models"), log).to_pylist()]
+    assert_same_rows(rescored.collect(), expected)
+
     fewer = spark.createDataFrame(champion[1:], scores.schema).drop("model_name")
     outputs.write_table(training.scores_table("boosted"), fewer)
     with pytest.raises(ValueError, match="holdout of boosted differs"):
