@@ -72,7 +72,7 @@ def feature_drift(features: DataFrame, is_holdout: Column, drift: Drift) -> Data
     values = stack_numbers(sides, columns, keep=["held"])
     # With an even number of parts, the middle quantile is the median.
     step = 1 + drift.bins % 2
-    summary = Distributions(values, [SLOT, "held"]).summary(parts=drift.bins * step)
+    summary = Distributions(sides, columns, ["held"]).summary(parts=drift.bins * step)
     statistics = snapshot(
         summary.withColumn("median", F.get("quantiles", drift.bins * step // 2))
         .withColumn("quantiles", F.filter("quantiles", lambda _, index: index % step == 0))
@@ -108,7 +108,7 @@ def feature_drift(features: DataFrame, is_holdout: Column, drift: Drift) -> Data
 def expected_bins(population: DataFrame, columns: Sequence[str], bins: int) -> DataFrame:
     """One row per `feature` of a stable population, with its `cuts` and its `expected` bin counts."""
     values = stack_numbers(population, columns)
-    one_per_feature = snapshot(Distributions(values, [SLOT]).summary(bins).select(SLOT, inner_cuts()))
+    one_per_feature = snapshot(Distributions(population, columns).summary(bins).select(SLOT, inner_cuts()))
     counts = (
         with_bin(values.join(F.broadcast(one_per_feature), SLOT), bins)
         .groupBy(SLOT)
@@ -143,7 +143,7 @@ def monthly_score_drift(scored: DataFrame, drift: Drift) -> DataFrame:
     is_later = day_of("scored_at") >= date.fromisoformat(str(drift.stable_until))
     month = F.when(is_later, period_of("scored_at", "month")).alias("cohort_month")
     values = snapshot(scored.select(MODEL, month, F.col(SCORE).alias(VALUE)))
-    summary = Distributions(values.where("cohort_month IS NULL"), [MODEL]).summary(drift.bins)
+    summary = Distributions(values.where("cohort_month IS NULL"), [VALUE], [MODEL]).summary(drift.bins)
     cuts = broadcast_if_small(snapshot(summary.select(MODEL, inner_cuts())))
     cohorts = snapshot(
         with_bin(values.join(cuts, MODEL, "left"), drift.bins)

@@ -207,12 +207,13 @@ def with_bureau_features(applicants: DataFrame, summary: DataFrame, keys: Sequen
     return applicants.join(summary, list(keys), "left").fillna(0, features)
 
 
-def with_history_features(applicants: DataFrame, summaries: Iterable[DataFrame]) -> DataFrame:
-    """Attach the optional summaries. Means and extremes stay null for applicants without that history."""
-    for summary in summaries:
-        joined = applicants.join(summary, APPLICANT, "left")
-        applicants = joined.fillna(0, _zero_without_history(summary.columns))
-    return applicants
+def with_history_features(applicants: DataFrame, summaries: Sequence[DataFrame]) -> DataFrame:
+    """Attach the optional summaries. Means and extremes stay null for applicants without that history.
+
+    They are combined first, so that the wide applicant rows are copied by one join instead of five.
+    """
+    combined = combine_summaries(summaries)
+    return applicants.join(combined, APPLICANT, "left").fillna(0, _zero_without_history(combined.columns))
 
 
 def _zero_without_history(names: Iterable[str]) -> list[str]:

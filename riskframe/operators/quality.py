@@ -15,7 +15,7 @@ from riskframe.functions.numeric import (
     quoted,
     text_columns,
 )
-from riskframe.operators.quantiles import SLOT, Distributions, name_slots, stack_numbers
+from riskframe.operators.quantiles import SLOT, Distributions, name_slots
 from riskframe.settings import Cleaning, Validation
 from riskframe.sources.schemas import require_columns
 
@@ -100,7 +100,7 @@ def dropped_columns(report: DataFrame) -> list[str]:
 def numeric_profile(applications: DataFrame) -> DataFrame:
     """Count, missing rate, mean, exact median and range of every numeric column but id and target."""
     columns = numeric_columns(applications, without=(APPLICANT, TARGET))
-    summary = Distributions(stack_numbers(applications, columns), [SLOT]).summary(parts=2)
+    summary = Distributions(applications, columns).summary(parts=2)
     return name_slots(summary, columns, "column_name").select(
         "column_name",
         or_zero("value_count").alias("value_count"),

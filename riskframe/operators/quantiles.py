@@ -2,7 +2,7 @@
 
 Spark's `median` and `percentile` hold all distinct values of a group in one task's memory. Here a
 first scan counts values in narrow bands, which shows the band that each wanted position falls in. A
-second scan shuffles only the distinct values of those few bands.
+second scan, of only the columns that need it, shuffles the distinct values of those few bands.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskframe.functions.numeric import constants, finite, quoted
+from riskframe.functions.numeric import constants, finite, pick, quoted
 from riskframe.operators.ranking import with_running_totals
 from riskframe.session import MAX_BROADCAST_ROWS, snapshot
 
@@ -48,12 +48,18 @@ def name_slots(measured: DataFrame, columns: Sequence[str], name: str) -> DataFr
 
 
 class Distributions:
-    """The distribution of `value` in each group of `by`, whose keys must not be null."""
+    """The distributions of some columns in each group of `by`, whose keys must not be null.
 
-    def __init__(self, values: DataFrame, by: Sequence[str], band_bits: int = _BAND_BITS) -> None:
-        self._by = list(by)
-        self._values = values.select(*by, VALUE, _band(F.col(VALUE), band_bits).alias("band"))
-        bands = self._values.groupBy(*by, "band").agg(
+    Results have the columns `by` and `slot`, the position of the measured column in `columns`.
+    """
+
+    def __init__(
+        self, frame: DataFrame, columns: Sequence[str], by: Sequence[str] = (), band_bits: int = _BAND_BITS
+    ) -> None:
+        self._frame, self._columns, self._band_bits = frame, columns, band_bits
+        self._by = by = [*by, SLOT]
+        bands = self._cells(range(len(columns))).groupBy(*by, "band")
+        bands = bands.agg(
             F.count("*").alias("rows"),
             F.count(VALUE).alias("n"),
             F.min(VALUE).alias("low"),
@@ -123,6 +129,10 @@ class Distributions:
             "value_count",
         )
 
+    def _cells(self, slots: Sequence[int]) -> DataFrame:
+        cells = stack_numbers(self._frame, [self._columns[slot] for slot in slots], keep=self._by[:-1])
+        return cells.withColumns({SLOT: pick(slots, SLOT, "int"), "band": _band(F.col(VALUE), self._band_bits)})
+
     def _wanted_values(self, parts: int, tolerance: float) -> DataFrame:
         """The distinct values on or next to a wanted position, with `n`, `n_running` and `n_total`."""
         first, last = _parts_served(parts)
@@ -131,13 +141,14 @@ class Distributions:
         columns = [*self._by, VALUE, "n", "n_running", "n_total"]
         settled = wanted.where(is_settled).withColumnRenamed("low", VALUE).select(*columns)
         mixed = wanted.where(~is_settled)
-        band_count, largest, rows = mixed.selectExpr("count(*)", "max(n)", "sum(n)").first()
+        band_count, largest, rows, slots = mixed.selectExpr("count(*)", "max(n)", "sum(n)", "collect_set(slot)").first()
         if not band_count:
             return settled
 
         keys = [*self._by, "band"]
         starts = mixed.select(*keys, F.expr("n_running - n AS below"), F.expr("n_total AS value_count"))
-        inside = self._values.join(F.broadcast(starts) if band_count <= MAX_BROADCAST_ROWS else starts, keys)
+        starts = F.broadcast(starts) if band_count <= MAX_BROADCAST_ROWS else starts
+        inside = self._cells(sorted(slots)).join(starts, keys)
         counts = inside.groupBy(*keys, "below", "value_count", VALUE).agg(F.count("*").alias("n"))
         if rows <= _MAX_ROWS_PER_TASK:
             counts = counts.coalesce(1)
@@ -169,7 +180,7 @@ def approximate_deciles(frame: DataFrame, columns: Sequence[str], tolerance: flo
     One scan is enough unless many different values crowd into a band.
     """
     deciles = (
-        Distributions(stack_numbers(frame, columns), [SLOT], band_bits=_BAND_BITS + 3)
+        Distributions(frame, columns, band_bits=_BAND_BITS + 3)
         .quantiles(parts=10, tolerance=tolerance)
         .groupBy(SLOT)
         .agg(F.max("value_count").alias("value_count"), F.sort_array(F.collect_list("low")).alias("deciles"))

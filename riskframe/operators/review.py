@@ -11,7 +11,7 @@ from riskframe.columns import APPLICANT, MODEL, SCORE, TARGET
 from riskframe.functions import labels
 from riskframe.functions.measures import Confusion
 from riskframe.functions.numeric import constants, share_of
-from riskframe.operators.quantiles import SLOT, VALUE, Distributions
+from riskframe.operators.quantiles import Distributions
 from riskframe.operators.ranking import rank_by_risk, risk_band
 from riskframe.session import broadcast_if_small, snapshot
 from riskframe.settings import Costs, Thresholds, Tiers
@@ -162,9 +162,8 @@ def tier_distribution(scored: DataFrame, tiers: Tiers) -> DataFrame:
 
 def implied_thresholds(scored: DataFrame, max_percent: int = 50) -> DataFrame:
     """For each capacity in whole percent, the score quantile that fills it and the volume ties make of it."""
-    scores = scored.select(F.lit(0).alias(SLOT), F.col(SCORE).alias(VALUE))
     return (
-        Distributions(scores, [SLOT])
+        Distributions(snapshot(scored.select(SCORE)), [SCORE])
         .quantiles(parts=100)
         .selectExpr(
             "100 - part AS capacity_percent",

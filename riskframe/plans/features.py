@@ -121,8 +121,18 @@ def _publish_features(portfolio: Portfolio, outputs: Outputs, name: str, feature
 def approx_feature_quantiles(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Estimate the deciles of every raw, engineered and bureau number, for tables too large for exact ones."""
     portfolio = Portfolio(spark, data_dir, settings)
-    table = portfolio.with_features(portfolio.applications(), WITH_BUREAU)
-    return approximate_deciles(table, numeric_columns(table, without=(APPLICANT, TARGET)))
+
+    def deciles(applications: DataFrame, feature_set: str) -> DataFrame:
+        table = portfolio.with_features(applications, feature_set)
+        return approximate_deciles(table, numeric_columns(table, without=(APPLICANT, TARGET)))
+
+    # Only the ids go through the join with the bureau.
+    own, elsewhere = in_parallel(
+        spark,
+        lambda: deciles(portfolio.applications(), APPLICATION_ONLY),
+        lambda: deciles(portfolio.applications().select(APPLICANT), WITH_BUREAU),
+    )
+    return own.unionByName(elsewhere)
 
 
 def stratified_holdout_split(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:

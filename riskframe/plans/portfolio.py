@@ -108,14 +108,16 @@ class Portfolio:
         """Add the engineered features, and the history summaries of a feature set, to some applications."""
         if feature_set not in FEATURE_SETS:
             raise ValueError(f"Unknown feature set {feature_set!r}; choose from {', '.join(FEATURE_SETS)}")
-        table = with_engineered_features(applications)
-        if feature_set != APPLICATION_ONLY:
-            table = history.with_bureau_features(table, self.bureau_summary())
+        if feature_set == APPLICATION_ONLY:
+            return with_engineered_features(applications)
+        # All joins share this one shuffle. Asking for it also spreads a table that arrives as a single file.
+        table = with_engineered_features(applications.repartition(APPLICANT))
+        table = history.with_bureau_features(table, self.bureau_summary())
         if feature_set == FULL_RELATIONAL:
             summaries, skipped = self.history_summaries()
             if not summaries:
                 raise MissingTableError(f"No optional history table has rows: {'; '.join(skipped.values())}")
-            table = history.with_history_features(table, summaries.values())
+            table = history.with_history_features(table, list(summaries.values()))
         return table
 
     def bureau_summary(self) -> DataFrame:

@@ -43,13 +43,8 @@ class Scorer(NamedTuple):
         return probability(self.model.log_odds())
 
     def inputs(self, portfolio: Portfolio, applications: DataFrame) -> DataFrame:
-        """The applications with every feature of the model.
-
-        The join with history needs them partitioned by applicant anyway. Asking for it also spreads
-        the scoring of a table that arrives as one file.
-        """
-        table = portfolio.with_features(applications.repartition(APPLICANT), self.feature_set)
-        return align(table, self.model.features)
+        """The applications with every feature of the model."""
+        return align(portfolio.with_features(applications, self.feature_set), self.model.features)
 
     def decide(self, applicants: DataFrame, *keep: str) -> DataFrame:
         """The columns `keep`, then probability, predicted class, tier and recommendation."""

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskframe.operators import quantiles
-from riskframe.operators.quantiles import Distributions, approximate_deciles, stack_numbers
+from riskframe.operators.quantiles import Distributions, approximate_deciles
 from riskframe.operators.ranking import rank_by_risk, risk_band, with_running_totals
 from tests.helpers import assert_same_rows, by_key
 
@@ -67,8 +67,7 @@ def known(values):
 def test_quantiles_and_moments_are_exact(spark, samples, monkeypatch, limit):
     monkeypatch.setattr(quantiles, "_MAX_ROWS_PER_TASK", limit)
     monkeypatch.setattr(quantiles, "MAX_BROADCAST_ROWS", limit)
-    values = stack_numbers(sample_table(spark, samples), list(samples))
-    summary = by_key(Distributions(values, ["slot"]).summary(parts=8), "slot")
+    summary = by_key(Distributions(sample_table(spark, samples), list(samples)).summary(parts=8), "slot")
     for slot, values in enumerate(map(known, samples.values())):
         row = summary[slot]
         assert (row.row_count, row.value_count) == (701, len(values))
