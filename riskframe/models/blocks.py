@@ -1,0 +1,121 @@
+"""The form in which boosting keeps a shard of applicants: every value replaced by the number of its bin."""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+
+from riskframe.models.features import Feature
+
+# These classes travel with the tasks that use them, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_ROWS_IN_CACHE = 1024
+
+
+class Bins(NamedTuple):
+    """The bins of all features in one sequence: one per quantile interval, then one per category.
+
+    Each feature ends with an extra bin for numbers above its last edge, or text that training never saw.
+    """
+
+    # Per feature, numeric ones first: its position in the model, (name, fill, edges), and its first bin.
+    order: np.ndarray
+    columns: list[tuple[str, float | str, Sequence]]
+    starts: np.ndarray
+    # Per bin: its feature, its number within that feature, whether it isn't the extra one, and its model input.
+    feature: np.ndarray
+    code: np.ndarray
+    can_split: np.ndarray
+    input: np.ndarray
+    numeric_count: int
+    input_count: int
+
+
+def lay_out_bins(features: Sequence[Feature], quantiles: Mapping[str, Sequence[float]]) -> Bins:
+    order = sorted(range(len(features)), key=lambda position: features[position].is_text)
+    features = [features[position] for position in order]
+    edges = [f.categories if f.is_text else np.unique(quantiles[f.name])[:-1] for f in features]
+    sizes = np.array([len(found) + 1 for found in edges], np.intp)
+    starts = np.cumsum(sizes) - sizes
+    feature = np.repeat(np.arange(len(features)), sizes)
+    code = np.arange(sizes.sum()) - starts[feature]
+    is_category = np.array([f.is_text for f in features], bool)[feature]
+    first_input = np.cumsum([0, *(f.input_count for f in features)])
+    return Bins(
+        order=np.array(order, np.intp),
+        columns=[(f.name, f.fill, found) for f, found in zip(features, edges)],
+        starts=starts,
+        feature=feature,
+        code=code,
+        can_split=code < sizes[feature] - 1,
+        input=first_input[feature] + code * is_category,
+        numeric_count=int((~is_category).sum()),
+        input_count=int(first_input[-1]),
+    )
+
+
+class Block(NamedTuple):
+    """A shard's applicants as one sample sees them: first those that train, then those that are held back."""
+
+    # Per applicant: the bin codes (a row per feature) and the label.
+    codes: np.ndarray
+    labels: np.ndarray
+    held_ids: np.ndarray
+    # Per training applicant, a hash that decides which trees it takes part in.
+    draws: np.ndarray
+    # Most cells hold their feature's commonest bin, whose sums follow from the others. So histograms only
+    # visit `uncommon`: runs of training applicants as (first applicant, the bins of each).
+    commonest: np.ndarray
+    uncommon: list[tuple[int, np.ndarray]]
+
+    @property
+    def training(self) -> slice:
+        return slice(len(self.draws))
+
+    @property
+    def held(self) -> slice:
+        return slice(len(self.draws), None)
+
+
+def make_block(rows: pa.Table, bins: Bins) -> Block:
+    """Fill and bin rows that have `id`, `label`, `draw` and `trains` beside their features."""
+    codes, trains = _bin_codes(rows, bins), rows["trains"].to_numpy()
+    commonest = np.array([np.bincount(row).argmax() for row in codes], np.intp)
+    # Neighbours then have about as many uncommon cells, which keeps the padding of a run small.
+    order, trained = np.lexsort([(codes.T != commonest).sum(axis=1), ~trains]), int(trains.sum())
+    codes = codes.take(order, axis=1)
+
+    def uncommon_bins(start: int) -> np.ndarray:
+        cells = codes[:, start : min(start + _ROWS_IN_CACHE, trained)].T
+        is_common = cells == commonest
+        features = is_common.argsort(axis=1, kind="stable")[:, : (~is_common).sum(axis=1).max()]
+        padded = np.take_along_axis(cells + bins.starts, features, axis=1)
+        return padded.astype(np.min_scalar_type(len(bins.code)), order="C")
+
+    return Block(
+        codes=codes,
+        labels=rows["label"].to_numpy()[order].astype(np.int8),
+        held_ids=rows["id"].to_numpy()[order[trained:]],
+        draws=rows["draw"].to_numpy()[order[:trained]].astype(np.uint64),
+        commonest=bins.starts + commonest,
+        uncommon=[(start, uncommon_bins(start)) for start in range(0, trained, _ROWS_IN_CACHE)],
+    )
+
+
+def _bin_codes(rows: pa.Table, bins: Bins) -> np.ndarray:
+    codes = np.empty((len(bins.columns), len(rows)), np.min_scalar_type(bins.code.max(initial=0)))
+    for row, (name, fill, edges) in zip(codes, bins.columns):
+        if isinstance(fill, str):
+            known = pc.index_in(rows[name].fill_null(fill), value_set=pa.array(edges, rows[name].type))
+            row[:] = known.fill_null(len(edges)).to_numpy()
+        else:
+            values = rows[name].cast(pa.float64(), safe=False).to_numpy()
+            row[:] = np.searchsorted(edges, np.where(np.isfinite(values), values, fill))
+    return codes

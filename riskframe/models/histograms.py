@@ -10,159 +10,111 @@ from __future__ import annotations
 import hashlib
 import sys
 from types import SimpleNamespace
+from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import cloudpickle
 
+from riskframe.models.blocks import Bins, Block
 from riskframe.models.tree_arrays import NODE, leaves_reached
 
-# These functions travel with the tasks that use them, so executors need no copy of the package.
+# These classes travel with the tasks that use them, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Gradients are kept on this grid. Their sums are then exact, so partitioning cannot change a model.
 _GRID = 2.0**-16
 _MAX_NEWTON_STEP = 10.0
-_ROWS_IN_CACHE = 1024
-
-
-def bin_layout(features, quantiles: dict[str, list[float]]) -> SimpleNamespace:
-    """Number the bins of all features in one sequence: one per quantile interval, then one per category."""
-    order = sorted(range(len(features)), key=lambda position: features[position].is_text)
-    features = [features[position] for position in order]
-    edges = [f.categories if f.is_text else np.unique(quantiles[f.name])[:-1] for f in features]
-    # The extra bin holds numbers above the last edge, or text that training never saw.
-    sizes = np.array([len(found) + 1 for found in edges], np.intp)
-    starts = np.cumsum(sizes) - sizes
-    feature = np.repeat(np.arange(len(features)), sizes)
-    code = np.arange(sizes.sum()) - starts[feature]
-    is_category = np.array([f.is_text for f in features], bool)[feature]
-    first_input = np.cumsum([0, *(f.input_count for f in features)])
-    return SimpleNamespace(
-        order=np.array(order, np.intp),
-        columns=[(f.name, f.fill, found) for f, found in zip(features, edges)],
-        starts=starts,
-        feature=feature,
-        code=code,
-        numeric_bins=int((~is_category).sum()),
-        can_split=code < sizes[feature] - 1,
-        input=first_input[feature] + code * is_category,
-        input_count=int(first_input[-1]),
-    )
-
-
-def make_block(rows: pa.Table, layout: SimpleNamespace) -> SimpleNamespace:
-    """Fill and bin rows with `id`, `label`, `draw` and `trains`. Those that train come first."""
-    rows = rows.sort_by([("trains", "descending"), ("id", "ascending")])
-    trained = pc.sum(rows["trains"]).as_py()
-    codes = np.empty((len(layout.columns), len(rows)), np.min_scalar_type(layout.code.max(initial=0)))
-    for row, (name, fill, edges) in zip(codes, layout.columns):
-        if isinstance(fill, str):
-            known = pc.index_in(rows[name].fill_null(fill), value_set=pa.array(edges, rows[name].type))
-            row[:] = known.fill_null(len(edges)).to_numpy()
-        else:
-            values = rows[name].cast(pa.float64(), safe=False).to_numpy()
-            row[:] = np.searchsorted(edges, np.where(np.isfinite(values), values, fill))
-
-    # Most cells hold their feature's commonest bin. Only the others are listed; it gets what is left over.
-    commonest = np.array([np.bincount(row).argmax() for row in codes], np.intp)
-    by_applicant = codes[:, :trained].T
-    listed = by_applicant != commonest
-    bins = (by_applicant + layout.starts).astype(np.min_scalar_type(len(layout.code)))
-    chunks = [slice(start, start + _ROWS_IN_CACHE) for start in range(0, trained, _ROWS_IN_CACHE)]
-    return SimpleNamespace(
-        training=np.ascontiguousarray(codes[:, :trained]),
-        held=np.ascontiguousarray(codes[:, trained:]),
-        held_ids=rows["id"].to_numpy()[trained:],
-        labels=rows["label"].to_numpy().astype(np.int8),
-        draws=rows["draw"].to_numpy()[:trained].astype(np.uint64),
-        chunks=[(chunk, bins[chunk][listed[chunk]]) for chunk in chunks],
-        listed=listed.sum(axis=1),
-        unlisted=layout.starts + commonest,
-    )
-
-
-def gradients(block: SimpleNamespace, log_odds: np.ndarray, default_weight: float) -> tuple[np.ndarray, float]:
-    """Each training row's gradient, hessian and count in one complex number, and the unit of the count.
-
-    The real part is the gradient. The imaginary part is the hessian plus a unit larger than all the
-    block's hessians together. One scattered addition then updates all three sums, at a third of the cost.
+_MIN_GAIN = 1e-9
+
+
+class Gradients(NamedTuple):
+    """Each training row's gradient, hessian and count in one complex number.
+
+    The real part is the gradient. The imaginary part is the hessian plus a `unit` that is larger than all
+    the block's hessians together. One scattered addition then updates all three sums, at a third of the cost.
     """
-    labels = block.labels[: len(block.draws)]
-    risk = 0.5 + 0.5 * np.tanh(log_odds[: len(labels)] / 2)
+
+    packed: np.ndarray
+    unit: float
+
+    def unpack(self, sums: np.ndarray) -> np.ndarray:
+        """Sums of packed numbers, with gradient, hessian and count along a new first axis."""
+        parts = np.empty((3, *sums.shape))
+        parts[0], parts[1] = sums.real, sums.imag
+        np.floor(parts[1] * (1 / self.unit), out=parts[2])
+        parts[1] -= parts[2] * self.unit
+        return parts
+
+
+def log_loss_gradients(labels: np.ndarray, log_odds: np.ndarray, default_weight: float) -> Gradients:
+    risk = logistic(log_odds)
     weights = np.where(labels == 1, default_weight, 1.0) / _GRID
-    first = np.rint(weights * (risk - labels)) * _GRID
-    second = np.maximum(np.rint(weights * risk * (1 - risk)), 1) * _GRID
-    unit = 2.0 ** np.ceil(np.log2(second.sum() + 1))
-    return first + 1j * (second + unit), unit
+    gradient = np.rint(weights * (risk - labels)) * _GRID
+    hessian = np.maximum(np.rint(weights * risk * (1 - risk)), 1) * _GRID
+    unit = 2.0 ** np.ceil(np.log2(hessian.sum() + 1))
+    return Gradients(gradient + 1j * (hessian + unit), unit)
+
 
+def logistic(log_odds: np.ndarray) -> np.ndarray:
+    return 0.5 + 0.5 * np.tanh(log_odds / 2)
 
-def seedling() -> np.ndarray:
+
+def new_tree() -> np.ndarray:
+    """A single leaf, whose rows have not been counted yet."""
     return np.array([(0, -1, 0.0, (0, 0), 0.0, np.inf, 0.0, 0)], NODE)
 
 
 class Level:
-    """The next level of one growing tree.
+    """The next level of one growing tree. `settings` has the fields of `settings.Boosting`.
 
     The tree's share of rows and inputs follows from a hash of its number and the seed, so every task, and
     every retry of one, draws the same.
     """
 
-    def __init__(self, tree: np.ndarray, number: int, settings: SimpleNamespace, layout: SimpleNamespace) -> None:
-        self._tree, self._settings, self._layout = tree, settings, layout
+    def __init__(self, tree: np.ndarray, number: int, settings: SimpleNamespace, bins: Bins) -> None:
+        self._tree, self._settings, self._bins = tree, settings, bins
         self._open = _open_leaves(tree, settings)
-        digest = hashlib.shake_128(f"{settings.seed}:{number}".encode()).digest(8 * (layout.input_count + 1))
+        digest = hashlib.shake_128(f"{settings.seed}:{number}".encode()).digest(8 * (bins.input_count + 1))
         draws = np.frombuffer(digest, "<u8")
         self._row_multiplier = draws[0] | np.uint64(1)
-        drawn = np.append(draws[1:].argsort() < max(1, int(settings.input_fraction * layout.input_count + 0.5)), False)
-        self._candidates = np.flatnonzero(layout.can_split & drawn.take(layout.input))
+        is_drawn = draws[1:].argsort() < max(1, int(settings.input_fraction * bins.input_count + 0.5))
+        self._candidates = np.flatnonzero(bins.can_split & np.append(is_drawn, False).take(bins.input))
 
-    def measure(self, block: SimpleNamespace, packed: np.ndarray, unit: float) -> tuple[np.ndarray, np.ndarray]:
+    def measure(self, block: Block, gradients: Gradients) -> tuple[np.ndarray, np.ndarray]:
         """A block's gradient, hessian and row count: by leaf, and by open leaf on one side of each candidate split."""
-        layout, opened, width = self._layout, self._open, len(self._layout.code)
-        in_sample = (block.draws * self._row_multiplier >> np.uint64(40)) < int(self._settings.row_fraction * 2**24)
-        leaves = leaves_reached(self._tree, block.training)
+        bins = self._bins
+        is_drawn = (block.draws * self._row_multiplier >> np.uint64(40)) < int(self._settings.row_fraction * 2**24)
+        leaves = leaves_reached(self._tree, block.codes[:, block.training])
         totals = np.zeros(len(self._tree), complex)
-        np.add.at(totals, leaves, packed * in_sample)
+        np.add.at(totals, leaves, gradients.packed * is_drawn)
 
-        first_cell = np.full(len(self._tree), -1)
-        first_cell[opened] = np.arange(len(opened)) * width
-        offsets = first_cell.take(leaves)
-        counts = in_sample & (offsets >= 0)
-        repeats, sums = block.listed * counts, np.zeros(len(opened) * width, complex)
-        for rows, bins in block.chunks:
-            cells = offsets[rows].repeat(repeats[rows])
-            cells += bins[counts[rows].repeat(block.listed[rows])]
-            np.add.at(sums, cells, packed[rows].repeat(repeats[rows]))
-
-        sums, whole = sums.reshape(len(opened), width), totals[opened, None]
-        if width:
-            sums[:, block.unlisted] = whole - np.add.reduceat(sums, layout.starts, axis=1)
+        sums, whole = self._uncommon_sums(block, gradients.packed, leaves, is_drawn), totals[self._open, None]
+        if len(bins.code):
+            sums[:, block.commonest] += whole - np.add.reduceat(sums, bins.starts, axis=1)
         # Each feature's bins add up to the leaf. Taking that off its last bin restarts the running sum.
-        sums[:, ~layout.can_split] -= whole
-        numeric = sums[:, : layout.numeric_bins]
+        sums[:, ~bins.can_split] -= whole
+        numeric = sums[:, : bins.numeric_count]
         np.cumsum(numeric, axis=1, out=numeric)
-        return _unpacked(totals, unit), _unpacked(sums.take(self._candidates, axis=1), unit)
+        return gradients.unpack(totals), gradients.unpack(sums.take(self._candidates, axis=1))
 
     def split(self, totals: np.ndarray, sides: np.ndarray) -> tuple[np.ndarray, bool]:
         """Split the open leaves, best first while the leaf budget lasts, and say whether the tree is complete.
 
         Thresholds are bin codes. All leaf values are set anew, so they reflect the trees finished meanwhile.
         """
-        settings, layout, size = self._settings, self._layout, len(self._tree)
+        settings, bins, size = self._settings, self._bins, len(self._tree)
         spare_leaves = settings.num_leaves - (size + 1) // 2 if settings.num_leaves else size + 1
-        parents, bins, left, gains = self._best_splits(totals, sides, spare_leaves)
-        is_category, depth = bins >= layout.numeric_bins, self._tree["depth"][-1] + 1
-        new = np.arange(size, size + 2 * len(parents))
+        parents, cuts, left, gains = self._best_splits(totals, sides, spare_leaves)
+        is_category, depth = cuts >= bins.numeric_count, self._tree["depth"][-1] + 1
+        children = np.arange(size, size + 2 * len(parents))
 
-        tree = np.zeros(size + len(new), NODE)
+        tree = np.zeros(size + len(children), NODE)
         tree[:size] = self._tree
-        tree["children"][size:], tree["category"][size:], tree["depth"][size:] = new[:, None], -1, depth
-        tree["children"][parents] = new.reshape(2, -1).T
-        tree["feature"][parents], tree["gain"][parents] = layout.feature[bins], gains
-        tree["category"][parents] = np.where(is_category, layout.code[bins], -1)
-        tree["threshold"][parents] = np.where(is_category, 0.5, layout.code[bins])
+        tree["children"][size:], tree["category"][size:], tree["depth"][size:] = children[:, None], -1, depth
+        tree["children"][parents] = children.reshape(2, -1).T
+        tree["feature"][parents], tree["gain"][parents] = bins.feature[cuts], gains
+        tree["category"][parents] = np.where(is_category, bins.code[cuts], -1)
+        tree["threshold"][parents] = np.where(is_category, 0.5, bins.code[cuts])
 
         gradient, hessian, rows = np.concatenate([totals, left, totals[:, parents] - left], axis=1)
         step = np.minimum(self._shrunk(gradient) / np.maximum(hessian + settings.l2_penalty, _GRID), _MAX_NEWTON_STEP)
@@ -171,6 +123,20 @@ class Level:
         at_limit = len(parents) in (0, spare_leaves) or depth == settings.max_depth
         return tree, bool(at_limit or not len(_open_leaves(tree, settings)))
 
+    def _uncommon_sums(self, block: Block, packed: np.ndarray, leaves: np.ndarray, is_drawn: np.ndarray) -> np.ndarray:
+        """The drawn rows' sums by open leaf and bin. Those of the commonest bins are incomplete."""
+        width = len(self._bins.code)
+        first_cell = np.full(len(self._tree), -1)
+        first_cell[self._open] = np.arange(len(self._open)) * width
+        offsets = first_cell.take(leaves)
+        counts, sums = is_drawn & (offsets >= 0), np.zeros(len(self._open) * width, complex)
+        for start, run in block.uncommon:
+            rows = counts[start : start + len(run)].nonzero()[0]
+            cells = run.take(rows, axis=0).astype(np.intp)
+            cells += offsets[start:].take(rows)[:, None]
+            np.add.at(sums, cells.ravel(), packed[start:].take(rows).repeat(run.shape[1]))
+        return sums.reshape(len(self._open), width)
+
     def _best_splits(self, totals: np.ndarray, sides: np.ndarray, limit: int) -> tuple[np.ndarray, ...]:
         """Up to `limit` leaves worth splitting, each with its best bin, the sums that go left, and the gain."""
         if not len(self._candidates):
@@ -181,11 +147,11 @@ class Level:
         smaller = np.minimum(one[1:], other[1:])
         allowed = (smaller[0] >= self._settings.min_leaf_hessian) & (smaller[1] >= max(self._settings.min_leaf_rows, 1))
         leaves, best = np.arange(len(self._open)), ((self._merit(one) + self._merit(other)) * allowed).argmax(axis=1)
-        side, bins = sides[:, leaves, best], self._candidates[best]
+        side, cuts = sides[:, leaves, best], self._candidates[best]
         gains = (self._merit(side) + self._merit(whole - side) - self._merit(whole)) / 2 * allowed[leaves, best]
-        left = np.where(bins >= self._layout.numeric_bins, whole - side, side)
-        chosen = np.argsort(-gains, kind="stable")[: min(limit, np.count_nonzero(gains > 1e-9))]
-        return self._open[chosen], bins[chosen], left[:, chosen], gains[chosen]
+        left = np.where(cuts >= self._bins.numeric_count, whole - side, side)
+        chosen = np.argsort(-gains, kind="stable")[: min(limit, np.count_nonzero(gains > _MIN_GAIN))]
+        return self._open[chosen], cuts[chosen], left[:, chosen], gains[chosen]
 
     def _shrunk(self, gradient: np.ndarray) -> np.ndarray:
         l1_penalty = self._settings.l1_penalty
@@ -195,14 +161,6 @@ class Level:
         return self._shrunk(sums[0]) ** 2 / (sums[1] + (self._settings.l2_penalty + 1e-12))
 
 
-def _unpacked(sums: np.ndarray, unit: float) -> np.ndarray:
-    parts = np.empty((3, *sums.shape))
-    parts[0], parts[1] = sums.real, sums.imag
-    np.floor(parts[1] * (1 / unit), out=parts[2])
-    parts[1] -= parts[2] * unit
-    return parts
-
-
 def _open_leaves(tree: np.ndarray, settings: SimpleNamespace) -> np.ndarray:
     """The newest leaves, if they are large enough to split."""
     return np.flatnonzero((tree["depth"] == tree["depth"][-1]) & (tree["cover"] >= 2 * settings.min_leaf_rows))

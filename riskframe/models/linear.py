@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from itertools import islice
@@ -23,6 +24,8 @@ from riskframe.session import local_table, snapshot
 from riskframe.settings import Logistic
 
 INTERCEPT = "(intercept)"
+# The fit is a few hundred short jobs, in which a smaller task spends most of its time on starting.
+_MIN_ROWS_PER_TASK = 12_000
 
 
 @dataclass(frozen=True)
@@ -104,7 +107,8 @@ def fit_logistic(training: DataFrame, columns: Sequence[str], settings: Logistic
     )
     assembler = VectorAssembler(inputCols=["numbers", *one_hot], outputCol="features")
     vectors = Pipeline(stages=[*encoder, assembler]).fit(inputs).transform(inputs)
-    fitted = classifier.fit(snapshot(vectors.select("features", "weight", TARGET)))
+    stored = snapshot(vectors.select("features", "weight", TARGET))
+    fitted = classifier.fit(stored.coalesce(math.ceil(balance.rows / _MIN_ROWS_PER_TASK)))
 
     coefficients = iter(fitted.coefficients.toArray().tolist())
     weighted = [replace(f, weights=tuple(islice(coefficients, f.input_count))) for f in features]

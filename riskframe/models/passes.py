@@ -7,6 +7,7 @@ import pickle
 import sys
 from collections.abc import Iterable, Iterator, Sequence
 from types import SimpleNamespace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -14,111 +15,135 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from riskframe.columns import APPLICANT, SCORE, TARGET
-from riskframe.models.histograms import Level, gradients
-from riskframe.models.tree_arrays import output
+from riskframe.models.blocks import Bins, Block
+from riskframe.models.histograms import Level, log_loss_gradients, logistic
+from riskframe.models.tree_arrays import NODE, output
 
-# This class travels with the tasks that use it, so executors need no copy of the package.
+# These classes travel with the tasks that use them, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 FIT = "fit"
 _HISTOGRAMS_PER_SUM = 32
-_SUMS = "fit long, number long, shard long, sums binary"
+_SUMS = f"{FIT} long, number long, shard long, sums binary"
+_TREES = f"{FIT} long, number long, tree binary, is_complete boolean"
 _Batches = Iterator[pa.RecordBatch]
 
 
-class Pass:
-    """The trees of all fits at one moment.
+class Work(NamedTuple):
+    """A row of the block table: a block, and its applicants' log-odds under each fit that the row serves.
 
-    Per fit, `trees` holds its settings, its growing trees by number, and the finished trees that the
-    blocks' log-odds still lack. They stay serialised, since a task needs only those of its own fits.
+    The row measures those fits' trees whose number leaves the remainder `stripe` when divided by `stripes`.
     """
 
-    def __init__(self, trees: Sequence[bytes], layouts: Sequence[SimpleNamespace], weights: Sequence[float]) -> None:
-        self._trees = trees
-        self._layouts = layouts
-        self._default_weights = weights
+    shard: int
+    block: Block
+    log_odds: dict[int, np.ndarray]
+    stripe: int
+    stripes: int
+
+    def to_bytes(self) -> bytes:
+        return pickle.dumps(tuple(self._replace(block=tuple(self.block))))
+
+
+def _work_in(batches: _Batches) -> Iterator[Work]:
+    for batch in batches:
+        for cell in batch["work"]:
+            shard, block, *rest = pickle.loads(cell.as_buffer())
+            yield Work(shard, Block(*block), *rest)
+
+
+class FitState(NamedTuple):
+    """What tasks know of one fit. Its trees stay serialised, since a task needs only those of its own fits."""
+
+    settings: SimpleNamespace
+    bins: Bins
+    default_weight: float
+    # The unfinished trees by their number, and the finished ones that the stored log-odds still lack.
+    growing: dict[int, bytes]
+    unapplied: list[bytes]
+
+    def level(self, number: int) -> Level:
+        return Level(np.frombuffer(self.growing[number], NODE), number, self.settings, self.bins)
+
+    def current(self, log_odds: np.ndarray, codes: np.ndarray) -> np.ndarray:
+        return sum((output(np.frombuffer(tree, NODE), codes) for tree in self.unapplied), log_odds)
 
-    def deepened_trees(self, blocks: DataFrame, shards: int) -> list[tuple[int, int, np.ndarray, bool]]:
-        """Add a level to every growing tree: (fit, number, tree, whether it is complete), in that order.
+
+class Pass:
+    """Scans of the block table. Each takes the fits' trees as they are when it is planned."""
+
+    def __init__(self, fits: Sequence[FitState]) -> None:
+        self._fits = fits
+
+    def deepened_trees(self, blocks: DataFrame, shards: int) -> DataFrame:
+        """Add a level to every growing tree, and give each as `fit`, `number`, `tree` and `is_complete`.
 
         Histograms are added in groups of bounded size, in as many steps as the number of shards takes.
         Those of a single shard are already complete, and skip the shuffle.
         """
         if shards == 1:
-            deepened = blocks.mapInArrow(self._measure_and_deepen, "trees binary")
-        else:
-            sums = blocks.mapInArrow(self._measure, _SUMS)
-            while shards > _HISTOGRAMS_PER_SUM:
-                shards = math.ceil(shards / _HISTOGRAMS_PER_SUM)
-                merged = sums.withColumn("shard", sums["shard"] % shards).groupBy(FIT, "number", "shard")
-                sums = merged.applyInArrow(_add_up, _SUMS)
-            deepened = sums.groupBy(FIT, "number").applyInArrow(lambda rows: self._deepen(rows), "trees binary")
-        trees = (tree for row in deepened.collect() for tree in pickle.loads(row.trees))
-        return sorted(trees, key=lambda tree: tree[:2])
+            return blocks.mapInArrow(self._measure_and_deepen, _TREES)
+        sums = blocks.mapInArrow(self._measure, _SUMS)
+        while shards > _HISTOGRAMS_PER_SUM:
+            shards = math.ceil(shards / _HISTOGRAMS_PER_SUM)
+            merged = sums.withColumn("shard", sums["shard"] % shards).groupBy(FIT, "number", "shard")
+            sums = merged.applyInArrow(_add_up, _SUMS)
+        return sums.groupBy(FIT, "number").applyInArrow(lambda rows: self._deepen(rows), _TREES)
 
     def with_trees_applied(self, blocks: DataFrame) -> DataFrame:
+        """The block table with the finished trees added to its log-odds."""
+
         def apply(batches: _Batches) -> _Batches:
-            for shard, block, stripe, log_odds in _unpack(batches):
-                current = {fit: _with_trees(old, block, self._of(fit)[2]) for fit, old in log_odds.items()}
-                yield pa.record_batch({"shard": [shard], "block": [pickle.dumps((block, stripe, current))]})
+            for work in _work_in(batches):
+                current = {fit: self._fits[fit].current(old, work.block.codes) for fit, old in work.log_odds.items()}
+                yield pa.record_batch({"work": [work._replace(log_odds=current).to_bytes()]})
 
-        return blocks.mapInArrow(apply, "shard long, block binary")
+        return blocks.mapInArrow(apply, "work binary")
 
     def held_scores(self, blocks: DataFrame) -> DataFrame:
         """Each fit's score for the rows that it didn't learn from."""
 
         def score(batches: _Batches) -> _Batches:
-            for _, block, stripe, log_odds in _unpack(batches):
-                if stripe[0]:
-                    continue
-                held = slice(len(block.draws), None)
+            for _, block, log_odds, *_ in (work for work in _work_in(batches) if work.stripe == 0):
                 for fit, old in log_odds.items():
-                    risk = 0.5 + 0.5 * np.tanh(_with_trees(old, block, self._of(fit)[2])[held] / 2)
-                    fits, labels = np.full(len(risk), fit, np.int32), block.labels[held].astype(np.int32)
+                    risk = logistic(self._fits[fit].current(old[block.held], block.codes[:, block.held]))
+                    fits, labels = np.full(len(risk), fit, np.int32), block.labels[block.held].astype(np.int32)
                     yield pa.record_batch({FIT: fits, APPLICANT: block.held_ids, TARGET: labels, SCORE: risk})
 
         return blocks.mapInArrow(score, f"{FIT} int, {APPLICANT} long, {TARGET} int, {SCORE} double")
 
-    def _of(self, fit: int) -> tuple[SimpleNamespace, dict[int, np.ndarray], list[np.ndarray]]:
-        return pickle.loads(self._trees[fit])
-
-    def _histograms(self, batches: _Batches) -> Iterator[tuple]:
-        for shard, block, stripe, log_odds in _unpack(batches):
-            for fit, old in log_odds.items():
-                settings, growing, unapplied = self._of(fit)
-                if growing:
-                    slopes = gradients(block, _with_trees(old, block, unapplied), self._default_weights[fit])
-                    for number, tree in growing.items():
-                        if number % stripe[1] == stripe[0]:
-                            level = Level(tree, number, settings, self._layouts[fit])
-                            yield shard, fit, number, level, level.measure(block, *slopes)
+    def _histograms(self, work: Work) -> Iterator[tuple[int, int, Level, tuple[np.ndarray, np.ndarray]]]:
+        block = work.block
+        for fit, old in work.log_odds.items():
+            state = self._fits[fit]
+            numbers = [number for number in state.growing if number % work.stripes == work.stripe]
+            if numbers:
+                log_odds = state.current(old[block.training], block.codes[:, block.training])
+                gradients = log_loss_gradients(block.labels[block.training], log_odds, state.default_weight)
+                for number, level in zip(numbers, map(state.level, numbers)):
+                    yield fit, number, level, level.measure(block, gradients)
 
     def _measure(self, batches: _Batches) -> _Batches:
-        for shard, fit, number, _, sums in self._histograms(batches):
-            yield pa.record_batch({FIT: [fit], "number": [number], "shard": [shard], "sums": [pickle.dumps(sums)]})
+        for work in _work_in(batches):
+            for fit, number, _, sums in self._histograms(work):
+                row = {FIT: fit, "number": number, "shard": work.shard, "sums": pickle.dumps(sums)}
+                yield pa.RecordBatch.from_pylist([row])
 
     def _deepen(self, rows: pa.Table) -> pa.Table:
         fit, number = rows[FIT][0].as_py(), rows["number"][0].as_py()
-        settings, growing, _ = self._of(fit)
-        grown = Level(growing[number], number, settings, self._layouts[fit]).split(*_total(rows))
-        return pa.table({"trees": [pickle.dumps([(fit, number, *grown)])]})
+        return pa.table(_tree_rows([(fit, number, *self._fits[fit].level(number).split(*_total(rows)))]))
 
     def _measure_and_deepen(self, batches: _Batches) -> _Batches:
-        histograms = self._histograms(batches)
-        trees = [(fit, number, *level.split(*sums)) for _, fit, number, level, sums in histograms]
-        yield pa.record_batch({"trees": [pickle.dumps(trees)]})
-
-
-def _unpack(batches: _Batches) -> Iterator[tuple[int, SimpleNamespace, tuple[int, int], dict[int, np.ndarray]]]:
-    for batch in batches:
-        for shard, block in zip(batch["shard"].to_pylist(), batch["block"]):
-            yield shard, *pickle.loads(block.as_buffer())
+        for work in _work_in(batches):
+            trees = [(fit, number, *level.split(*sums)) for fit, number, level, sums in self._histograms(work)]
+            if trees:
+                yield _tree_rows(trees)
 
 
-def _with_trees(log_odds: np.ndarray, block: SimpleNamespace, trees: Iterable[np.ndarray]) -> np.ndarray:
-    for tree in trees:
-        log_odds = log_odds + np.concatenate([output(tree, block.training), output(tree, block.held)])
-    return log_odds
+def _tree_rows(trees: Iterable[tuple[int, int, np.ndarray, bool]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pylist(
+        [{FIT: fit, "number": number, "tree": tree.tobytes(), "is_complete": done} for fit, number, tree, done in trees]
+    )
 
 
 def _total(rows: pa.Table) -> list[np.ndarray]:

@@ -6,7 +6,6 @@ explains both, and either can be inspected with SQL.
 
 from __future__ import annotations
 
-import json
 import uuid
 from collections.abc import Mapping, Sequence
 from typing import Any, NamedTuple
@@ -78,21 +77,22 @@ def save_model(outputs: Outputs, name: str, saved: SavedModel) -> None:
         description["kind"] = "trees"
     else:
         description |= {"kind": "linear", "intercept": model.intercept}
-    outputs.files.write_text(_description_path(outputs, name), json.dumps(description, indent=2))
+    outputs.files.write_json(_description_path(outputs, name), description)
 
 
 def saved_models(outputs: Outputs) -> list[str]:
     return sorted(path.split("/")[-2] for path in outputs.files.matching(outputs.folder, "models/*/model.json"))
 
 
-def has_model(outputs: Outputs, name: str) -> bool:
-    return outputs.files.exists(_description_path(outputs, name))
+def describe(outputs: Outputs, name: str) -> dict[str, Any]:
+    """A saved model's `kind`, `edition`, `feature_set` and `settings`; empty if there is no such model."""
+    return outputs.files.read_json(_description_path(outputs, name))
 
 
 def load_model(outputs: Outputs, name: str) -> SavedModel:
-    if not has_model(outputs, name):
+    description = describe(outputs, name)
+    if not description:
         raise MissingModelError(f"No model {name!r} at {outputs.model_path(name)}; train it first")
-    description = json.loads(outputs.files.read_text(_description_path(outputs, name)))
     tables = Inputs(outputs.spark, f"{outputs.model_path(name)}/{description['edition']}")
     is_linear = description["kind"] == "linear"
     model = read_linear_model(tables, description["intercept"]) if is_linear else read_tree_model(tables)

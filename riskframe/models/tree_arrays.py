@@ -29,26 +29,41 @@ NODE = np.dtype(
     ]
 )
 
+# Gauss-Legendre points and weights on [-1, 1], by their number.
+_QUADRATURE = {count: np.polynomial.legendre.leggauss(count) for count in range(1, 33)}
+# A path with more inputs than this has too many patterns to list them all.
+_MAX_TABULATED_INPUTS = 8
+_MAX_TABLES = 10_000
+
 
 def is_leaf(tree: np.ndarray) -> np.ndarray:
     return tree["children"][:, 0] == np.arange(len(tree))
 
 
+def _goes_right(cells: np.ndarray, category: int, threshold: float) -> np.ndarray:
+    if category < 0:
+        return cells > cells.dtype.type(threshold)
+    return cells == category if 0 <= threshold < 1 else np.full(len(cells), threshold < 0)
+
+
 def leaves_reached(tree: np.ndarray, batch: np.ndarray) -> np.ndarray:
-    """The node that each applicant ends in. All of them descend together, a level at a time."""
-    size = batch.shape[1]
-    cells, columns, starts = batch.ravel(), np.arange(size), tree["feature"] * np.intp(size)
-    categories, thresholds = tree["category"].copy(), tree["threshold"].copy()
-    children = tree["children"].astype(np.intp).ravel()
-    levels_with_text = set(tree["depth"][categories >= 0].tolist())
-    nodes = np.zeros(size, np.intp)
-    for level in range(tree["depth"].max()):
-        inputs = cells.take(starts.take(nodes) + columns)
-        if level in levels_with_text:
-            category = categories.take(nodes)
-            inputs = np.where(category < 0, inputs, inputs == category)
-        nodes = children.take(2 * nodes + (inputs > thresholds.take(nodes)))
-    return nodes
+    """The node that each applicant ends in.
+
+    Every split is put to the whole batch. That reads memory in order, which is several times faster than
+    looking up each applicant's own path.
+    """
+    splits, children = tree[["feature", "category", "threshold"]].tolist(), tree["children"].tolist()
+    node_number = np.min_scalar_type(len(tree)).type
+
+    def leaf_below(index: int) -> np.ndarray:
+        if children[index][0] == index:
+            return node_number(index)
+        feature, category, threshold = splits[index]
+        left, right = map(leaf_below, children[index])
+        # As np.where(goes_right, right, left), without a branch per applicant.
+        return left ^ (left ^ right) * _goes_right(batch[feature], category, threshold).view(np.uint8)
+
+    return np.full(batch.shape[1], leaf_below(0), np.intp)
 
 
 def output(tree: np.ndarray, batch: np.ndarray) -> np.ndarray:
@@ -61,36 +76,48 @@ def mean_output(tree: np.ndarray) -> float:
     return float(leaves["value"] @ leaves["cover"] / tree["cover"][0])
 
 
-def add_shapley_values(tree: np.ndarray, batch: np.ndarray, first_input: np.ndarray, values: np.ndarray) -> None:
+def add_shapley_values(
+    tree: np.ndarray, batch: np.ndarray, first_input: np.ndarray, values: np.ndarray, tables: dict[tuple, np.ndarray]
+) -> None:
     """Add the tree's exact Shapley values to `values`, which has a row per input and a column per applicant.
 
     What a leaf adds depends only on which of the inputs on its path would lead an applicant elsewhere.
-    That pattern is tracked as bits, and worked out once per distinct pattern instead of per applicant.
+    That pattern is tracked as bits and worked out once, not per applicant. `tables` keeps the results for
+    the task's later batches.
     """
-    pending = [(0, {}, np.zeros(batch.shape[1], np.int64))]
+    pending = [(0, {}, np.zeros(batch.shape[1], np.min_scalar_type(2 ** min(int(tree["depth"].max()), 63) - 1)))]
     while pending:
         index, shares, strays = pending.pop()
         feature, category, threshold, children, value, cover, *_ = tree[index].item()
-        if children[0] == index:
-            if shares:
-                few = len(shares) <= 8
-                patterns, own = (np.arange(1 << len(shares)), strays) if few else np.unique_inverse(strays)
-                for player, worth in zip(shares, value * _path_worth(list(shares.values()), patterns)):
-                    values[player] += worth.take(own)
-            continue
-        player = first_input[feature] + max(category, 0)
-        goes_right = (batch[feature] if category < 0 else batch[feature] == category) > threshold
-        for child, elsewhere in zip(children, (goes_right, ~goes_right)):
-            narrowed = {**shares, player: shares.get(player, 1.0) * tree["cover"][child] / cover}
-            bit = np.int64(1 << list(narrowed).index(player))
-            pending.append((child, narrowed, strays | (elsewhere * bit)))
-
-
-# Gauss-Legendre points and weights on [-1, 1], by their number.
-_QUADRATURE = {count: np.polynomial.legendre.leggauss(count) for count in range(1, 33)}
-
-
-def _path_worth(shares: list[float], patterns: np.ndarray) -> np.ndarray:
+        if children[0] != index:
+            player = first_input[feature] + max(category, 0)
+            goes_right = _goes_right(batch[feature], category, threshold)
+            for child, elsewhere in zip(children, (goes_right, ~goes_right)):
+                narrowed = {**shares, player: shares.get(player, 1.0) * tree["cover"][child] / cover}
+                bit = strays.dtype.type(1 << list(narrowed).index(player))
+                pending.append((child, narrowed, strays | elsewhere.view(np.uint8) * bit))
+        elif shares:
+            table, columns = _leaf_table(value, tuple(shares.values()), strays.astype(np.intp), tables)
+            for player, worth in zip(shares, table):
+                values[player] += worth.take(columns, mode="wrap")
+
+
+def _leaf_table(
+    value: float, shares: tuple[float, ...], patterns: np.ndarray, tables: dict[tuple, np.ndarray]
+) -> tuple[np.ndarray, np.ndarray]:
+    """A leaf's Shapley values with a row per input on its path, and the column that holds each applicant's."""
+    if len(shares) > _MAX_TABULATED_INPUTS:
+        present, columns = np.unique_inverse(patterns)
+        return value * _path_worth(shares, present), columns
+    table = tables.get((value, shares))
+    if table is None:
+        table = value * _path_worth(shares, np.arange(1 << len(shares)))
+        if len(tables) < _MAX_TABLES:
+            tables[value, shares] = table
+    return table, patterns
+
+
+def _path_worth(shares: tuple[float, ...], patterns: np.ndarray) -> np.ndarray:
     """Shapley values of a leaf worth 1, per input on its path and pattern.
 
     An input scales the leaf by 1 or 0 when it is known and by its share of the cover when it isn't. In

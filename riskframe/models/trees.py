@@ -63,13 +63,13 @@ class TreeModel:
         )
 
     def _shapley_values(self, per_feature: bool) -> Column:
-        trees = self.trees
+        trees, leaf_tables = self.trees, {}
         first_input = np.cumsum([0, *(feature.input_count for feature in self.features)])
 
         def explain(batch: np.ndarray) -> pa.Array:
             values = np.zeros((first_input[-1], batch.shape[1]))
             for tree in trees:
-                add_shapley_values(tree, batch, first_input, values)
+                add_shapley_values(tree, batch, first_input, values, leaf_tables)
             if per_feature:
                 values = np.array([values[a:b].sum(axis=0) for a, b in zip(first_input, first_input[1:])])
             offsets = np.arange(batch.shape[1] + 1, dtype=np.int32) * len(values)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,10 +18,13 @@ from riskframe.functions.numeric import (
     quoted,
     text_columns,
 )
-from riskframe.operators.quantiles import SLOT, Distributions, name_slots
+from riskframe.operators.quantiles import SLOT, VALUE, Distributions, name_slots, stack
 from riskframe.settings import Cleaning, Validation
 from riskframe.sources.schemas import require_columns
 
+# Spark compiles an aggregation of this many columns, and runs one of all application columns at half the speed.
+_COLUMNS_PER_SCAN = 32
+
 
 class ValidationError(ValueError):
     """The application table breaks a rule that training relies on."""
@@ -68,11 +74,14 @@ def missing_value_report(applications: DataFrame, cleaning: Cleaning = Cleaning(
     names = sorted(applications.columns)
     floating = set(floating_columns(applications))
     filled = [f"count(nanvl({quoted(c)}, NULL))" if c in floating else f"count({quoted(c)})" for c in names]
-    counted = applications.selectExpr(
-        "count(*) AS rows", f"array({', '.join(filled)}) AS filled", f"sequence(0, {len(names) - 1}) AS slot"
-    )
-    emptiest_first = F.sort_array(F.arrays_zip("filled", SLOT))
-    measured = counted.select("rows", F.posexplode(emptiest_first).alias("index", "cell")).select(
+
+    def count_from(first: int) -> DataFrame:
+        cells = [f"struct({filled[slot]} AS filled, {slot} AS slot)" for slot in range(first, len(names))]
+        return applications.selectExpr("count(*) AS rows", f"array({', '.join(cells[:_COLUMNS_PER_SCAN])}) AS cells")
+
+    counted = reduce(DataFrame.union, map(count_from, range(0, len(names), _COLUMNS_PER_SCAN)))
+    emptiest_first = counted.selectExpr("max(rows) AS rows", "sort_array(flatten(collect_list(cells))) AS cells")
+    measured = emptiest_first.select("rows", F.posexplode("cells").alias("index", "cell")).select(
         pick(names, F.col("cell.slot")).alias("column_name"),
         F.expr("rows - cell.filled").alias("missing_count"),
         F.expr("try_divide(rows - cell.filled, rows)").alias("missing_rate"),
@@ -160,39 +169,52 @@ def key_audit(history: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     )
 
 
-def column_reconciliation(table: DataFrame) -> DataFrame:
-    """Per column: type, rows, nulls, exact distinct count, range and text length, to hold against a source."""
-    kinds = [kind for _, kind in table.dtypes]
-
-    def cell(name: str, kind: str) -> str:
-        # Whole numbers keep a field of their own, since doubles cannot tell all 64-bit ids apart.
-        field = "text" if kind == "string" else "real" if kind in ("double", "float") else "whole"
-        values = {part: quoted(name) if part == field else "NULL" for part in ("whole", "real", "text")}
-        return "struct(bigint({whole}) AS whole, double({real}) AS real, string({text}) AS text)".format(**values)
+def column_reconciliation(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per table and column: type, rows, nulls, exact distinct count, range and text length, to hold against a source.
 
-    cells = F.expr(f"array({', '.join(cell(*column) for column in table.dtypes)})")
-    distinct = (
-        table.select(F.posexplode(cells).alias(SLOT, "cell"))
-        .select(SLOT, "cell.*")
-        .groupBy(SLOT, "whole", "real", "text")
-        .agg(F.count("*").alias("rows"))
-        .withColumn("number", F.expr("coalesce(real, double(whole))"))
-    )
-    measured = distinct.groupBy(SLOT).agg(
-        F.sum("rows").alias("row_count"),
-        F.expr("sum(rows) FILTER (WHERE number IS NULL AND text IS NULL)").alias("null_count"),
-        F.expr("count(number) + count(text)").alias("distinct_count"),
-        F.min("number").alias("min_value"),
-        F.max("number").alias("max_value"),
-        F.expr("sum(rows * length(text))").alias("text_length"),
+    Columns of like type are measured together, so there are three large shuffles however many tables there are.
+    """
+    described = [
+        {"table_name": table, "column_name": name, "data_type": kind}
+        for table, rows in tables.items()
+        for name, kind in rows.dtypes
+    ]
+
+    def measure(common_type: str, *kinds: str) -> DataFrame | None:
+        parts = []
+        for table, rows in tables.items():
+            slots = [i for i, c in enumerate(described) if c["table_name"] == table and c["data_type"] in kinds]
+            if slots:
+                cells = F.expr(f"array({', '.join(quoted(described[slot]['column_name']) for slot in slots)})")
+                parts.append(rows.select(constants(slots, "int"), cells.cast(f"array<{common_type}>")))
+        return _value_statistics(reduce(DataFrame.union, parts).toDF("slots", "cells")) if parts else None
+
+    # Whole numbers stay apart from doubles, which cannot tell all 64-bit ids apart.
+    measured = [measure("bigint", "int", "bigint"), measure("double", "float", "double"), measure("string", "string")]
+    one_per_column = reduce(DataFrame.union, (part for part in measured if part is not None))
+    columns = one_per_column.sparkSession.range(1, numPartitions=1).select(
+        F.posexplode(constants(described, "struct<table_name string, column_name string, data_type string>"))
     )
-    kind_of = F.map_from_arrays(constants(table.columns, "string"), constants(kinds, "string"))
-    named = name_slots(measured, table.columns, "column_name")
-    return named.withColumn("data_type", kind_of[F.col("column_name")]).select(
-        "column_name",
-        "data_type",
+    return columns.join(F.broadcast(one_per_column), F.col("pos") == F.col(SLOT), "left").select(
+        "col.*",
         *(or_zero(count).alias(count) for count in ("row_count", "null_count", "distinct_count")),
         "min_value",
         "max_value",
-        F.when(F.col("data_type") == "string", or_zero("text_length")).alias("text_length"),
+        F.when(F.col("col.data_type") == "string", or_zero("text_length")).alias("text_length"),
+    )
+
+
+def _value_statistics(rows: DataFrame) -> DataFrame:
+    """Per slot of rows that hold `cells` and their `slots`. Equal values are counted first, over all tasks."""
+    cells = stack(rows, F.col("cells"), keep=["slots"]).select(F.get("slots", SLOT).alias(SLOT), VALUE)
+    is_text = dict(cells.dtypes)[VALUE] == "string"
+    number, length = ("NULL", f"length({VALUE})") if is_text else (VALUE, "0")
+    distinct = cells.groupBy(SLOT, VALUE).agg(F.count("*").alias("rows"))
+    return distinct.groupBy(SLOT).agg(
+        F.expr("sum(rows) AS row_count"),
+        F.expr(f"sum(rows) FILTER (WHERE {VALUE} IS NULL) AS null_count"),
+        F.expr(f"count({VALUE}) AS distinct_count"),
+        F.expr(f"min(double({number})) AS min_value"),
+        F.expr(f"max(double({number})) AS max_value"),
+        F.expr(f"sum(rows * {length}) AS text_length"),
     )

@@ -2,7 +2,7 @@
 
 A window partitioned by group sends each group to a single task, and a score log has only a handful
 of groups. Here rows are range-partitioned on the full sort key, which cuts a large group, or a long
-run of tied scores, into slices of even size. Windows run inside a slice and add what the group's
+run of tied scores, into slices of even size. Counting runs inside a slice and adds what the group's
 earlier slices hold.
 """
 
@@ -10,14 +10,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from riskframe.columns import APPLICANT, SCORE
 from riskframe.functions.numeric import or_zero, whole_quotient
-from riskframe.session import partition_count, snapshot
+from riskframe.session import broadcast_if_small, partition_count, snapshot
 
-_SLICE, _EVERYTHING = "_slice", "_everything"
+_SLICE, _SERIAL, _EVERYTHING = "_slice", "_serial", "_everything"
 
 
 def with_running_totals(
@@ -44,8 +44,7 @@ def with_running_totals(
     )
     if slices <= 1:
         return within.drop(_SLICE)
-    same_slice = [F.col(key).eqNullSafe(F.col(f"_carry_{key}")) for key in keys]
-    return within.join(F.broadcast(_carries(sliced, by, counts)), same_slice, "left").select(
+    return within.join(F.broadcast(_carries(sliced, by, counts)), _same_slice(by), "left").select(
         *rows.columns,
         *((F.col(f"{c}_running") + or_zero(f"_{c}_before")).alias(f"{c}_running") for c in counts),
         *(F.coalesce(f"_{c}_overall", f"{c}_total").alias(f"{c}_total") for c in counts),
@@ -57,12 +56,10 @@ def _carries(sliced: DataFrame, by: Sequence[str], counts: Sequence[str]) -> Dat
 
     Only a slice's first and last group can do that, so there are at most two rows per partition.
     """
-    in_order = Window.partitionBy(*by).orderBy(_SLICE)
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    overall = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    earlier, overall = _slices_of_group(by)
     per_slice = sliced.groupBy(*by, _SLICE).agg(*(F.sum(name).alias(name) for name in counts))
     return per_slice.select(
-        *(F.col(key).alias(f"_carry_{key}") for key in (*by, _SLICE)),
+        *_carry_keys(by),
         *(F.sum(name).over(earlier).alias(f"_{name}_before") for name in counts),
         *(F.sum(name).over(overall).alias(f"_{name}_overall") for name in counts),
         F.count("*").over(overall).alias("_slices"),
@@ -70,9 +67,42 @@ def _carries(sliced: DataFrame, by: Sequence[str], counts: Sequence[str]) -> Dat
 
 
 def with_positions(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Add each row's `position` in its group, from 1, and the `group_size`."""
-    counted = with_running_totals(rows.withColumn("_row", F.lit(1)), by, order, ["_row"])
-    return counted.withColumnsRenamed({"_row_running": "position", "_row_total": "group_size"}).drop("_row")
+    """Add each row's `position` in its group, from 1, and the `group_size`.
+
+    Sorted rows get consecutive serial numbers within their slice, so a position is a serial number plus
+    one shift per group and slice. No window runs over the rows, and they are shuffled only once.
+    `order` must identify a row within its group; a retried task then gives out the same numbers.
+    """
+    in_order = rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
+    numbers = {_EVERYTHING: F.lit(0), _SLICE: F.spark_partition_id(), _SERIAL: F.monotonically_increasing_id()}
+    sliced, group = snapshot(in_order.withColumns(numbers)), by or [_EVERYTHING]
+    earlier, overall = _slices_of_group(group)
+    runs = sliced.groupBy(*group, _SLICE).agg(F.count("*").alias("_rows"), F.min(_SERIAL).alias("_first"))
+    shifts = runs.select(
+        *_carry_keys(group),
+        (or_zero(F.sum("_rows").over(earlier)) - F.col("_first") + 1).alias("_shift"),
+        F.sum("_rows").over(overall).alias("group_size"),
+    )
+    # Without groups there is one shift per partition.
+    shifts = broadcast_if_small(snapshot(shifts)) if by else F.broadcast(shifts)
+    return sliced.join(shifts, _same_slice(group)).select(
+        *rows.columns, (F.col(_SERIAL) + F.col("_shift")).alias("position"), "group_size"
+    )
+
+
+def _slices_of_group(by: Sequence[str]) -> tuple[WindowSpec, WindowSpec]:
+    """Windows over one row per group and slice: the group's earlier slices, and all of them."""
+    in_order = Window.partitionBy(*by).orderBy(_SLICE)
+    start = Window.unboundedPreceding
+    return in_order.rowsBetween(start, -1), in_order.rowsBetween(start, Window.unboundedFollowing)
+
+
+def _carry_keys(by: Sequence[str]) -> list[Column]:
+    return [F.col(key).alias(f"_carry_{key}") for key in (*by, _SLICE)]
+
+
+def _same_slice(by: Sequence[str]) -> list[Column]:
+    return [F.col(key).eqNullSafe(F.col(f"_carry_{key}")) for key in (*by, _SLICE)]
 
 
 def rank_by_risk(rows: DataFrame, by: Sequence[str] = (), score: str = SCORE) -> DataFrame:

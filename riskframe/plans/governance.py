@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,11 +37,11 @@ def review_policy_impact(
     The thresholds are those of the manifest at `manifest_path`, or else the best ones for these cases.
     """
     outputs = Outputs(spark, output_dir)
+    manifest = outputs.files.read_json(manifest_path) if manifest_path else {}
+    if manifest_path and not manifest:
+        raise FileNotFoundError(f"No manifest at {manifest_path}")
     ranked = rank_by_risk(Portfolio(spark, data_dir, settings).champion_cases())
-    if manifest_path:
-        policy = json.loads(outputs.files.read_text(manifest_path))["threshold_policy"]
-    else:
-        policy = publishing.derive_policy(ranked, settings)
+    policy = manifest["threshold_policy"] if manifest else publishing.derive_policy(ranked, settings)
     return publishing.publish_policies(outputs, ranked, policy, settings)
 
 

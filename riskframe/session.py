@@ -17,21 +17,42 @@ from pyspark.sql.types import StructType
 
 MAX_BROADCAST_ROWS = 200_000
 
-_SESSION_DEFAULTS = {
+_STARTUP_OPTIONS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression triples the time to build wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The streams keep state per applicant or event, which outgrows the heap long before the disk.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_SPEED_OPTIONS = {
+    # The JVM gives up on compiling the one method that Spark generates for a stage of application rows, and
+    # interprets it at a quarter of the speed. Beyond these two limits Spark generates smaller methods.
+    "spark.sql.codegen.maxFields": "50",
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Wide rows need no sorting for a join if every partition of the other side measures at most this.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended options. The jobs also run on any other session."""
-    builder = SparkSession.builder.appName("riskframe").config(map={**_SESSION_DEFAULTS, **(conf or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("riskframe").config(map={**_STARTUP_OPTIONS, **(conf or {})})
+    return tuned((builder.master(master) if master else builder).getOrCreate())
+
+
+def tuned(spark: SparkSession) -> SparkSession:
+    """Set a few options that change speed but never results, wherever the session leaves them unset."""
+    for option, value in _SPEED_OPTIONS.items():
+        if spark.conf.get(option, None) is None:
+            spark.conf.set(option, value)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:

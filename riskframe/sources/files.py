@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import uuid
+from collections.abc import Mapping
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -26,17 +29,28 @@ class Files:
         storage, location = self._locate(f"{literal}/{pattern}")
         return [status.getPath().toString() for status in storage.globStatus(location) or []]
 
-    def read_text(self, path: str) -> str:
+    def stamp(self, path: str) -> tuple[int, int, int]:
+        """Size, number of files and the first file's last change, by which a rewritten table is noticed."""
         storage, location = self._locate(path)
+        content, files = storage.getContentSummary(location), storage.listFiles(location, True)
+        changed_at = files.next().getModificationTime() if files.hasNext() else 0
+        return content.getLength(), content.getFileCount(), changed_at
+
+    def read_json(self, path: str) -> dict[str, Any]:
+        """A JSON document; empty if there is none."""
+        storage, location = self._locate(path)
+        if not storage.exists(location):
+            return {}
         stream = storage.open(location)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return json.loads(bytes(stream.readAllBytes()))
         finally:
             stream.close()
 
-    def write_text(self, path: str, text: str) -> None:
-        """Write a file under another name first, so that a stop doesn't leave half of it."""
+    def write_json(self, path: str, document: Mapping[str, Any]) -> None:
+        """Write a document under another name first, so that a stop doesn't leave half of it."""
         storage, location = self._locate(path)
+        text = json.dumps(document, indent=2, allow_nan=False)
         draft = location.suffix(f".{uuid.uuid4().hex}.draft")
         self._write(storage, draft, text)
         if not storage.rename(draft, location):

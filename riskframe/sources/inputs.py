@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions.numeric import quoted
+from riskframe.session import tuned
 from riskframe.sources.csv_files import read_csv
 from riskframe.sources.files import Files
 from riskframe.sources.schemas import SCHEMAS
@@ -18,7 +19,7 @@ class MissingTableError(FileNotFoundError):
 
 
 class Inputs:
-    """The tables of a data folder: `<name>.parquet` or else `<name>.csv`, each a file or a folder.
+    """The tables of a data folder: `<name>.parquet` or else `<name>.csv`, each a file or a folder, in any case.
 
     `paths` gives single tables another place. There, anything not ending in .csv or .csv.gz is Parquet.
     """
@@ -30,7 +31,7 @@ class Inputs:
         paths: Mapping[str, str] | None = None,
         formats: Sequence[str] = ("parquet", "csv"),
     ) -> None:
-        self.spark = spark
+        self.spark = tuned(spark)
         self.folder = str(folder).rstrip("/")
         self._paths = paths or {}
         self._formats = formats
@@ -38,14 +39,17 @@ class Inputs:
         self._opened: dict[str, DataFrame] = {}
 
     def has(self, table: str) -> bool:
-        return any(map(self._files.exists, self._candidates(table)))
+        return self._find(table) is not None
 
     def path(self, table: str) -> str:
-        candidates = self._candidates(table)
-        for path in candidates:
-            if self._files.exists(path):
-                return path
-        raise MissingTableError(f"Table {table} not found at {' or '.join(candidates)}")
+        path = self._find(table)
+        if path is None:
+            raise MissingTableError(f"Table {table} not found at {' or '.join(self._candidates(table))}")
+        return path
+
+    def stamps(self, tables: Iterable[str]) -> dict[str, tuple]:
+        """For each of the tables that exists, something that changes when the table does."""
+        return {table: (path, *self._files.stamp(path)) for table in tables if (path := self._find(table))}
 
     def read(self, table: str) -> DataFrame:
         if table not in self._opened:
@@ -55,6 +59,14 @@ class Inputs:
             self._opened[table] = _conventional(frame)
         return self._opened[table]
 
+    def _find(self, table: str) -> str | None:
+        exact = next(filter(self._files.exists, self._candidates(table)), None)
+        if exact or table in self._paths:
+            return exact
+        names = (candidate.rpartition("/")[2] for candidate in self._candidates(table))
+        any_case = ("".join(f"[{c.lower()}{c.upper()}]" if c.isalpha() else c for c in name) for name in names)
+        return next((path for pattern in any_case for path in self._files.matching(self.folder, pattern)), None)
+
     def _candidates(self, table: str) -> list[str]:
         if table in self._paths:
             return [self._paths[table]]

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Mapping, Sequence
 from typing import Any
 
@@ -64,9 +63,8 @@ class Outputs:
         return self.spark.read.csv(self.report_path(name), header=True, escape='"', multiLine=True)
 
     def write_document(self, name: str, document: Mapping[str, Any]) -> None:
-        self.files.write_text(self.document_path(name), json.dumps(document, indent=2, allow_nan=False))
+        self.files.write_json(self.document_path(name), document)
 
     def read_document(self, name: str) -> dict[str, Any]:
         """A written document; empty if there is none."""
-        path = self.document_path(name)
-        return json.loads(self.files.read_text(path)) if self.files.exists(path) else {}
+        return self.files.read_json(self.document_path(name))

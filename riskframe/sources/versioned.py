@@ -28,6 +28,8 @@ class VersionedTable:
     A folder counts once Spark has marked it with _SUCCESS, so a write that stops halfway is invisible
     and the next attempt takes its place. Readers lay the changes over the last full copy; after
     `compact_after` upserts a new full copy keeps that cheap. Superseded folders are left in place.
+
+    Without a `key` the table only grows: an upsert replaces nothing, and nothing is ever copied.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str], compact_after: int = 32) -> None:
@@ -54,12 +56,12 @@ class VersionedTable:
         if not upserts:
             return full
         changes = self._read_changes(upserts)
-        newest = changes if len(upserts) == 1 else self._newest_per_key(changes)
+        newest = self._newest_per_key(changes) if self.key and len(upserts) > 1 else changes
         current = newest.where(~F.col(_DELETED)).drop(_VERSION, _DELETED)
         if full is None:
             return current
-        untouched = full.join(changes.select(*self.key), self.key, "left_anti").select(*full.columns)
-        return untouched.unionByName(current)
+        untouched = full.join(changes.select(*self.key), self.key, "left_anti") if self.key else full
+        return untouched.select(*full.columns).unionByName(current)
 
     def keys_changed_since(self, version: int) -> DataFrame | None:
         """The distinct keys of all later upserts, or None if there are no later upserts."""
@@ -82,7 +84,7 @@ class VersionedTable:
             removals = deleted.select(*self.key, F.lit(True).alias(_DELETED))
             changes = changes.unionByName(removals, allowMissingColumns=True)
         self._write(changes.withColumn(_VERSION, F.lit(version).cast("long")), version, "changes")
-        if sum(not commit.is_full for commit in self._live_commits()) >= self._compact_after:
+        if self.key and sum(not commit.is_full for commit in self._live_commits()) >= self._compact_after:
             self.replace(self.read(), version)
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:

@@ -76,7 +76,7 @@ def stream_score_applications(
     """Score each arriving form once, with the applicant's bureau history, and add it to the predictions."""
     portfolio, outputs = Portfolio(spark, data_dir, settings), Outputs(spark, output_dir)
     scorer = _FormScorer(portfolio, outputs, model_name, "form_predictions")
-    predictions = outputs.store("form_predictions", [EVENT])
+    predictions = outputs.store("form_predictions", key=())
     new_forms = first_deliveries(_forms(portfolio, arrivals), [EVENT])
     wait_for(keep_current(new_forms, predictions, interval, lambda batch: scorer.score(batch, EVENT, APPLICANT)))
     return predictions.read()

@@ -45,12 +45,17 @@ def test_the_head_of_the_queue_needs_no_global_sort(plan_of):
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
 
 
-@pytest.mark.parametrize("name", ["review_queue", "roc_curves"])
-def test_windows_over_scores_run_per_slice(plan_of, name):
-    windows = re.findall(r"windowspecdefinition\([^)]*score#", plan_of(name))
+def test_windows_over_scores_run_per_slice(plan_of):
+    windows = re.findall(r"windowspecdefinition\([^)]*score#", plan_of("roc_curves"))
     assert windows and all("_slice" in window for window in windows)
 
 
+def test_the_queue_is_numbered_without_a_window_over_its_rows(plan_of):
+    plan = plan_of("review_queue")
+    assert not re.search(r"(windowspecdefinition|partitioning)\([^)]*(score|sk_id_curr)#", plan)
+    assert count("BroadcastHashJoin", plan) == 1 and "partial_min(_serial" in plan
+
+
 @pytest.mark.parametrize(
     "name", ["score_form_applications", "tree_attributions", "top_contributors", "sensitive_reason_warnings"]
 )

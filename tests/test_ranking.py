@@ -8,9 +8,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from riskframe.operators import quantiles
+from riskframe.operators import quantiles, ranking
 from riskframe.operators.quantiles import Distributions, approximate_deciles
-from riskframe.operators.ranking import rank_by_risk, risk_band, with_running_totals
+from riskframe.operators.ranking import rank_by_risk, risk_band, with_positions, with_running_totals
 from tests.helpers import assert_same_rows, by_key
 
 
@@ -27,6 +27,20 @@ def test_running_totals_cross_partitions_in_large_small_and_null_groups(spark):
     assert_same_rows(found, [(*row, running[row[0]]) for row in expected])
 
 
+@pytest.mark.parametrize("is_broadcast", [True, False], ids=["few groups", "too many groups to broadcast"])
+def test_positions_cross_partitions_in_large_small_and_null_groups(spark, monkeypatch, is_broadcast):
+    if not is_broadcast:
+        monkeypatch.setattr(ranking, "broadcast_if_small", lambda shifts: shifts.hint("merge"))
+    draw = random.Random(4)
+    rows = [(draw.choice(["hot"] * 6 + [None, None, "a", f"only {step}"]), step) for step in range(600)]
+    seen, expected = defaultdict(int), []
+    for name, step in reversed(rows):
+        seen[name] += 1
+        expected.append((name, step, seen[name]))
+    found = with_positions(spark.createDataFrame(rows, "name string, step int"), ["name"], [F.desc("step")])
+    assert_same_rows(found.collect(), [(*row, seen[row[0]]) for row in expected])
+
+
 def test_one_tied_score_is_ranked_by_several_tasks(spark):
     ranked = rank_by_risk(spark.range(4000).selectExpr("id AS sk_id_curr", "0.5D AS score"))
     rows = ranked.withColumn("task", F.spark_partition_id()).collect()

@@ -2,7 +2,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from riskframe.session import broadcast_if_small, collect_bounded, fresh_folder, in_parallel, shared_folder
+from riskframe.session import broadcast_if_small, collect_bounded, fresh_folder, in_parallel, shared_folder, tuned
 from riskframe.sources.files import Files
 from riskframe.sources.scratch import RollingTable
 
@@ -18,6 +18,14 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(cluster)
 
 
+def test_speed_options_never_override_the_session(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.codegen.maxFields", "77")
+    options = tuned(session).conf
+    assert options.get("spark.sql.codegen.maxFields") == "77"
+    assert options.get("spark.sql.codegen.hugeMethodLimit") == "8000"
+
+
 def test_an_oversized_collect_fails_instead_of_dropping_rows(spark):
     assert len(collect_bounded(spark.range(5), 5, "rows")) == 5
     with pytest.raises(ValueError, match="at most 4 rows"):

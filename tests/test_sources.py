@@ -86,6 +86,12 @@ def test_ingestion_names_a_missing_file_or_column(spark, tmp_path):
         ingest_source_csv(spark, str(tmp_path), tables=["bureau_balance"])
 
 
+def test_a_table_is_found_whatever_the_case_of_its_file_name(spark, tmp_path):
+    (tmp_path / "POS_CASH_balance.csv").write_text("SK_ID_CURR,SK_DPD\n1,2\n")
+    tables = Inputs(spark, str(tmp_path))
+    assert tables.read("pos_cash_balance").collect() == [(1, 2)] and not tables.has("bureau_balance")
+
+
 def test_zoned_timestamps_are_read_as_utc(spark, tmp_path):
     write_table(tmp_path, "log", pa.table({"AT": [datetime(2023, 12, 31, 23, 30, 0, 5, tzinfo=UTC)]}))
     assert Inputs(spark, str(tmp_path)).read("log").first().at == datetime(2023, 12, 31, 23, 30, 0, 5)
@@ -145,6 +151,14 @@ class TestVersionedTable:
         table.upsert(rows((2.0, 2)))
         assert sorted(table.read().collect()) == [(1.0, 1), (2.0, 2)]
 
+    def test_a_table_without_a_key_only_grows(self, spark, rows, tmp_path):
+        table = VersionedTable(spark, str(tmp_path), key=(), compact_after=2)
+        table.replace(rows((1.0, 1)))
+        for _ in range(2):
+            table.upsert(rows((2.0, 1)))
+        assert sorted(table.read().collect()) == [(1.0, 1), (2.0, 1), (2.0, 1)]
+        assert len(list(tmp_path.glob("*-full"))) == 1
+
     def test_a_version_written_twice_counts_once(self, spark, rows, tmp_path):
         table = VersionedTable(spark, str(tmp_path), ["key"])
         for _ in range(2):

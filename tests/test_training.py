@@ -16,8 +16,8 @@ from riskframe.statements import statement
 from tests.helpers import (
     assert_same_rows,
     by_key,
-    direct_average_precision,
     copy_tables,
+    direct_average_precision,
     pairwise_auc,
     read_table,
     run_sql,
@@ -95,11 +95,18 @@ def test_cross_validation_reports_what_its_scores_show(spark, small_dir, brief):
         assert summary == pytest.approx([np.mean(values), np.std(values)])
 
 
-def test_the_search_marks_and_saves_its_best_trial(spark, small_dir, brief, tmp_path):
-    trials = training.hyperparameter_search(spark, small_dir, output_dir=str(tmp_path), settings=brief).collect()
+def test_the_search_marks_its_best_trial_and_saves_it_for_the_refit(spark, small_dir, brief, tmp_path):
+    outputs, options = Outputs(spark, str(tmp_path)), {"output_dir": str(tmp_path), "settings": brief}
+    with pytest.raises(FileNotFoundError, match="run the search first"):
+        training.train_champion(spark, small_dir, reuse_search=True, **options)
+    trials = training.hyperparameter_search(spark, small_dir, **options).collect()
     best = max(trials, key=lambda trial: trial.cv_auc)
     assert [(trial.trial, trial.is_best) for trial in trials] == [(n, n == best.trial) for n in (1, 2, 3)]
-    assert Outputs(spark, str(tmp_path)).read_document("best_settings")["learning_rate"] == best.learning_rate
+    assert outputs.read_document("best_settings")["learning_rate"] == best.learning_rate
+
+    training.train_champion(spark, small_dir, reuse_search=True, **options)
+    metrics = outputs.read_document("champion_metrics")
+    assert metrics["model_settings"] == outputs.read_document("best_settings") and "search" not in metrics
 
 
 def test_the_research_model_enters_the_comparison_without_being_promoted(spark, awkward_dir, brief, tmp_path):

@@ -10,7 +10,7 @@ from riskframe.plans import evaluation, governance, publishing, scoring, trainin
 from riskframe.plans.stages import Stage, Workflow
 from riskframe.sources.outputs import Outputs
 from riskframe.statements import statement, with_definitions
-from tests.helpers import assert_same_rows, by_key, read_table, run_sql, write_table
+from tests.helpers import assert_same_rows, by_key, copy_tables, read_table, run_sql, write_table
 
 
 def power_cut(*_, **__):
@@ -92,6 +92,15 @@ def test_one_governance_report_can_be_run_alone(spark, small_dir):
     assert len(figures) == 10 and [name for name, value in figures.items() if value is not None] == ["top_decile_lift"]
 
 
+def test_a_finished_run_is_repeated_once_its_data_has_changed(spark, small_dir, tmp_path):
+    folder = copy_tables(small_dir, tmp_path / "data", "application_train")
+    outputs, applications = Outputs(spark, str(tmp_path / "out")), read_table(small_dir, "application_train")
+    for rows in (applications, applications.slice(7)):
+        write_table(folder, "application_train", rows)
+        workflows.governance_run(spark, folder, output_dir=outputs.folder, stage="validation")
+        assert float(by_key(outputs.read_report("validation"), "rule_name")["row_count"].observed) == len(rows)
+
+
 def test_the_training_workflow_keeps_its_models_and_its_reports_agree(spark, small_dir, brief, tmp_path, monkeypatch):
     outputs = Outputs(spark, str(tmp_path / "out"))
     options = {"output_dir": outputs.folder, "settings": brief}
