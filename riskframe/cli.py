@@ -38,6 +38,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("--data", required=True, help="folder of the input tables")
         command.add_argument("--output", help="folder for results; by default a new one in spark.checkpoint.dir")
+        command.add_argument("--models", help="output folder of the training run whose models are to be used")
         command.add_argument("--settings", help="TOML file that overrides the default settings")
         command.add_argument("--master", help="Spark master, unless spark-submit sets it")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="result rows to print")
@@ -55,7 +56,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     job = all_jobs()[arguments.job]
     options = {option.name: getattr(arguments, option.name) for option in _own_options(job)}
     try:
-        options["settings"] = load_settings(arguments.settings) if arguments.settings else DEFAULTS
+        settings = load_settings(arguments.settings) if arguments.settings else DEFAULTS
+        options["settings"] = settings.updated(models_dir=arguments.models or settings.models_dir)
         spark = build_session(arguments.master)
         outputs = Outputs(spark, arguments.output)
         if "output_dir" in inspect.signature(job).parameters:

@@ -2,6 +2,7 @@
 
 APPLICANT = "sk_id_curr"
 CREDIT = "sk_id_bureau"
+EVENT = "event_id"
 TARGET = "target"
 MODEL = "model_name"
 SCORE = "score"

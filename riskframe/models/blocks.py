@@ -84,9 +84,9 @@ class Block(NamedTuple):
         return slice(len(self.draws), None)
 
 
-def make_block(rows: pa.Table, bins: Bins) -> Block:
-    """Fill and bin rows that have `id`, `label`, `draw` and `trains` beside their features."""
-    codes, trains = _bin_codes(rows, bins), rows["trains"].to_numpy()
+def make_block(rows: pa.Table, trains: np.ndarray, bins: Bins) -> Block:
+    """Fill and bin rows that have `id`, `label` and `draw` beside their features. `trains` marks the sample."""
+    codes = _bin_codes(rows, bins)
     commonest = np.array([np.bincount(row).argmax() for row in codes], np.intp)
     # Neighbours then have about as many uncommon cells, which keeps the padding of a run small.
     order, trained = np.lexsort([(codes.T != commonest).sum(axis=1), ~trains]), int(trains.sum())

@@ -5,8 +5,10 @@ A case is flagged when its score is at or above the threshold. The lowest thresh
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,10 +16,13 @@ from pyspark.sql import functions as F
 from riskframe.columns import SCORE
 from riskframe.functions.labels import threshold_label
 from riskframe.functions.measures import CELLS, Confusion
-from riskframe.functions.numeric import constants
+from riskframe.functions.numeric import constants, pick
 from riskframe.operators.curves import outcome_counts, tallied
 from riskframe.settings import Costs, Tiers
 
+# A power of two, by which a score is scaled without rounding.
+_LOOKUP_CELLS = 128
+
 
 def sweep(cases: DataFrame, grid: Sequence[float], by: Sequence[str] = ()) -> DataFrame:
     """One row per group with cases and threshold, holding tp, fp, fn and tn.
@@ -28,7 +33,7 @@ def sweep(cases: DataFrame, grid: Sequence[float], by: Sequence[str] = ()) -> Da
     thresholds = sorted({float(threshold) for threshold in grid})
     if not thresholds:
         raise ValueError("A threshold grid needs at least one threshold")
-    reached = F.expr(_thresholds_reached(thresholds, 0, len(thresholds))).alias("reached")
+    reached = _thresholds_reached(thresholds).alias("reached")
     intervals = F.collect_list(F.struct("reached", "defaults", "repaid")).alias("intervals")
     histograms = tallied(cases).groupBy(*by, reached).agg(*outcome_counts()).groupBy(*by).agg(intervals)
 
@@ -49,14 +54,17 @@ def sweep(cases: DataFrame, grid: Sequence[float], by: Sequence[str] = ()) -> Da
     )
 
 
-def _thresholds_reached(thresholds: Sequence[float], low: int, high: int) -> str:
-    """A binary search in SQL. Scaling the score instead would misplace values such as 0.29."""
-    if low == high:
-        return str(low)
-    middle = (low + high) // 2
-    above = _thresholds_reached(thresholds, middle + 1, high)
-    below = _thresholds_reached(thresholds, low, middle)
-    return f"CASE WHEN {SCORE} >= {thresholds[middle]!r}D THEN {above} ELSE {below} END"
+def _thresholds_reached(thresholds: Sequence[float]) -> Column:
+    """How many of the sorted thresholds a score in [0, 1] reaches.
+
+    Scaling by the grid's step would misplace values such as 0.29. So a lookup gives the count at the start of
+    the score's cell, and the score is compared with the few thresholds inside the cell.
+    """
+    at_cell = [bisect_right(thresholds, cell / _LOOKUP_CELLS) for cell in range(_LOOKUP_CELLS + 1)]
+    before = pick(at_cell, (F.col(SCORE) * _LOOKUP_CELLS).cast("int"), "int")
+    most_inside = max(after - start for start, after in pairwise(at_cell))
+    nearby = (pick(thresholds, before + step, "double") for step in range(most_inside))
+    return sum((F.when(F.col(SCORE) >= threshold, 1).otherwise(0) for threshold in nearby), before)
 
 
 def best_f1() -> Column:

@@ -150,6 +150,11 @@ class Portfolio:
                 summaries[table] = result
         return summaries, skipped
 
+    def forms(self) -> DataFrame:
+        """Each short application form once, with its engineered features."""
+        # Deliveries of one event are equal. Without the free text they are cheap to compare whole.
+        return with_engineered_features(self.tables.read("application_feed").drop("remarks").distinct())
+
     def score_log(self) -> DataFrame:
         return self.tables.read("model_scores")
 

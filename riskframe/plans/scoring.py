@@ -1,7 +1,7 @@
 """Jobs that score applicants.
 
 By default they use the stored models of the data folder. With `model_name` they use a model that was
-trained into `output_dir`, at the threshold that its training published.
+trained into `settings.models_dir`, or else into `output_dir`, at the threshold that its training published.
 """
 
 from __future__ import annotations
@@ -13,10 +13,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.columns import APPLICANT, MODEL, SCORE, TARGET
+from riskframe.columns import APPLICANT, EVENT, MODEL, SCORE, TARGET
 from riskframe.models import store
 from riskframe.models.features import align, probability
-from riskframe.operators.application import with_engineered_features
 from riskframe.operators.review import PROBABILITY, decision_columns, queue_of_predictions
 from riskframe.operators.scores import has_outcome
 from riskframe.plans import publishing
@@ -52,14 +51,23 @@ class Scorer(NamedTuple):
         return scored.select("*", *decision_columns(self.operating_threshold, self.tiers))
 
 
+def training_outputs(outputs: Outputs, settings: Settings) -> Outputs:
+    """Where a job that publishes into `outputs` finds trained models."""
+    return Outputs(outputs.spark, settings.models_dir) if settings.models_dir else outputs
+
+
 def load_scorer(portfolio: Portfolio, outputs: Outputs, model_name: str) -> Scorer:
-    limits = portfolio.settings.thresholds
+    settings, limits = portfolio.settings, portfolio.settings.thresholds
     if model_name in (STORED_TREES, STORED_LINEAR):
         read = store.read_tree_model if model_name == STORED_TREES else store.read_linear_model
         return Scorer(read(portfolio.tables), WITH_BUREAU, limits.operating, limits.tiers)
-    saved = store.load_model(outputs, model_name)
-    threshold = publishing.published_threshold(outputs, portfolio.settings, model_name)
-    return Scorer(saved.model, saved.feature_set, threshold, limits.tiers)
+    return trained_scorer(training_outputs(outputs, settings), model_name, settings)
+
+
+def trained_scorer(trained: Outputs, model_name: str, settings: Settings) -> Scorer:
+    saved = store.load_model(trained, model_name)
+    threshold = publishing.published_threshold(trained, settings, model_name)
+    return Scorer(saved.model, saved.feature_set, threshold, settings.thresholds.tiers)
 
 
 def holdout_scores(portfolio: Portfolio, scorers: Mapping[str, Scorer], *keep: str) -> DataFrame:
@@ -129,9 +137,7 @@ def score_form_applications(
     """Score each short application form once, standing in for the model's columns that forms lack."""
     portfolio = Portfolio(spark, data_dir, settings)
     scorer = load_scorer(portfolio, Outputs(spark, output_dir), model_name)
-    # Deliveries of one event are equal. Without the free text they are cheap to compare whole.
-    forms = portfolio.tables.read("application_feed").drop("remarks").distinct()
-    return scorer.decide(with_engineered_features(forms), "event_id", APPLICANT)
+    return scorer.decide(portfolio.forms(), EVENT, APPLICANT)
 
 
 def score_holdout_all_models(
@@ -164,9 +170,9 @@ def score_holdout_all_models(
 def compare_saved_models(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Score the holdout afresh with the stored models and all those trained into `output_dir`, and compare them."""
+    """Score the holdout afresh with the stored models and all trained ones, and compare them."""
     outputs = Outputs(spark, output_dir)
-    names = [STORED_LINEAR, STORED_TREES, *store.saved_models(outputs)]
+    names = [STORED_LINEAR, STORED_TREES, *store.saved_models(training_outputs(outputs, settings))]
     scores = score_holdout_all_models(
         spark, data_dir, output_dir=outputs.folder, settings=settings, required=(), optional=names
     )

@@ -16,6 +16,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 MAX_BROADCAST_ROWS = 200_000
+# Bare ids take so little room that more of them may be broadcast: this many take about 100 MB.
+MAX_BROADCAST_IDS = 2_000_000
 
 _STARTUP_OPTIONS = {
     "spark.ui.enabled": "false",
@@ -24,13 +26,8 @@ _STARTUP_OPTIONS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression triples the time to build wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # The streams keep state per applicant or event, which outgrows the heap long before the disk.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-_SPEED_OPTIONS = {
+_RUNTIME_OPTIONS = {
     # The JVM gives up on compiling the one method that Spark generates for a stage of application rows, and
     # interprets it at a quarter of the speed. Beyond these two limits Spark generates smaller methods.
     "spark.sql.codegen.maxFields": "50",
@@ -38,6 +35,11 @@ _SPEED_OPTIONS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Wide rows need no sorting for a join if every partition of the other side measures at most this.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # The streams keep state per applicant or event, which outgrows the heap long before the disk.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -48,8 +50,8 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
 
 
 def tuned(spark: SparkSession) -> SparkSession:
-    """Set a few options that change speed but never results, wherever the session leaves them unset."""
-    for option, value in _SPEED_OPTIONS.items():
+    """Set a few options that change speed and memory use but never results, wherever the session leaves them unset."""
+    for option, value in _RUNTIME_OPTIONS.items():
         if spark.conf.get(option, None) is None:
             spark.conf.set(option, value)
     return spark
@@ -114,7 +116,7 @@ def narrowed_to(rows: DataFrame, stored_keys: DataFrame) -> DataFrame:
 
     This only saves work ahead of an aggregation. Joining its result instead is safe from hot keys.
     """
-    if stored_keys.count() > MAX_BROADCAST_ROWS:
+    if stored_keys.count() > MAX_BROADCAST_IDS:
         return rows
     return rows.join(F.broadcast(stored_keys), stored_keys.columns, "left_semi")
 

@@ -233,9 +233,15 @@ class Drift:
 
 @dataclass(frozen=True)
 class Settings:
-    """All settings of a run. `table_paths` places single tables outside the data folder."""
+    """All settings of a run.
+
+    `table_paths` places single tables outside the data folder. `models_dir` is the output folder of a training
+    run whose models other jobs are to use; without it they look in their own output folder. Trees split a
+    numeric feature between `tree_bins` quantile intervals.
+    """
 
     table_paths: Mapping[str, str] = field(default_factory=dict)
+    models_dir: str | None = None
     validation: Validation = Validation()
     cleaning: Cleaning = Cleaning()
     split: Split = Split()
@@ -246,6 +252,7 @@ class Settings:
         tree_count=500, max_depth=6, num_leaves=0, min_leaf_rows=1, min_leaf_hessian=1.0, l2_penalty=1.0
     )
     tuning_base: Boosting = Boosting()
+    tree_bins: int = 32
     search: Search = Search()
     champion: Champion = Champion()
     explanation: Explanation = Explanation()

@@ -54,7 +54,8 @@ class Outputs:
 
     def write_report(self, name: str, rows: DataFrame, *order: Column | str) -> DataFrame:
         """Write a sorted CSV report and return its rows without computing them again."""
-        report = snapshot(rows.orderBy(*order) if order else rows)
+        stored = snapshot(rows)
+        report = stored.orderBy(*order) if order else stored
         write_csv(report, self.report_path(name))
         return report
 

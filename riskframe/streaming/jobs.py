@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.columns import APPLICANT, MODEL, SCORE, TARGET
+from riskframe.columns import APPLICANT, EVENT, MODEL, SCORE, TARGET
 from riskframe.functions.numeric import share_of
 from riskframe.functions.periods import day_of
 from riskframe.operators import drift
@@ -29,7 +29,6 @@ from riskframe.settings import DEFAULTS, Settings
 from riskframe.sources.outputs import Outputs
 from riskframe.streaming.runtime import first_deliveries, keep_current, read_arrivals, wait_for
 
-EVENT = "event_id"
 _SALTS = 1024
 
 

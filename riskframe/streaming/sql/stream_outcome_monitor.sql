@@ -1,6 +1,7 @@
 WITH logged AS (
     SELECT DISTINCT model_name, sk_id_curr, date_trunc('month', scored_at)::DATE AS cohort_month,
-        CASE WHEN score BETWEEN 0 AND 1 THEN score END AS risk, CASE WHEN target IN (0, 1) THEN target END AS outcome
+        CASE WHEN nullif(score, 'nan') BETWEEN 0 AND 1 THEN score END AS risk,
+        CASE WHEN target IN (0, 1) THEN target END AS outcome
     FROM model_scores
 )
 SELECT model_name, cohort_month,

@@ -1,17 +1,38 @@
 """Every job that has a SQL definition returns the same rows and types as it."""
 
+import math
+from concurrent.futures import ThreadPoolExecutor
+
+import pyarrow as pa
 import pytest
 
 from riskframe.catalog import all_jobs
 from riskframe.statements import statement, statement_files
-from tests.helpers import assert_same_table, run_sql
+from tests.helpers import assert_same_table, run_sql, write_table
 
 JOBS = all_jobs()
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, awkward_dir):
+    """The selected jobs, started a few at a time: on tables this small, one alone leaves most cores idle."""
+    selected = [item for item in request.session.items if item.originalname == test_job_matches_its_statement.__name__]
+    pool = ThreadPoolExecutor(max_workers=3)
+    yield {name: pool.submit(JOBS[name], spark, awkward_dir) for name in (i.callspec.params["name"] for i in selected)}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name in JOBS if name in statement_files()])
-def test_job_matches_its_statement(spark, awkward_dir, name):
-    assert_same_table(JOBS[name](spark, awkward_dir), run_sql(statement(name), awkward_dir))
+def test_job_matches_its_statement(results, awkward_dir, name):
+    assert_same_table(results[name].result(), run_sql(statement(name), awkward_dir))
+
+
+def test_a_nan_is_a_failed_score_even_if_all_other_scores_are_in_range(spark, tmp_path):
+    log = pa.table({"model_name": ["champion"] * 3, "sk_id_curr": [1, 2, 3], "score": [0.0, math.nan, 1.0]})
+    folder = write_table(tmp_path, "model_scores", log)
+    expected = run_sql(statement("review_queue"), folder)
+    assert sorted(expected["sk_id_curr"].to_pylist()) == [1, 3]
+    assert_same_table(JOBS["review_queue"](spark, folder), expected)
 
 
 def test_every_statement_defines_a_job_or_is_shared():

@@ -122,7 +122,8 @@ def test_the_training_workflow_keeps_its_models_and_its_reports_agree(spark, sma
     assert outputs.read_report("feature_importance").count() == 25
     assert outputs.read_report("reason_code_examples").select("risk_band").distinct().count() == 3
 
-    served = by_key(scoring.score_applicants(spark, small_dir, model_name="champion", **options), "sk_id_curr")
+    elsewhere = brief.updated(models_dir=outputs.folder)
+    served = by_key(scoring.score_applicants(spark, small_dir, model_name="champion", settings=elsewhere), "sk_id_curr")
     assert all(served[row.sk_id_curr].default_probability == row.score for row in champion)
     assert {row.operating_threshold for row in served.values()} == {manifest["threshold_policy"]["operating_threshold"]}
 
