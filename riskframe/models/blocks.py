@@ -84,16 +84,18 @@ class Block(NamedTuple):
         return slice(len(self.draws), None)
 
 
-def make_block(rows: pa.Table, trains: np.ndarray, bins: Bins) -> Block:
-    """Fill and bin rows that have `id`, `label` and `draw` beside their features. `trains` marks the sample."""
+def make_block(rows: pa.Table, in_sample: np.ndarray, bins: Bins) -> Block:
+    """Fill and bin rows that have `id`, `label`, `has_outcome` and `draw` beside their features."""
     codes = _bin_codes(rows, bins)
     commonest = np.array([np.bincount(row).argmax() for row in codes], np.intp)
+    training, held = np.flatnonzero(in_sample & rows["has_outcome"].to_numpy()), np.flatnonzero(~in_sample)
     # Neighbours then have about as many uncommon cells, which keeps the padding of a run small.
-    order, trained = np.lexsort([(codes.T != commonest).sum(axis=1), ~trains]), int(trains.sum())
+    training = training[(codes.T != commonest).sum(axis=1)[training].argsort()]
+    order = np.concatenate([training, held])
     codes = codes.take(order, axis=1)
 
     def uncommon_bins(start: int) -> np.ndarray:
-        cells = codes[:, start : min(start + _ROWS_IN_CACHE, trained)].T
+        cells = codes[:, start : min(start + _ROWS_IN_CACHE, len(training))].T
         is_common = cells == commonest
         features = is_common.argsort(axis=1, kind="stable")[:, : (~is_common).sum(axis=1).max()]
         padded = np.take_along_axis(cells + bins.starts, features, axis=1)
@@ -101,11 +103,11 @@ def make_block(rows: pa.Table, trains: np.ndarray, bins: Bins) -> Block:
 
     return Block(
         codes=codes,
-        labels=rows["label"].to_numpy()[order].astype(np.int8),
-        held_ids=rows["id"].to_numpy()[order[trained:]],
-        draws=rows["draw"].to_numpy()[order[:trained]].astype(np.uint64),
+        labels=rows["label"].to_numpy()[order].astype(np.int32),
+        held_ids=rows["id"].to_numpy()[held],
+        draws=rows["draw"].to_numpy()[training].astype(np.uint64),
         commonest=bins.starts + commonest,
-        uncommon=[(start, uncommon_bins(start)) for start in range(0, trained, _ROWS_IN_CACHE)],
+        uncommon=[(start, uncommon_bins(start)) for start in range(0, len(training), _ROWS_IN_CACHE)],
     )
 
 

@@ -20,7 +20,8 @@ from riskframe.models.balance import ClassBalance
 from riskframe.models.features import Feature, cells, standardised_cell
 from riskframe.models.preprocessing import learn_features
 from riskframe.operators.quantiles import SLOT, VALUE, stack
-from riskframe.session import local_table, snapshot
+from riskframe.operators.scores import has_outcome
+from riskframe.session import in_parallel, local_table, snapshot
 from riskframe.settings import Logistic
 
 INTERCEPT = "(intercept)"
@@ -84,18 +85,18 @@ def _total(terms: Sequence[Column]) -> Column:
 
 
 def fit_logistic(training: DataFrame, columns: Sequence[str], settings: Logistic = Logistic()) -> LinearModel:
-    """Minimise the class-balanced log-loss plus an L2 penalty, on standardised and one-hot inputs."""
-    balance = ClassBalance.of(training)
-    features = sorted(learn_features(training, columns), key=lambda feature: feature.is_text)
+    """Minimise the class-balanced log-loss plus an L2 penalty, on standardised and one-hot inputs.
+
+    All rows shape the preprocessing; those whose target is neither 0 nor 1 take no further part.
+    """
+    balance, learned = in_parallel(
+        training.sparkSession, lambda: ClassBalance.of(training), lambda: learn_features(training, columns)
+    )
+    features = sorted(learned, key=lambda feature: feature.is_text)
     if not features:
         return LinearModel(())
-    numbers = F.array(*(f.standardised() for f in features if not f.is_text)).cast("array<double>")
-    codes = {f"code_{i}": f.position() for i, f in enumerate(features) if f.is_text}
-    one_hot = [f"one_hot_{name}" for name in codes]
-    prepared = {"numbers": array_to_vector(numbers), **codes, "weight": balance.balanced_weight()}
-    inputs = training.withColumns(prepared).select(*prepared, TARGET)
-
-    encoder = [OneHotEncoder(inputCols=list(codes), outputCols=one_hot, dropLast=False)] if codes else []
+    vectors = _with_input_vector(training.where(has_outcome()), features)
+    stored = snapshot(vectors.select("features", TARGET, balance.balanced_weight().alias("weight")))
     classifier = LogisticRegression(
         labelCol=TARGET,
         weightCol="weight",
@@ -105,11 +106,30 @@ def fit_logistic(training: DataFrame, columns: Sequence[str], settings: Logistic
         maxIter=settings.max_iterations,
         tol=settings.tolerance,
     )
-    assembler = VectorAssembler(inputCols=["numbers", *one_hot], outputCol="features")
-    vectors = Pipeline(stages=[*encoder, assembler]).fit(inputs).transform(inputs)
-    stored = snapshot(vectors.select("features", "weight", TARGET))
     fitted = classifier.fit(stored.coalesce(math.ceil(balance.rows / _MIN_ROWS_PER_TASK)))
 
     coefficients = iter(fitted.coefficients.toArray().tolist())
     weighted = [replace(f, weights=tuple(islice(coefficients, f.input_count))) for f in features]
     return LinearModel(tuple(sorted(weighted, key=lambda feature: feature.name)), fitted.intercept)
+
+
+def _with_input_vector(rows: DataFrame, features: Sequence[Feature]) -> DataFrame:
+    """The target and the vector `features`: first the standardised numbers, then the one-hot categories.
+
+    The sizes are declared in the columns' metadata, so Spark ML needn't scan the rows for them.
+    """
+    numbers = [feature.standardised() for feature in features if not feature.is_text]
+    texts = {f"code_{index}": feature for index, feature in enumerate(features) if feature.is_text}
+    one_hot = [f"one_hot_{name}" for name in texts]
+    dense = array_to_vector(F.array(*numbers).cast("array<double>"))
+    inputs = rows.select(
+        TARGET,
+        dense.alias("numbers", metadata={"ml_attr": {"num_attrs": len(numbers)}}),
+        *(
+            feature.position().alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": feature.input_count}})
+            for name, feature in texts.items()
+        ),
+    )
+    encoder = [OneHotEncoder(inputCols=list(texts), outputCols=one_hot, dropLast=False)] if texts else []
+    assembler = VectorAssembler(inputCols=["numbers", *one_hot], outputCol="features")
+    return Pipeline(stages=[*encoder, assembler]).fit(inputs).transform(inputs)

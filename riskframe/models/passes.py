@@ -107,7 +107,7 @@ class Pass:
             for _, block, log_odds, *_ in (work for work in _work_in(batches) if work.stripe == 0):
                 for fit, old in log_odds.items():
                     risk = logistic(self._fits[fit].current(old[block.held], block.codes[:, block.held]))
-                    fits, labels = np.full(len(risk), fit, np.int32), block.labels[block.held].astype(np.int32)
+                    fits, labels = np.full(len(risk), fit, np.int32), block.labels[block.held]
                     yield pa.record_batch({FIT: fits, APPLICANT: block.held_ids, TARGET: labels, SCORE: risk})
 
         return blocks.mapInArrow(score, f"{FIT} int, {APPLICANT} long, {TARGET} int, {SCORE} double")

@@ -11,10 +11,10 @@ from riskframe.columns import APPLICANT, MODEL, SCORE, TARGET
 from riskframe.functions.measures import Confusion
 from riskframe.functions.numeric import constants, or_zero, share_of
 from riskframe.operators.curves import confusion_at, ranking_measures, roc_auc, score_curve
-from riskframe.operators.ranking import with_running_totals
+from riskframe.operators.ranking import rank_by_risk
 from riskframe.operators.scores import has_outcome, has_score
 from riskframe.operators.thresholds import best_f1, cheapest, sweep
-from riskframe.session import snapshot
+from riskframe.session import broadcast_if_small, snapshot
 from riskframe.settings import Thresholds
 
 LEADERBOARD_METRICS = (
@@ -147,27 +147,35 @@ def swap_sets(cases: DataFrame, champion: str, capacity: float) -> DataFrame:
         f"{MODEL} AS challenger",
         APPLICANT,
         TARGET,
-        "1 AS cases",
-        f"stack(2, true, theirs, false, {SCORE}) AS (by_champion, {SCORE})",
+        f"stack(2, true, theirs, {SCORE}, false, {SCORE}, NULL) AS (by_champion, {SCORE}, other_score)",
     )
-    order = [F.desc(SCORE), APPLICANT]
-    ranked = with_running_totals(both_sides, ["challenger", "by_champion"], order, ["cases", TARGET])
-    totals = ["challenger", "cases_total", "target_total"]
-    # Only reviewed applicants are regrouped; the much larger fourth set follows from the totals.
-    reviewed = (
-        ranked.where(F.col("cases_running") <= share_of(F.col("cases_total"), capacity))
-        .groupBy(*totals, APPLICANT, TARGET)
-        .agg(F.expr("bool_or(by_champion) AS by_champion"), F.expr("bool_or(NOT by_champion) AS by_challenger"))
+    ranked = rank_by_risk(both_sides, ["challenger", "by_champion"])
+    places = share_of(F.col("group_size"), capacity)
+    # Knowing the last applicant that a challenger reviews spares joining its ranking to the champion's.
+    last_reviewed = ranked.where(~F.col("by_champion") & (F.col("position") == places)).selectExpr(
+        "challenger", f"{SCORE} AS last_score", f"{APPLICANT} AS last_id"
+    )
+    by_champion = F.col("position") <= places
+    by_challenger = F.expr(f"if(other_score = last_score, {APPLICANT} <= last_id, other_score > last_score)")
+    members = {
+        "both": by_champion & by_challenger,
+        "champion_only": by_champion & ~by_challenger,
+        "challenger_only": ~by_champion & by_challenger,
+        "neither": ~by_champion & ~by_challenger,
+    }
+    sets = (
+        F.struct(
+            F.lit(name).alias("reviewed_by"),
+            F.count_if(is_member).alias("applicant_count"),
+            F.count_if(is_member & (F.col(TARGET) == 1)).alias("default_count"),
+        )
+        for name, is_member in members.items()
     )
-    sets = """array(
-        ('both', count_if(by_champion AND by_challenger), sum(if(by_champion AND by_challenger, target, 0))),
-        ('champion_only', count_if(NOT by_challenger), sum(if(by_challenger, 0, target))),
-        ('challenger_only', count_if(NOT by_champion), sum(if(by_champion, 0, target))),
-        ('neither', cases_total - count(*), target_total - sum(target))
-    )"""
     return (
-        reviewed.groupBy(*totals)
-        .agg(F.expr(sets).alias("sets"))
-        .select("challenger", F.inline("sets").alias("reviewed_by", "applicant_count", "default_count"))
+        ranked.where("by_champion")
+        .join(broadcast_if_small(snapshot(last_reviewed)), "challenger")
+        .groupBy("challenger")
+        .agg(F.array(*sets).alias("sets"))
+        .select("challenger", F.inline("sets"))
         .withColumn("default_rate", F.try_divide("default_count", "applicant_count"))
     )

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskframe.columns import APPLICANT, TARGET
 from riskframe.operators import history, quality
 from riskframe.operators.application import with_engineered_features
-from riskframe.operators.scores import has_outcome, labelled_cases, scored_rows
+from riskframe.operators.scores import labelled_cases, scored_rows
 from riskframe.operators.splits import Holdout, assign_folds, find_holdout
 from riskframe.session import in_parallel, snapshot
 from riskframe.settings import DEFAULTS, Settings
@@ -96,11 +96,11 @@ class Portfolio:
         return self.once("folds", deal)
 
     def training_rows(self, feature_set: str) -> DataFrame:
-        """The labelled training side with its folds, stored because fitting reads it several times."""
+        """The training side with its folds, stored because fitting reads it several times."""
 
         def store() -> DataFrame:
             rows, folds = in_parallel(self.spark, lambda: self.training_side(feature_set), self.folds)
-            return snapshot(rows.where(has_outcome()).join(folds.drop(TARGET), APPLICANT).repartition(APPLICANT))
+            return snapshot(rows.join(folds.drop(TARGET), APPLICANT).repartition(APPLICANT))
 
         return self.once(("training_rows", feature_set), store)
 

@@ -46,10 +46,10 @@ _RUNTIME_OPTIONS = {
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended options. The jobs also run on any other session."""
     builder = SparkSession.builder.appName("riskframe").config(map={**_STARTUP_OPTIONS, **(conf or {})})
-    return tuned((builder.master(master) if master else builder).getOrCreate())
+    return with_runtime_options((builder.master(master) if master else builder).getOrCreate())
 
 
-def tuned(spark: SparkSession) -> SparkSession:
+def with_runtime_options(spark: SparkSession) -> SparkSession:
     """Set a few options that change speed and memory use but never results, wherever the session leaves them unset."""
     for option, value in _RUNTIME_OPTIONS.items():
         if spark.conf.get(option, None) is None:

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
 from riskframe.functions.numeric import quoted, with_finite_numbers
-from riskframe.session import partition_count
+from riskframe.operators.ranking import with_running_totals
+from riskframe.session import partition_count, snapshot
 from riskframe.sources.schemas import BIGINT, DOUBLE, INT, REQUIRED_COLUMNS, SCHEMAS, TEXT, require_columns
 
 _DIALECT = {
@@ -19,6 +20,14 @@ _DIALECT = {
 # Lower-case spellings that pandas writes; Spark knows NaN and Infinity anyway.
 _NON_FINITE = {"nanValue": "nan", "positiveInf": "inf", "negativeInf": "-inf"}
 
+# Possessive quantifiers keep a match linear and off the stack, however long a field is.
+QUOTED_FIELD = r'"[^"]*+(?:""[^"]*+)*+"'
+_FIELD = rf'(?:{QUOTED_FIELD}|[^",\r\n]*+)'
+_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+# Reading a file in one task beats shuffling its lines until it is as long as this many tasks' shares.
+_MAX_SPLITS_PER_FILE = 8
+_MAX_LINES_PER_RECORD = 100_000
+
 
 def read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read a table's CSV file, or folder of files, with its declared types under lower-case names.
@@ -31,22 +40,57 @@ def read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     require_columns(header, REQUIRED_COLUMNS[table], f"{table} at {path}")
     types = {name: declared.get(name, TEXT) for name in header}
     schema = StructType([StructField(name, DOUBLE if kind == DOUBLE else TEXT) for name, kind in types.items()])
-    reader = spark.read.schema(schema).options(**_DIALECT, **_NON_FINITE)
-    whole_files = TEXT in types.values() and _keep_files_whole(spark, path)
-    rows = reader.csv(path, multiLine=whole_files, mode="FAILFAST", enforceSchema=False)
+    rows = _read_records(spark, path, schema, may_span_lines=TEXT in types.values())
     whole_numbers = {name: _whole_number(name, kind) for name, kind in types.items() if kind in (INT, BIGINT)}
     return with_finite_numbers(rows.withColumns(whole_numbers))
 
 
-def _keep_files_whole(spark: SparkSession, path: str) -> bool:
-    """Whether to read each file in one task: if that costs nothing, or if a quoted field spans lines.
+def _read_records(spark: SparkSession, path: str, schema: StructType, may_span_lines: bool) -> DataFrame:
+    """Spark cannot split a file whose fields hold line breaks, so the lines of a large one are rejoined here."""
+    options = {**_DIALECT, **_NON_FINITE, "mode": "FAILFAST"}
+    reader = spark.read.schema(schema).options(**options, enforceSchema=False)
+    if not may_span_lines:
+        return reader.csv(path)
+    lines = spark.read.text(path, lineSep="\n")
+    if partition_count(lines) <= _MAX_SPLITS_PER_FILE * len(lines.inputFiles()):
+        return reader.csv(path, multiLine=True)
+
+    lines = lines.selectExpr(
+        "value",
+        "_metadata.file_path AS file",
+        "_metadata.file_block_start AS split",
+        "monotonically_increasing_id() AS line",
+        """(length(value) - length(replace(value, '"'))) % 2 AS odd_quotes""",
+    )
+    has_inner_return = F.instr("value", "\r").between(1, F.length("value") - 1)
+    if lines.where((F.col("odd_quotes") == 1) | has_inner_return).isEmpty():
+        return reader.csv(path)
+    records = _rejoined(lines)
+    if records is None:
+        return reader.csv(path, multiLine=True)
+    fields = F.from_csv("record", schema.toDDL(), {name: str(value) for name, value in options.items()})
+    return records.select(fields.alias("fields")).select("fields.*")
+
+
+def _rejoined(lines: DataFrame) -> DataFrame | None:
+    """Each `record` below the headers; None if the headers differ or stray quotes leave a record's end in doubt.
 
-    A large table with line breaks in its text should therefore be delivered in many files.
+    A line with an odd number of quotes opens a record that spans lines, and the next such line closes it.
     """
-    lines = spark.read.text(path)
-    if partition_count(lines) <= len(lines.inputFiles()):
-        return True
-    return not lines.where("""(length(value) - length(replace(value, '"'))) % 2 = 1""").isEmpty()
+    counted = with_running_totals(lines.withColumn("n", F.lit(1)), ["file"], ["split", "line"], ["n", "odd_quotes"])
+    span = "if(odd_quotes = 1 OR odd_quotes_running % 2 = 1, (odd_quotes_running - odd_quotes) div 2, NULL)"
+    numbered = snapshot(counted.selectExpr("file", "value", "n_running AS number", f"{span} AS span"))
+    spans = numbered.where("span IS NOT NULL").groupBy("file", "span")
+    if not spans.count().where(F.col("count") > _MAX_LINES_PER_RECORD).isEmpty():
+        return None
+    in_order = F.sort_array(F.collect_list(F.struct("number", "value")))["value"]
+    records = (
+        spans.agg(F.min("number").alias("number"), F.array_join(in_order, "\n").alias("value"))
+        .unionByName(numbered.where("span IS NULL"))
+        .select("number", F.regexp_replace("value", r"\r\z", "").alias("record"))
+    )
+    headers, body = records.where("number = 1").distinct(), records.where("number > 1 AND record != ''")
+    return body if headers.count() == 1 and body.where(~F.col("record").rlike(_RECORD)).isEmpty() else None
 
 
 def _whole_number(name: str, kind: DataType) -> Column:

@@ -15,12 +15,12 @@ from pyspark.sql.types import StructField
 
 from riskframe.columns import APPLICANT, CREDIT
 from riskframe.functions.numeric import finite
+from riskframe.sources.csv_files import QUOTED_FIELD
 from riskframe.sources.schemas import BUREAU, DOUBLE, TEXT, require_columns
 
 ACCEPTED = "accepted"
 
-# Possessive quantifiers keep the match linear and off the stack, however long a line is.
-_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
+_FIELD = rf'{QUOTED_FIELD}|[^",]*+'
 _LINE = rf"\A(?:(?:{_FIELD}),){{{len(BUREAU) - 1}}}(?:{_FIELD})\z"
 _WHOLE_NUMBER = r"\A-?[0-9]++\z"
 _DECIMAL_NUMBER = r"\A-?[0-9]++(?:\.[0-9]++)?\z"

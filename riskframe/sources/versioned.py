@@ -108,5 +108,5 @@ class VersionedTable:
         return self.spark.read.parquet(*(commit.path for commit in upserts))
 
     def _newest_per_key(self, changes: DataFrame) -> DataFrame:
-        newest = F.max_by(F.struct(*changes.columns), _VERSION).alias("row")
-        return changes.groupBy(*self.key).agg(newest).select("row.*")
+        newest = (F.max_by(name, _VERSION).alias(name) for name in changes.columns if name not in self.key)
+        return changes.groupBy(*self.key).agg(*newest).select(*changes.columns)

@@ -2,7 +2,14 @@ from types import SimpleNamespace
 
 import pytest
 
-from riskframe.session import broadcast_if_small, collect_bounded, fresh_folder, in_parallel, shared_folder, tuned
+from riskframe.session import (
+    broadcast_if_small,
+    collect_bounded,
+    fresh_folder,
+    in_parallel,
+    shared_folder,
+    with_runtime_options,
+)
 from riskframe.sources.files import Files
 from riskframe.sources.scratch import RollingTable
 
@@ -18,10 +25,10 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(cluster)
 
 
-def test_speed_options_never_override_the_session(spark):
+def test_runtime_options_never_override_the_session(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.codegen.maxFields", "77")
-    options = tuned(session).conf
+    options = with_runtime_options(session).conf
     assert options.get("spark.sql.codegen.maxFields") == "77"
     assert options.get("spark.sql.codegen.hugeMethodLimit") == "8000"
 

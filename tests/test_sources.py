@@ -38,14 +38,26 @@ def test_csv_columns_are_matched_by_name_and_non_finite_numbers_become_null(spar
     assert table.collect() == [(2.5, "x", 1), *((None, None, key) for key in range(2, 6))]
 
 
-@pytest.mark.parametrize(("text", "is_split"), [('"a, ""b"""', True), ('"a\nb"', False)])
-def test_a_large_csv_file_is_split_unless_a_field_spans_lines(spark, tmp_path, text, is_split):
-    (tmp_path / "t.csv").write_text("SK_ID_BUREAU,STATUS\n" + f"1,{text}\n" * 1000)
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+@pytest.mark.parametrize(
+    ("fields", "is_split"),
+    [
+        ({'"a, ""b"""': 'a, "b"', " c ": " c "}, True),
+        ({'"a\nb"': "a\nb", '"\n\n""\r\n1,x\n"': '\n\n"\r\n1,x\n', "#": "#", '""': None, " é\\": " é\\"}, True),
+        ({'"a\rb"': "a\rb"}, True),
+        ({'"a\nb"': "a\nb", '5" nail': '5" nail'}, False),
+    ],
+    ids=["one line each", "line breaks", "bare returns", "stray quotes"],
+)
+def test_a_large_csv_file_is_split_unless_its_quotes_are_unsound(spark, tmp_path, fields, is_split, ending):
+    written = list(enumerate(list(fields) * 1500))
+    lines = ["SK_ID_BUREAU,STATUS", *(f"{key},{field}" for key, field in written), ""]
+    (tmp_path / "t.csv").write_bytes(ending.join(lines).encode())
     session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", 2000)
+    session.conf.set("spark.sql.files.maxPartitionBytes", 1500)
     table = read_csv(session, str(tmp_path / "t.csv"), "bureau_balance")
     assert (partition_count(table) > 1) == is_split
-    assert [row["count"] for row in table.groupBy("sk_id_bureau", "status").count().collect()] == [1000]
+    assert sorted(table.collect()) == [(key, fields[field]) for key, field in written]
 
 
 def test_whole_numbers_may_be_written_with_a_zero_fraction(spark, tmp_path):

@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from riskframe import DEFAULTS
 from riskframe.models import store
 from riskframe.models.features import Feature
+from riskframe.models.linear import fit_logistic
+from riskframe.models.tuning import propose_trials
 from riskframe.plans import scoring, training
 from riskframe.plans.features import stratified_folds
 from riskframe.plans.publishing import COMPARISON, MANIFEST
+from riskframe.settings import Boosting
 from riskframe.sources.outputs import Outputs
 from riskframe.statements import statement
 from tests.helpers import (
@@ -36,7 +39,8 @@ def holdout_of(data_dir):
 
 def test_the_baseline_reaches_the_exact_minimum(spark, awkward_dir, tmp_path):
     scores = by_key(training.train_logistic_baseline(spark, awkward_dir, output_dir=str(tmp_path)), "sk_id_curr")
-    card = store.load_model(Outputs(spark, str(tmp_path)), "baseline").model.scorecard(spark).toPandas()
+    card = training.logistic_coefficients(spark, awkward_dir).toPandas()
+    saved = store.load_model(Outputs(spark, str(tmp_path)), "baseline").model.scorecard(spark).toPandas()
     split = split_of(awkward_dir)
     cells = run_sql(statement("preprocess_applicants"), awkward_dir).to_pandas().fillna({"category_index": -1})
     cells = cells.merge(card.reset_index())
@@ -58,13 +62,22 @@ def test_the_baseline_reaches_the_exact_minimum(spark, awkward_dir, tmp_path):
     def objective(coefficients):
         return weight @ (np.logaddexp(0, x @ coefficients) - y * (x @ coefficients)) + penalised @ coefficients**2 / 2
 
-    assert objective(card.coefficient.to_numpy()) == pytest.approx(objective(exact), rel=0.001)
+    for fitted in (card, saved):
+        assert objective(fitted.coefficient.to_numpy()) == pytest.approx(objective(exact), rel=0.001)
     assert card.odds_ratio.tolist() == pytest.approx(np.exp(card.coefficient).tolist())
     assert set(scores) == set(split.index[held])
     exact_scores = 0.5 + 0.5 * np.tanh(inputs[held] @ exact / 2)
     assert np.abs([scores[key].score for key in split.index[held]] - exact_scores).mean() < 0.005
 
 
+def test_categories_that_say_nothing_about_the_outcome_get_no_weight(spark):
+    rows = [(0, "a", "same"), (0, "a", "same"), (1, "a", "same"), (1, "b", "same"), (2, "undecided", "same")]
+    table = spark.createDataFrame(rows, "target int, job string, constant string")
+    constant, job = fit_logistic(table, ["job", "constant"]).features
+    assert (constant.weights, job.categories, job.weights[2]) == ((0,), ("a", "b", "undecided"), 0)
+    assert job.weights[0] < 0 < job.weights[1]
+
+
 def test_default_boosting_ranks_the_holdout_about_as_well_as_the_outside_ratings(spark, medium_dir, tmp_path):
     scores = training.train_boosted_trees(spark, medium_dir, output_dir=str(tmp_path)).toPandas()
     scores = scores.merge(run_sql(statement("application_features"), medium_dir).to_pandas())
@@ -84,12 +97,21 @@ def test_default_boosting_ranks_the_holdout_about_as_well_as_the_outside_ratings
     assert ranking.set_index("feature").input_count["organization_type"] > 50
 
 
-def test_cross_validation_reports_what_its_scores_show(spark, small_dir, brief):
-    table = training.cross_validate_boosted(spark, small_dir, settings=brief).toPandas()
-    folds = stratified_folds(spark, small_dir).drop("tuning_fold")
+def test_the_tuned_model_is_refitted_with_its_best_trial(spark, medium_dir, brief, tmp_path):
+    scores = training.train_tuned_trees(spark, medium_dir, output_dir=str(tmp_path), settings=brief).toPandas()
+    assert set(scores.sk_id_curr) == holdout_of(medium_dir) and pairwise_auc(scores.target, scores.score) > 0.7
+    saved = store.load_model(Outputs(spark, str(tmp_path)), "tuned")
+    assert Boosting(**saved.settings) in propose_trials(brief.tuning_base, brief.search)
+    assert not any(feature.name.startswith("bureau_") for feature in saved.model.features)
+
+
+def test_cross_validation_scores_everyone_and_reports_what_the_scores_show(spark, awkward_dir, brief):
+    table = training.cross_validate_boosted(spark, awkward_dir, settings=brief).toPandas()
+    folds = stratified_folds(spark, awkward_dir).drop("tuning_fold")
     assert_same_rows(table[folds.columns].itertuples(index=False), folds.collect())
+    assert set(table.target) == {0, 1, 2}
     for name, measure in (("auc", pairwise_auc), ("ap", direct_average_precision)):
-        values = [measure(fold.target, fold.score) for _, fold in table.groupby("cv_fold")]
+        values = [measure(fold.target, fold.score) for _, fold in table[table.target <= 1].groupby("cv_fold")]
         assert table[f"fold_{name}"].tolist() == pytest.approx([values[fold] for fold in table.cv_fold])
         summary = table[[f"{name}_mean", f"{name}_std"]].drop_duplicates().to_numpy().ravel()
         assert summary == pytest.approx([np.mean(values), np.std(values)])
