@@ -105,9 +105,9 @@ def find_holdout(applicants: DataFrame, split: Split = Split(), max_keys: int =
     share = Fraction(split.holdout_share).limit_denominator(1_000_000)
     sizes = {target: int(sum(found.values()) * share + Fraction(1, 2)) for target, found in counts.items()}
     buckets = {target: _bucket_at(counts[target], size) for target, size in sizes.items() if size}
-    while any(bucket.rows > max_keys for bucket in buckets.values()):
+    while sum(bucket.rows for bucket in buckets.values()) > max(max_keys, len(buckets)):
         if digits == _DIGEST_DIGITS:
-            raise ValueError(f"Cannot split applications in which one id occurs over {max_keys:,} times")
+            raise ValueError(f"Cannot split applications whose ids repeat over {max_keys:,} times")
         digits += 3
         counts = _count_prefixes(inside(buckets), digits)
         buckets = {target: _bucket_at(counts[target], bucket.place) for target, bucket in buckets.items()}

@@ -46,7 +46,7 @@ def upsert_model_comparison(
 ) -> DataFrame:
     """Evaluate one model and replace its row in the stored comparison, leaving the other rows alone."""
     cases = Portfolio(spark, data_dir, settings).cases().where(F.col(MODEL) == model_name)
-    return publishing.enter_in_comparison(Outputs(spark, output_dir), _compare(cases, settings))
+    return publishing.enter_in_comparison(Outputs(spark, output_dir), _compare(cases, settings), settings)
 
 
 def champion_manifest(

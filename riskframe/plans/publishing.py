@@ -31,6 +31,17 @@ def metrics_name(model_name: str) -> str:
     return f"{quote(model_name, safe='')}_metrics"
 
 
+def training_outputs(outputs: Outputs, settings: Settings) -> Outputs:
+    """Where a job that publishes into `outputs` finds trained models."""
+    return Outputs(outputs.spark, settings.models_dir) if settings.models_dir else outputs
+
+
+def _training_record(outputs: Outputs, settings: Settings, model_name: str) -> Document:
+    """The metrics document of a model that was trained here or into `models_dir`; else empty."""
+    name = metrics_name(model_name)
+    return outputs.read_document(name) or training_outputs(outputs, settings).read_document(name)
+
+
 def threshold_policy(compared: Mapping[str, Any] | Row, settings: Settings) -> Document:
     """A model's three candidate thresholds, and the one that the configured policy puts into operation."""
     found = ("f1_optimal_threshold", "f1_at_optimal", "cost_min_threshold", "min_cost")
@@ -69,7 +80,7 @@ def published_threshold(outputs: Outputs, settings: Settings, model_name: str |
 def publish_manifest(outputs: Outputs, compared: Row, settings: Settings) -> None:
     """Write the manifest from the champion's row of the comparison."""
     champion = settings.champion
-    training = outputs.read_document(metrics_name(champion.model_name))
+    training = _training_record(outputs, settings, champion.model_name)
     measures = ("case_count", "roc_auc", "average_precision", "precision_default", "recall_default", "f1_default")
     manifest = {
         MODEL: champion.model_name,
@@ -139,7 +150,7 @@ def publish_comparison(outputs: Outputs, log: DataFrame, settings: Settings) ->
         in_parallel(
             outputs.spark,
             lambda: outputs.store(COMPARISON, [MODEL]).replace(comparison),
-            lambda: _write_comparison_report(outputs, comparison),
+            lambda: _write_comparison_report(outputs, comparison, settings),
         )
         return comparison
 
@@ -155,20 +166,20 @@ def publish_comparison(outputs: Outputs, log: DataFrame, settings: Settings) ->
     )[0]
 
 
-def enter_in_comparison(outputs: Outputs, rows: DataFrame) -> DataFrame:
+def enter_in_comparison(outputs: Outputs, rows: DataFrame, settings: Settings) -> DataFrame:
     """Upsert models' rows in the stored comparison, which is created if need be, and return all of it."""
     store = outputs.store(COMPARISON, [MODEL])
     store.upsert(rows)
     comparison = store.read()
-    _write_comparison_report(outputs, comparison)
+    _write_comparison_report(outputs, comparison, settings)
     return comparison
 
 
-def _write_comparison_report(outputs: Outputs, comparison: DataFrame) -> None:
+def _write_comparison_report(outputs: Outputs, comparison: DataFrame, settings: Settings) -> None:
     """The comparison as CSV, with the cross-validated AUC of each model that was trained here."""
 
     def cv_auc(model_name: str) -> float | None:
-        return outputs.read_document(metrics_name(model_name)).get("cross_validation", {}).get("auc_mean")
+        return _training_record(outputs, settings, model_name).get("cross_validation", {}).get("auc_mean")
 
     rows = sorted(collect_bounded(comparison, MAX_MODELS, "models"), key=lambda row: row[MODEL])
     schema = f"{comparison.schema.toDDL()}, cv_auc double"

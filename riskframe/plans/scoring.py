@@ -51,17 +51,12 @@ class Scorer(NamedTuple):
         return scored.select("*", *decision_columns(self.operating_threshold, self.tiers))
 
 
-def training_outputs(outputs: Outputs, settings: Settings) -> Outputs:
-    """Where a job that publishes into `outputs` finds trained models."""
-    return Outputs(outputs.spark, settings.models_dir) if settings.models_dir else outputs
-
-
 def load_scorer(portfolio: Portfolio, outputs: Outputs, model_name: str) -> Scorer:
     settings, limits = portfolio.settings, portfolio.settings.thresholds
     if model_name in (STORED_TREES, STORED_LINEAR):
         read = store.read_tree_model if model_name == STORED_TREES else store.read_linear_model
         return Scorer(read(portfolio.tables), WITH_BUREAU, limits.operating, limits.tiers)
-    return trained_scorer(training_outputs(outputs, settings), model_name, settings)
+    return trained_scorer(publishing.training_outputs(outputs, settings), model_name, settings)
 
 
 def trained_scorer(trained: Outputs, model_name: str, settings: Settings) -> Scorer:
@@ -172,7 +167,7 @@ def compare_saved_models(
 ) -> DataFrame:
     """Score the holdout afresh with the stored models and all trained ones, and compare them."""
     outputs = Outputs(spark, output_dir)
-    names = [STORED_LINEAR, STORED_TREES, *store.saved_models(training_outputs(outputs, settings))]
+    names = [STORED_LINEAR, STORED_TREES, *store.saved_models(publishing.training_outputs(outputs, settings))]
     scores = score_holdout_all_models(
         spark, data_dir, output_dir=outputs.folder, settings=settings, required=(), optional=names
     )

@@ -33,8 +33,6 @@ _RUNTIME_OPTIONS = {
     "spark.sql.codegen.maxFields": "50",
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Wide rows need no sorting for a join if every partition of the other side measures at most this.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # The streams keep state per applicant or event, which outgrows the heap long before the disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

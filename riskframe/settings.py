@@ -118,8 +118,8 @@ class Logistic:
 class Boosting:
     """One boosted tree model. A `max_depth` or `num_leaves` of 0 sets no limit.
 
-    Up to `trees_per_pass` trees are begun on each pass over the data while earlier ones still grow.
-    With 0, a tree waits until the one before it is complete.
+    Trees are begun while earlier ones still grow, spread over about `passes` passes over the data. More passes
+    come closer to textbook boosting. With 0 it is exactly that: a tree waits until the one before is complete.
     """
 
     tree_count: int = 1000
@@ -133,7 +133,7 @@ class Boosting:
     l1_penalty: float = 0.0
     l2_penalty: float = 0.0
     seed: int = 42
-    trees_per_pass: int = 10
+    passes: int = 50
 
     def __post_init__(self) -> None:
         if self.tree_count < 1 or self.learning_rate <= 0:

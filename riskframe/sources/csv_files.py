@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
@@ -9,7 +11,7 @@ from pyspark.sql.types import DataType, StructField, StructType
 from riskframe.functions.numeric import quoted, with_finite_numbers
 from riskframe.operators.ranking import with_running_totals
 from riskframe.session import partition_count, snapshot
-from riskframe.sources.schemas import BIGINT, DOUBLE, INT, REQUIRED_COLUMNS, SCHEMAS, TEXT, require_columns
+from riskframe.sources.schemas import BIGINT, DOUBLE, INT, SCHEMAS, TEXT, require_columns
 
 _DIALECT = {
     "header": True,
@@ -29,7 +31,7 @@ _MAX_SPLITS_PER_FILE = 8
 _MAX_LINES_PER_RECORD = 100_000
 
 
-def read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, table: str, required: Sequence[str] = ()) -> DataFrame:
     """Read a table's CSV file, or folder of files, with its declared types under lower-case names.
 
     Columns are matched by name, in any order and case; undeclared ones stay text. Empty text, NaN and
@@ -37,7 +39,7 @@ def read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     """
     declared = {field.name: field.dataType for field in SCHEMAS[table]}
     header = [name.lower() for name in spark.read.options(**_DIALECT).csv(path).columns]
-    require_columns(header, REQUIRED_COLUMNS[table], f"{table} at {path}")
+    require_columns(header, required, f"{table} at {path}")
     types = {name: declared.get(name, TEXT) for name in header}
     schema = StructType([StructField(name, DOUBLE if kind == DOUBLE else TEXT) for name, kind in types.items()])
     rows = _read_records(spark, path, schema, may_span_lines=TEXT in types.values())

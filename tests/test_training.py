@@ -14,6 +14,7 @@ from riskframe.plans import scoring, training
 from riskframe.plans.features import stratified_folds
 from riskframe.plans.publishing import COMPARISON, MANIFEST
 from riskframe.settings import Boosting
+from riskframe.sources.csv_files import write_csv
 from riskframe.sources.outputs import Outputs
 from riskframe.statements import statement
 from tests.helpers import (
@@ -176,6 +177,15 @@ def test_a_long_vocabulary_is_looked_up_exactly(spark):
     assert [row[0] for row in texts.select(feature.position()).collect()] == [*range(1000), 7, -1]
 
 
+def test_applications_without_outcomes_are_scored_straight_from_csv(spark, small_dir, tmp_path):
+    folder = copy_tables(small_dir, tmp_path, "bureau", "model_features", "model_trees")
+    applications = spark.read.parquet(f"{small_dir}/application_train.parquet")
+    write_csv(applications.drop("target"), f"{folder}/application_train.csv")
+    expected = run_sql(statement("score_applicants"), small_dir).to_pylist()
+    unlabelled = [(row | {"actual_target": None}).values() for row in expected]
+    assert_same_rows(scoring.score_applicants(spark, folder).collect(), unlabelled)
+
+
 def test_absent_models_are_named_or_skipped(spark, small_dir, tmp_path):
     folder = copy_tables(small_dir, tmp_path, "application_train", "application_feed", "bureau")
     for job in (scoring.score_applicants, scoring.score_form_applications, scoring.evaluate_stored_baseline):

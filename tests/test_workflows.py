@@ -127,6 +127,14 @@ def test_the_training_workflow_keeps_its_models_and_its_reports_agree(spark, sma
     assert all(served[row.sk_id_curr].default_probability == row.score for row in champion)
     assert {row.operating_threshold for row in served.values()} == {manifest["threshold_policy"]["operating_threshold"]}
 
+    review = Outputs(spark, str(tmp_path / "review"))
+    workflows.governance_run(
+        spark, small_dir, output_dir=review.folder, settings=elsewhere, model_name="boosted", stage="comparison"
+    )
+    reviewed, boosted = review.read_document(publishing.MANIFEST), outputs.read_document("boosted_metrics")
+    assert all(reviewed[key] == boosted[key] for key in ("model_name", "feature_set", "model_path", "cross_validation"))
+    assert reviewed["metrics"]["roc_auc"] == boosted["holdout"]["roc_auc"]
+
     rescored = scoring.compare_saved_models(spark, small_dir, **options)
     stored = run_sql(statement("score_holdout_all_models"), small_dir)
     logs = [log_dir, write_table(tmp_path / "stored", "model_scores", stored)]
