@@ -58,6 +58,11 @@ class Files:
             self._write(storage, location, text)
             storage.delete(draft, False)
 
+    def rename(self, path: str, new_path: str) -> None:
+        storage, location = self._locate(path)
+        if not storage.rename(location, self._hadoop.Path(new_path)):
+            raise OSError(f"Could not rename {path} to {new_path}")
+
     def remove_own(self, path: str) -> None:
         """Remove a scratch folder that the caller has made in this run."""
         storage, location = self._locate(path)
