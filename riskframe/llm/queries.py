@@ -8,9 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.llm.decontamination import find_contamination
+from riskframe.llm.jaccard import JaccardJoin, near_duplicate_groups
 from riskframe.llm.language import fit_language_model, identify_language
 from riskframe.llm.packing import pack_documents
+from riskframe.llm.passages import remove_passages
 from riskframe.llm.quality import fit_quality_model, grade_documents
+from riskframe.llm.repeats import remove_repeats
+from riskframe.llm.staging import stored
+from riskframe.llm.warc import PAGE_ID_FIELD, assemble_captures, read_warc, write_warc
+from riskframe.session import fresh_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 JUNK, TOXIC, CLEAN = range(3)
@@ -58,3 +64,45 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, whether it holds benchmark items, which ones, and where."""
     found = find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
     return found.select("doc_id", "contaminated", F.size("matches").alias("n_matches"), "matches")
+
+
+def archived_pages(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:
+    """Write the pages as web archives, read them back, and list each capture's payload and what it revisits."""
+    archive_dir = archive_dir or fresh_folder(spark, "archives")
+    write_warc(read_table(spark, data_dir, "pages"), archive_dir)
+    fields = F.get("metadata", 0)["payload"].cast("string")
+    captures = assemble_captures(read_warc(spark, archive_dir)).select(
+        "capture_id",
+        F.regexp_extract(fields, rf"{PAGE_ID_FIELD}: (-?\d+)", 1).try_cast("long").alias("page_id"),
+        "response.payload_bytes",
+        "response.payload_digest",
+        F.col("response.warc_type").alias("record_type"),
+        F.col("response.refers_to").alias("original"),
+    )
+    captures = stored(captures, "captures")
+    revisits = captures.join(captures.selectExpr("capture_id AS original", "page_id AS refers_to"), "original")
+    pages = captures.where("original IS NULL").unionByName(revisits, allowMissingColumns=True)
+    return pages.drop("capture_id", "original")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the passages of 50 words or more that it repeats, exactly or nearly, from an earlier one."""
+    cut = remove_passages(read_table(spark, data_dir, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed_words", F.size("passages").alias("n_passages"), "passages", "text")
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document goes when repeats of 100 bytes or more are removed, and a digest of what stays."""
+    removed = F.aggregate("removed_spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return remove_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        (F.length("kept") + removed).alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, where documents link if nine tenths of their three-word shingles are common to both."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"), JaccardJoin(similarity=0.9, shingle_words=3))
