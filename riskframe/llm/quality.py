@@ -8,13 +8,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.llm.batches import changes, owners, per_text, struct_of, text_bytes, text_slices, with_fields
+from riskframe.llm.batches import changes, owners, per_text, struct_of, text_slices, with_fields
 from riskframe.llm.ordinal import SparseRows, fit_cumulative_link, tail_probabilities
 from riskframe.llm.staging import stored
-from riskframe.llm.words import Words, mix, plain_words, shingles, split_words
+from riskframe.llm.words import Hashes, Words, mix, plain_words, prefixes, shingles, split_words
 
 # The kinds of byte that make up a word's shape. Any other byte, such as a symbol, is of kind 0.
 _KINDS = (
@@ -27,7 +27,10 @@ _KINDS = (
 _KIND_OF_BYTE = sum(kind * np.isin(np.arange(256), list(members)) for kind, members in enumerate(_KINDS, 1))
 _SHAPE_AXES = (len(_KINDS) + 1, len(_KINDS) + 1, 2)
 _SHAPES = int(np.prod(_SHAPE_AXES))
+_STEM_BYTES = range(3, 9)
+_HALF_SATURATED_SHARE = 0.005
 _MIN_DOCUMENTS = 3
+_MAX_SCREENED_CUTS = 10
 _SIEVE_SHIFT = np.uint64(46)
 
 
@@ -41,13 +44,13 @@ class QualityModel(NamedTuple):
 
 
 def fit_quality_model(
-    docs: DataFrame, ratings: DataFrame, sample_size: int = 20_000, max_features: int = 4096, penalty: float = 0.1
+    docs: DataFrame, ratings: DataFrame, sample_size: int = 10_000, max_features: int = 4096, penalty: float = 0.03
 ) -> QualityModel:
     """Learn the numeric `grade` of `ratings` (doc_id, grade; higher is better) from the texts of `docs`.
 
     The fit uses a bounded sample: at most `sample_size` rated documents, chosen by the hash of the id. Spark finds
-    the `max_features` features that correlate most with the grade, and only those leave the executors. Each is
-    scaled by its correlation, so that the L1 `penalty` falls hardest on the weak ones (Zou, 2006).
+    the `max_features` features that correlate most with passing a grade, and only those leave the executors. Each
+    is scaled by its correlation, so that the L1 `penalty` falls hardest on the weak ones (Zou, 2006).
 
     Ratings without an id, a grade or a document are ignored. Of several ratings of one id the lowest counts, and of
     several texts the greatest. Without any rating, the model has no grades.
@@ -112,11 +115,18 @@ def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _screen(cells: DataFrame, grades: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted hashes of the `limit` most telling features, and their absolute correlations with the grade."""
-    count, value = len(grades), F.col("value")
-    covariance = F.sum(value * (F.col("grade") - float(grades.mean()))) / count
-    variance = F.sum(value * value) / count - F.pow(F.sum(value) / count, 2)
-    strength = F.round(F.abs(covariance) / F.sqrt(variance + 1e-9) / float(grades.std()), 9)
+    """The sorted hashes of the `limit` most telling features, and how well each parts two neighbouring grades."""
+
+    def correlation(low: float, cut: float, high: float) -> Column:
+        is_higher = grades[(low < grades) & (grades <= high)] > cut
+        value = F.when((low < F.col("grade")) & (F.col("grade") <= high), F.col("value"))
+        covariance = F.sum(value * ((F.col("grade") > cut).cast("int") - float(is_higher.mean()))) / len(is_higher)
+        variance = F.sum(value * value) / len(is_higher) - F.pow(F.sum(value) / len(is_higher), 2)
+        return F.abs(covariance) / F.sqrt(variance + 1e-9) / float(is_higher.std())
+
+    cuts = np.unique(grades)[:-1].tolist()
+    cuts = [-np.inf, *cuts[:: -(-len(cuts) // _MAX_SCREENED_CUTS)], np.inf]
+    strength = F.round(F.array_max(F.array(*map(correlation, cuts, cuts[1:], cuts[2:]))), 9)
     measured = cells.groupBy("feature").agg(strength.alias("strength"), F.count("*").alias("documents"))
     best = measured.where(F.col("documents") >= _MIN_DOCUMENTS).orderBy(F.desc("strength"), "feature").limit(limit)
     table = best.toArrow()
@@ -125,24 +135,31 @@ def _screen(cells: DataFrame, grades: np.ndarray, limit: int) -> tuple[np.ndarra
     return features[order], table["strength"].to_numpy()[order]
 
 
-def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, hash and value of every feature: 1 for each word that occurs, and the measures of `_style`."""
-    vocabulary = shingles(plain_words(texts), 1).distinct()
-    style = _style(text_bytes(texts).data, split_words(texts))
+def _features(texts: pa.Array) -> tuple[np.ndarray, ...]:
+    """Row, hash and value of every feature: words, their beginnings, which cover unseen word forms, and `_style`."""
+    words, style = plain_words(texts), _style(split_words(texts))
+    terms = [Hashes(words.hashes, words.offsets), *(prefixes(words, length) for length in _STEM_BYTES)]
     rows, measures = np.nonzero(style)
-    return (
-        np.concatenate([owners(vocabulary.offsets), rows]),
-        np.concatenate([vocabulary.values, mix(measures.astype(np.uint64))]),
-        np.concatenate([np.ones(len(vocabulary.values)), style[rows, measures]]),
-    )
+    kinds = [_frequencies(kind, np.diff(words.offsets)) for kind in terms]
+    kinds.append((rows, mix(measures.astype(np.uint64)), style[rows, measures]))
+    return tuple(map(np.concatenate, zip(*kinds)))
 
 
-def _style(data: np.ndarray, words: Words) -> np.ndarray:
+def _frequencies(terms: Hashes, word_counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each term's share of its text, saturating towards 1. A text's length thus changes no value."""
+    hashes, offsets = terms.ordered()
+    rows = owners(offsets)
+    firsts = np.flatnonzero(changes(hashes, rows))
+    shares = np.diff(firsts, append=len(hashes)) / word_counts[rows[firsts]]
+    return rows[firsts], hashes[firsts], shares / (shares + _HALF_SATURATED_SHARE)
+
+
+def _style(words: Words) -> np.ndarray:
     """Per text, the share of each word shape, the share of repeated word pairs, and how brief it is.
 
     A shape is the kind of a word's first and last byte, and whether it repeats the word before.
     """
-    sizes, rows = np.diff(words.offsets), owners(words.offsets)
+    data, sizes, rows = np.frombuffer(words.data, np.uint8), np.diff(words.offsets), owners(words.offsets)
     parts = _KIND_OF_BYTE[data[words.starts]], _KIND_OF_BYTE[data[words.ends - 1]], changes(words.hashes, rows)
     shapes = np.bincount(rows * _SHAPES + np.ravel_multi_index(parts, _SHAPE_AXES), minlength=len(sizes) * _SHAPES)
     pairs = shingles(words, 2)

@@ -30,12 +30,13 @@ _AT_PUNCTUATION = _folding(string.whitespace + string.punctuation)
 
 
 class Words(NamedTuple):
-    """Text `i` has the words `offsets[i]:offsets[i + 1]`. `starts` and `ends` count bytes from the first text."""
+    """Text `i` has the words `offsets[i]:offsets[i + 1]`. `starts` and `ends` point into `data`."""
 
     hashes: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     offsets: np.ndarray
+    data: bytes
 
 
 class Hashes(NamedTuple):
@@ -51,11 +52,15 @@ class Hashes(NamedTuple):
         kept = np.flatnonzero(keep)
         return Hashes(self.values[kept], np.searchsorted(kept, self.offsets))
 
+    def ordered(self) -> Hashes:
+        copy = Hashes(self.values.copy(), self.offsets)
+        for row in copy.rows():
+            row.sort()
+        return copy
+
     def distinct(self) -> Hashes:
         """Each text's hashes as a sorted set."""
-        ordered = Hashes(self.values.copy(), self.offsets)
-        for row in ordered.rows():
-            row.sort()
+        ordered = self.ordered()
         is_new = np.append(changes(ordered.values), True)
         is_new[self.offsets] = True
         return ordered.where(is_new[:-1])
@@ -84,14 +89,15 @@ def plain_words(column: pa.Array) -> Words:
 
 
 def _split(column: pa.Array, folding: bytes) -> Words:
-    data, offsets = text_bytes(column)
-    folded = data.tobytes().translate(folding)
+    texts = text_bytes(column)
+    data, offsets = texts.data.tobytes(), texts.offsets
+    folded = data.translate(folding)
     inside = np.frombuffer(folded, np.uint8) != _SPACE
     joined = np.zeros(len(inside) + 1, bool)
     np.logical_and(inside[:-1], inside[1:], out=joined[1:-1])
     joined[offsets] = False
     starts, ends = np.flatnonzero(inside > joined[:-1]), np.flatnonzero(inside > joined[1:]) + 1
-    return Words(_hash_words(folded, starts, ends - starts), starts, ends, np.searchsorted(starts, offsets))
+    return Words(_hash_words(folded, starts, ends - starts), starts, ends, np.searchsorted(starts, offsets), data)
 
 
 def _hash_words(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -106,6 +112,12 @@ def _hash_words(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndar
     return hashes
 
 
+def prefixes(words: Words, length: int) -> Hashes:
+    """The first `length` bytes, at most 8, of the words that have as many."""
+    hashes = mix(octets(words.data)[words.starts] & _FIRST_BYTES[length])
+    return Hashes(hashes, words.offsets).where(words.ends - words.starts >= length)
+
+
 def grams(hashes: np.ndarray, width: int) -> np.ndarray:
     """The hash of every `width` consecutive hashes."""
     count = max(len(hashes) - width + 1, 0)

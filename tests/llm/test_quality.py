@@ -28,12 +28,12 @@ def test_the_fit_recovers_weights_and_thresholds():
     assert [*weights, *thresholds] == pytest.approx([2, -1, 0, -1, 0.5, 2], abs=0.06)
 
 
-def test_held_out_documents_of_the_sample_corpus(spark, medium_dir):
-    docs, ratings = read_table(spark, medium_dir, "documents"), graded_ratings(read_table(spark, medium_dir, "labels"))
+def test_held_out_documents_of_the_sample_corpus(spark, large_dir):
+    docs, ratings = read_table(spark, large_dir, "documents"), graded_ratings(read_table(spark, large_dir, "labels"))
     held_out = F.col("doc_id") % 4 == 0
     graded = grade_documents(docs.where(held_out), fit_quality_model(docs, ratings.where(~held_out)), CLEAN)
     by_grade = graded.join(ratings, "doc_id").toPandas().groupby("grade")[["keep", "expected_grade"]].mean()
-    assert by_grade.keep.tolist() == pytest.approx([0, 0, 1], abs=0.1) and by_grade.keep[CLEAN] > 0.97
+    assert by_grade.keep.tolist() == pytest.approx([0, 0, 1], abs=0.03) and by_grade.keep[CLEAN] > 0.99
     assert by_grade.expected_grade.tolist() == pytest.approx([0, 1, 2], abs=0.3)
 
 
@@ -47,7 +47,7 @@ def test_odd_rows_and_grades_with_gaps(spark):
     model = fit_quality_model(training, table(spark, ratings, RATINGS), sample_size=50)
     assert model.grades.tolist() == [1, 3, 5] and model.thresholds[0] < model.thresholds[1]
 
-    texts = [None, "", *(text_of(prose(99, 30_000), [word]) for word in words.values())]
+    texts = [None, "", *(text_of(prose(99, 30_000), [word] * 1500) for word in words.values())]
     odd = with_clashes(table(spark, [(None, text) for text in texts * 2]), "keep")
     rows = grade_documents(odd, model, min_grade=3).collect()
     found = {row.text: row for row in rows}
