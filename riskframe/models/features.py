@@ -43,9 +43,14 @@ class Feature:
         """The position of the filled text among the categories; -1 if it is none of them."""
         return _position_among(F.coalesce(F.col(self.name), F.lit(self.fill)), self.categories)
 
+    def filled(self) -> Column:
+        return F.expr(self._filled_sql())
+
     def standardised(self) -> Column:
-        filled = f"coalesce({finite_sql(self.name)}, {float(self.fill)!r}D)"
-        return F.expr(f"({filled} - {float(self.center)!r}D) / {float(self.spread)!r}D")
+        return F.expr(f"({self._filled_sql()} - {float(self.center)!r}D) / {float(self.spread)!r}D")
+
+    def _filled_sql(self) -> str:
+        return f"coalesce({finite_sql(self.name)}, {float(self.fill)!r}D)"
 
 
 def _position_among(text: Column, categories: Sequence[str]) -> Column:

@@ -7,10 +7,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from itertools import islice
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +16,7 @@ from riskframe.functions.numeric import or_zero, pick
 from riskframe.models.balance import ClassBalance
 from riskframe.models.features import Feature, cells, standardised_cell
 from riskframe.models.preprocessing import learn_features
+from riskframe.models.vectors import with_input_vector
 from riskframe.operators.quantiles import SLOT, VALUE, stack
 from riskframe.operators.scores import has_outcome
 from riskframe.session import in_parallel, local_table, snapshot
@@ -95,7 +93,7 @@ def fit_logistic(training: DataFrame, columns: Sequence[str], settings: Logistic
     features = sorted(learned, key=lambda feature: feature.is_text)
     if not features:
         return LinearModel(())
-    vectors = _with_input_vector(training.where(has_outcome()), features)
+    vectors = with_input_vector(training.where(has_outcome()), features, Feature.standardised)
     stored = snapshot(vectors.select("features", TARGET, balance.balanced_weight().alias("weight")))
     classifier = LogisticRegression(
         labelCol=TARGET,
@@ -111,25 +109,3 @@ def fit_logistic(training: DataFrame, columns: Sequence[str], settings: Logistic
     coefficients = iter(fitted.coefficients.toArray().tolist())
     weighted = [replace(f, weights=tuple(islice(coefficients, f.input_count))) for f in features]
     return LinearModel(tuple(sorted(weighted, key=lambda feature: feature.name)), fitted.intercept)
-
-
-def _with_input_vector(rows: DataFrame, features: Sequence[Feature]) -> DataFrame:
-    """The target and the vector `features`: first the standardised numbers, then the one-hot categories.
-
-    The sizes are declared in the columns' metadata, so Spark ML needn't scan the rows for them.
-    """
-    numbers = [feature.standardised() for feature in features if not feature.is_text]
-    texts = {f"code_{index}": feature for index, feature in enumerate(features) if feature.is_text}
-    one_hot = [f"one_hot_{name}" for name in texts]
-    dense = array_to_vector(F.array(*numbers).cast("array<double>"))
-    inputs = rows.select(
-        TARGET,
-        dense.alias("numbers", metadata={"ml_attr": {"num_attrs": len(numbers)}}),
-        *(
-            feature.position().alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": feature.input_count}})
-            for name, feature in texts.items()
-        ),
-    )
-    encoder = [OneHotEncoder(inputCols=list(texts), outputCols=one_hot, dropLast=False)] if texts else []
-    assembler = VectorAssembler(inputCols=["numbers", *one_hot], outputCol="features")
-    return Pipeline(stages=[*encoder, assembler]).fit(inputs).transform(inputs)

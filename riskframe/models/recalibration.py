@@ -82,6 +82,8 @@ def sigmoid_corrections(cases: DataFrame) -> DataFrame:
             break
         for row in _derivatives(counts, trials).collect():
             ascents[row[MODEL]].advance(row)
+    if unsettled := sorted(name for name, ascent in ascents.items() if not ascent.is_done):
+        raise ArithmeticError(f"The recalibration of {', '.join(unsettled)} did not converge in {_MAX_STEPS} steps")
 
     def result(model: Row) -> tuple:
         ascent = ascents.get(model[MODEL])

@@ -77,9 +77,9 @@ def mean_output(tree: np.ndarray) -> float:
 
 
 def add_shapley_values(
-    tree: np.ndarray, batch: np.ndarray, first_input: np.ndarray, values: np.ndarray, tables: dict[tuple, np.ndarray]
+    tree: np.ndarray, batch: np.ndarray, values: dict[tuple[int, int], np.ndarray], tables: dict[tuple, np.ndarray]
 ) -> None:
-    """Add the tree's exact Shapley values to `values`, which has a row per input and a column per applicant.
+    """Add the tree's exact Shapley values to `values`, which has each input's by its feature and category.
 
     What a leaf adds depends only on which of the inputs on its path would lead an applicant elsewhere.
     That pattern is tracked as bits and worked out once, not per applicant. `tables` keeps the results for
@@ -90,7 +90,7 @@ def add_shapley_values(
         index, shares, strays = pending.pop()
         feature, category, threshold, children, value, cover, *_ = tree[index].item()
         if children[0] != index:
-            player = first_input[feature] + max(category, 0)
+            player = feature, max(category, 0)
             goes_right = _goes_right(batch[feature], category, threshold)
             for child, elsewhere in zip(children, (goes_right, ~goes_right)):
                 narrowed = {**shares, player: shares.get(player, 1.0) * tree["cover"][child] / cover}

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from riskframe.columns import APPLICANT
 from riskframe.models.features import Feature, cells
-from riskframe.models.tree_arrays import add_shapley_values, mean_output, output
+from riskframe.models.tree_arrays import NODE, add_shapley_values, is_leaf, mean_output, output
 from riskframe.operators.quantiles import stack
 from riskframe.session import local_table
 
@@ -39,15 +39,25 @@ class TreeModel:
 
     def contributions(self, applicants: DataFrame) -> Column:
         """An applicant's `attributions` as one array. The covers stand in for a mean over `applicants`."""
-        return self._shapley_values(per_feature=True)
+        return self._shapley_values(self.notable_inputs(), per_feature=True)
 
-    def input_contributions(self) -> Column:
-        """Each input's Shapley value, as an array ordered by feature and then by category."""
-        return self._shapley_values(per_feature=False)
+    def notable_inputs(self, leading: int = 1) -> list[tuple[int, int]]:
+        """Feature and category positions, in order, of the inputs that a tree uses and each feature's `leading` ones.
+
+        All other inputs contribute nothing, however long a vocabulary is.
+        """
+        splits = (tree[~is_leaf(tree)] for tree in self.trees)
+        used = {(feature, max(code, 0)) for nodes in splits for feature, code in nodes[["feature", "category"]].tolist()}
+        first = {(slot, code) for slot, f in enumerate(self.features) for code in range(min(f.input_count, leading))}
+        return sorted(used | first)
+
+    def input_contributions(self, leading: int = 1) -> Column:
+        """The Shapley value of each of the `notable_inputs`, as an array."""
+        return self._shapley_values(self.notable_inputs(leading), per_feature=False)
 
     def split_importance(self, spark: SparkSession) -> DataFrame:
         """Features ranked by the loss that their splits removed, with one-hot inputs folded together."""
-        nodes = np.concatenate(self.trees)
+        nodes = np.concatenate([np.zeros(0, NODE), *self.trees])
         splits = nodes[nodes["gain"] > 0]
         counts = np.bincount(splits["feature"], minlength=len(self.features)).tolist()
         gains = np.bincount(splits["feature"], splits["gain"], len(self.features)).astype(float).tolist()
@@ -62,16 +72,16 @@ class TreeModel:
             " split_count bigint, input_count int",
         )
 
-    def _shapley_values(self, per_feature: bool) -> Column:
+    def _shapley_values(self, inputs: list[tuple[int, int]], per_feature: bool) -> Column:
         trees, leaf_tables = self.trees, {}
-        first_input = np.cumsum([0, *(feature.input_count for feature in self.features)])
+        row_of = {player: player[0] if per_feature else row for row, player in enumerate(inputs)}
+        height = len(self.features if per_feature else inputs)
 
         def explain(batch: np.ndarray) -> pa.Array:
-            values = np.zeros((first_input[-1], batch.shape[1]))
+            values = np.zeros((height, batch.shape[1]))
+            rows = {player: values[row] for player, row in row_of.items()}
             for tree in trees:
-                add_shapley_values(tree, batch, first_input, values, leaf_tables)
-            if per_feature:
-                values = np.array([values[a:b].sum(axis=0) for a, b in zip(first_input, first_input[1:])])
+                add_shapley_values(tree, batch, rows, leaf_tables)
             offsets = np.arange(batch.shape[1] + 1, dtype=np.int32) * len(values)
             return pa.ListArray.from_arrays(offsets, values.T.ravel())
 

@@ -55,10 +55,11 @@ def champion_manifest(
     """Resolve the champion's operating threshold by the configured policy and publish its manifest."""
     outputs = Outputs(spark, output_dir)
     cases = Portfolio(spark, data_dir, settings).cases().where(F.col(MODEL) == settings.champion.model_name)
-    compared = _compare(cases, settings).first()
+    curve = snapshot(curves.score_curve(cases, [MODEL]))
+    compared = comparison.comparison_table(curve, settings.thresholds).first()
     if compared is None:
         return local_table(spark, [], _MANIFEST_COLUMNS)
-    publishing.publish_manifest(outputs, compared, settings)
+    publishing.publish_manifest(outputs, compared, publishing.default_measures(curve, settings), settings)
     manifest = outputs.read_document(publishing.MANIFEST)
     metrics, policy = manifest["metrics"], manifest["threshold_policy"]
     summary = (

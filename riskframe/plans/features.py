@@ -157,7 +157,7 @@ def stratified_holdout_sample(spark: SparkSession, data_dir: str, *, settings: S
 def fit_numeric_preprocessing(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Learn each numeric feature's fill value, centre and scale from the training applicants."""
     training = Portfolio(spark, data_dir, settings).training_side()
-    return preprocessing.numeric_statistics(training, feature_columns(training)).drop("quantiles")
+    return preprocessing.numeric_statistics(training, feature_columns(training))
 
 
 def fit_category_encoding(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:

@@ -16,6 +16,7 @@ from riskframe.functions.measures import CELLS
 from riskframe.operators import calibration, curves, fairness, review, thresholds
 from riskframe.operators.comparison import alignment, comparison_table
 from riskframe.operators.scores import labelled_cases
+from riskframe.plans.portfolio import APPLICATION_ONLY, FULL_RELATIONAL, OPTIONAL_HISTORY
 from riskframe.session import collect_bounded, in_parallel, local_table, snapshot
 from riskframe.settings import Settings
 from riskframe.sources.outputs import Outputs
@@ -72,28 +73,46 @@ def published_threshold(outputs: Outputs, settings: Settings, model_name: str |
     if settings.champion.threshold_policy in own_policy:
         return own_policy[settings.champion.threshold_policy]
     manifest = outputs.read_document(MANIFEST)
-    if manifest.get(MODEL) == model_name:
+    if manifest.get(MODEL) == model_name and manifest["threshold_policy"]:
         return manifest["threshold_policy"]["operating_threshold"]
     return settings.thresholds.default
 
 
-def publish_manifest(outputs: Outputs, compared: Row, settings: Settings) -> None:
-    """Write the manifest from the champion's row of the comparison."""
+def default_measures(curve: DataFrame, settings: Settings) -> Document:
+    """One model's ranking quality, and its confusion cells and their measures at the default threshold."""
+    cells = curves.confusion_at(settings.thresholds.default)
+    at_default = cells.named("case_count", *CELLS, "accuracy", "precision", "recall", "f1")
+    return curve.agg(*at_default, *curves.ranking_measures()).first().asDict()
+
+
+def publish_manifest(
+    outputs: Outputs, compared: Row | None, measured: Document, settings: Settings, **details: Any
+) -> None:
+    """Write the manifest from the champion's row of the comparison, if it has cases, and its `default_measures`."""
     champion = settings.champion
     training = _training_record(outputs, settings, champion.model_name)
     measures = ("case_count", "roc_auc", "average_precision", "precision_default", "recall_default", "f1_default")
+    requires_bureau = champion.feature_set != APPLICATION_ONLY
     manifest = {
         MODEL: champion.model_name,
         "feature_set": champion.feature_set,
+        "requires_bureau": requires_bureau,
+        "training_data": {
+            "primary_table": "application_train",
+            "history_table": "bureau" if requires_bureau else None,
+            "optional_tables": list(OPTIONAL_HISTORY) if champion.feature_set == FULL_RELATIONAL else [],
+        },
         "model_path": training.get("model_path"),
-        "metrics": {name: compared[name] for name in measures},
+        "fallback_model": champion.fallback_model,
+        "metrics": {name: compared and compared[name] for name in measures},
+        "at_default_threshold": {"threshold": settings.thresholds.default, **measured},
         "cross_validation": training.get("cross_validation"),
-        "threshold_policy": threshold_policy(compared, settings),
+        "threshold_policy": compared and threshold_policy(compared, settings),
         "split": asdict(settings.split),
         "limitations": champion.limitations,
         "created_at_utc": datetime.now(UTC).isoformat(timespec="seconds"),
     }
-    outputs.write_document(MANIFEST, manifest)
+    outputs.write_document(MANIFEST, manifest | details)
 
 
 def nested_class_report(rows: Sequence[Row]) -> Document:
@@ -108,12 +127,10 @@ def publish_evaluation(
     """Write one model's metrics document and threshold analysis. Returns the document and its comparison row."""
     limits = settings.thresholds
     curve = snapshot(curves.score_curve(cases.withColumn(MODEL, F.lit(model_name)), [MODEL]))
-    cells = curves.confusion_at(limits.default)
-    at_default = cells.named("case_count", *CELLS, "accuracy", "precision", "recall", "f1")
     analysis = thresholds.labelled_analysis(thresholds.sweep(curve, limits.analysis_grid), limits.tiers)
     measured, classes, comparison, _ = in_parallel(
         outputs.spark,
-        lambda: curve.agg(*at_default, *curves.ranking_measures()).first(),
+        lambda: default_measures(curve, settings),
         lambda: thresholds.class_report(thresholds.sweep(curve, [limits.default])).collect(),
         lambda: snapshot(comparison_table(curve, limits)),
         lambda: outputs.write_report(f"{model_name}_threshold_analysis", analysis),
@@ -122,7 +139,7 @@ def publish_evaluation(
     document = {
         MODEL: model_name,
         **details,
-        "holdout": {"threshold": limits.default, **measured.asDict()},
+        "holdout": {"threshold": limits.default, **measured},
         "classification_report": nested_class_report(classes),
         "threshold_policy": threshold_policy(compared, settings) if compared else None,
     }
@@ -143,10 +160,14 @@ def publish_comparison(outputs: Outputs, log: DataFrame, settings: Settings) ->
     )
 
     def table_and_manifest() -> DataFrame:
-        comparison = snapshot(comparison_table(curve, limits))
+        comparison, measured = in_parallel(
+            outputs.spark,
+            lambda: snapshot(comparison_table(curve, limits)),
+            lambda: default_measures(curve.where(F.col(MODEL) == champion), settings),
+        )
         compared = comparison.where(F.col(MODEL) == champion).first()
         if compared:
-            publish_manifest(outputs, compared, settings)
+            publish_manifest(outputs, compared, measured, settings)
         in_parallel(
             outputs.spark,
             lambda: outputs.store(COMPARISON, [MODEL]).replace(comparison),

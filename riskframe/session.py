@@ -26,8 +26,6 @@ _STARTUP_OPTIONS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression triples the time to build wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-}
-_RUNTIME_OPTIONS = {
     # The JVM gives up on compiling the one method that Spark generates for a stage of application rows, and
     # interprets it at a quarter of the speed. Beyond these two limits Spark generates smaller methods.
     "spark.sql.codegen.maxFields": "50",
@@ -44,15 +42,7 @@ _RUNTIME_OPTIONS = {
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended options. The jobs also run on any other session."""
     builder = SparkSession.builder.appName("riskframe").config(map={**_STARTUP_OPTIONS, **(conf or {})})
-    return with_runtime_options((builder.master(master) if master else builder).getOrCreate())
-
-
-def with_runtime_options(spark: SparkSession) -> SparkSession:
-    """Set a few options that change speed and memory use but never results, wherever the session leaves them unset."""
-    for option, value in _RUNTIME_OPTIONS.items():
-        if spark.conf.get(option, None) is None:
-            spark.conf.set(option, value)
-    return spark
+    return (builder.master(master) if master else builder).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -119,8 +109,8 @@ def narrowed_to(rows: DataFrame, stored_keys: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(stored_keys), stored_keys.columns, "left_semi")
 
 
-def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Run independent Spark actions at the same time and return their results in order."""
-    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
+def in_parallel(spark: SparkSession, *actions: Callable[[], Any], at_once: int | None = None) -> list[Any]:
+    """Run independent Spark actions at the same time, all or some `at_once`, and return their results in order."""
+    with ThreadPoolExecutor(max_workers=at_once or max(len(actions), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

@@ -116,58 +116,49 @@ class Logistic:
 
 @dataclass(frozen=True)
 class Boosting:
-    """One boosted tree model. A `max_depth` or `num_leaves` of 0 sets no limit.
+    """One boosted tree model.
 
-    Trees are begun while earlier ones still grow, spread over about `passes` passes over the data. More passes
-    come closer to textbook boosting. With 0 it is exactly that: a tree waits until the one before is complete.
+    Each tree sees `row_fraction` of the rows, and each of its nodes chooses among `input_fraction` of the inputs.
+    A numeric input is split between `bins` quantile intervals.
     """
 
     tree_count: int = 1000
     learning_rate: float = 0.05
-    max_depth: int = 0
-    num_leaves: int = 63
+    max_depth: int = 6
     min_leaf_rows: int = 20
-    min_leaf_hessian: float = 0.001
     row_fraction: float = 0.8
     input_fraction: float = 0.8
-    l1_penalty: float = 0.0
-    l2_penalty: float = 0.0
+    bins: int = 255
     seed: int = 42
-    passes: int = 50
 
     def __post_init__(self) -> None:
-        if self.tree_count < 1 or self.learning_rate <= 0:
-            raise ValueError("Boosting needs at least one tree and a positive learning rate")
-        if self.max_depth <= 0 and self.num_leaves <= 0:
-            raise ValueError("Boosting needs a limit on max_depth or on num_leaves")
+        if self.tree_count < 1 or self.max_depth < 1 or not 0 < self.learning_rate <= 1:
+            raise ValueError("Boosting needs at least one tree of depth 1, and a learning rate in (0, 1]")
         if not (0 < self.row_fraction <= 1 and 0 < self.input_fraction <= 1):
             raise ValueError("row_fraction and input_fraction must lie in (0, 1]")
 
 
 @dataclass(frozen=True)
 class Search:
-    """Inclusive ranges of the settings search. No trial grows more than `tree_budget` trees."""
+    """Inclusive ranges of the settings search."""
 
     trials: int = 50
     seed: int = 42
-    tree_budget: int = 100
-    num_leaves: tuple[int, int] = (20, 150)
     max_depth: tuple[int, int] = (3, 12)
     learning_rate: tuple[float, float] = (0.01, 0.3)
     tree_count: tuple[int, int] = (100, 1500)
     min_leaf_rows: tuple[int, int] = (10, 100)
     row_fraction: tuple[float, float] = (0.5, 1.0)
     input_fraction: tuple[float, float] = (0.5, 1.0)
-    l1_penalty: tuple[float, float] = (0.0, 5.0)
-    l2_penalty: tuple[float, float] = (0.0, 5.0)
 
 
 @dataclass(frozen=True)
 class Champion:
-    """The model that reports and queues describe, and how its threshold is chosen."""
+    """The model that reports and queues describe, how its threshold is chosen, and which to use if it is withdrawn."""
 
     model_name: str = "champion"
     feature_set: str = "application+bureau"
+    fallback_model: str = "stored_linear"
     threshold_policy: str = "f1_optimal_threshold"
     limitations: tuple[str, ...] = (
         "Scores order applications for analysts; they neither approve nor decline one.",
@@ -236,8 +227,8 @@ class Settings:
     """All settings of a run.
 
     `table_paths` places single tables outside the data folder. `models_dir` is the output folder of a training
-    run whose models other jobs are to use; without it they look in their own output folder. Trees split a
-    numeric feature between `tree_bins` quantile intervals.
+    run whose models other jobs are to use; without it they look in their own output folder. `compact` and
+    `compact_search` describe the small models of the compact jobs.
     """
 
     table_paths: Mapping[str, str] = field(default_factory=dict)
@@ -248,12 +239,11 @@ class Settings:
     thresholds: Thresholds = field(default_factory=Thresholds)
     review: Review = Review()
     logistic: Logistic = Logistic()
-    boosted: Boosting = Boosting(
-        tree_count=500, max_depth=6, num_leaves=0, min_leaf_rows=1, min_leaf_hessian=1.0, l2_penalty=1.0
-    )
+    boosted: Boosting = Boosting(tree_count=500)
     tuning_base: Boosting = Boosting()
-    tree_bins: int = 32
     search: Search = Search()
+    compact: Boosting = Boosting(tree_count=50, learning_rate=0.1, max_depth=2)
+    compact_search: Search = Search(trials=8, max_depth=(1, 3), learning_rate=(0.05, 0.2), tree_count=(20, 60))
     champion: Champion = Champion()
     explanation: Explanation = Explanation()
     fairness: Fairness = field(default_factory=Fairness)
@@ -263,6 +253,10 @@ class Settings:
         """Return a copy with nested values replaced, as in `updated(search={"trials": 10})`."""
         return _merge(self, changes, "settings")
 
+    def compacted(self) -> Settings:
+        """A copy in which every boosted model and search is the compact one."""
+        return replace(self, boosted=self.compact, tuning_base=self.compact, search=self.compact_search)
+
 
 def _merge(current: Any, change: Any, where: str) -> Any:
     if not isinstance(change, Mapping):

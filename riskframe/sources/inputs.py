@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions.numeric import quoted
-from riskframe.session import with_runtime_options
 from riskframe.sources.csv_files import read_csv
 from riskframe.sources.files import Files
 from riskframe.sources.schemas import SCHEMAS
@@ -31,7 +30,7 @@ class Inputs:
         paths: Mapping[str, str] | None = None,
         formats: Sequence[str] = ("parquet", "csv"),
     ) -> None:
-        self.spark = with_runtime_options(spark)
+        self.spark = spark
         self.folder = str(folder).rstrip("/")
         self._paths = paths or {}
         self._formats = formats

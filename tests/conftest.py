@@ -59,8 +59,8 @@ def awkward_dir(small_dir, tmp_path_factory) -> str:
 def brief():
     """Settings with few trees and trials, for tests of what training writes rather than how well it learns."""
     return DEFAULTS.updated(
-        boosted={"tree_count": 10, "max_depth": 3, "passes": 1},
-        tuning_base={"tree_count": 10, "num_leaves": 6, "passes": 1},
-        search={"trials": 3, "tree_budget": 6, "max_depth": (2, 3), "learning_rate": (0.02, 0.08)},
+        boosted={"tree_count": 4, "max_depth": 3},
+        tuning_base={"tree_count": 4, "max_depth": 3},
+        search={"trials": 3, "tree_count": (3, 6), "max_depth": (2, 3), "learning_rate": (0.1, 0.3)},
         logistic={"max_iterations": 20},
     )

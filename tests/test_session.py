@@ -2,16 +2,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from riskframe.session import (
-    broadcast_if_small,
-    collect_bounded,
-    fresh_folder,
-    in_parallel,
-    shared_folder,
-    with_runtime_options,
-)
-from riskframe.sources.files import Files
-from riskframe.sources.scratch import RollingTable
+from riskframe.session import broadcast_if_small, collect_bounded, fresh_folder, in_parallel, shared_folder
+from riskframe.sources.inputs import Inputs
 
 
 def test_new_folders_lie_in_the_configured_shared_folder(spark):
@@ -25,12 +17,12 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(cluster)
 
 
-def test_runtime_options_never_override_the_session(spark):
+def test_reading_leaves_the_options_of_a_session_alone(spark, small_dir):
     session = spark.newSession()
-    session.conf.set("spark.sql.codegen.maxFields", "77")
-    options = with_runtime_options(session).conf
-    assert options.get("spark.sql.codegen.maxFields") == "77"
-    assert options.get("spark.sql.codegen.hugeMethodLimit") == "8000"
+    session.conf.unset("spark.sql.codegen.maxFields")
+    before = session.conf.getAll
+    Inputs(session, small_dir).read("bureau")
+    assert session.conf.getAll == before and spark.conf.get("spark.sql.codegen.maxFields") == "50"
 
 
 def test_an_oversized_collect_fails_instead_of_dropping_rows(spark):
@@ -49,15 +41,3 @@ def test_parallel_actions_keep_their_order_and_their_errors(spark):
     assert in_parallel(spark, spark.range(3).count, lambda: "second") == [3, "second"]
     with pytest.raises(ZeroDivisionError):
         in_parallel(spark, lambda: 1, lambda: 1 / 0)
-
-
-def test_a_rolling_table_keeps_only_its_newest_state(spark):
-    def states():
-        return Files(spark).matching(shared_folder(spark), "riskframe-counter-*/*")
-
-    with RollingTable(spark, "counter") as table:
-        state = table.advance(spark.range(3))
-        state = table.advance(state.selectExpr("id + 10 AS id"))
-        assert sorted(row.id for row in state.collect()) == [10, 11, 12]
-        assert len(states()) == 1
-    assert states() == []

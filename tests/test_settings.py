@@ -40,7 +40,7 @@ def test_mistakes_are_named(change, message):
         DEFAULTS.updated(**change)
 
 
-@pytest.mark.parametrize("change", [{"tree_count": 0}, {"num_leaves": 0}, {"row_fraction": 1.5}])
+@pytest.mark.parametrize("change", [{"tree_count": 0}, {"max_depth": 0}, {"row_fraction": 1.5}])
 def test_impossible_boosting_is_refused(change):
     with pytest.raises(ValueError):
         Boosting(**change)
