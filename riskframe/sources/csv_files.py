@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import csv
+from collections import defaultdict
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +13,7 @@ from pyspark.sql.types import DataType, StructField, StructType
 
 from riskframe.functions.numeric import quoted, with_finite_numbers
 from riskframe.operators.ranking import with_running_totals
-from riskframe.session import partition_count, snapshot
+from riskframe.session import collect_bounded, snapshot
 from riskframe.sources.schemas import BIGINT, DOUBLE, INT, SCHEMAS, TEXT, require_columns
 
 _DIALECT = {
@@ -26,73 +29,84 @@ _NON_FINITE = {"nanValue": "nan", "positiveInf": "inf", "negativeInf": "-inf"}
 QUOTED_FIELD = r'"[^"]*+(?:""[^"]*+)*+"'
 _FIELD = rf'(?:{QUOTED_FIELD}|[^",\r\n]*+)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
-# Reading a file in one task beats shuffling its lines until it is as long as this many tasks' shares.
-_MAX_SPLITS_PER_FILE = 8
 _MAX_LINES_PER_RECORD = 100_000
+_MAX_FILES = 200_000
 
 
 def read_csv(spark: SparkSession, path: str, table: str, required: Sequence[str] = ()) -> DataFrame:
     """Read a table's CSV file, or folder of files, with its declared types under lower-case names.
 
-    Columns are matched by name, in any order and case; undeclared ones stay text. Empty text, NaN and
-    infinities become null. A value that doesn't fit its type fails the job instead of vanishing.
-    """
-    declared = {field.name: field.dataType for field in SCHEMAS[table]}
-    header = [name.lower() for name in spark.read.options(**_DIALECT).csv(path).columns]
-    require_columns(header, required, f"{table} at {path}")
-    types = {name: declared.get(name, TEXT) for name in header}
-    schema = StructType([StructField(name, DOUBLE if kind == DOUBLE else TEXT) for name, kind in types.items()])
-    rows = _read_records(spark, path, schema, may_span_lines=TEXT in types.values())
-    whole_numbers = {name: _whole_number(name, kind) for name, kind in types.items() if kind in (INT, BIGINT)}
-    return with_finite_numbers(rows.withColumns(whole_numbers))
+    Each file's columns are matched by name, in any order and case; undeclared ones stay text. Empty text, NaN and
+    infinities become null. A value that doesn't fit its type, or a stray quote, fails the job instead of vanishing.
 
-
-def _read_records(spark: SparkSession, path: str, schema: StructType, may_span_lines: bool) -> DataFrame:
-    """Spark cannot split a file whose fields hold line breaks, so the lines of a large one are rejoined here."""
-    options = {**_DIALECT, **_NON_FINITE, "mode": "FAILFAST"}
-    reader = spark.read.schema(schema).options(**options, enforceSchema=False)
-    if not may_span_lines:
-        return reader.csv(path)
-    lines = spark.read.text(path, lineSep="\n")
-    if partition_count(lines) <= _MAX_SPLITS_PER_FILE * len(lines.inputFiles()):
-        return reader.csv(path, multiLine=True)
-
-    lines = lines.selectExpr(
+    Spark cannot split a file whose fields hold line breaks. So files of all sizes are read as lines, by as many tasks
+    as they fill, and lines that belong together are rejoined.
+    """
+    lines = spark.read.text(path, lineSep="\n").selectExpr(
         "value",
         "_metadata.file_path AS file",
         "_metadata.file_block_start AS split",
-        "monotonically_increasing_id() AS line",
         """(length(value) - length(replace(value, '"'))) % 2 AS odd_quotes""",
     )
-    has_inner_return = F.instr("value", "\r").between(1, F.length("value") - 1)
-    if lines.where((F.col("odd_quotes") == 1) | has_inner_return).isEmpty():
-        return reader.csv(path)
-    records = _rejoined(lines)
-    if records is None:
-        return reader.csv(path, multiLine=True)
-    fields = F.from_csv("record", schema.toDDL(), {name: str(value) for name, value in options.items()})
-    return records.select(fields.alias("fields")).select("fields.*")
-
-
-def _rejoined(lines: DataFrame) -> DataFrame | None:
-    """Each `record` below the headers; None if the headers differ or stray quotes leave a record's end in doubt.
-
-    A line with an odd number of quotes opens a record that spans lines, and the next such line closes it.
-    """
-    counted = with_running_totals(lines.withColumn("n", F.lit(1)), ["file"], ["split", "line"], ["n", "odd_quotes"])
+    parts = []
+    for (header, spans_lines), files in _layouts(lines).items():
+        names = [name.lower() for name in next(csv.reader([header]))]
+        require_columns(names, required, f"{table} at {files[0]}")
+        own = lines.where(F.col("file").isin(files))
+        body = _rejoined(own) if spans_lines else own.where((F.col("split") > 0) | (F.col("value") != header))
+        parts.append(_typed(body, names, table))
+    if not parts:
+        raise ValueError(f"{table} at {path} has no header")
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+
+
+def _numbered(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("line", F.monotonically_increasing_id())
+
+
+def _layouts(lines: DataFrame) -> dict[tuple[str, bool], list[str]]:
+    """The files by their header, and by whether any of their records spans lines."""
+    kinds = lines.groupBy("file").agg(F.bool_or(F.col("odd_quotes") == 1))
+    headers = _numbered(lines.where("split = 0")).groupBy("file").agg(F.min_by("value", "line"))
+    layouts = defaultdict(list)
+    for file, header, spans_lines in sorted(collect_bounded(headers.join(kinds, "file"), _MAX_FILES, "CSV files")):
+        layouts[header, spans_lines].append(file)
+    return layouts
+
+
+def _rejoined(lines: DataFrame) -> DataFrame:
+    """The `value` of each record below the header. A line with an odd number of quotes opens or closes a record."""
+    lines = _numbered(lines).withColumn("n", F.lit(1))
+    counted = with_running_totals(lines, ["file"], ["split", "line"], ["n", "odd_quotes"])
     span = "if(odd_quotes = 1 OR odd_quotes_running % 2 = 1, (odd_quotes_running - odd_quotes) div 2, NULL)"
     numbered = snapshot(counted.selectExpr("file", "value", "n_running AS number", f"{span} AS span"))
     spans = numbered.where("span IS NOT NULL").groupBy("file", "span")
-    if not spans.count().where(F.col("count") > _MAX_LINES_PER_RECORD).isEmpty():
-        return None
+    first_line = F.min("number").alias("number")
+    endless = spans.agg(first_line, F.count("*").alias("lines")).where(F.col("lines") > _MAX_LINES_PER_RECORD).first()
+    if endless:
+        raise ValueError(f"Stray quote in {endless.file}, line {endless.number}")
     in_order = F.sort_array(F.collect_list(F.struct("number", "value")))["value"]
-    records = (
-        spans.agg(F.min("number").alias("number"), F.array_join(in_order, "\n").alias("value"))
-        .unionByName(numbered.where("span IS NULL"))
-        .select("number", F.regexp_replace("value", r"\r\z", "").alias("record"))
+    records = spans.agg(first_line, F.array_join(in_order, "\n").alias("value"))
+    return records.unionByName(numbered.where("span IS NULL")).where("number > 1")
+
+
+def _typed(records: DataFrame, names: Sequence[str], table: str) -> DataFrame:
+    declared = {field.name: field.dataType for field in SCHEMAS[table]}
+    types = {name: declared.get(name, TEXT) for name in names}
+    schema = StructType([StructField(name, DOUBLE if kind == DOUBLE else TEXT) for name, kind in types.items()])
+    options = {name: str(value) for name, value in {**_DIALECT, **_NON_FINITE, "mode": "FAILFAST"}.items()}
+
+    record = F.col("record")
+    complaint = F.raise_error(F.format_string("Stray quote or return in %s: %s", "file", F.left(record, F.lit(200))))
+    is_unsound = (record.contains('"') | record.contains("\r")) & ~record.rlike(_RECORD)
+    rows = (
+        records.where(~F.col("value").isin("", "\r"))
+        .withColumn("record", F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value)"))
+        .select(F.from_csv(F.when(is_unsound, complaint).otherwise(record), schema.toDDL(), options).alias("fields"))
+        .select("fields.*")
     )
-    headers, body = records.where("number = 1").distinct(), records.where("number > 1 AND record != ''")
-    return body if headers.count() == 1 and body.where(~F.col("record").rlike(_RECORD)).isEmpty() else None
+    whole_numbers = {name: _whole_number(name, kind) for name, kind in types.items() if kind in (INT, BIGINT)}
+    return with_finite_numbers(rows.withColumns(whole_numbers))
 
 
 def _whole_number(name: str, kind: DataType) -> Column:

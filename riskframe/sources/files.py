@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 
 class Files:
     def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
         self._hadoop = spark._jvm.org.apache.hadoop.fs
         self._conf = spark._jsparkSession.sessionState().newHadoopConf()
 
@@ -29,12 +30,14 @@ class Files:
         storage, location = self._locate(f"{literal}/{pattern}")
         return [status.getPath().toString() for status in storage.globStatus(location) or []]
 
-    def stamp(self, path: str) -> tuple[int, int, int]:
-        """Size, number of files and the first file's last change, by which a rewritten table is noticed."""
+    def size(self, path: str) -> int:
         storage, location = self._locate(path)
-        content, files = storage.getContentSummary(location), storage.listFiles(location, True)
-        changed_at = files.next().getModificationTime() if files.hasNext() else 0
-        return content.getLength(), content.getFileCount(), changed_at
+        return storage.getContentSummary(location).getLength()
+
+    def stamp(self, path: str) -> tuple[int, int | None]:
+        """The number of files and a hash of all their names, sizes and times, by which any rewrite is noticed."""
+        listing = self._spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+        return tuple(listing.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first())
 
     def read_json(self, path: str) -> dict[str, Any]:
         """A JSON document; empty if there is none."""

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,31 +15,41 @@ from riskframe.sources.files import Files
 from riskframe.sources.inputs import MissingTableError
 
 _VERSION, _DELETED = "_version", "_deleted"
-_COMMIT = re.compile(r"/(\d+)-(changes|full)/_SUCCESS$")
+_COMMIT = re.compile(r"/(\d+)-(full|changes(?:-from-(\d+))?)/_SUCCESS$")
+_BEGINNING = -1
 
 
 class _Commit(NamedTuple):
+    """A folder with the net effect of the versions from `first` to `version`."""
+
     version: int
-    is_full: bool
+    first: int
     path: str
 
+    @property
+    def is_full(self) -> bool:
+        return self.first == _BEGINNING
+
 
 class VersionedTable:
-    """Numbered folders, each holding either the full table or the rows that one upsert changed.
+    """Numbered folders, each holding either the full table or the rows that one or several upserts changed.
 
-    A folder counts once Spark has marked it with _SUCCESS, so a write that stops halfway is invisible
-    and the next attempt takes its place. Readers lay the changes over the last full copy; after
-    `compact_after` upserts a new full copy keeps that cheap. Superseded folders are left in place.
+    A folder counts once Spark has marked it with _SUCCESS, so a write that stops halfway is invisible and the next
+    attempt takes its place. Readers lay the changes over the last full copy. When `compact_after` folders of changes
+    have piled up, the newest are merged, along with any older folder that is no larger than they are together. A row
+    is thus rewritten a logarithmic number of times, and the whole table only once as much has changed as it holds.
 
-    Without a `key` the table only grows: an upsert replaces nothing, and nothing is ever copied.
+    Superseded folders stay, for reading earlier versions, until `retire` is called. Without a `key` the table only
+    grows: an upsert replaces nothing.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str], compact_after: int = 32) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = list(key)
-        self._compact_after = compact_after
+        self._compact_after = max(compact_after, 2)
         self._files = Files(spark)
+        self._written: set[str] = set()
 
     def version(self) -> int | None:
         """The newest complete version, or None while nothing has been written."""
@@ -55,17 +67,12 @@ class VersionedTable:
         upserts = [commit for commit in commits if not commit.is_full]
         if not upserts:
             return full
-        changes = self._read_changes(upserts)
-        newest = self._newest_per_key(changes) if self.key and len(upserts) > 1 else changes
-        current = newest.where(~F.col(_DELETED)).drop(_VERSION, _DELETED)
-        if full is None:
-            return current
-        untouched = full.join(changes.select(*self.key), self.key, "left_anti") if self.key else full
-        return untouched.select(*full.columns).unionByName(current)
+        current = self._net_changes(upserts).where(~F.col(_DELETED)).drop(_VERSION, _DELETED)
+        return current if full is None else self._untouched(full, upserts).unionByName(current)
 
     def keys_changed_since(self, version: int) -> DataFrame | None:
         """The distinct keys of all later upserts, or None if there are no later upserts."""
-        upserts = [c for c in self._commits() if c.version > version and not c.is_full]
+        upserts = [c for c in self._commits() if version < c.first == c.version]
         return self._read_changes(upserts).select(*self.key).distinct() if upserts else None
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
@@ -84,29 +91,71 @@ class VersionedTable:
             removals = deleted.select(*self.key, F.lit(True).alias(_DELETED))
             changes = changes.unionByName(removals, allowMissingColumns=True)
         self._write(changes.withColumn(_VERSION, F.lit(version).cast("long")), version, "changes")
-        if self.key and sum(not commit.is_full for commit in self._live_commits()) >= self._compact_after:
-            self.replace(self.read(), version)
+        if sum(not commit.is_full for commit in self._live_commits()) >= self._compact_after:
+            self._compact()
+
+    def retire(self) -> None:
+        """Remove the folders that this object has written and that none of the last `compact_after` versions needs.
+
+        A reader who began within that many upserts can thus finish.
+        """
+        horizon = self.version() - self._compact_after
+        needed = self._live_commits(horizon) + [commit for commit in self._commits() if commit.version > horizon]
+        for path in self._written - {commit.path for commit in needed}:
+            self._files.remove_own(path)
+            self._written.remove(path)
+
+    def _compact(self) -> None:
+        older = self._live_commits()
+        merged = [older.pop(), older.pop()]
+        size = sum(self._files.size(commit.path) for commit in merged)
+        while older and (next_size := self._files.size(older[-1].path)) <= size:
+            merged.append(older.pop())
+            size += next_size
+        if merged[-1].is_full:
+            self.replace(self.read(), merged[0].version)
+        else:
+            self._write(self._net_changes(merged), merged[0].version, f"changes-from-{merged[-1].first}")
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.mode("overwrite").parquet(f"{self.path}/{version:010d}-{kind}")
+        path = f"{self.path}/{version:010d}-{kind}"
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").mode("overwrite").parquet(path)
+        self._written.add(path)
 
     def _next_version(self) -> int:
         version = self.version()
         return 0 if version is None else version + 1
 
     def _commits(self) -> list[_Commit]:
+        def commit(version: str, kind: str, first: str | None) -> _Commit:
+            start = _BEGINNING if kind == "full" else int(first or version)
+            return _Commit(int(version), start, f"{self.path}/{version}-{kind}")
+
         markers = filter(None, map(_COMMIT.search, self._files.matching(self.path, "*/_SUCCESS")))
-        return sorted(_Commit(int(m[1]), m[2] == "full", f"{self.path}/{m[1]}-{m[2]}") for m in markers)
+        return sorted(commit(*marker.groups()) for marker in markers)
 
     def _live_commits(self, as_of: int | None = None) -> list[_Commit]:
-        """The last full copy, if any, and the upserts after it."""
-        commits = [commit for commit in self._commits() if as_of is None or commit.version <= as_of]
-        return commits[max((i for i, commit in enumerate(commits) if commit.is_full), default=0) :]
+        """The fewest folders that make up a version, oldest first."""
+        live: list[_Commit] = []
+        for commit in sorted(self._commits(), key=lambda found: (-found.version, found.first)):
+            if (as_of is None or commit.version <= as_of) and (not live or commit.version < live[-1].first):
+                live.append(commit)
+        return live[::-1]
 
     def _read_changes(self, upserts: Sequence[_Commit]) -> DataFrame:
         return self.spark.read.parquet(*(commit.path for commit in upserts))
 
-    def _newest_per_key(self, changes: DataFrame) -> DataFrame:
+    def _net_changes(self, upserts: Sequence[_Commit]) -> DataFrame:
+        changes = self._read_changes(upserts)
+        if not self.key or len(upserts) == 1:
+            return changes
         newest = (F.max_by(name, _VERSION).alias(name) for name in changes.columns if name not in self.key)
         return changes.groupBy(*self.key).agg(*newest).select(*changes.columns)
+
+    def _untouched(self, full: DataFrame, upserts: Sequence[_Commit]) -> DataFrame:
+        """Rows without a key go around the join, where they would all meet in one task."""
+        if not self.key:
+            return full
+        has_key = reduce(and_, (F.col(name).isNotNull() for name in self.key))
+        changed = self._read_changes(upserts).select(*self.key)
+        return full.where(~has_key).unionByName(full.where(has_key).join(changed, self.key, "left_anti"))

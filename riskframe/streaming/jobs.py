@@ -10,6 +10,8 @@ that has been seen, one form, or a few sums.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,7 @@ from riskframe.plans.portfolio import Portfolio
 from riskframe.plans.scoring import STORED_TREES, load_scorer
 from riskframe.session import MAX_BROADCAST_ROWS, in_parallel, snapshot
 from riskframe.settings import DEFAULTS, Settings
+from riskframe.sources.lookup import LookupTable
 from riskframe.sources.outputs import Outputs
 from riskframe.streaming.runtime import first_deliveries, keep_current, read_arrivals, wait_for
 
@@ -47,18 +50,17 @@ class _FormScorer:
         self._scorer, self._bureau = in_parallel(
             portfolio.spark,
             lambda: load_scorer(portfolio, outputs, model_name),
-            lambda: outputs.write_table(f"{job}_bureau_features", portfolio.bureau_summary()),
+            lambda: LookupTable(portfolio.bureau_summary(), APPLICANT, outputs.table_path(f"{job}_bureau_features")),
         )
 
     def score(self, batch: DataFrame, *keep: str) -> DataFrame:
         forms, keys = snapshot(batch), [APPLICANT]
         if forms.count() <= MAX_BROADCAST_ROWS:
-            # The summary is scanned for the batch's applicants, one row each, instead of being shuffled.
-            history = F.broadcast(self._bureau.join(F.broadcast(forms.select(APPLICANT)), APPLICANT, "left_semi"))
+            history = F.broadcast(self._bureau.rows_of(forms.select(APPLICANT).toArrow()[APPLICANT].to_pylist()))
         else:
             # The salt spreads the forms of a busy or missing applicant; history is repeated only for salts in use.
             forms, keys = forms.withColumn("salt", F.xxhash64(EVENT) % _SALTS), [APPLICANT, "salt"]
-            history = forms.select(*keys).distinct().join(self._bureau, APPLICANT)
+            history = forms.select(*keys).distinct().join(self._bureau.rows, APPLICANT)
         return self._scorer.decide(with_bureau_features(with_engineered_features(forms), history, keys), *keep)
 
 
@@ -107,12 +109,13 @@ def stream_review_queue(
     return daily_queue(queue.read(), settings.review.capacity)
 
 
-def daily_queue(latest_forms: DataFrame, capacity: float) -> DataFrame:
-    """Position the stored queue within each day, and mark who fits the analysts' capacity.
+def daily_queue(latest_forms: DataFrame, capacity: float, day: date | None = None) -> DataFrame:
+    """Position the stored queue within each day, or one `day` only, and mark who fits the analysts' capacity.
 
     One new form can move everyone in its day, so positions are given on reading instead of being stored.
     """
     entries = latest_forms.select(APPLICANT, EVENT, "queue_day", PROBABILITY)
+    entries = entries.where(F.col("queue_day") == day) if day else entries
     return rank_by_risk(entries, ["queue_day"], PROBABILITY).select(
         *entries.columns,
         F.col("position").alias("queue_position"),

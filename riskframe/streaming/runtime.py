@@ -15,6 +15,8 @@ from riskframe.sources.versioned import VersionedTable
 
 def read_arrivals(spark: SparkSession, path: str, table: str, files_per_batch: int = 1000) -> DataFrame:
     """The Parquet files that arrive in a folder, oldest first, as a stream with the table's declared schema."""
+    if path.rstrip("/").lower().endswith((".csv", ".csv.gz")):
+        raise ValueError(f"Streams read Parquet files, but {table} is at {path}")
     reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
     parent, _, name = path.rstrip("/").rpartition("/")
     # As a pattern, the path may also be a single file, which the file source otherwise refuses.
@@ -48,10 +50,15 @@ def keep_current(
     The batch number is the table version, so a batch that is replayed after a stop takes the place of its
     first attempt. Without an `interval` such as '1 minute', the query ends once it has caught up.
     """
+
+    def write(batch: DataFrame, number: int) -> None:
+        table.upsert(finish(batch), version=number)
+        table.retire()
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         changes.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, number: table.upsert(finish(batch), version=number))
+        .foreachBatch(write)
         .option("checkpointLocation", f"{table.path}/_stream")
         .trigger(**trigger)
         .start()

@@ -8,9 +8,10 @@ import pytest
 
 from riskframe import DEFAULTS
 from riskframe.plans.ingestion import ingest_bureau_extract, ingest_source_csv
-from riskframe.session import partition_count
 from riskframe.sources.csv_files import read_csv, write_csv
+from riskframe.sources.files import Files
 from riskframe.sources.inputs import Inputs, MissingTableError
+from riskframe.sources.lookup import LookupTable
 from riskframe.sources.outputs import Outputs
 from riskframe.sources.schemas import SCHEMAS, MissingColumnsError
 from riskframe.sources.versioned import VersionedTable
@@ -39,27 +40,62 @@ def test_csv_columns_are_matched_by_name_and_non_finite_numbers_become_null(spar
 
 
 @pytest.mark.parametrize("ending", ["\n", "\r\n"])
+@pytest.mark.parametrize("split_bytes", [5000, 2**27])
 @pytest.mark.parametrize(
-    ("fields", "is_split"),
+    "fields",
     [
-        ({'"a, ""b"""': 'a, "b"', " c ": " c "}, True),
-        ({'"a\nb"': "a\nb", '"\n\n""\r\n1,x\n"': '\n\n"\r\n1,x\n', "#": "#", '""': None, " é\\": " é\\"}, True),
-        ({'"a\rb"': "a\rb"}, True),
-        ({'"a\nb"': "a\nb", '5" nail': '5" nail'}, False),
+        {'"a, ""b"""': 'a, "b"', " c ": " c ", '"a\rb"': "a\rb"},
+        {'"a\r\nb"': "a\r\nb", '"\n\n""\r\n1,x\n"': '\n\n"\r\n1,x\n', "#": "#", '""': None, " é\\": " é\\"},
     ],
-    ids=["one line each", "line breaks", "bare returns", "stray quotes"],
+    ids=["one line each", "line breaks"],
 )
-def test_a_large_csv_file_is_split_unless_its_quotes_are_unsound(spark, tmp_path, fields, is_split, ending):
-    written = list(enumerate(list(fields) * 1500))
+def test_csv_values_do_not_depend_on_the_size_of_a_split(spark, tmp_path, fields, split_bytes, ending):
+    written = list(enumerate(list(fields) * 600))
     lines = ["SK_ID_BUREAU,STATUS", *(f"{key},{field}" for key, field in written), ""]
     (tmp_path / "t.csv").write_bytes(ending.join(lines).encode())
     session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", 1500)
+    session.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
     table = read_csv(session, str(tmp_path / "t.csv"), "bureau_balance")
-    assert (partition_count(table) > 1) == is_split
     assert sorted(table.collect()) == [(key, fields[field]) for key, field in written]
 
 
+def test_a_large_csv_file_among_small_ones_with_other_headers_is_split(spark, tmp_path):
+    (tmp_path / "the large.csv").write_text("SK_ID_BUREAU,STATUS\n" + "1,C\n" * 50_000)
+    for number in range(10):
+        (tmp_path / f"{number}.csv").write_text("status,sk_id_bureau\nX,2\n", encoding="utf-8-sig")
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 20_000)
+    table = read_csv(session, str(tmp_path), "bureau_balance").selectExpr("*", "spark_partition_id() AS task")
+    assert sorted(table.groupBy("sk_id_bureau", "status").count().collect()) == [(1, "C", 50_000), (2, "X", 10)]
+    assert max(rows for _, rows in table.groupBy("task").count().collect()) <= 5001
+
+
+@pytest.mark.parametrize("body", ['1,5" nail\n2,C\n', '1,5" nail\n2,6" nail\n'])
+def test_a_stray_quote_fails_the_job_and_names_the_file(spark, tmp_path, body):
+    (tmp_path / "t.csv").write_text(f"SK_ID_BUREAU,STATUS\n{body}")
+    with pytest.raises(Exception, match="Stray quote.*t.csv"):
+        read_csv(spark, str(tmp_path / "t.csv"), "bureau_balance").collect()
+
+
+def test_a_rewrite_of_any_file_changes_the_stamp(spark, tmp_path):
+    stamps = set()
+    for name in "ab":
+        (tmp_path / name).write_text("old")
+    for name in "ab":
+        stamps.add(Files(spark).stamp(str(tmp_path)))
+        (tmp_path / name).write_text("new")
+    assert len(stamps | {Files(spark).stamp(str(tmp_path)) for _ in range(2)}) == 3
+
+
+def test_a_lookup_reads_only_the_pages_of_its_keys(spark, tmp_path):
+    table = LookupTable(spark.range(300_000).selectExpr("id * 7 % 300000 AS key", "id"), "key", str(tmp_path / "t"))
+    keys = range(7, 300_000, 20_000)
+    found = table.rows_of([*keys, 7, None, -1])
+    assert sorted(row.key for row in found.collect()) == list(keys) and table.rows_of([None]).isEmpty()
+    scan = found._jdf.queryExecution().executedPlan().executedPlan().plan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() < 20_000
+
+
 def test_whole_numbers_may_be_written_with_a_zero_fraction(spark, tmp_path):
     (tmp_path / "installments_payments.csv").write_text("SK_ID_CURR,DAYS_INSTALMENT\n1,-1180.0\n2,\n3,20\n")
     table = Inputs(spark, str(tmp_path)).read("installments_payments")
@@ -169,7 +205,18 @@ class TestVersionedTable:
         for _ in range(2):
             table.upsert(rows((2.0, 1)))
         assert sorted(table.read().collect()) == [(1.0, 1), (2.0, 1), (2.0, 1)]
-        assert len(list(tmp_path.glob("*-full"))) == 1
+
+    @pytest.mark.parametrize("key", [["key"], []])
+    def test_small_upserts_leave_few_folders_and_never_rewrite_a_large_table(self, spark, tmp_path, key):
+        table = VersionedTable(spark, str(tmp_path), key, compact_after=3)
+        table.replace(spark.range(50_000).selectExpr("id AS key", "0 AS value"))
+        for number in range(1, 19):
+            table.upsert(spark.sql(f"SELECT {number % 9}L AS key, {number} AS value"))
+            table.retire()
+            assert len(list(tmp_path.iterdir())) <= 9
+        assert [path.name for path in tmp_path.glob("*-full")] == ["0000000000-full"]
+        wanted = (50_000, sum(range(10, 19))) if key else (50_018, sum(range(19)))
+        assert table.read().selectExpr("count(*)", "sum(value)").first() == wanted
 
     def test_a_version_written_twice_counts_once(self, spark, rows, tmp_path):
         table = VersionedTable(spark, str(tmp_path), ["key"])

@@ -56,3 +56,9 @@ def test_a_batch_too_large_to_broadcast_gets_the_same_history(spark, awkward_dir
     monkeypatch.setattr(jobs, "MAX_BROADCAST_ROWS", 0)
     expected = run_sql(statement("stream_score_applications"), awkward_dir)
     assert_same_table(jobs.stream_score_applications(spark, awkward_dir), expected)
+
+
+def test_a_stream_refuses_csv_files(spark, tmp_path):
+    (tmp_path / "installments_payments.csv").write_text("SK_ID_CURR\n1\n")
+    with pytest.raises(ValueError, match="Streams read Parquet"):
+        jobs.stream_installment_features(spark, str(tmp_path))
