@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from riskframe.plans import (
+    champion,
     evaluation,
     explanations,
     features,
@@ -20,7 +21,19 @@ from riskframe.plans import (
 )
 from riskframe.streaming import jobs as streaming
 
-_MODULES = (ingestion, features, training, scoring, explanations, evaluation, governance, queues, workflows, streaming)
+_MODULES = (
+    ingestion,
+    features,
+    training,
+    scoring,
+    explanations,
+    evaluation,
+    governance,
+    champion,
+    queues,
+    workflows,
+    streaming,
+)
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:

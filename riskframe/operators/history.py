@@ -29,7 +29,9 @@ _ZERO_WITHOUT_HISTORY = ("_count", "_rate", "_total_")
 _Features = Mapping[str, tuple[Column, *tuple[str, ...]]]
 
 
-def _summarise(rows: DataFrame, table: str, prefix: str, features: _Features) -> DataFrame:
+def _summarise(
+    rows: DataFrame, table: str, prefix: str, features: _Features, keys: Sequence[str] = (APPLICANT,)
+) -> DataFrame:
     """Aggregate per applicant. Each feature is an expression followed by the optional columns it needs."""
     require_columns(rows.columns, REQUIRED_COLUMNS[table], table)
     present = set(rows.columns)
@@ -39,10 +41,10 @@ def _summarise(rows: DataFrame, table: str, prefix: str, features: _Features) ->
         if present.issuperset(sources)
     ]
     known = with_finite_numbers(rows).where(F.col(APPLICANT).isNotNull())
-    return with_finite_numbers(known.groupBy(APPLICANT).agg(*aggregates))
+    return with_finite_numbers(known.groupBy(*keys).agg(*aggregates))
 
 
-def summarise_bureau(bureau: DataFrame) -> DataFrame:
+def summarise_bureau(bureau: DataFrame, keys: Sequence[str] = (APPLICANT,)) -> DataFrame:
     """Credits at other lenders: how many, how old, how overdue and how much is still owed."""
 
     def credits(condition: str) -> Column:
@@ -65,7 +67,7 @@ def summarise_bureau(bureau: DataFrame) -> DataFrame:
         "active_debt_ratio": F.try_divide(owed, lent),
         "credit_active_ratio": F.try_divide(active, loans),
     }
-    return _summarise(bureau, "bureau", BUREAU_PREFIX, {name: (value,) for name, value in features.items()})
+    return _summarise(bureau, "bureau", BUREAU_PREFIX, {name: (value,) for name, value in features.items()}, keys)
 
 
 def summarise_previous_applications(previous: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from riskframe.columns import APPLICANT, CREDIT
 from riskframe.session import narrowed_to, snapshot
 
 # The later file wins, and within a file the later line.
-_RECENCY = ("extracted_at", "line_id")
+RECENCY = ("extracted_at", "line_id")
 
 
 def as_stored_records(bureau: DataFrame) -> DataFrame:
@@ -29,7 +29,7 @@ def newer_records(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     Recency is compared with what is stored, so files may be applied twice or in any order. `row_state`
     is 'updated' for a credit of the original table and 'inserted' for one that a delivery brought.
     """
-    recency = F.struct(*_RECENCY)
+    recency = F.struct(*RECENCY)
     newest = F.max_by(F.struct(*delivered.columns), recency).alias("record")
     winners = snapshot(delivered.groupBy(CREDIT).agg(newest).select("record.*"))
     known = (

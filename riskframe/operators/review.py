@@ -177,14 +177,18 @@ def implied_thresholds(scored: DataFrame, max_percent: int = 50) -> DataFrame:
 
 def threshold_sensitivity(scored: DataFrame, thresholds: Thresholds) -> DataFrame:
     """Each applicant's decision at every threshold of the sensitivity grid."""
-    flagged = F.col(SCORE) >= F.col("threshold")
-    recommendation = _analyst_guidance(thresholds)["review_recommendation"]
-    grid = F.explode(constants(thresholds.sensitivity_grid, "double")).alias("threshold")
-    return scored.select(APPLICANT, SCORE, grid).select(
-        APPLICANT,
+    guided = scored.withColumns(_analyst_guidance(thresholds))
+    return across_thresholds(guided, thresholds.sensitivity_grid, SCORE, [APPLICANT])
+
+
+def across_thresholds(decided: DataFrame, grid: Sequence[float], score: str, keep: Sequence[str]) -> DataFrame:
+    """Each row at every threshold: whether that flags it, and if so its `review_recommendation`."""
+    flagged = F.col(score) >= F.col("threshold")
+    return decided.withColumn("threshold", F.explode(constants(grid, "double"))).select(
+        *keep,
         "threshold",
         flagged.alias("flagged"),
-        F.when(flagged, recommendation).otherwise(labels.NOT_FLAGGED).alias("recommendation"),
+        F.when(flagged, F.col("review_recommendation")).otherwise(labels.NOT_FLAGGED).alias("recommendation"),
     )
 
 

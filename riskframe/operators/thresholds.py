@@ -10,15 +10,15 @@ from collections.abc import Mapping, Sequence
 from fractions import Fraction
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskframe.columns import SCORE
+from riskframe.columns import MODEL, SCORE
 from riskframe.functions.labels import threshold_label
 from riskframe.functions.measures import CELLS, Confusion
 from riskframe.functions.numeric import constants, pick
 from riskframe.operators.curves import outcome_counts, tallied
-from riskframe.settings import Costs, Tiers
+from riskframe.settings import Costs, Thresholds, Tiers
 
 # A power of two, by which a score is scaled without rounding.
 _LOOKUP_CELLS = 128
@@ -125,6 +125,43 @@ def optima(swept: DataFrame, scenarios: Mapping[str, Costs], by: Sequence[str])
     return chosen.select(*by, F.inline(F.array(*rows)))
 
 
+def backtest(cases: DataFrame, period: str, limits: Thresholds) -> DataFrame:
+    """Per model, `period` but its first, and policy: the threshold that earlier periods suggest, and how it fared.
+
+    Cells add up over periods, so one sweep of the cases serves every history. `excess_cost` is what the period's
+    own cheapest threshold would have saved.
+    """
+    earlier = Window.partitionBy(MODEL, "threshold").orderBy(period).rowsBetween(Window.unboundedPreceding, -1)
+    history = F.struct(*(F.sum(cell).over(earlier).alias(cell) for cell in CELLS))
+    swept = sweep(cases, [*limits.grid, limits.default], [MODEL, period]).withColumn("history", history)
+    own, past, on_grid = Confusion.of_columns(), Confusion.of_columns("history"), F.col("threshold").isin(*limits.grid)
+    objectives = {
+        "default": F.col("threshold") != limits.default,
+        "f1_optimal": F.struct(~on_grid, -past.f1),
+        "cost_min": F.struct(~on_grid, past.cost(limits.costs)),
+    }
+    chosen = (
+        swept.where(past.case_count > 0)
+        .groupBy(MODEL, period, past.case_count.alias("history_count"))
+        .agg(
+            F.create_map(*(part for name, aim in objectives.items() for part in (F.lit(name), _least(aim)))).alias("by"),
+            F.min(F.when(on_grid, own.cost(limits.costs))).alias("least_cost"),
+        )
+        .select("*", F.explode("by").alias("policy_name", "cells"))
+    )
+    cells = Confusion.of_columns("cells")
+    return chosen.select(
+        MODEL,
+        period,
+        "policy_name",
+        "history_count",
+        "cells.*",
+        *cells.named("f1"),
+        cells.cost(limits.costs).alias("total_cost"),
+        (cells.cost(limits.costs) - F.col("least_cost")).alias("excess_cost"),
+    )
+
+
 def nearest_threshold(requested: float, grid: Sequence[float]) -> float:
     """The closest grid point. Distances are taken in decimal, so that a halfway request ties exactly."""
     return min(sorted(grid), key=lambda point: abs(Fraction(str(point)) - Fraction(str(requested))))

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.periods import period_of
 from riskframe.operators import calibration, drift, fairness
+from riskframe.operators.proxies import proxy_strengths
 from riskframe.operators.ranking import rank_by_risk
-from riskframe.operators.scores import scored_rows
+from riskframe.operators.scores import labelled_cases, scored_rows
+from riskframe.operators.thresholds import backtest
 from riskframe.plans import publishing
-from riskframe.plans.portfolio import Portfolio
+from riskframe.plans.portfolio import Portfolio, feature_columns
 from riskframe.session import in_parallel, snapshot
 from riskframe.settings import DEFAULTS, Settings
 from riskframe.sources.outputs import Outputs
@@ -80,6 +82,20 @@ def fairness_report(
     return publishing.publish_fairness(Outputs(spark, output_dir), snapshot(cases), settings)
 
 
+def proxy_feature_audit(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+    """Measure how well each of the champion's features could stand in for each sensitive attribute."""
+    portfolio = Portfolio(spark, data_dir, settings)
+    table = portfolio.with_features(portfolio.applications(), settings.champion.feature_set)
+    return proxy_strengths(table, feature_columns(table.drop(*portfolio.mostly_empty())), settings.fairness)
+
+
+def out_of_time_validation(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+    """Choose each month's threshold from earlier months only, and price its errors against hindsight."""
+    cases = labelled_cases(Portfolio(spark, data_dir, settings).score_log(), "scored_at")
+    monthly = cases.withColumn("cohort_month", period_of("scored_at", "month"))
+    return backtest(monthly, "cohort_month", settings.thresholds)
+
+
 def cohort_performance(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Track the champion's ranking quality and calibration by month and product."""
     cohort = {

@@ -8,8 +8,9 @@ from threading import Lock
 from typing import Any, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from riskframe.columns import APPLICANT, TARGET
+from riskframe.columns import APPLICANT, CREDIT, TARGET
 from riskframe.operators import history, quality
 from riskframe.operators.application import with_engineered_features
 from riskframe.operators.scores import labelled_cases, scored_rows
@@ -137,8 +138,11 @@ class Portfolio:
                 if table in required:
                     raise
                 return str(absence)
-            is_empty = self.once(("is_empty", table), sources[0].isEmpty)
-            return f"Table {table} is empty" if is_empty else summarise(*sources)
+            owned = sources[-1].where(F.col(APPLICANT).isNotNull())
+            if others:
+                owned = owned.select(CREDIT).distinct().join(sources[0].select(CREDIT).distinct(), CREDIT)
+            is_empty = self.once(("is_empty", table), owned.isEmpty)
+            return f"Table {table} is empty, or no row has an applicant" if is_empty else summarise(*sources)
 
         results = in_parallel(self.spark, *(lambda t=table: summary_or_reason(t) for table in OPTIONAL_HISTORY))
         summaries, skipped = {}, {}

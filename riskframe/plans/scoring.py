@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from riskframe.columns import APPLICANT, EVENT, MODEL, SCORE, TARGET
 from riskframe.models import store
 from riskframe.models.features import align, probability
-from riskframe.operators.review import PROBABILITY, decision_columns, queue_of_predictions
+from riskframe.operators.review import PROBABILITY, across_thresholds, decision_columns, queue_of_predictions
 from riskframe.operators.scores import has_outcome
 from riskframe.plans import publishing
 from riskframe.plans.portfolio import FEATURE_SETS, WITH_BUREAU, Portfolio
@@ -135,6 +135,19 @@ def score_form_applications(
     return scorer.decide(portfolio.forms(), EVENT, APPLICANT)
 
 
+def form_threshold_sensitivity(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    model_name: str = STORED_TREES,
+) -> DataFrame:
+    """Score each short form, and show how its review decision changes with the threshold."""
+    decided = score_form_applications(spark, data_dir, output_dir=output_dir, settings=settings, model_name=model_name)
+    return across_thresholds(decided, settings.thresholds.sensitivity_grid, PROBABILITY, [EVENT, APPLICANT, PROBABILITY])
+
+
 def score_holdout_all_models(
     spark: SparkSession,
     data_dir: str,
@@ -165,13 +178,18 @@ def score_holdout_all_models(
 def compare_saved_models(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Score the holdout afresh with the stored models and all trained ones, and compare them."""
+    """Score the holdout afresh with the stored models and all trained ones, and compare them.
+
+    While no champion has been trained, the stored tree model takes its place, or else any other.
+    """
     outputs = Outputs(spark, output_dir)
     names = [STORED_LINEAR, STORED_TREES, *store.saved_models(publishing.training_outputs(outputs, settings))]
     scores = score_holdout_all_models(
         spark, data_dir, output_dir=outputs.folder, settings=settings, required=(), optional=names
     )
-    return publishing.publish_comparison(outputs, scores, settings)
+    scored = {name for (name,) in scores.select(MODEL).distinct().collect()}
+    champion = min([settings.champion.model_name, STORED_TREES, *names], key=lambda name: name not in scored)
+    return publishing.publish_comparison(outputs, scores, settings.updated(champion={"model_name": champion}))
 
 
 def evaluate_stored_baseline(
