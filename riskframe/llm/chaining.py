@@ -99,7 +99,8 @@ def aligned_passages(
         if words < min_words:
             continue
         if max(gaps, default=0) <= max_gap and (words - sum(gaps)) / words >= min_identity:
-            yield Passage(first.start, first.start + words, first.source_start, last.source_start + last.length, sum(gaps))
+            source_end = last.source_start + last.length
+            yield Passage(first.start, first.start + words, first.source_start, source_end, sum(gaps))
         else:
             dearest = low + gaps.index(max(gaps))
             pending += [(dearest + 1, high), (low, dearest)]
@@ -115,7 +116,8 @@ def _equal_runs(text: list[int], source: list[int], chain: Sequence[Match]) -> l
             here, there = match.start + skipped, match.source_start + skipped
             if text[here] == source[there]:
                 reach = 2 * min(here - done, there - source_done)
-                behind = text[max(here - reach, done) : here][::-1], source[max(there - reach, source_done) : there][::-1]
+                low, source_low = max(here - reach, done), max(there - reach, source_done)
+                behind = text[low:here][::-1], source[source_low:there][::-1]
                 runs += [Match(here - a - n, there - b - n, n) for a, b, n in _extend(*behind, 0, 0)][::-1]
                 runs += _extend(text, source, here, there)
                 done, source_done = runs[-1].start + runs[-1].length, runs[-1].source_start + runs[-1].length
@@ -131,10 +133,10 @@ def _extend(text: list[int], source: list[int], here: int, there: int) -> Iterat
         if length:
             yield Match(here, there, length)
         here, there = here + length, there + length
-        for skip, source_skip in _SKIPS:
+        for skip, other in _SKIPS:
             ahead = text[here + skip : here + skip + _RESUMING_WORDS]
-            if ahead == source[there + source_skip : there + source_skip + _RESUMING_WORDS] and len(ahead) == _RESUMING_WORDS:
-                here, there = here + skip, there + source_skip
+            if len(ahead) == _RESUMING_WORDS and ahead == source[there + other : there + other + _RESUMING_WORDS]:
+                here, there = here + skip, there + other
                 break
         else:
             return

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from riskframe.llm.batches import offsets_of, owners, per_text, ranges, runs
 from riskframe.llm.cgk import Walks, walks_for_recall
 from riskframe.llm.edits import best_occurrence
+from riskframe.llm.staging import broadcast_with_code
 from riskframe.llm.words import Hashes, Words, grams, plain_words
 
 MAX_WINDOW_WORDS = 64
@@ -63,12 +64,12 @@ def find_contamination(
     """
     if not (0 <= max_distance < 0.5 and 0 < recall < 1):
         raise ValueError("max_distance must lie in [0, 0.5) and recall in (0, 1)")
-    items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).dropna(subset="text").distinct()
+    items = benchmark.selectExpr("bigint(item_id)", "string(text)").dropna(subset="text").distinct()
     blocks = max(math.ceil((items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0) / block_bytes), 1)
 
     def search(block: int) -> Column:
         table = items.where(F.pmod(F.xxhash64("item_id", "text"), blocks) == block).toArrow()
-        index = docs.sparkSession.sparkContext.broadcast(_Index(table, Fraction(str(max_distance)), recall, seed))
+        index = broadcast_with_code(docs.sparkSession, _Index(table, Fraction(str(max_distance)), recall, seed))
         return per_text(lambda texts: index.value.matches(texts), _MATCHES)(F.col("text").cast("string"))
 
     found = docs.withColumn("matches", F.sort_array(F.concat(*map(search, range(blocks)))))

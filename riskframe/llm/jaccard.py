@@ -144,7 +144,8 @@ def _bounded_regions(members: DataFrame, join: JaccardJoin, merging: bool) -> tu
         parts = placed.select("parent", F.explode("regions").alias("pivot"), *_MEMBER)
         pairs = parts.groupBy("parent", "pivot").count().groupBy("parent").agg(F.sum(F.pow("count", 2)).alias("pairs"))
         split = pairs.join(large.withColumnRenamed("region", "parent"), "parent")
-        split = stored(split.where(F.col("pairs") <= voronoi.MAX_PAIR_SHARE * F.pow("size", 2)).select("parent"), "split")
+        is_worth_it = F.col("pairs") <= voronoi.MAX_PAIR_SHARE * F.pow("size", 2)
+        split = stored(split.where(is_worth_it).select("parent"), "split")
         fitting.append(_tiles(placed.join(split, "parent", "anti"), join))
         members = parts.join(split, "parent").select(F.xxhash64("parent", "pivot").alias("region"), *_MEMBER)
 
@@ -156,7 +157,8 @@ def _placed(members: DataFrame, join: JaccardJoin, merging: bool) -> DataFrame:
     pivots = drawn.agg(F.min_by(F.struct(*_MEMBER), "draw").alias("pivot"))
     shares = pivots.selectExpr("parent", "explode(sequence(0, tasks - 1)) AS task", "true AS is_pivot", "pivot.*")
     shares = shares.union(members.selectExpr("parent", "pmod(draw, tasks)", "false", *_MEMBER))
-    return _per_region(shares.withColumn("region", F.xxhash64("parent", "task")), partial(_place, join, merging), _PLACED)
+    shares = shares.withColumn("region", F.xxhash64("parent", "task"))
+    return _per_region(shares, partial(_place, join, merging), _PLACED)
 
 
 def _tiles(placed: DataFrame, join: JaccardJoin) -> DataFrame:
@@ -165,7 +167,8 @@ def _tiles(placed: DataFrame, join: JaccardJoin) -> DataFrame:
     The settled members are known to be connected, so their blocks need only meet the blocks of the others.
     """
     counts = _tasks(join, ~F.col("settled")).alias("open"), _tasks(join, F.col("settled")).alias("closed")
-    blocks = placed.join(stored(placed.groupBy("parent").agg(*counts).where("open > 0"), "blocks"), "parent").selectExpr(
+    unsettled = stored(placed.groupBy("parent").agg(*counts).where("open > 0"), "blocks")
+    blocks = placed.join(unsettled, "parent").selectExpr(
         "if(settled, open + pmod(xxhash64(doc), closed), pmod(xxhash64(doc), open)) AS own",
         "explode(sequence(0, if(settled, open, open + closed) - 1)) AS other",
         "parent",

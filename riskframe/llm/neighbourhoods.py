@@ -36,7 +36,8 @@ def signatures(elements: np.ndarray, similarity: Fraction) -> list[tuple[int, np
         cells = differences * 3 // 2 + spare + 1
         edges = np.arange(cells, dtype=np.uint64) * np.uint64((2**64 - 1) // cells)
         bounds = np.append(np.searchsorted(elements, edges), size)
-        chosen = np.argsort(bounds[:-1] - bounds[1:], kind="stable")[: min(size * lost // kept, differences) + spare + 1]
+        fullest_first = np.argsort(bounds[:-1] - bounds[1:], kind="stable")
+        chosen = fullest_first[: min(size * lost // kept, differences) + spare + 1]
         found.append((spare, (sums[bounds[chosen + 1]] - sums[bounds[chosen]] + edges[chosen]).view(np.int64)))
     return found
 

@@ -55,7 +55,7 @@ def fit_quality_model(
     Ratings without an id, a grade or a document are ignored. Of several ratings of one id the lowest counts, and of
     several texts the greatest. Without any rating, the model has no grades.
     """
-    rated = ratings.select("doc_id", F.col("grade").cast("double")).dropna().join(docs.select("doc_id"), "doc_id", "semi")
+    rated = ratings.selectExpr("doc_id", "double(grade)").dropna().join(docs.select("doc_id"), "doc_id", "semi")
     grades = rated.groupBy("doc_id").agg(F.min("grade").alias("grade"))
     chosen = grades.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_size)
     texts = docs.select("doc_id", F.col("text").cast("string")).join(F.broadcast(chosen), "doc_id")

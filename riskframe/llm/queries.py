@@ -21,6 +21,30 @@ from riskframe.session import fresh_folder
 TOKENIZER_FILE = "byte_bpe_50k.json"
 JUNK, TOXIC, CLEAN = range(3)
 
+# What `near_duplicate_components` returns, in DuckDB's dialect and with no regard for scale. The tests compare them.
+NEAR_DUPLICATE_COMPONENTS_SQL = r"""
+WITH RECURSIVE split AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), shingles AS (
+    SELECT DISTINCT doc_id,
+        unnest([array_to_string(words[i : i + 2], ' ') FOR i IN range(1, greatest(len(words) - 1, 2))]) AS shingle
+    FROM split WHERE len(words) > 0
+), sizes AS (
+    SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
+), sized AS (
+    FROM shingles JOIN sizes USING (doc_id)
+), links AS MATERIALIZED (
+    SELECT a.doc_id, b.doc_id AS other FROM sized a JOIN sized b USING (shingle)
+    GROUP BY 1, 2 HAVING 100 * count(*) >= 90 * (any_value(a.n_shingles + b.n_shingles) - count(*))
+), reached AS (
+    SELECT doc_id, doc_id AS root FROM documents
+    UNION SELECT other, root FROM reached JOIN links USING (doc_id)
+)
+SELECT doc_id, n_shingles, min(root) AS component_id FROM reached JOIN sizes USING (doc_id) GROUP BY ALL
+"""
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -86,14 +110,15 @@ def archived_pages(spark: SparkSession, data_dir: str, archive_dir: str | None =
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the passages of 50 words or more that it repeats, exactly or nearly, from an earlier one."""
+    """Each document without the passages of 50 words or more that it repeats, or nearly, from an earlier one."""
     cut = remove_passages(read_table(spark, data_dir, "documents"))
-    return cut.select("doc_id", "n_words", "n_removed_words", F.size("passages").alias("n_passages"), "passages", "text")
+    counted = F.size("passages").alias("n_passages")
+    return cut.select("doc_id", "n_words", "n_removed_words", counted, "passages", "text")
 
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document goes when repeats of 100 bytes or more are removed, and a digest of what stays."""
-    removed = F.aggregate("removed_spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    removed = F.expr("aggregate(removed_spans, 0L, (total, span) -> total + span.end - span.start)")
     return remove_repeats(read_table(spark, data_dir, "documents")).select(
         "doc_id",
         (F.length("kept") + removed).alias("n_bytes"),

@@ -60,7 +60,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, max_bucket: int = 32_7
     anchors = texts.select("text").mapInArrow(partial(_list_anchors, min_bytes), "anchor long")
     shared = stored(anchors.groupBy("anchor").count().where("count > 1").select("anchor"), "anchors")
     pieces = texts.mapInArrow(partial(_list_pieces, min_bytes), f"{_SPAN}, phase byte, anchor long, digest long")
-    originals, copies = _originals_and_copies(stored(pieces.join(shared, "anchor", "semi"), "pieces"), "anchor", "digest")
+    candidates = stored(pieces.join(shared, "anchor", "semi"), "pieces")
+    originals, copies = _originals_and_copies(candidates, "anchor", "digest")
 
     buckets = stored(originals.groupBy("anchor").count().where("count > 1"), "buckets")
     variants = stored(_with_bytes(originals.join(buckets, "anchor"), texts), "variants")
@@ -86,7 +87,9 @@ def _originals_and_copies(spans: DataFrame, *content: str) -> tuple[DataFrame, D
 def _windows(pieces: DataFrame, length: int) -> DataFrame:
     windows = pieces.withColumn("shift", F.explode(F.sequence(F.lit(0), F.length("bytes") - length)))
     digest = F.unhex(F.md5(F.substring("bytes", F.col("shift") + 1, length)))
-    return windows.select("doc", F.expr("start + shift AS start"), F.lit(length).alias("length"), digest.alias("digest"))
+    return windows.withColumns({"start": F.expr("start + shift"), "length": F.lit(length), "digest": digest}).select(
+        "doc", "start", "length", "digest"
+    )
 
 
 def _with_bytes(pieces: DataFrame, texts: DataFrame) -> DataFrame:

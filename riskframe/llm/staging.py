@@ -4,13 +4,34 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.session import fresh_folder
+from riskframe.sources.files import Files
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_scratch_paths: ContextVar[list[str]] = ContextVar("scratch_paths")
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables that operators store within the block when it ends, so write results inside it.
+
+    Outside of such a block they stay in the shared folder, because a lazy result may read them at any time.
+    """
+    paths: list[str] = []
+    outer = _scratch_paths.set(paths)
+    try:
+        yield
+    finally:
+        _scratch_paths.reset(outer)
+        files = Files(spark)
+        for path in paths:
+            files.remove_own(path)
 
 
 @contextmanager
@@ -28,11 +49,22 @@ def stored(frame: DataFrame, label: str) -> DataFrame:
     """Compute `frame` once into Parquet files, which outlive any executor and can be read column by column."""
     spark = frame.sparkSession
     path = fresh_folder(spark, label)
+    _scratch_paths.get([]).append(path)
     with releasing_shuffles(spark):
         frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def broadcast_with_code(spark: SparkSession, value: object) -> Broadcast:
+    """Spark pickles a broadcast by the names of its classes, which executors may not have. This sends them along."""
+
+    class Parcel:
+        def __reduce__(self) -> tuple:
+            return cloudpickle.loads, (cloudpickle.dumps(value),)
+
+    return spark.sparkContext.broadcast(Parcel())
+
+
 def keyed(docs: DataFrame) -> DataFrame:
     """`doc`, `doc_id`, `text`, and the whole input `row` as a struct, so that no name of it can clash.
 

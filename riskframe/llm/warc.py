@@ -112,7 +112,8 @@ def assemble_captures(records: DataFrame, max_companions: int = 1000) -> DataFra
 
     owners = stored(_owners(responses, companions), "owners")
     sizes = owners.groupBy("owner").agg(F.ceil(F.count("*") / max_companions).alias("parts")).where("parts > 1")
-    placed = companions.withColumn("record", F.struct("*")).join(owners.join(sizes, "owner", "left"), "record_id", "left")
+    owners = owners.join(sizes, "owner", "left")
+    placed = companions.withColumn("record", F.struct("*")).join(owners, "record_id", "left")
     gathered = placed.groupBy(
         F.coalesce("owner", "record_id").alias("capture_id"), F.expr("nvl(pmod(xxhash64(record_id), parts), 0) AS part")
     ).agg(F.sort_array(F.collect_set("record")).alias("records"))
@@ -139,8 +140,8 @@ def _owners(responses: DataFrame, companions: DataFrame) -> DataFrame:
     """For each `record_id` that is concurrent to a response, directly or through another record, that `owner`."""
     pointers = companions.selectExpr("record_id", "explode(concurrent_to) AS target")
     claimed = responses.selectExpr("explode(concurrent_to) AS record_id", "record_id AS owner")
-    pointing = pointers.join(responses.selectExpr("record_id AS target"), "target", "semi").select("record_id", "target")
-    direct = claimed.union(pointing).groupBy("record_id").agg(F.min("owner").alias("owner"))
+    pointing = pointers.join(responses.selectExpr("record_id AS target"), "target", "semi")
+    direct = claimed.union(pointing.select("record_id", "target")).groupBy("record_id").agg(F.min("owner").alias("owner"))
     others = pointers.join(direct, "record_id", "anti").join(direct.withColumnRenamed("record_id", "target"), "target")
     return direct.union(others.groupBy("record_id").agg(F.min("owner")))
 

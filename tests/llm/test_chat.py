@@ -15,8 +15,9 @@ HEADERS = ChatTemplate("<|begin|>", "<|role|>", "<|text|>\n", "<|more|>", "<|end
 
 def read_back(spark, rows, template=ChatTemplate(), **options):
     chats = format_chats(with_clashes(table(spark, rows, TURNS), "part", "turns"), template, **options)
-    turns, trained = parsed_turns(F.col("formatted"), template), masked_texts(chats.formatted, chats.loss_spans, template)
-    return chats.withColumns({"turns": turns, "trained": trained}).orderBy("conv_id", F.asc_nulls_last("part")).collect()
+    chats = chats.withColumn("turns", parsed_turns(chats.formatted, template))
+    chats = chats.withColumn("trained", masked_texts(chats.formatted, chats.loss_spans, template))
+    return chats.orderBy("conv_id", F.asc_nulls_last("part")).collect()
 
 
 def test_adjacent_turns_of_a_role_are_one_message(spark):

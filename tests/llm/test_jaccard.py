@@ -9,7 +9,8 @@ from riskframe.llm import voronoi
 from riskframe.llm.components import connected_components
 from riskframe.llm.jaccard import JaccardJoin, drop_near_duplicates, near_duplicate_groups, near_duplicate_pairs
 from riskframe.llm.neighbourhoods import signatures
-from riskframe.llm.queries import near_duplicate_components, read_table
+from riskframe.llm.queries import NEAR_DUPLICATE_COMPONENTS_SQL, near_duplicate_components
+from tests.helpers import assert_same_table, run_sql
 from tests.llm.corpus import edited, keeps_clashes, prose, table, text_of, with_clashes
 
 
@@ -37,7 +38,8 @@ def texts() -> list[str | None]:
     long, base, nine = prose(0, 700), prose(1, 150), prose(2, 12)
     drifting = [text_of(long[start : start + 100]) for start in range(0, 600, 4) if start % 200 != 100]
     family = [text_of(edited(base, number % 5, number)) for number in range(80)]
-    found = [*drifting, *family, text_of(nine), text_of(nine[:-1]), None, None, " ", "Two\tWords", "two words", "É", "é"]
+    odd = [None, None, " ", "Two\tWords", "two words", "É", "é"]
+    found = [*drifting, *family, text_of(nine), text_of(nine[:-1]), *odd]
     random.Random(0).shuffle(found)
     return found
 
@@ -91,6 +93,5 @@ def test_odd_rows(spark):
     assert near_duplicate_groups(table(spark, [])).collect() == []
 
 
-def test_groups_of_the_sample_corpus(spark, small_dir):
-    sets = {doc.doc_id: shingle_set(doc.text, 3) for doc in read_table(spark, small_dir, "documents").collect()}
-    assert sorted(near_duplicate_components(spark, small_dir).collect()) == groups(sets, Fraction(9, 10))
+def test_groups_of_the_sample_corpus_equal_their_sql_definition(spark, medium_dir):
+    assert_same_table(near_duplicate_components(spark, medium_dir), run_sql(NEAR_DUPLICATE_COMPONENTS_SQL, medium_dir))

@@ -53,7 +53,8 @@ def test_fuzzy_copies_are_found_and_their_alignments_are_true(spark):
     assert sum(row.n_removed_words >= 80 for row in rows[1:51]) >= 47 and not any(row.passages for row in rows[51:])
     for row in rows:
         for start, end, _, source_start, source_end, edits in row.passages:
-            distance = levenshtein_rows(texts[row.doc_id][start:end], source[source_start:source_end], anchored=True)[-1]
+            passage = texts[row.doc_id][start:end]
+            distance = levenshtein_rows(passage, source[source_start:source_end], anchored=True)[-1]
             assert distance <= edits <= (end - start) / 5 and 20 <= start and end <= row.n_words - 20
 
 

@@ -19,7 +19,8 @@ def simulated(count: int) -> tuple[SparseRows, np.ndarray]:
 
 def test_the_gradient_equals_finite_differences():
     point, data = np.linspace(-1, 1, 6), simulated(50)
-    slopes = [(penalised_loss(point + d, *data, 2)[0] - penalised_loss(point - d, *data, 2)[0]) for d in np.eye(6) / 1e6]
+    nudges = np.eye(6) / 1e6
+    slopes = [penalised_loss(point + d, *data, 2)[0] - penalised_loss(point - d, *data, 2)[0] for d in nudges]
     assert penalised_loss(point, *data, 2)[1] == pytest.approx(np.array(slopes) * 5e5, rel=1e-5)
 
 

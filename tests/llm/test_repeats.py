@@ -22,7 +22,8 @@ def brute_force(texts: list[str | None], length: int) -> list[tuple[bytes, list[
                 removed[start : start + length] = [True] * length
             seen.add(window)
         runs = [list(run) for is_removed, run in groupby(range(len(data)), removed.__getitem__) if is_removed]
-        results.append((bytes(b for b, gone in zip(data, removed) if not gone), [(run[0], run[-1] + 1) for run in runs]))
+        kept = bytes(byte for byte, is_removed in zip(data, removed) if not is_removed)
+        results.append((kept, [(run[0], run[-1] + 1) for run in runs]))
     return results
 
 
@@ -43,8 +44,8 @@ def test_suffix_order_and_lyndon_groups_equal_their_definitions(period, repeats)
 def test_overlapping_and_periodic_repeats_against_brute_force(spark, length, max_bucket):
     draw, pool = random.Random(length), text_of(prose(0, 150)).replace("e", "é")
     pool += "ab" * 90 + "c" * 150
-    cuts = lambda: pool[(start := draw.randrange(len(pool))) : start + draw.randint(1, 2 * length)]
-    texts = ["".join(cuts() for _ in range(draw.randint(0, 5))) for _ in range(120)]
+    starts = (draw.sample(range(len(pool)), draw.randint(0, 5)) for _ in range(120))
+    texts = ["".join(pool[start : start + draw.randint(1, 2 * length)] for start in some) for some in starts]
     unique = text_of(prose(1, 9000))
     texts += [None, unique, f"#{unique[16_350 : 16_350 + length]}#", f"#{unique[500 : 499 + length]}#"]
     rows = remove_repeats(table(spark, enumerate(texts, -60)), length, max_bucket).orderBy("doc_id").collect()

@@ -25,9 +25,11 @@ def described(html: str) -> tuple[int, str]:
 
 
 def test_captures_are_assembled_across_files_and_link_directions(spark, tmp_path):
-    first = [record("warcinfo", "info"), record("response", "a"), record("response", "b", "b-ask"), record("request", "lost", "x")]
+    first = [record("warcinfo", "info"), record("response", "a"), record("response", "b", "b-ask")]
+    first.append(record("request", "lost", "x"))
     second = [record("request", "a-ask", "x", "a"), record("request", "b-ask"), record("metadata", "b-note", "b-ask")]
-    third = [record("revisit", "c", more="WARC-Refers-To: a\r\n"), *(record("metadata", f"n{n}", "c") for n in range(40))]
+    third = [record("revisit", "c", more="WARC-Refers-To: a\r\n")]
+    third += [record("metadata", f"note {number}", "c") for number in range(40)]
     (tmp_path / "1.warc").write_bytes(b"".join(first * 2))
     (tmp_path / "2.warc.gz").write_bytes(b"".join(map(gzip.compress, second * 2)))
     (tmp_path / "3.warc.gz").write_bytes(gzip.compress(b"".join(third)))
