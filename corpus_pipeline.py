@@ -15,7 +15,8 @@ from riskframe.llm.packing import pack_documents
 from riskframe.llm.passages import remove_passages
 from riskframe.llm.quality import fit_quality_model, grade_documents
 from riskframe.llm.queries import CLEAN, graded_ratings, read_table, tokenizer_file
-from riskframe.llm.staging import stored
+from riskframe.llm.staging import releasing_shuffles, scratch_tables
+from riskframe.session import fresh_folder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,5 +67,10 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's `documents`. Each result is written to the shared folder and read again."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+        path = fresh_folder(spark, name)
+        with scratch_tables(spark):
+            kept = stage(spark, docs, sf_dir)
+            with releasing_shuffles(spark):
+                kept.write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
