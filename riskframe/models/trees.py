@@ -47,7 +47,7 @@ class TreeModel:
         All other inputs contribute nothing, however long a vocabulary is.
         """
         splits = (tree[~is_leaf(tree)] for tree in self.trees)
-        used = {(feature, max(code, 0)) for nodes in splits for feature, code in nodes[["feature", "category"]].tolist()}
+        used = {(feature, max(code, 0)) for nodes in splits for feature, code, *_ in nodes.tolist()}
         first = {(slot, code) for slot, f in enumerate(self.features) for code in range(min(f.input_count, leading))}
         return sorted(used | first)
 

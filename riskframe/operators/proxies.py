@@ -51,7 +51,9 @@ def _explained_variance(table: DataFrame, columns: Sequence[str], fairness: Fair
     values = stack_numbers(table, columns, keep=attributes).dropna(subset=VALUE)
     cells = snapshot(values.groupBy(*attributes, SLOT).agg(*(of(VALUE).alias(name) for name, of in moments.items())))
     cells = with_groups(cells, fairness, [SLOT, *moments])
-    one_per_pair = cells.groupBy(_PAIR).agg(F.expr("sum(n * mean) / sum(n) AS center"), F.expr("min(low) < max(high) AS varies"))
+    one_per_pair = cells.groupBy(_PAIR).agg(
+        F.expr("sum(n * mean) / sum(n) AS center"), F.expr("min(low) < max(high) AS varies")
+    )
     groups = (
         cells.join(F.broadcast(one_per_pair), _PAIR)
         .groupBy(*_PAIR, "varies", "group_value")

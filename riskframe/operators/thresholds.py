@@ -144,7 +144,7 @@ def backtest(cases: DataFrame, period: str, limits: Thresholds) -> DataFrame:
         swept.where(past.case_count > 0)
         .groupBy(MODEL, period, past.case_count.alias("history_count"))
         .agg(
-            F.create_map(*(part for name, aim in objectives.items() for part in (F.lit(name), _least(aim)))).alias("by"),
+            F.map_from_arrays(F.lit([*objectives]), F.array(*map(_least, objectives.values()))).alias("by"),
             F.min(F.when(on_grid, own.cost(limits.costs))).alias("least_cost"),
         )
         .select("*", F.explode("by").alias("policy_name", "cells"))

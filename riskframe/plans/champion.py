@@ -118,3 +118,10 @@ def trained_champion_console(
         asked.select("cost_at_f1_optimal").scalar().alias("cost_at_f1_optimal"),
         capacity.select("implied_threshold").scalar().alias("capacity_threshold"),
     ).withColumn("within_capacity", F.col(SCORE) >= F.col("capacity_threshold"))
+
+
+def compact_champion_console(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Fit a compact champion unless one is saved, and give analysts its queue, what-if, capacities and reasons."""
+    return trained_champion_console(spark, data_dir, output_dir=output_dir, settings=settings.compacted())

@@ -48,7 +48,8 @@ def update_score_history(portfolio: Portfolio, outputs: Outputs, scorer: Scorer,
         latest = F.max_by(F.struct(*scores.drop(DAY).columns), DAY).alias("latest")
         predictions.upsert(scores.groupBy(APPLICANT).agg(latest).select("latest.*"), version=reports.version() + 1)
         entries = _changes(scores)
-        stale = history.read().join(affected, APPLICANT).join(entries, history.key, "anti") if history.exists() else None
+        logged = history.read().join(affected, APPLICANT) if history.exists() else entries.limit(0)
+        stale = logged.join(entries, history.key, "anti")
         history.upsert(entries, stale, reports.version())
     return history.read()
 
@@ -71,7 +72,8 @@ def _periods(original: DataFrame, reports: DataFrame, applicants: DataFrame) ->
     following = F.lead(DAY).over(Window.partitionBy(CREDIT).orderBy(DAY))
     reported = reports.select(*BUREAU.names, F.col(DAY).alias("since"), following.alias("until"))
     original = narrowed_to(original, applicants).withColumn("since", F.lit(_BEFORE_ALL))
-    replaced = original.dropna(subset=CREDIT).join(reports.groupBy(CREDIT).agg(F.min(DAY).alias("until")), CREDIT, "left")
+    first_reports = reports.groupBy(CREDIT).agg(F.min(DAY).alias("until"))
+    replaced = original.dropna(subset=CREDIT).join(first_reports, CREDIT, "left")
     periods = reported.unionByName(replaced).unionByName(original.where(F.isnull(CREDIT)), allowMissingColumns=True)
     return snapshot(periods.dropna(subset=APPLICANT).withColumn("until", F.coalesce("until", F.lit(_AFTER_ALL))))
 

@@ -145,7 +145,8 @@ def form_threshold_sensitivity(
 ) -> DataFrame:
     """Score each short form, and show how its review decision changes with the threshold."""
     decided = score_form_applications(spark, data_dir, output_dir=output_dir, settings=settings, model_name=model_name)
-    return across_thresholds(decided, settings.thresholds.sensitivity_grid, PROBABILITY, [EVENT, APPLICANT, PROBABILITY])
+    grid = settings.thresholds.sensitivity_grid
+    return across_thresholds(decided, grid, PROBABILITY, [EVENT, APPLICANT, PROBABILITY])
 
 
 def score_holdout_all_models(

@@ -31,7 +31,8 @@ def test_a_new_champion_reaches_the_analysts_without_a_score_log(spark, small_di
     assert outputs.read_table("reason_codes").select("sk_id_curr").distinct().count() == len(rows) == 100
 
     monkeypatch.delattr(training, "train_and_promote")
-    assert_same_rows(champion.trained_champion_console(spark, folder, **options).collect(), rows.itertuples(index=False))
+    again = champion.trained_champion_console(spark, folder, **options)
+    assert_same_rows(again.collect(), rows.itertuples(index=False))
 
     forms = scoring.form_threshold_sensitivity(spark, folder, model_name="champion", **options).toPandas()
     is_routed = forms.flagged & (forms.default_probability >= best)

@@ -28,6 +28,8 @@ from tests.helpers import (
     write_table,
 )
 
+SIZES = [pytest.param(DEFAULTS.compacted(), id="compact"), pytest.param(DEFAULTS, id="full", marks=pytest.mark.slow)]
+
 
 def split_of(data_dir):
     return run_sql(statement("stratified_holdout_split"), data_dir).to_pandas().set_index("sk_id_curr").sort_index()
@@ -79,16 +81,29 @@ def test_categories_that_say_nothing_about_the_outcome_get_no_weight(spark):
     assert job.weights[0] < 0 < job.weights[1]
 
 
-def test_default_boosting_ranks_the_holdout_about_as_well_as_the_outside_ratings(spark, medium_dir, tmp_path):
-    scores = training.train_boosted_trees(spark, medium_dir, output_dir=str(tmp_path)).toPandas()
-    scores = scores.merge(run_sql(statement("application_features"), medium_dir).to_pandas())
+def auc_floor(scores, data_dir):
+    """With a few hundred defaults to learn from, a model may fall this far behind the mean outside rating."""
+    ratings = scores.merge(run_sql(statement("application_features"), data_dir).to_pandas())
+    return pairwise_auc(ratings.target, -ratings.ext_source_mean.fillna(0.5)) - 0.08
+
+
+@pytest.mark.parametrize("settings", SIZES)
+def test_the_champion_ranks_about_as_well_as_the_outside_ratings_even_without_gender(spark, medium_dir, settings):
+    scores = training.gender_ablation(spark, medium_dir, settings=settings).toPandas()
+    assert min(scores.full_auc[0], scores.no_gender_auc[0]) >= auc_floor(scores, medium_dir)
+
+
+@pytest.mark.parametrize("settings", SIZES)
+def test_boosting_ranks_the_holdout_about_as_well_as_the_outside_ratings(spark, medium_dir, tmp_path, settings):
+    scores = training.train_boosted_trees(spark, medium_dir, output_dir=str(tmp_path), settings=settings).toPandas()
     auc = pairwise_auc(scores.target, scores.score)
-    assert auc >= pairwise_auc(scores.target, -scores.ext_source_mean.fillna(0.5)) - 0.08
+    assert auc >= auc_floor(scores, medium_dir)
 
     outputs = Outputs(spark, str(tmp_path))
     metrics = outputs.read_document("boosted_metrics")
     assert metrics["holdout"]["roc_auc"] == pytest.approx(auc)
-    assert metrics["model_settings"]["tree_count"] == 500 and metrics["cross_validation"]["auc_mean"] > 0.6
+    assert metrics["model_settings"]["tree_count"] == settings.boosted.tree_count
+    assert metrics["cross_validation"]["auc_mean"] > 0.6
     assert metrics["classification_report"]["1"]["support"] == scores.target.sum()
     assert outputs.read_report("boosted_threshold_analysis").count() == 17
 
@@ -98,11 +113,13 @@ def test_default_boosting_ranks_the_holdout_about_as_well_as_the_outside_ratings
     assert ranking.set_index("feature").input_count["organization_type"] > 50
 
 
-def test_the_tuned_model_is_refitted_with_its_best_trial(spark, medium_dir, brief, tmp_path):
-    scores = training.train_tuned_trees(spark, medium_dir, output_dir=str(tmp_path), settings=brief).toPandas()
+def test_the_tuned_model_is_refitted_with_its_best_trial(spark, medium_dir, tmp_path):
+    compact = DEFAULTS.compacted()
+    scores = training.train_tuned_trees(spark, medium_dir, output_dir=str(tmp_path), settings=compact).toPandas()
+    assert pairwise_auc(scores.target, scores.score) >= auc_floor(scores, medium_dir)
     assert set(scores.sk_id_curr) == holdout_of(medium_dir) and pairwise_auc(scores.target, scores.score) > 0.7
     saved = store.load_model(Outputs(spark, str(tmp_path)), "tuned")
-    assert Boosting(**saved.settings) in propose_trials(brief.tuning_base, brief.search)
+    assert Boosting(**saved.settings) in propose_trials(compact.tuning_base, compact.search)
     assert not any(feature.name.startswith("bureau_") for feature in saved.model.features)
 
 
