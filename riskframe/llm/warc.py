@@ -141,7 +141,8 @@ def _owners(responses: DataFrame, companions: DataFrame) -> DataFrame:
     pointers = companions.selectExpr("record_id", "explode(concurrent_to) AS target")
     claimed = responses.selectExpr("explode(concurrent_to) AS record_id", "record_id AS owner")
     pointing = pointers.join(responses.selectExpr("record_id AS target"), "target", "semi")
-    direct = claimed.union(pointing.select("record_id", "target")).groupBy("record_id").agg(F.min("owner").alias("owner"))
+    links = claimed.union(pointing.select("record_id", "target"))
+    direct = links.groupBy("record_id").agg(F.min("owner").alias("owner"))
     others = pointers.join(direct, "record_id", "anti").join(direct.withColumnRenamed("record_id", "target"), "target")
     return direct.union(others.groupBy("record_id").agg(F.min("owner")))
 
