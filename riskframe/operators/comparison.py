@@ -72,10 +72,15 @@ def leaderboard(comparison: DataFrame, metrics: Sequence[str] = LEADERBOARD_METR
     )
 
 
-def alignment(log: DataFrame, champion: str) -> DataFrame:
-    """For every other model of a score log, how its cases match the champion's by applicant and outcome."""
-    outcomes = log.select(MODEL, APPLICANT, F.when(has_score() & has_outcome(), F.col(TARGET)).alias("own"))
-    outcomes = outcomes.distinct()
+def logged_once(log: DataFrame) -> DataFrame:
+    """Each model's applicants once. The score is null unless the row is a case."""
+    score = F.when(has_score() & has_outcome(), F.col(SCORE)).alias(SCORE)
+    return log.select(MODEL, APPLICANT, score, TARGET).distinct()
+
+
+def alignment(logged: DataFrame, champion: str) -> DataFrame:
+    """For every other model of `logged_once`, how its cases match the champion's by applicant and outcome."""
+    outcomes = logged.select(MODEL, APPLICANT, F.when(has_score() & has_outcome(), F.col(TARGET)).alias("own"))
     champions = outcomes.where((F.col(MODEL) == champion) & F.col("own").isNotNull())
     counts = snapshot(
         outcomes.join(champions.select(APPLICANT, F.col("own").alias("theirs")), APPLICANT, "left")

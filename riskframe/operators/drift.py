@@ -6,8 +6,10 @@ upper end. Both samples are reduced to an array of bin counts, and the index com
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from datetime import date
+from itertools import pairwise
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -15,11 +17,11 @@ from pyspark.sql import functions as F
 
 from riskframe.columns import APPLICANT, MODEL, SCORE, TARGET
 from riskframe.functions.labels import shift_label
-from riskframe.functions.numeric import numeric_columns, pick
+from riskframe.functions.numeric import numeric_columns, pick, quoted, with_finite_numbers
 from riskframe.functions.periods import day_of, period_of
 from riskframe.operators.history import BUREAU_PREFIX
 from riskframe.operators.quantiles import SLOT, VALUE, Distributions, name_slots, stack_numbers
-from riskframe.session import broadcast_if_small, snapshot
+from riskframe.session import broadcast_if_small, columnar_snapshot, local_table, snapshot
 from riskframe.settings import Drift
 
 # The share that an empty bin is given, to keep the logarithm finite.
@@ -68,41 +70,40 @@ def stability_index(expected: str, actual: str) -> Column:
 def feature_drift(features: DataFrame, is_holdout: Column, drift: Drift) -> DataFrame:
     """Per watched feature: the index of the holdout against training, and both sides' basic statistics."""
     columns = watched_features(features, drift)
-    sides = snapshot(features.select(is_holdout.alias("held"), *columns))
-    values = stack_numbers(sides, columns, keep=["held"])
+    sides = columnar_snapshot(with_finite_numbers(features.select(is_holdout.alias("held"), *columns)), "drift")
     # With an even number of parts, the middle quantile is the median.
     step = 1 + drift.bins % 2
-    summary = Distributions(sides, columns, ["held"]).summary(parts=drift.bins * step)
-    statistics = snapshot(
-        summary.withColumn("median", F.get("quantiles", drift.bins * step // 2))
+    two_per_feature = (
+        Distributions(sides, columns, ["held"])
+        .summary(parts=drift.bins * step)
+        .withColumn("median", F.get("quantiles", drift.bins * step // 2))
         .withColumn("quantiles", F.filter("quantiles", lambda _, index: index % step == 0))
         .select(SLOT, "held", "missing_rate", F.col("mean_value").alias("mean"), "median", inner_cuts())
     )
-    one_per_feature = statistics.where("NOT held").select(SLOT, "cuts")
-    counts = (
-        with_bin(values.join(F.broadcast(one_per_feature), SLOT), drift.bins)
-        .groupBy(SLOT, "held")
-        .agg(bin_counts(drift.bins).alias("counts"))
-    )
-    paired = (
-        statistics.unionByName(counts, allowMissingColumns=True)
-        .groupBy(SLOT)
-        .agg(
-            *(
-                F.expr(f"max({measure}) FILTER (WHERE held = {held}) AS {side}_{measure}")
-                for side, held in (("train", False), ("holdout", True))
-                for measure in ("counts", "missing_rate", "mean", "median")
-            )
-        )
-        .withColumn("psi", stability_index("train_counts", "holdout_counts"))
-    )
+    measured = defaultdict(dict, {(columns[row[SLOT]], row.held): row.asDict() for row in two_per_feature.collect()})
+    binned = (_counts_between(name, measured[name, False].get("cuts") or []) for name in columns)
+    for held, counts in sides.groupBy("held").agg(F.array(*binned)).collect():
+        for name, own in zip(columns, counts):
+            measured[name, held]["counts"] = own
+
+    kinds = {"counts": "array<bigint>", "missing_rate": "double", "mean": "double", "median": "double"}
+    rows = ((name, *(measured[name, held].get(kind) for held in (False, True) for kind in kinds)) for name in columns)
+    fields = ", ".join(f"{side}_{name} {kind}" for side in ("train", "holdout") for name, kind in kinds.items())
+    paired = local_table(features.sparkSession, rows, f"feature string, {fields}")
     compared = [
         F.expr(column)
         for m in ("missing_rate", "mean", "median")
         for column in (f"train_{m}", f"holdout_{m}", f"holdout_{m} - train_{m} AS {m}_delta")
     ]
-    named = name_slots(paired, columns, "feature")
-    return named.select("feature", "psi", shift_label(F.col("psi")).alias("psi_label"), *compared)
+    indexed = paired.withColumn("psi", stability_index("train_counts", "holdout_counts"))
+    return indexed.select("feature", "psi", shift_label(F.col("psi")).alias("psi_label"), *compared)
+
+
+def _counts_between(column: str, cuts: Sequence[float]) -> Column:
+    """Aggregate: a column's values in each of the bins that `cuts` make."""
+    value = f"double({quoted(column)})"
+    so_far = ["0", *(f"count_if({value} <= {cut!r}D)" for cut in cuts), f"count({value})"]
+    return F.expr(f"array({', '.join(f'{upper} - {lower}' for lower, upper in pairwise(so_far))})")
 
 
 def expected_bins(population: DataFrame, columns: Sequence[str], bins: int) -> DataFrame:

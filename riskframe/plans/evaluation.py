@@ -98,7 +98,8 @@ def model_auc_lift(
 
 def score_alignment_check(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Check that every model was evaluated on the same applicants and outcomes as the champion."""
-    return comparison.alignment(Portfolio(spark, data_dir, settings).score_log(), settings.champion.model_name)
+    logged = comparison.logged_once(Portfolio(spark, data_dir, settings).score_log())
+    return comparison.alignment(logged, settings.champion.model_name)
 
 
 def challenger_swap_sets(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:

@@ -11,14 +11,14 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from riskframe.columns import MODEL
+from riskframe.columns import MODEL, SCORE
 from riskframe.functions.measures import CELLS
 from riskframe.operators import calibration, curves, fairness, review, thresholds
-from riskframe.operators.comparison import alignment, comparison_table
-from riskframe.operators.scores import labelled_cases
+from riskframe.operators.comparison import alignment, comparison_table, logged_once
 from riskframe.plans.portfolio import APPLICATION_ONLY, FULL_RELATIONAL, OPTIONAL_HISTORY
-from riskframe.session import collect_bounded, in_parallel, local_table, snapshot
+from riskframe.session import collect_bounded, columnar_snapshot, in_parallel, local_table, snapshot
 from riskframe.settings import Settings
+from riskframe.sources.csv_files import write_csv
 from riskframe.sources.outputs import Outputs
 
 MANIFEST = "champion_manifest"
@@ -150,13 +150,14 @@ def publish_evaluation(
 def publish_comparison(outputs: Outputs, log: DataFrame, settings: Settings) -> DataFrame:
     """Compare the models of a score log, and write the table, its curves and the champion's documents.
 
-    The log is ranked once. Every output but the alignment check is derived from that score curve.
+    The log is read and ranked once. Every output but the alignment check is derived from that score curve.
     """
     limits, champion = settings.thresholds, settings.champion.model_name
+    logged = columnar_snapshot(logged_once(log), "logged")
     curve, _ = in_parallel(
         outputs.spark,
-        lambda: snapshot(curves.score_curve(labelled_cases(log), [MODEL])),
-        lambda: outputs.write_report("score_alignment", alignment(log, champion)),
+        lambda: snapshot(curves.score_curve(logged.dropna(subset=SCORE), [MODEL])),
+        lambda: outputs.write_report("score_alignment", alignment(logged, champion)),
     )
 
     def table_and_manifest() -> DataFrame:
@@ -241,5 +242,6 @@ def publish_fairness(outputs: Outputs, cases: DataFrame, settings: Settings, **n
     context = {"threshold_policy": F.lit(policy["policy"])} | {
         name: F.lit(value).cast("double") for name, value in numbers.items()
     }
-    written = outputs.write_report("fairness", groups.withColumns(context), "attribute", "group_value")
-    return written.select(*groups.columns)
+    report = groups.orderBy("attribute", "group_value")
+    write_csv(report.withColumns(context), outputs.report_path("fairness"))
+    return report

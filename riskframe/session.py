@@ -75,6 +75,13 @@ def snapshot(frame: DataFrame) -> DataFrame:
     return stored.coalesce(1) if partition_count(stored) == 1 else stored
 
 
+def columnar_snapshot(frame: DataFrame, label: str) -> DataFrame:
+    """As `snapshot`, but in Parquet, so that later scans read only the columns that they need."""
+    path = fresh_folder(frame.sparkSession, label)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def partition_count(stored: DataFrame) -> int:
     return stored.rdd.getNumPartitions()
 
