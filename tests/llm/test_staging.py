@@ -13,6 +13,14 @@ from riskframe.session import shared_folder
 from riskframe.sources.files import Files
 from tests.test_recovery import lose_executor_state
 
+# Loads what was shipped without the library. Broadcast values are among it, so their handles can be stand-ins.
+BARE_WORKER = """
+import pickle, sys
+from pyspark.core import broadcast
+broadcast._from_id, sys.modules["riskframe"] = int, None
+[*map(pickle.loads, pickle.load(sys.stdin.buffer))]
+"""
+
 
 def test_a_block_removes_its_own_tables_and_leaves_the_session_as_it_was(spark):
     options, outside = spark.conf.getAll, stored(spark.range(3), "probe")
@@ -40,5 +48,4 @@ def test_results_survive_lost_executors_which_need_no_copy_of_the_package(spark,
         before = sorted(map(str, result.collect()))
         lose_executor_state(spark)
         assert sorted(map(str, result.collect())) == before
-    script = "import pickle, sys; sys.modules['riskframe'] = None; [*map(pickle.loads, pickle.load(sys.stdin.buffer))]"
-    subprocess.run([sys.executable, "-c", script], input=pickle.dumps(shipped), check=True)
+    subprocess.run([sys.executable, "-c", BARE_WORKER], input=pickle.dumps(shipped), check=True)
