@@ -66,9 +66,14 @@ def runs(*columns: np.ndarray) -> Iterator[tuple[int, int]]:
 
 
 def slices(column: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
-    """Consecutive rows that hold at most `max_bytes`, and one more row."""
+    """Consecutive rows that hold at most `max_bytes`, and one more row.
+
+    Spark reuses its Python workers, and Arrow would keep each one's peak memory for good unless told to release it.
+    """
     lengths = pc.binary_length(column).fill_null(0).to_numpy()
-    return (slice(start, stop) for start, stop in runs(offsets_of(lengths)[:-1] // max_bytes))
+    for start, stop in runs(offsets_of(lengths)[:-1] // max_bytes):
+        yield slice(start, stop)
+    pa.default_memory_pool().release_unused()
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
