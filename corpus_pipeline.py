@@ -6,6 +6,9 @@ return the columns of the documents.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,18 +21,39 @@ from riskframe.llm.queries import CLEAN, graded_ratings, read_table, tokenizer_f
 from riskframe.llm.staging import releasing_shuffles, scratch_tables
 from riskframe.session import fresh_folder
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+_BATCH_OPTION, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "5m"
+
+
+def _in_small_batches(stage: Stage) -> Stage:
+    """Limit the size of Arrow batches on the pipeline's session, unless that has been chosen already.
+
+    By default a batch holds up to 64 MB of text, of which each task keeps several copies outside the executor's heap.
+    """
+
+    @wraps(stage)
+    def limited(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        if spark.conf.get(_BATCH_OPTION, None) is None:
+            spark.conf.set(_BATCH_OPTION, _BATCH_BYTES)
+        return stage(spark, docs, sf_dir)
+
+    return limited
+
 
+@_in_small_batches
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are more likely junk or toxic than clean, by a model of the folder's `labels`."""
     model = fit_quality_model(docs, graded_ratings(read_table(spark, sf_dir, "labels")))
     return grade_documents(_shielded(docs), model, CLEAN).where("keep").select("document.*")
 
 
+@_in_small_batches
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents linked by a Jaccard similarity of 0.8 in five-word shingles, keep the one with the smallest id."""
     return drop_near_duplicates(docs)
 
 
+@_in_small_batches
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the passages that an earlier document has too, and drop the documents that had nothing else."""
     cut = remove_passages(_shielded(docs)).where("n_removed_words = 0 OR n_removed_words < n_words")
@@ -38,12 +62,14 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return cut.select(*(changed.get(name, F.col("document")[name]).alias(name) for name in docs.columns))
 
 
+@_in_small_batches
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold an item of the folder's `benchmark`."""
     found = find_contamination(_shielded(docs), read_table(spark, sf_dir, "benchmark"))
     return found.where("NOT contaminated").select("document.*")
 
 
+@_in_small_batches
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The pieces of all documents, with their token ids and their places in sequences of 2,048 tokens."""
     return pack_documents(docs, tokenizer_file())
