@@ -56,10 +56,12 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 @_in_small_batches
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the passages that an earlier document has too, and drop the documents that had nothing else."""
-    cut = remove_passages(_shielded(docs)).where("n_removed_words = 0 OR n_removed_words < n_words")
+    cut = remove_passages(_shielded(docs))
     length = F.when(F.col("n_removed_words") > 0, F.length("text")).otherwise(F.col("document.n_chars"))
     changed = {"text": F.col("text"), "n_chars": length}
-    return cut.select(*(changed.get(name, F.col("document")[name]).alias(name) for name in docs.columns))
+    row = F.struct(*(changed.get(name, F.col("document")[name]).alias(name) for name in docs.columns))
+    # With a filter in place of this list of no or one row, Spark would align each document twice.
+    return cut.select(F.inline(F.when(F.expr("n_removed_words = 0 OR n_removed_words < n_words"), F.array(row))))
 
 
 @_in_small_batches
