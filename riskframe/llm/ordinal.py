@@ -9,6 +9,7 @@ from typing import NamedTuple
 import numpy as np
 
 _SMOOTHING = 0.05
+_TYPICAL_CURVATURE = 0.01
 _REMEMBERED_STEPS = 12
 _MAX_ITERATIONS = 5000
 _TOLERANCE = 1e-5
@@ -23,7 +24,9 @@ class SparseRows(NamedTuple):
     shape: tuple[int, int]
 
     def times(self, weights: np.ndarray) -> np.ndarray:
-        return np.bincount(self.rows, self.values * weights[self.columns], self.shape[0])
+        terms = weights.take(self.columns)
+        terms *= self.values
+        return np.bincount(self.rows, terms, self.shape[0])
 
     def transposed(self) -> SparseRows:
         return SparseRows(self.columns, self.rows, self.values, self.shape[::-1])
@@ -63,7 +66,15 @@ def fit_cumulative_link(inputs: SparseRows, grades: np.ndarray, penalty: float)
     width = inputs.shape[1]
     if not grades.any():
         return np.zeros(width), np.zeros(0)
-    best = _minimise(lambda point: penalised_loss(point, inputs, grades, penalty), np.zeros(width + grades.max()))
+    # Common inputs bend the loss far more than rare ones. Measured in these units, all bend it about alike.
+    squares = np.append(np.bincount(inputs.columns, inputs.values**2, width), np.full(grades.max(), len(grades)))
+    units = (_TYPICAL_CURVATURE * squares + penalty / _SMOOTHING + 1e-9) ** -0.5
+
+    def rescaled_loss(point: np.ndarray) -> tuple[float, np.ndarray]:
+        loss, slope = penalised_loss(point * units, inputs, grades, penalty)
+        return loss, slope * units
+
+    best = _minimise(rescaled_loss, np.zeros(len(units))) * units
     return best[:width], ordered(best[width:])
 
 
