@@ -86,6 +86,12 @@ def test_absent_and_empty_history_is_skipped_and_reported(spark, small_dir, tmp_
         assert reason in caplog.text
 
 
+def test_history_that_belongs_to_no_applicant_is_skipped(spark, small_dir, tmp_path):
+    folder = copy_tables(small_dir, tmp_path, "bureau_balance")
+    write_table(folder, "bureau", read_table(small_dir, "bureau").slice(0, 0))
+    assert features.relational_features(spark, folder).columns == ["sk_id_curr"]
+
+
 def test_history_that_is_required_or_unknown_is_an_error(spark, tmp_path):
     nothing = features.relational_features(spark, str(tmp_path))
     assert (nothing.dtypes, nothing.count()) == ([("sk_id_curr", "bigint")], 0)

@@ -64,3 +64,9 @@ def test_the_isotonic_map_equals_the_max_min_formula(spark, awkward_dir):
 def test_no_cases_give_no_rows(spark):
     nothing = spark.createDataFrame([], CASES)
     assert isotonic_map(nothing).count() == sigmoid_corrections(nothing).count() == 0
+
+
+def test_a_fit_that_has_not_converged_is_an_error(spark, small_dir, monkeypatch):
+    monkeypatch.setattr("riskframe.models.recalibration._MAX_STEPS", 1)
+    with pytest.raises(ArithmeticError, match="champion.*did not converge"):
+        sigmoid_recalibration(spark, small_dir)

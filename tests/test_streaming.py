@@ -1,5 +1,7 @@
 """Each stream equals its SQL definition, although it is fed in pieces, crashes once and restarts."""
 
+from datetime import date
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -62,3 +64,10 @@ def test_a_stream_refuses_csv_files(spark, tmp_path):
     (tmp_path / "installments_payments.csv").write_text("SK_ID_CURR\n1\n")
     with pytest.raises(ValueError, match="Streams read Parquet"):
         jobs.stream_installment_features(spark, str(tmp_path))
+
+
+def test_one_day_of_the_queue_can_be_read_alone(spark):
+    monday, tuesday = date(2025, 1, 6), date(2025, 1, 7)
+    forms = [(1, 10, monday, 0.9), (2, 20, tuesday, 0.1), (3, 30, tuesday, 0.5)]
+    stored = spark.createDataFrame(forms, ["sk_id_curr", "event_id", "queue_day", "default_probability"])
+    assert sorted(jobs.daily_queue(stored, 0.5, tuesday).collect()) == [(*forms[1], 2, False), (*forms[2], 1, True)]
