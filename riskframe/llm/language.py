@@ -8,12 +8,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.llm import gru
 from riskframe.llm.batches import offsets_of, owners, per_text, ranges, struct_of, text_bytes, with_fields
-from riskframe.session import collect_bounded
+from riskframe.session import collect_bounded, local_table
 
 UNDETERMINED = "und"
 WINDOW_BYTES = 64
@@ -42,9 +42,9 @@ def fit_language_model(
 ) -> LanguageModel:
     """Train on the `text` and `lang` of `docs`.
 
-    The network learns from a bounded sample: an excerpt of 512 characters from each of `docs_per_language` documents
-    per language, chosen by the hash of the text. All languages weigh the same. Rows without a language or a letter
-    teach nothing; without any others, the model knows only `und`.
+    The network learns from a bounded sample: excerpts of 512 characters from about `docs_per_language` distinct
+    texts of each language, and never more on average, chosen by their hash. All languages weigh the same. Rows without
+    a language or a letter teach nothing; without any others, the model knows only `und`.
     """
     random = np.random.default_rng(seed)
     excerpts = _sample(docs, docs_per_language, seed)
@@ -102,15 +102,18 @@ def _has_letter() -> Column:
 
 
 def _sample(docs: DataFrame, docs_per_language: int, seed: int) -> list[tuple[str, str]]:
-    """Languages and excerpts, sorted. Spark cuts each partition down to the quota before it shuffles them."""
+    """Languages and excerpts, sorted. Each language is thinned at its own rate, so none is gathered in one task."""
     draw = F.xxhash64("text", F.lit(seed))
     start = F.pmod(draw, F.greatest(F.length("text") - _EXCERPT_CHARS + 1, F.lit(1))).cast("int") + 1
     excerpts = docs.where(F.col("lang").isNotNull() & _has_letter()).select(
         F.col("lang").cast("string"), F.substring("text", start, _EXCERPT_CHARS).alias("text"), draw.alias("draw")
     )
-    ranked = excerpts.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
-    chosen = ranked.where(F.col("place") <= docs_per_language).select("lang", "text")
-    return sorted(collect_bounded(chosen, MAX_LANGUAGES * docs_per_language, "training excerpts"))
+    counts = collect_bounded(excerpts.groupBy("lang").agg(F.count_distinct("draw")), MAX_LANGUAGES, "languages")
+    ranked = excerpts.join(F.broadcast(local_table(docs.sparkSession, counts, "lang string, texts long")), "lang")
+    placed = ranked.selectExpr("lang", "text", "pmod(xxhash64(draw), texts) AS place")
+    chosen = placed.where(F.col("place") < docs_per_language)
+    rows = chosen.distinct().orderBy("place", "lang", "text").limit(len(counts) * docs_per_language).collect()
+    return sorted((row.lang, row.text) for row in rows)
 
 
 def _cut(texts: pa.Array) -> _Windows:
