@@ -117,18 +117,31 @@ def _list_pieces(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
         rows, starts, ends, anchor_starts, anchors = _pieces(texts, length)
         data = texts.data.tobytes()
         digests = [xxhash.xxh3_64_intdigest(data[start:end]) for start, end in zip(starts.tolist(), ends.tolist())]
+        digests = np.array(digests, np.uint64).view(np.int64)
+        leads = _leads_of_echoes(rows, anchors, digests)
+        rows, starts, anchor_starts, ends = rows[leads], starts[leads], anchor_starts[leads], ends[np.roll(leads, -1)]
         yield pa.record_batch(
             {
                 "doc": batch["doc"].take(rows),
                 "start": (starts - texts.offsets[rows]).astype(np.int32),
                 "length": (ends - starts).astype(np.int32),
                 "phase": ((anchor_starts - starts) % _SYMBOL_BYTES).astype(np.int8),
-                "anchor": anchors,
-                "digest": np.array(digests, np.uint64).view(np.int64),
+                "anchor": anchors[leads],
+                "digest": digests[leads],
             }
         )
 
 
+def _leads_of_echoes(rows: np.ndarray, anchors: np.ndarray, digests: np.ndarray) -> np.ndarray:
+    """Which pieces to keep. Neighbours that all repeat their own text are removed anyway, so the first covers them.
+
+    A periodic text would otherwise put a piece for every period under one key.
+    """
+    order, is_echo = np.argsort(digests, kind="stable"), np.empty(len(rows), bool)
+    is_echo[order] = ~changes(digests[order], anchors[order], rows[order])
+    return ~is_echo | changes(is_echo)
+
+
 def _pieces(texts: Texts, length: int) -> tuple[np.ndarray, ...]:
     """Each piece's text, start and end, and the start and hash of its anchor."""
     windows = max(len(texts.data) - length + 1, 0)
