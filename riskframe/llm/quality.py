@@ -68,13 +68,8 @@ def fit_quality_model(
         return QualityModel(np.zeros(0, np.uint64), np.zeros(0), levels, np.zeros(0))
     cells = sample.mapInArrow(_cells, "doc_id long, grade double, feature long, value double")
     features, scales = _screen(cells, outcomes["grade"].to_numpy(), max_features)
-    wanted = docs.sparkSession.createDataFrame(pa.table({"feature": features.view(np.int64)}))
-    kept = cells.join(F.broadcast(wanted), "feature").drop("grade").toArrow()
-    kept = kept.sort_by([("doc_id", "ascending"), ("feature", "ascending")])
-
-    rows = np.searchsorted(outcomes["doc_id"].to_numpy(), kept["doc_id"].to_numpy())
-    columns = np.searchsorted(features, kept["feature"].to_numpy().view(np.uint64))
-    inputs = SparseRows(rows, columns, kept["value"].to_numpy() * scales[columns], (len(ranks), len(features)))
+    inputs = _matrix(cells, outcomes["doc_id"].to_numpy(), features)
+    inputs = inputs._replace(values=inputs.values * scales[inputs.columns])
     weights, thresholds = fit_cumulative_link(inputs, ranks, penalty)
     return QualityModel(features, weights * scales, levels, thresholds)
 
@@ -135,6 +130,18 @@ def _screen(cells: DataFrame, grades: np.ndarray, limit: int) -> tuple[np.ndarra
     return features[order], table["strength"].to_numpy()[order]
 
 
+def _matrix(cells: DataFrame, doc_ids: np.ndarray, features: np.ndarray) -> SparseRows:
+    """Collect the sample's cells of the chosen features, in twelve bytes each and in a fixed order."""
+    for key, keys, number in ("feature", features.view(np.int64), "column"), ("doc_id", doc_ids, "row"):
+        numbered = pa.table({key: keys, number: np.arange(len(keys), dtype=np.int32)})
+        cells = cells.join(F.broadcast(cells.sparkSession.createDataFrame(numbered)), key)
+    collected = cells.selectExpr("row", "column", "float(value)").toArrow()
+    rows, columns, values = map(np.array, collected.sort_by([("row", "ascending"), ("column", "ascending")]))
+    del collected
+    pa.default_memory_pool().release_unused()
+    return SparseRows(rows.astype(np.intp), columns.astype(np.intp), values, (len(doc_ids), len(features)))
+
+
 def _features(texts: pa.Array) -> tuple[np.ndarray, ...]:
     """Row, hash and value of every feature: words, their beginnings, which cover unseen word forms, and `_style`."""
     words, style = plain_words(texts), _style(split_words(texts))
