@@ -8,7 +8,7 @@ earlier slices hold.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -66,16 +66,22 @@ def _carries(sliced: DataFrame, by: Sequence[str], counts: Sequence[str]) -> Dat
     ).where("_slices > 1")
 
 
-def with_positions(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def with_positions(
+    rows: DataFrame,
+    by: Sequence[str],
+    order: Sequence[Column | str],
+    store: Callable[[DataFrame], DataFrame] = snapshot,
+) -> DataFrame:
     """Add each row's `position` in its group, from 1, and the `group_size`.
 
     Sorted rows get consecutive serial numbers within their slice, so a position is a serial number plus
     one shift per group and slice. No window runs over the rows, and they are shuffled only once.
     `order` must identify a row within its group; a retried task then gives out the same numbers.
+    `store` keeps the numbered rows, which are read twice.
     """
     in_order = rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
     numbers = {_EVERYTHING: F.lit(0), _SLICE: F.spark_partition_id(), _SERIAL: F.monotonically_increasing_id()}
-    sliced, group = snapshot(in_order.withColumns(numbers)), by or [_EVERYTHING]
+    sliced, group = store(in_order.withColumns(numbers)), by or [_EVERYTHING]
     earlier, overall = _slices_of_group(group)
     runs = sliced.groupBy(*group, _SLICE).agg(F.count("*").alias("_rows"), F.min(_SERIAL).alias("_first"))
     shifts = runs.select(
@@ -84,7 +90,7 @@ def with_positions(rows: DataFrame, by: Sequence[str], order: Sequence[Column |
         F.sum("_rows").over(overall).alias("group_size"),
     )
     # Without groups there is one shift per partition.
-    shifts = broadcast_if_small(snapshot(shifts)) if by else F.broadcast(shifts)
+    shifts = broadcast_if_small(store(shifts)) if by else F.broadcast(shifts)
     return sliced.join(shifts, _same_slice(group)).select(
         *rows.columns, (F.col(_SERIAL) + F.col("_shift")).alias("position"), "group_size"
     )
