@@ -4,11 +4,17 @@ from __future__ import annotations
 
 import re
 from dataclasses import astuple, dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskframe.llm.staging import stored
+from riskframe.operators.ranking import with_positions
+from riskframe.session import broadcast_if_small
+
 _ESCAPE = "&#"
+_SORTED_CHARS = 64
 
 
 @dataclass(frozen=True)
@@ -50,24 +56,26 @@ class ChatTemplate:
 def format_chats(
     turns: DataFrame, template: ChatTemplate = ChatTemplate(), trained_role: str = "assistant", part_turns: int = 1024
 ) -> DataFrame:
-    """Format `turns` (conv_id, turn, role, text) as rows of `conv_id`, `part`, `formatted` and `loss_spans`.
+    """Format `turns` (conv_id, turn, role, text) as rows of `conv_id`, `part`, `n_parts`, `formatted`, `loss_spans`.
 
     Adjacent turns of one role become one message. `loss_spans` gives the `start`, from 0, and the `length` in code
-    points of every text of `trained_role`. A conversation is one row, part 0, unless its turn numbers reach
-    `part_turns`: each further stretch of as many numbers is a complete example of its own, so no task gathers more.
+    points of every text of `trained_role`. A conversation is one row, part 0, unless it has more than `part_turns`
+    turns: each further stretch of as many is a complete example of its own, so no group is ever larger.
 
-    A null role or text is empty. Turns without a number follow in a last part, whose number is null. Equal numbers
-    are ordered by role and text, and repeated rows are all kept. Rows without `conv_id` are one conversation. Other
-    columns are ignored, and no turns give no rows.
+    A null role or text is empty. Turns without a number come last. Equal numbers are ordered by role and text (across
+    parts: by the text's first 64 characters, then by its hash), and repeated rows are all kept. Rows without `conv_id`
+    are one conversation. Other columns are ignored, and no turns give no rows.
     """
+    if part_turns < 1:
+        raise ValueError("part_turns must be positive")
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text"))
-    parts = turns.select("conv_id", F.expr(f"turn div {part_turns}").alias("part"), "turn", role, text)
-    in_order = F.sort_array(F.collect_list(F.struct("turn", "role", "text")))
-    gathered = parts.groupBy("conv_id", "part").agg(in_order.alias("turns"))
+    parts, keys = _in_parts(turns.select("conv_id", "turn", role, text), part_turns), ["conv_id", "part", "n_parts"]
+    in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn").alias("unnumbered"), "turn", "role", "text")))
+    gathered = parts.groupBy(*keys).agg(in_order.alias("turns"))
     messages = gathered.withColumn("messages", _messages(F.col("turns"), template))
     pieces = messages.withColumn("pieces", _pieces(F.col("messages"), template, trained_role))
     formatted = F.array_join("pieces.text", "")
-    return pieces.select("conv_id", "part", formatted.alias("formatted"), _spans(F.col("pieces")).alias("loss_spans"))
+    return pieces.select(*keys, formatted.alias("formatted"), _spans(F.col("pieces")).alias("loss_spans"))
 
 
 def parsed_turns(formatted: Column, template: ChatTemplate = ChatTemplate()) -> Column:
@@ -91,6 +99,24 @@ def masked_texts(formatted: Column, loss_spans: Column, template: ChatTemplate =
     return F.transform(texts, lambda text: template.unescaped(text))
 
 
+def _in_parts(turns: DataFrame, part_turns: int) -> DataFrame:
+    """Add each turn's `part` and its conversation's `n_parts`. Only the long conversations are sorted for that."""
+    sizes = turns.groupBy(F.col("conv_id").alias("long_id")).count()
+    long_ids = stored(sizes.where(F.col("count") > part_turns).select("long_id"), "long-chats")
+    undivided = {"part": F.lit(0).cast("long"), "n_parts": F.lit(1).cast("long")}
+    if long_ids.isEmpty():
+        return turns.withColumns(undivided)
+    long_ids, is_long = broadcast_if_small(long_ids), F.col("conv_id").eqNullSafe(F.col("long_id"))
+
+    # Spark samples the sort keys, so they must be short. The origin spreads the copies of one row over many tasks.
+    order = [F.asc_nulls_last("turn"), "role", F.left("text", F.lit(_SORTED_CHARS)), F.xxhash64("text"), "origin"]
+    long = turns.withColumn("origin", F.spark_partition_id()).join(long_ids, is_long, "semi")
+    divided = with_positions(long, ["conv_id"], order, partial(stored, label="turns")).selectExpr(
+        *turns.columns, f"(position - 1) div {part_turns} AS part", f"(group_size - 1) div {part_turns} + 1 AS n_parts"
+    )
+    return turns.join(long_ids, is_long, "anti").withColumns(undivided).unionByName(divided)
+
+
 def _messages(turns: Column, template: ChatTemplate) -> Column:
     """The escaped `role` and `texts` of each run of one role. The fold carries positions, so it copies no text."""
 

@@ -4,7 +4,6 @@ import random
 from dataclasses import astuple
 
 import pytest
-from pyspark.sql import functions as F
 
 from riskframe.llm.chat import ChatTemplate, format_chats, masked_texts, parsed_turns
 from tests.llm.corpus import table, with_clashes
@@ -14,10 +13,10 @@ HEADERS = ChatTemplate("<|begin|>", "<|role|>", "<|text|>\n", "<|more|>", "<|end
 
 
 def read_back(spark, rows, template=ChatTemplate(), **options):
-    chats = format_chats(with_clashes(table(spark, rows, TURNS), "part", "turns"), template, **options)
+    chats = format_chats(with_clashes(table(spark, rows, TURNS), "part", "turns", "origin"), template, **options)
     chats = chats.withColumn("turns", parsed_turns(chats.formatted, template))
     chats = chats.withColumn("trained", masked_texts(chats.formatted, chats.loss_spans, template))
-    return chats.orderBy("conv_id", F.asc_nulls_last("part")).collect()
+    return chats.orderBy("conv_id", "part").collect()
 
 
 def test_adjacent_turns_of_a_role_are_one_message(spark):
@@ -48,17 +47,26 @@ def test_a_long_conversation_is_split_and_odd_rows_have_their_place(spark):
     long = [(1, turn, ("user", "assistant")[turn % 2], str(turn)) for turn in range(250)]
     odd = [(None, 0, None, "z" * 500_000), (None, 0, "user", "a"), (None, 0, "user", "a"), (None, None, "user", "last")]
     chats = read_back(spark, long + odd, part_turns=100)
-    assert [(chat.conv_id, chat.part, len(chat.turns)) for chat in chats] == [
-        (None, 0, 3),
-        (None, None, 1),
-        (1, 0, 100),
-        (1, 1, 100),
-        (1, 2, 50),
+    assert [(chat.conv_id, chat.part, chat.n_parts, len(chat.turns)) for chat in chats] == [
+        (None, 0, 1, 4),
+        (1, 0, 3, 100),
+        (1, 1, 3, 100),
+        (1, 2, 3, 50),
     ]
     assert [turn for chat in chats for turn in chat.turns] == [(role or "", text) for _, _, role, text in odd + long]
     assert read_back(spark, []) == []
 
 
+def test_parts_are_bounded_whatever_the_turn_numbers(spark):
+    tied = [(None, 7, "user", f"{number:03}") for number in range(130)]
+    repeated, unnumbered = [(None, 8, "assistant", "again")] * 130, [(None, None, "user", "last")] * 130
+    far_apart = [(1, 10**12 * number, "user", str(number)) for number in range(-50, 50)]
+    rows = tied + repeated + unnumbered + far_apart
+    chats = read_back(spark, random.Random(0).sample(rows, len(rows)), part_turns=100)
+    assert [(chat.conv_id, len(chat.turns)) for chat in chats] == [*[(None, 100)] * 3, (None, 90), (1, 100)]
+    assert [turn for chat in chats for turn in chat.turns] == [row[2:] for row in rows]
+
+
 def test_the_plan_has_one_shuffle_and_no_python(spark, small_dir, capsys):
     format_chats(spark.read.parquet(f"{small_dir}/conversations.parquet")).explain()
     plan = capsys.readouterr().out
