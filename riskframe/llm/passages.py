@@ -32,7 +32,7 @@ from riskframe.llm.batches import (
 from riskframe.llm.chaining import Match, aligned_passages, collinear_chains
 from riskframe.llm.spans import merged_spans, without_spans
 from riskframe.llm.staging import keyed, stored, unkeyed
-from riskframe.llm.words import shingles, split_words, window_minima
+from riskframe.llm.words import grams, shingles, split_words, window_minima
 
 # Excerpts of sources begin and end on multiples of this, so that many chains can share one.
 _EXCERPT_STEP = 32
@@ -157,7 +157,7 @@ def _cut(search: PassageSearch, texts: pa.Array, chains: pa.Array) -> list[tuple
     words, offsets, results = split_words(texts), text_bytes(texts).offsets, []
     for row, (data, own_chains) in enumerate(zip(texts.cast(pa.binary()).to_pylist(), chains.to_pylist())):
         own = slice(*words.offsets[row : row + 2])
-        passages = _passages(search, words.hashes[own].astype(np.uint32).tolist(), own_chains) if own_chains else []
+        passages = _passages(search, words.hashes[own].astype(np.uint32), own_chains) if own_chains else []
         spans = merged_spans(*np.array([passage[:2] for passage in passages]).T) if passages else []
         if spans:
             bounds = np.append(words.starts[own] - offsets[row], len(data))
@@ -166,14 +166,15 @@ def _cut(search: PassageSearch, texts: pa.Array, chains: pa.Array) -> list[tuple
     return results
 
 
-def _passages(search: PassageSearch, text: list[int], chains: list[dict]) -> list[tuple]:
+def _passages(search: PassageSearch, words: np.ndarray, chains: list[dict]) -> list[tuple]:
     """Align the longest chains first. One that lies within the passages found so far is skipped."""
 
     def rank(chain: dict) -> tuple:
         return -sum(length for _, _, length in chain["matches"]), chain["source"], chain["matches"]
 
-    found, is_cut = [], np.zeros(len(text), bool)
-    for chain in sorted(chains, key=rank):
+    found, text, is_cut = [], words.tolist(), np.zeros(len(words), bool)
+    chains = sorted(chains, key=rank)
+    for chain in chains:
         shift = chain["first_word"]
         matches = [Match(start, source_start - shift, length) for start, source_start, length in chain["matches"]]
         if is_cut[matches[0].start : matches[-1].start + matches[-1].length].all():
@@ -183,4 +184,27 @@ def _passages(search: PassageSearch, text: list[int], chains: list[dict]) -> lis
         for start, end, source_start, source_end, edits in aligned_passages(text, source, matches, *limits):
             is_cut[start:end] = True
             found.append((start, end, chain["source_id"], source_start + shift, source_end + shift, edits))
+    if not is_cut.all():
+        found += _leftovers(search.min_words, words, chains, is_cut)
     return sorted(found, key=lambda passage: passage[:2])
+
+
+def _leftovers(width: int, words: np.ndarray, chains: list[dict], is_cut: np.ndarray) -> Iterator[tuple]:
+    """Passages that cover every run of `width` words which an excerpt holds unchanged and which isn't wholly cut yet.
+
+    An alignment uses each source word once, so it stops short where a text repeats a phrase more often than its source.
+    """
+    excerpts = [np.frombuffer(chain["words"], np.uint32) for chain in chains]
+    offsets = offsets_of(np.array([len(part) for part in (words, *excerpts)]))
+    hashes, owner = grams(np.concatenate([words, *excerpts], dtype=np.uint64), width), owners(offsets)
+    places = np.flatnonzero(owner[: len(hashes)] == owner[width - 1 :])
+    starts, known = places[places < len(words)], places[places >= len(words)]
+    known_hashes, firsts = np.unique(hashes[known], return_index=True)
+    uncut = offsets_of(~is_cut)
+    starts = starts[(uncut[starts + width] > uncut[starts]) & np.isin(hashes[starts], known_hashes)]
+    for run in np.split(starts, np.flatnonzero(np.diff(starts) > 1) + 1):
+        for start in np.union1d(run[::width], run[-1:]).tolist():
+            place = known[firsts[np.searchsorted(known_hashes, hashes[start])]]
+            chain = chains[owner[place] - 1]
+            source_start = chain["first_word"] + int(place - offsets[owner[place]])
+            yield start, start + width, chain["source_id"], source_start, source_start + width, 0

@@ -58,6 +58,17 @@ def test_fuzzy_copies_are_found_and_their_alignments_are_true(spark):
             assert distance <= edits <= (end - start) / 5 and 20 <= start and end <= row.n_words - 20
 
 
+def test_a_refrain_goes_whole_though_its_source_has_it_less_often(spark):
+    refrains = [prose(period, period) for period in (1, 2, 3, 7, 20)]
+    sources = [prose(100 + n, 30) + refrain * (100 // len(refrain)) for n, refrain in enumerate(refrains)]
+    texts = sources + [refrain * 333 + prose(200 + n, 30) for n, refrain in enumerate(refrains)]
+    rows = remove_passages(table(spark, enumerate(map(text_of, texts)))).orderBy("doc_id").collect()
+    assert [row.text for row in rows] == [*map(text_of, sources), *(text_of(text[-30:]) for text in texts[5:])]
+    for row in rows:
+        for start, end, source, source_start, source_end, edits in row.passages:
+            assert edits or texts[row.doc_id][start:end] == texts[source][source_start:source_end]
+
+
 def test_odd_rows(spark):
     text = text_of(prose(0, 40_000))
     docs = with_clashes(table(spark, [(None, text), (5, text), (5, text), (6, None), (7, " ")]), "passages")
