@@ -18,7 +18,7 @@ from riskframe.llm.packing import pack_documents
 from riskframe.llm.passages import remove_passages
 from riskframe.llm.quality import fit_quality_model, grade_documents
 from riskframe.llm.queries import CLEAN, graded_ratings, read_table, tokenizer_file
-from riskframe.llm.staging import releasing_shuffles, scratch_tables
+from riskframe.llm.staging import releasing_shuffles, scratch_tables, session_option
 from riskframe.session import fresh_folder
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
@@ -92,11 +92,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's `documents`. Each result is written to the shared folder and read again."""
+    """Apply all stages to the folder's `documents`. Each result is written to the shared folder and read again.
+
+    The session's options are left as they were.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         path = fresh_folder(spark, name)
-        with scratch_tables(spark):
+        with scratch_tables(spark), session_option(spark, _BATCH_OPTION, spark.conf.get(_BATCH_OPTION, _BATCH_BYTES)):
             kept = stage(spark, docs, sf_dir)
             with releasing_shuffles(spark):
                 kept.write.parquet(path)

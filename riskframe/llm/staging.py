@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 
 from pyspark import Broadcast, cloudpickle
@@ -35,17 +35,22 @@ def scratch_tables(spark: SparkSession) -> Iterator[None]:
 
 
 @contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Let Spark free a write's shuffle files as soon as it ends, instead of at some later garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP, None)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def session_option(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Set an option for the length of a block. One that was unset is unset again."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
         if before is None:
-            spark.conf.unset(_SHUFFLE_CLEANUP)
+            spark.conf.unset(name)
         else:
-            spark.conf.set(_SHUFFLE_CLEANUP, before)
+            spark.conf.set(name, before)
+
+
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let Spark free a write's shuffle files as soon as it ends, instead of at some later garbage collection."""
+    return session_option(spark, _SHUFFLE_CLEANUP, "true")
 
 
 def stored(frame: DataFrame, label: str) -> DataFrame:

@@ -46,6 +46,9 @@ def test_documents_without_text_pass_all_stages_of_an_unlabelled_folder(spark, t
     assert sorted(row[:3] for row in corpus_pipeline.run(spark, str(tmp_path)).collect()) == [(1, 0, 1), (2, 0, 1)]
 
 
-def test_an_empty_folder_gives_no_sequences(spark, tmp_path):
+def test_an_empty_folder_gives_no_sequences_and_the_session_stays_as_it_was(spark, tmp_path):
     write_folder(spark, tmp_path, [], [], [])
-    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+    session = spark.newSession()
+    options = session.conf.getAll
+    assert corpus_pipeline.run(session, str(tmp_path)).collect() == []
+    assert session.conf.getAll == options
