@@ -9,6 +9,8 @@ import zlib
 from collections.abc import Iterator
 from datetime import UTC, datetime
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from riskframe.llm.staging import releasing_shuffles, stored
-from riskframe.llm.warc_format import BLANK_LINE, Record, parse_records, record_bytes
+from riskframe.llm.warc_format import BLANK_LINE, RECORD_START, Record, parse_records, record_bytes
 from riskframe.sources.files import Files
 
 RECORD = (
@@ -71,7 +73,10 @@ def write_warc(
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """One row per record of the plain or gzipped archives at `path`, each of which one task reads (up to 2 GB).
+    """One row per record of the plain or gzipped archives at `path`, each of which one task reads.
+
+    An archive named `*.gz` is streamed, so it may have any size: a task holds one batch of its records at a time.
+    Any other is loaded whole, and may have up to 2 GB.
 
     An HTTP block is split into `http_head` and `payload`; any other block is all payload. The size and, for a
     response, the base32 SHA-1 are computed from the bytes read. A record without an id is named by its place. A
@@ -81,9 +86,11 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
-        for name, content in (file for batch in batches for file in zip(*batch.columns)):
+        pieces = (row for batch in batches for row in zip(batch["path"].to_pylist(), batch["content"]))
+        for name, own in groupby(pieces, itemgetter(0)):
+            contents = (content.as_py() for _, content in own)
             try:
-                for number, record in enumerate(parse_records(content.as_py())):
+                for number, record in enumerate(parse_records(next(contents), contents)):
                     rows.append((record.header("warc-record-id") or f"<{name}#{number}>", *_fields(record)))
                     size += len(record.block) + 100 * len(record.headers)
                     if size > _BATCH_BYTES:
@@ -93,7 +100,19 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
                 raise ValueError(f"Damaged archive {name}: {error}") from error
         yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
 
-    return spark.read.format("binaryFile").load(path).select("path", "content").mapInArrow(parse, RECORD)
+    return _archive_pieces(spark, path).mapInArrow(parse, RECORD)
+
+
+def _archive_pieces(spark: SparkSession, path: str) -> DataFrame:
+    """Each archive's `path` and `content`, in consecutive rows of one partition.
+
+    Spark's text reader inflates a gzipped file as it goes, passes bytes through and never divides it among tasks. It
+    would divide a plain file, where a task could not tell a record from a payload that quotes one.
+    """
+    name, is_gzipped = F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_name").endswith(".gz")
+    streamed = spark.read.text(path, lineSep=RECORD_START.decode()).where(is_gzipped)
+    whole = spark.read.format("binaryFile").load(path).where(~is_gzipped)
+    return whole.select(name, "content").union(streamed.select(name, F.col("value").cast("binary")))
 
 
 def assemble_captures(records: DataFrame, max_companions: int = 1000) -> DataFrame:

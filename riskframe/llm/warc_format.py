@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from itertools import chain
 from typing import NamedTuple
 
 BLANK_LINE = b"\r\n\r\n"
+RECORD_START = b"WARC/"
 _GZIP_MAGIC = b"\x1f\x8b"
 _GZIP = 16 + zlib.MAX_WBITS
 _CHUNK_BYTES = 1 << 14
@@ -29,10 +31,13 @@ def record_bytes(headers: Mapping[str, str | None], block: bytes) -> bytes:
     return zlib.compress(b"".join([head, BLANK_LINE, block, BLANK_LINE]), zlib.Z_BEST_SPEED, _GZIP)
 
 
-def parse_records(archive: bytes) -> Iterator[Record]:
-    """The records of a plain or gzipped archive. Blocks are cut by their stated length, so they may hold anything."""
+def parse_records(archive: bytes, rest: Iterable[bytes] = ()) -> Iterator[Record]:
+    """The records of a plain or gzipped archive. Blocks are cut by their stated length, so they may hold anything.
+
+    A plain archive may also come split at every `RECORD_START`, as its first piece and the `rest`.
+    """
     buffer, headers, length = bytearray(), None, 0
-    for chunk in _chunks(archive):
+    for chunk in chain(_chunks(archive), (RECORD_START + piece for piece in rest)):
         buffer += chunk
         while True:
             if headers is None:

@@ -3,10 +3,12 @@
 import base64
 import gzip
 import hashlib
+import random
 
 import pytest
 
 from riskframe.llm.queries import archived_pages, read_table
+from riskframe.llm.staging import session_option
 from riskframe.llm.warc import assemble_captures, read_warc, write_warc
 from riskframe.llm.warc_format import parse_records
 from tests.llm.corpus import table, with_clashes
@@ -59,6 +61,34 @@ def test_damage_is_noticed(archive):
         list(parse_records(archive))
 
 
+def test_gzipped_archives_are_streamed_whatever_their_payloads_hold(spark, tmp_path):
+    draw = random.Random(0)
+    scraps = [b"WARC/", b"WARC", b"WA", b"W", b"\r\n\r\n", b"\x1f\x8b\xff\0", record("response", "quoted")]
+    payloads = {str(n): b"".join(draw.choices([*scraps, draw.randbytes(40)], k=n * 9)) for n in range(120)}
+    head = "WARC/1.0\r\nWARC-Record-ID: {}\r\nContent-Length: {}\r\n\r\n"
+    records = [head.format(name, len(payload)).encode() + payload + b"\r\n\r\n" for name, payload in payloads.items()]
+    (tmp_path / "members.warc.gz").write_bytes(b"".join(map(gzip.compress, records[::2])))
+    (tmp_path / "solid.warc.gz").write_bytes(gzip.compress(b"".join(records[1::2])))
+    with (
+        session_option(spark, "spark.sql.sources.binaryFile.maxLength", "1000"),
+        session_option(spark, "spark.sql.files.maxPartitionBytes", "1000"),
+        session_option(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "70"),
+    ):
+        found = read_warc(spark, str(tmp_path)).select("record_id", "payload").collect()
+    assert sorted(found) == sorted(payloads.items())
+
+
+@pytest.mark.parametrize(
+    "archive",
+    [gzip.compress(record("response", "abc")[:-6]), gzip.compress(record("response", "abc"))[:-3], b"not gzip at all"],
+    ids=["cut record", "cut member", "wrong format"],
+)
+def test_a_damaged_gzipped_archive_fails_the_job_with_its_name(spark, tmp_path, archive):
+    (tmp_path / "broken.warc.gz").write_bytes(archive)
+    with pytest.raises(Exception, match="broken.warc.gz"):
+        read_warc(spark, str(tmp_path)).collect()
+
+
 def test_odd_pages_and_revisits_survive_the_round_trip(spark, tmp_path):
     tricky = "é\0\r\n\r\nWARC/1.1\r\n" * 50_000
     rows = [(1, "http://a.example/", tricky), (9, "x\r\nWARC-Type: y", tricky), (None, "z", tricky), (3, None, None)]
