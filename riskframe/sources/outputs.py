@@ -41,8 +41,8 @@ class Outputs:
     def model_path(self, name: str) -> str:
         return f"{self.folder}/models/{name}"
 
-    def store(self, name: str, key: Sequence[str]) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.folder}/stores/{name}", key)
+    def store(self, name: str, key: Sequence[str], sorted_by: Sequence[str] = ()) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.folder}/stores/{name}", key, sorted_by=sorted_by)
 
     def write_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a table and return it as stored."""

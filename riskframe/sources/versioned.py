@@ -40,14 +40,18 @@ class VersionedTable:
     is thus rewritten a logarithmic number of times, and the whole table only once as much has changed as it holds.
 
     Superseded folders stay, for reading earlier versions, until `retire` is called. Without a `key` the table only
-    grows: an upsert replaces nothing.
+    grows: an upsert replaces nothing. Each file is sorted by the columns `sorted_by`, so that a filter on them skips
+    the other pages of the full copy.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], compact_after: int = 32) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, key: Sequence[str], compact_after: int = 32, sorted_by: Sequence[str] = ()
+    ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = list(key)
         self._compact_after = max(compact_after, 2)
+        self._sorted_by = list(sorted_by)
         self._files = Files(spark)
         self._written: set[str] = set()
 
@@ -119,6 +123,7 @@ class VersionedTable:
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
         path = f"{self.path}/{version:010d}-{kind}"
+        rows = rows.sortWithinPartitions(*self._sorted_by) if self._sorted_by else rows
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").mode("overwrite").parquet(path)
         self._written.add(path)
 

@@ -96,7 +96,8 @@ def stream_review_queue(
     """Keep each applicant's latest scored form in a daily queue, and quarantine forms without applicant or time."""
     portfolio, outputs = Portfolio(spark, data_dir, settings), Outputs(spark, output_dir)
     scorer = _FormScorer(portfolio, outputs, model_name, "form_queue")
-    queue, quarantine = outputs.store("form_queue", [APPLICANT]), outputs.store("form_quarantine", [EVENT])
+    queue = outputs.store("form_queue", [APPLICANT], sorted_by=["queue_day"])
+    quarantine = outputs.store("form_quarantine", [EVENT])
     forms = _forms(portfolio, arrivals)
     is_complete = F.col(APPLICANT).isNotNull() & F.col("submitted_at").isNotNull()
     newest = F.max_by(F.struct(*forms.columns), F.struct("submitted_at", EVENT)).alias("form")

@@ -71,3 +71,15 @@ def test_one_day_of_the_queue_can_be_read_alone(spark):
     forms = [(1, 10, monday, 0.9), (2, 20, tuesday, 0.1), (3, 30, tuesday, 0.5)]
     stored = spark.createDataFrame(forms, ["sk_id_curr", "event_id", "queue_day", "default_probability"])
     assert sorted(jobs.daily_queue(stored, 0.5, tuesday).collect()) == [(*forms[1], 2, False), (*forms[2], 1, True)]
+
+
+def test_reading_one_day_skips_the_others_and_follows_corrected_forms(spark, tmp_path):
+    queue = Outputs(spark, str(tmp_path)).store("queue", ["id"], sorted_by=["day"])
+    queue.replace(spark.range(600_000, numPartitions=1).selectExpr("id", "id % 30 AS day"))
+    one_day = queue.read().where("day = 7")
+    assert len(one_day.collect()) == 20_000
+    scan = one_day._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 60_000
+
+    queue.upsert(spark.createDataFrame([(7, 8), (8, 7)], "id long, day long"))
+    assert sorted(row.id for row in queue.read().where("day = 7 AND id < 40").collect()) == [8, 37]
