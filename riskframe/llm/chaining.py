@@ -8,6 +8,8 @@ from collections.abc import Iterator, Sequence
 from itertools import pairwise, product
 from typing import NamedTuple
 
+import numpy as np
+
 from riskframe.llm.edits import edit_distance
 
 _RESUMING_WORDS = 3
@@ -106,6 +108,63 @@ def aligned_passages(
             pending += [(dearest + 1, high), (low, dearest)]
 
 
+def passage_around(
+    text: list[int], source: list[int], match: Match, min_words: int, min_identity: float, max_gap: int
+) -> Passage | None:
+    """The longest stretch around a run of equal words that is long and alike enough, however close its edits lie."""
+    start, source_start, length = match
+    end, source_end = start + length, source_start + length
+    if not _may_be_alike(text, source, match, min_words, min_identity):
+        return None
+    limits = min_words, min_identity, max_gap
+    behind = _reaches(text[max(start - 2 * len(source), 0) : start][::-1], source[:source_start][::-1], *limits)
+    ahead = _reaches(text[end : end + 2 * len(source)], source[source_end:], *limits)
+    best, longest = None, min_words - 1
+    for (back, source_back, back_edits), (on, source_on, on_edits) in product(behind, ahead):
+        words, edits = back + length + on, back_edits + on_edits
+        if words > longest and (words - edits) / words >= min_identity:
+            best = Passage(start - back, end + on, source_start - source_back, source_end + source_on, edits)
+            longest = words
+    return best
+
+
+def _may_be_alike(text: list[int], source: list[int], match: Match, min_words: int, min_identity: float) -> bool:
+    """A cheap test that no passage fails: as an edit spoils at most two pairs of words, enough pairs must be shared."""
+    low, pairs = max(match.start - 2 * match.source_start - min_words, 0), set(pairwise(source))
+    shared = np.fromiter(map(pairs.__contains__, pairwise(text[low : match.start + 2 * len(source)])), bool)
+    surplus = np.concatenate([[0], np.cumsum(shared - (2 * min_identity - 1))])
+    firsts = np.arange(min(match.start - low + 1, len(surplus) - min_words + 1))
+    lasts = np.maximum(firsts + min_words, match.start + match.length - low) - 1
+    highest = np.maximum.accumulate(surplus[::-1])[::-1]
+    return bool((highest[lasts] - surplus[firsts] >= 2 * min_identity - 2 - 1e-6).any())
+
+
+def _reaches(
+    text: list[int], source: list[int], min_words: int, min_identity: float, max_gap: int
+) -> Iterator[tuple[int, int, int]]:
+    """How far both texts can be followed to an equal word, and with how many edits (Landau and Vishkin, 1989).
+
+    A diagonal is given up once only more than `min_words` could make up for its edits: those are a passage themselves.
+    """
+    front, edits = {0: (0, 0)}, 0
+    while front:
+        ends, following = [], {}
+        for diagonal, (begun, gap) in front.items():
+            here, stop = begun, min(len(text), len(source) - diagonal)
+            while here < stop and text[here] == source[here + diagonal]:
+                here += 1
+            if here > begun or not edits:
+                ends.append((here, here + diagonal, edits))
+                gap = 0
+            if here < stop and gap < max_gap and edits <= (here + min_words) * (1 - min_identity):
+                for other, place in (diagonal - 1, here + 1), (diagonal, here + 1), (diagonal + 1, here):
+                    if other not in following or place > following[other][0]:
+                        following[other] = place, gap + 1
+        if ends:
+            yield max(ends)
+        front, edits = following, edits + 1
+
+
 def _equal_runs(text: list[int], source: list[int], chain: Sequence[Match]) -> list[Match]:
     """The runs of equal words in and around the matches, in order and without overlaps."""
     runs: list[Match] = []

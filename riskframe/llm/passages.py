@@ -1,13 +1,14 @@
 """Removal of passages that repeat an earlier document, also with some words changed: seed, chain and align.
 
-1. Each text is sampled by the minimizers of its word k-mers, and every seed is joined to its first occurrence in
-   the corpus. A passage in n documents thus makes n matches, and not one for each pair.
+1. A text's seeds are all its short word k-mers and the minimizers of its long ones. Every seed is joined to its first
+   occurrence in the corpus. A passage in n documents thus makes n matches, and not one for each pair.
 2. The matches of a document with each source are chained.
 3. The source's words around each chain are brought to the document, which is aligned with them and cut.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -17,25 +18,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.llm.batches import (
-    changes,
-    offsets_of,
-    owners,
-    packed,
-    per_text,
-    ranges,
-    runs,
-    text_bytes,
-    text_slices,
-    whole_groups,
-)
-from riskframe.llm.chaining import Match, aligned_passages, collinear_chains
+from riskframe.llm.batches import changes, offsets_of, owners, packed, per_text, ranges, runs, text_bytes, text_slices
+from riskframe.llm.chaining import Match, aligned_passages, collinear_chains, passage_around
+from riskframe.llm.occurrences import map_hits, seeds_at
 from riskframe.llm.spans import merged_spans, without_spans
 from riskframe.llm.staging import keyed, stored, unkeyed
-from riskframe.llm.words import grams, shingles, split_words, window_minima
+from riskframe.llm.words import Words, grams, shingles, split_words, window_minima
 
 # Excerpts of sources begin and end on multiples of this, so that many chains can share one.
 _EXCERPT_STEP = 32
+# Fewer short seeds than this near one diagonal are a common phrase that two texts share by chance.
+_SUPPORT = 3
 _EXCERPT = ["source", "first_word", "stop_word"]
 _PASSAGE = "start_word: long, end_word: long, source_id: long, source_start: long, source_end: long, edits: long"
 _RESULT = f"text string, n_words long, n_removed_words long, passages array<struct<{_PASSAGE}>>"
@@ -44,8 +37,10 @@ _RESULT = f"text string, n_words long, n_removed_words long, passages array<stru
 @dataclass(frozen=True)
 class PassageSearch:
     """A passage has at least `min_words`, of which a share of `min_identity` needs no edit, and at most
-    `max_gap_edits` edits in a row. One k-mer of `seed_words` is sampled from every `seed_window` consecutive ones, so
-    any unchanged run of `seed_words + seed_window - 1` words has a seed, and shorter runs may have one.
+    `max_gap_edits` edits in a row. It begins and ends with unchanged words.
+
+    Every k-mer of `short_words` is a seed, so a passage shares seeds with its source wherever its edits fall. Short
+    k-mers often occur first in some unrelated text, so one of `seed_words` is added from every `seed_window` too.
     """
 
     min_words: int = 50
@@ -55,6 +50,12 @@ class PassageSearch:
     seed_window: int = 12
     gap_cost: float = 0.25
 
+    @property
+    def short_words(self) -> int:
+        """The longest k-mers of which every passage keeps `_SUPPORT`, as an edit spoils at most k: 4 by default."""
+        edits = self.min_words * (1 - self.min_identity)
+        return max(min(math.floor((self.min_words + 1 - _SUPPORT) / (edits + 1)), self.seed_words), 1)
+
 
 def remove_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
     """Cut from each `text` of `docs` (doc_id, text) the passages that a document with a smaller id has too.
@@ -68,10 +69,8 @@ def remove_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) ->
     without an id come last. Columns with the three names are replaced; all others are kept.
     """
     rows = keyed(docs)
-    seeds = rows.select("doc", "text").mapInArrow(partial(_sample_seeds, search), "seed long, doc long, start int")
-    matches = _join_to_firsts(stored(seeds, "seeds")).repartition("doc").sortWithinPartitions("doc", "source", "start")
     schema = "doc long, source long, first_word long, stop_word long, matches array<array<long>>"
-    chains = stored(matches.mapInArrow(partial(_chain, search), schema), "chains")
+    chains = stored(map_hits(rows, partial(_seeds, search), partial(_chain, search), schema), "chains")
 
     excerpts = stored(_excerpts(chains, rows), "excerpts")
     chain = F.struct("source", "source_id", "first_word", "matches", "words")
@@ -80,16 +79,25 @@ def remove_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) ->
     return unkeyed(rows.join(by_doc, "doc", "left").withColumn("result", cut), "result")
 
 
-def _sample_seeds(search: PassageSearch, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches):
-        kmers, offsets = shingles(split_words(batch["text"]), search.seed_words)
-        windows = ranges(offsets[:-1], np.maximum(np.diff(offsets) - search.seed_window + 1, 0))
-        chosen = window_minima(kmers, search.seed_window)[windows]
-        chosen = chosen[changes(chosen)]
-        rows = np.searchsorted(offsets, chosen, side="right") - 1
-        seeds = kmers[chosen].view(np.int64) + _echoes(kmers[chosen], rows, chosen, search.min_words)
-        starts = (chosen - offsets[rows]).astype(np.int32)
-        yield pa.record_batch({"seed": seeds, "doc": batch["doc"].take(rows), "start": starts})
+def _seeds(search: PassageSearch, words: Words, docs: np.ndarray) -> np.ndarray:
+    return np.concatenate([_all_kmers(search.short_words, words, docs), _minimizers(search, words, docs)])
+
+
+def _all_kmers(width: int, words: Words, docs: np.ndarray) -> np.ndarray:
+    counts = np.maximum(np.diff(words.offsets) - width + 1, 0)
+    places = ranges(words.offsets[:-1], counts)
+    starts = places - np.repeat(words.offsets[:-1], counts)
+    return seeds_at(grams(words.hashes, width)[places], np.repeat(docs, counts), starts, width)
+
+
+def _minimizers(search: PassageSearch, words: Words, docs: np.ndarray) -> np.ndarray:
+    kmers, offsets = shingles(words, search.seed_words)
+    windows = ranges(offsets[:-1], np.maximum(np.diff(words.offsets) - search.seed_words - search.seed_window + 2, 0))
+    chosen = window_minima(kmers, search.seed_window)[windows]
+    chosen = chosen[changes(chosen)]
+    rows = np.searchsorted(offsets, chosen, side="right") - 1
+    hashes = kmers[chosen] + _echoes(kmers[chosen], rows, chosen, search.min_words).view(np.uint64)
+    return seeds_at(hashes, docs[rows], chosen - offsets[rows], search.seed_words)
 
 
 def _echoes(kmers: np.ndarray, rows: np.ndarray, starts: np.ndarray, reach: int) -> np.ndarray:
@@ -102,37 +110,56 @@ def _echoes(kmers: np.ndarray, rows: np.ndarray, starts: np.ndarray, reach: int)
     return echoes
 
 
-def _join_to_firsts(seeds: DataFrame) -> DataFrame:
-    extremes = seeds.groupBy("seed").agg(F.min(F.struct("doc", "start")).alias("first"), F.max("doc").alias("last"))
-    firsts = extremes.where("first.doc < last").selectExpr("seed", "first.doc AS source", "first.start AS source_start")
-    return seeds.join(stored(firsts, "firsts"), "seed").where("source < doc").drop("seed")
-
-
-def _chain(search: PassageSearch, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for table in whole_groups(batches, "doc"):
-        docs, sources, starts, source_starts = (table[n].to_numpy() for n in ("doc", "source", "start", "source_start"))
-        # Neighbouring seeds on one diagonal are a single match.
-        is_first = changes(docs, sources, source_starts - starts)
-        is_first[1:] |= np.diff(starts) > search.seed_window
-        lengths = starts[np.roll(is_first, -1)] - starts[is_first] + search.seed_words
-        matches = list(map(Match, starts[is_first].tolist(), source_starts[is_first].tolist(), lengths.tolist()))
-        docs, sources = docs[is_first], sources[is_first]
-
-        pairs, chains = [], []
-        for first, stop in runs(docs, sources):
-            chains += collinear_chains(matches[first:stop], search.gap_cost, overlap=search.seed_words - 1)
-            pairs += [first] * (len(chains) - len(pairs))
-        lows = np.array([chain[0].source_start for chain in chains]) - search.min_words
-        highs = np.array([chain[-1].source_start + chain[-1].length for chain in chains]) + search.min_words
-        yield pa.record_batch(
-            {
-                "doc": docs[pairs],
-                "source": sources[pairs],
-                "first_word": np.maximum(lows - lows % _EXCERPT_STEP, 0),
-                "stop_word": highs + -highs % _EXCERPT_STEP,
-                "matches": pa.array(chains, pa.list_(pa.list_(pa.int64()))),
-            }
-        )
+def _short_hits(width: int, hits: np.ndarray) -> np.ndarray:
+    """The hits as k-mers of `width`, by document, source and start. Of several at one start, the longest's stays."""
+    counts = hits["length"] - width + 1
+    hits, steps = np.repeat(hits, counts), ranges(np.zeros_like(counts), counts)
+    hits["start"] += steps
+    hits["source_start"] += steps
+    hits = hits.take(np.lexsort((hits["source_start"], -hits["length"], hits["start"], hits["source"], hits["doc"])))
+    return hits.compress(changes(hits["doc"], hits["source"], hits["start"]))
+
+
+def _is_supported(search: PassageSearch, hits: np.ndarray) -> np.ndarray:
+    """Which of the ordered hits are among `_SUPPORT` that lie close together, on close diagonals of one source."""
+    groups = np.cumsum(changes(hits["doc"], hits["source"]))
+    for values in hits["source_start"] - hits["start"], hits["start"]:
+        keys = (groups << 33) + values
+        order = np.argsort(keys)
+        groups[order] = offsets_of(np.diff(keys[order]) > search.min_words)
+    return np.bincount(groups)[groups] >= min(_SUPPORT, search.min_words * search.min_identity)
+
+
+def _chain(search: PassageSearch, hits: np.ndarray) -> Iterator[pa.RecordBatch]:
+    width = search.short_words
+    hits = _short_hits(width, hits)
+    hits = hits.compress(_is_supported(search, hits))
+    if not len(hits):
+        return
+    docs, sources, starts, source_starts = (hits[name] for name in ("doc", "source", "start", "source_start"))
+    # Touching seeds on one diagonal are a single match.
+    is_first = changes(docs, sources, source_starts - starts)
+    is_first[1:] |= np.diff(starts) > width
+    lengths = starts[np.roll(is_first, -1)] - starts[is_first] + width
+    matches = list(map(Match, starts[is_first].tolist(), source_starts[is_first].tolist(), lengths.tolist()))
+    docs, sources = docs[is_first], sources[is_first]
+
+    pairs, chains = [], []
+    for first, stop in runs(docs, sources):
+        own = matches[first:stop]
+        chains += collinear_chains(own, search.gap_cost, overlap=width - 1) if len(own) > 1 else [own]
+        pairs += [first] * (len(chains) - len(pairs))
+    lows = np.array([chain[0].source_start for chain in chains]) - 2 * search.min_words
+    highs = np.array([chain[-1].source_start + chain[-1].length for chain in chains]) + 2 * search.min_words
+    yield pa.record_batch(
+        {
+            "doc": docs[pairs],
+            "source": sources[pairs],
+            "first_word": np.maximum(lows - lows % _EXCERPT_STEP, 0),
+            "stop_word": highs + -highs % _EXCERPT_STEP,
+            "matches": pa.array(chains, pa.list_(pa.list_(pa.int64()))),
+        }
+    )
 
 
 def _excerpts(chains: DataFrame, rows: DataFrame) -> DataFrame:
@@ -167,23 +194,34 @@ def _cut(search: PassageSearch, texts: pa.Array, chains: pa.Array) -> list[tuple
 
 
 def _passages(search: PassageSearch, words: np.ndarray, chains: list[dict]) -> list[tuple]:
-    """Align the longest chains first. One that lies within the passages found so far is skipped."""
+    """Align the longest chains first. One that lies within the passages found so far is skipped.
+
+    That stops where edits crowd, so each match that is still uncut afterwards is extended by the dearer, exact method.
+    """
 
     def rank(chain: dict) -> tuple:
         return -sum(length for _, _, length in chain["matches"]), chain["source"], chain["matches"]
 
+    def note(chain: dict, start: int, end: int, source_start: int, source_end: int, edits: int) -> None:
+        is_cut[start:end], shift = True, chain["first_word"]
+        found.append((start, end, chain["source_id"], source_start + shift, source_end + shift, edits))
+
+    def uncut_chains() -> Iterator[tuple[dict, list[int], list[Match]]]:
+        for chain in chains:
+            matches = [Match(start, there - chain["first_word"], length) for start, there, length in chain["matches"]]
+            if not is_cut[matches[0].start : matches[-1].start + matches[-1].length].all():
+                yield chain, np.frombuffer(chain["words"], np.uint32).tolist(), matches
+
     found, text, is_cut = [], words.tolist(), np.zeros(len(words), bool)
-    chains = sorted(chains, key=rank)
-    for chain in chains:
-        shift = chain["first_word"]
-        matches = [Match(start, source_start - shift, length) for start, source_start, length in chain["matches"]]
-        if is_cut[matches[0].start : matches[-1].start + matches[-1].length].all():
-            continue
-        source = np.frombuffer(chain["words"], np.uint32).tolist()
-        limits = search.min_words, search.min_identity, search.max_gap_edits
-        for start, end, source_start, source_end, edits in aligned_passages(text, source, matches, *limits):
-            is_cut[start:end] = True
-            found.append((start, end, chain["source_id"], source_start + shift, source_end + shift, edits))
+    chains, limits = sorted(chains, key=rank), (search.min_words, search.min_identity, search.max_gap_edits)
+    for chain, source, matches in uncut_chains():
+        for passage in aligned_passages(text, source, matches, *limits):
+            note(chain, *passage)
+    for chain, source, matches in uncut_chains():
+        for match in matches:
+            is_open = not is_cut[match.start : match.start + match.length].all()
+            if is_open and (passage := passage_around(text, source, match, *limits)):
+                note(chain, *passage)
     if not is_cut.all():
         found += _leftovers(search.min_words, words, chains, is_cut)
     return sorted(found, key=lambda passage: passage[:2])

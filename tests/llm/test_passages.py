@@ -58,6 +58,34 @@ def test_fuzzy_copies_are_found_and_their_alignments_are_true(spark):
             assert distance <= edits <= (end - start) / 5 and 20 <= start and end <= row.n_words - 20
 
 
+def count_cut_copies(spark, sources: list[list[str]], copies: list[list[str]]) -> int:
+    texts = [text_of(prose(1000 + n, 20), text, prose(2000 + n, 20)) for n, text in enumerate(sources + copies)]
+    rows = remove_passages(table(spark, enumerate(texts))).orderBy("doc_id").collect()
+    assert not any(row.passages for row in rows[: len(sources)])
+    for row in rows:
+        for start, end, source, source_start, source_end, edits in row.passages:
+            own, other = texts[row.doc_id].split()[start:end], texts[source].split()[source_start:source_end]
+            assert edit_distance(own, other) <= edits <= (end - start) / 5 and 20 <= start and end <= row.n_words - 20
+    return sum(row.n_removed_words >= 50 for row in rows)
+
+
+@pytest.mark.parametrize("percent", [10, 15, 20])
+def test_the_shortest_passages_are_found_wherever_their_edits_fall(spark, percent):
+    draw, copies = random.Random(percent), [prose(n, 50 + n % 11) for n in range(220)]
+    sources = [list(copy) for copy in copies]
+    for words in sources:
+        for place in sorted(draw.sample(range(1, len(words) - 1), len(words) * percent // 100), reverse=True):
+            words[place : place + 1] = draw.choice([[], [f"other{place}"], [f"other{place}", words[place]]])
+    assert count_cut_copies(spark, sources, copies) == 220
+
+
+def test_evenly_spread_edits_hide_no_passage(spark):
+    steps = [5, 6, 7, 8, 10] * 10
+    sources = [prose(n, 61) for n in range(len(steps))]
+    copies = [[w if n % step else w + "0" for n, w in enumerate(words, 1)] for words, step in zip(sources, steps)]
+    assert count_cut_copies(spark, sources, copies) == 50
+
+
 def test_a_refrain_goes_whole_though_its_source_has_it_less_often(spark):
     refrains = [prose(period, period) for period in (1, 2, 3, 7, 20)]
     sources = [prose(100 + n, 30) + refrain * (100 // len(refrain)) for n, refrain in enumerate(refrains)]
