@@ -12,6 +12,7 @@ import numpy as np
 
 from riskframe.llm.edits import edit_distance
 
+_PAIR_SLOTS = 1 << 15
 _RESUMING_WORDS = 3
 # How many words an extension may skip in either text to get past an edit, cheapest first.
 _SKIPS = sorted(product(range(5), repeat=2), key=lambda skip: (max(skip), abs(skip[0] - skip[1])))[1:]
@@ -114,8 +115,6 @@ def passage_around(
     """The longest stretch around a run of equal words that is long and alike enough, however close its edits lie."""
     start, source_start, length = match
     end, source_end = start + length, source_start + length
-    if not _may_be_alike(text, source, match, min_words, min_identity):
-        return None
     limits = min_words, min_identity, max_gap
     behind = _reaches(text[max(start - 2 * len(source), 0) : start][::-1], source[:source_start][::-1], *limits)
     ahead = _reaches(text[end : end + 2 * len(source)], source[source_end:], *limits)
@@ -128,15 +127,24 @@ def passage_around(
     return best
 
 
-def _may_be_alike(text: list[int], source: list[int], match: Match, min_words: int, min_identity: float) -> bool:
-    """A cheap test that no passage fails: as an edit spoils at most two pairs of words, enough pairs must be shared."""
-    low, pairs = max(match.start - 2 * match.source_start - min_words, 0), set(pairwise(source))
-    shared = np.fromiter(map(pairs.__contains__, pairwise(text[low : match.start + 2 * len(source)])), bool)
-    surplus = np.concatenate([[0], np.cumsum(shared - (2 * min_identity - 1))])
-    firsts = np.arange(min(match.start - low + 1, len(surplus) - min_words + 1))
-    lasts = np.maximum(firsts + min_words, match.start + match.length - low) - 1
-    highest = np.maximum.accumulate(surplus[::-1])[::-1]
-    return bool((highest[lasts] - surplus[firsts] >= 2 * min_identity - 2 - 1e-6).any())
+def pair_slots(words: np.ndarray) -> np.ndarray:
+    """A short hash of every two neighbouring words, which are 32-bit hashes themselves."""
+    return ((words[:-1] * 31 + words[1:]) & (_PAIR_SLOTS - 1)).astype(np.intp)
+
+
+def may_be_alike(
+    pairs: np.ndarray, source_pairs: np.ndarray, chain: Sequence[Match], min_words: int, min_identity: float
+) -> bool:
+    """A cheap test that no chain with a passage fails. An edit spoils at most two `pair_slots`, so the text must have
+    most pairs of some long stretch of the source.
+    """
+    reach, share = math.ceil((len(source_pairs) + 1) / max(min_identity, 1e-9)), 2 * min_identity - 1
+    is_known = np.zeros(_PAIR_SLOTS, bool)
+    is_known[pairs[max(chain[0].start - reach, 0) : chain[-1].start + reach]] = True
+    surplus = np.zeros(len(source_pairs) + 1)
+    np.add.accumulate(is_known[source_pairs] - share, out=surplus[1:])
+    ends = surplus[max(int(min_words * min_identity) - 1, 0) :]
+    return len(ends) > 0 and (ends - np.minimum.accumulate(surplus[: len(ends)])).max() >= share - 1 - 1e-6
 
 
 def _reaches(

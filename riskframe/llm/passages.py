@@ -4,6 +4,8 @@
    occurrence in the corpus. A passage in n documents thus makes n matches, and not one for each pair.
 2. The matches of a document with each source are chained.
 3. The source's words around each chain are brought to the document, which is aligned with them and cut.
+4. Every window of a passage's least length is joined to its first occurrence too, and cut if any of it is left. No
+   verbatim repeat therefore stays, whichever documents had parts of it first.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.llm.batches import changes, offsets_of, owners, packed, per_text, ranges, runs, text_bytes, text_slices
-from riskframe.llm.chaining import Match, aligned_passages, collinear_chains, passage_around
+from riskframe.llm.chaining import Match, aligned_passages, collinear_chains, may_be_alike, pair_slots, passage_around
 from riskframe.llm.occurrences import map_hits, seeds_at
 from riskframe.llm.spans import merged_spans, without_spans
 from riskframe.llm.staging import keyed, stored, unkeyed
@@ -72,11 +74,17 @@ def remove_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) ->
     schema = "doc long, source long, first_word long, stop_word long, matches array<array<long>>"
     chains = stored(map_hits(rows, partial(_seeds, search), partial(_chain, search), schema), "chains")
 
+    schema = "doc long, source long, start int, source_start int, length int"
+    repeats = stored(map_hits(rows, partial(_all_kmers, search.min_words), _join_windows, schema), "repeats")
+    repeats = repeats.join(rows.selectExpr("doc AS source", "doc_id AS source_id"), "source")
+    repeat = F.struct("start", "length", "source_id", "source_start")
+    repeats = repeats.groupBy("doc").agg(F.sort_array(F.collect_list(repeat)).alias("repeats"))
+
     excerpts = stored(_excerpts(chains, rows), "excerpts")
     chain = F.struct("source", "source_id", "first_word", "matches", "words")
     by_doc = chains.join(excerpts, _EXCERPT).groupBy("doc").agg(F.collect_list(chain).alias("chains"))
-    cut = per_text(partial(_cut, search), _RESULT)("text", "chains")
-    return unkeyed(rows.join(by_doc, "doc", "left").withColumn("result", cut), "result")
+    cut = per_text(partial(_cut, search), _RESULT)("text", "chains", "repeats")
+    return unkeyed(rows.join(by_doc, "doc", "left").join(repeats, "doc", "left").withColumn("result", cut), "result")
 
 
 def _seeds(search: PassageSearch, words: Words, docs: np.ndarray) -> np.ndarray:
@@ -162,6 +170,16 @@ def _chain(search: PassageSearch, hits: np.ndarray) -> Iterator[pa.RecordBatch]:
     )
 
 
+def _join_windows(hits: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Windows that follow one another in both texts are a single repeat."""
+    hits = hits.take(np.lexsort((hits["start"], hits["doc"])))
+    places = np.arange(len(hits))
+    is_first = changes(hits["doc"], hits["source"], hits["start"] - places, hits["source_start"] - places)
+    repeats = hits.compress(is_first)
+    repeats["length"] += hits["start"][np.roll(is_first, -1)] - repeats["start"]
+    yield pa.record_batch({name: repeats[name].copy() for name in ("doc", "source", "start", "source_start", "length")})
+
+
 def _excerpts(chains: DataFrame, rows: DataFrame) -> DataFrame:
     """For each distinct excerpt that some chain needs, its `source_id` and its `words` as 32-bit hashes."""
 
@@ -180,11 +198,14 @@ def _excerpts(chains: DataFrame, rows: DataFrame) -> DataFrame:
     return sources.mapInArrow(fetch, "source long, first_word long, stop_word long, source_id long, words binary")
 
 
-def _cut(search: PassageSearch, texts: pa.Array, chains: pa.Array) -> list[tuple]:
+def _cut(search: PassageSearch, texts: pa.Array, chains: pa.Array, repeats: pa.Array) -> list[tuple]:
     words, offsets, results = split_words(texts), text_bytes(texts).offsets, []
-    for row, (data, own_chains) in enumerate(zip(texts.cast(pa.binary()).to_pylist(), chains.to_pylist())):
+    columns = texts.cast(pa.binary()).to_pylist(), chains.to_pylist(), repeats.to_pylist()
+    for row, (data, own_chains, own_repeats) in enumerate(zip(*columns)):
         own = slice(*words.offsets[row : row + 2])
         passages = _passages(search, words.hashes[own].astype(np.uint32), own_chains) if own_chains else []
+        passages += _leftovers(search.min_words, own.stop - own.start, passages, own_repeats) if own_repeats else []
+        passages.sort(key=lambda passage: passage[:2])
         spans = merged_spans(*np.array([passage[:2] for passage in passages]).T) if passages else []
         if spans:
             bounds = np.append(words.starts[own] - offsets[row], len(data))
@@ -206,43 +227,42 @@ def _passages(search: PassageSearch, words: np.ndarray, chains: list[dict]) -> l
         is_cut[start:end], shift = True, chain["first_word"]
         found.append((start, end, chain["source_id"], source_start + shift, source_end + shift, edits))
 
-    def uncut_chains() -> Iterator[tuple[dict, list[int], list[Match]]]:
-        for chain in chains:
-            matches = [Match(start, there - chain["first_word"], length) for start, there, length in chain["matches"]]
-            if not is_cut[matches[0].start : matches[-1].start + matches[-1].length].all():
-                yield chain, np.frombuffer(chain["words"], np.uint32).tolist(), matches
-
-    found, text, is_cut = [], words.tolist(), np.zeros(len(words), bool)
-    chains, limits = sorted(chains, key=rank), (search.min_words, search.min_identity, search.max_gap_edits)
-    for chain, source, matches in uncut_chains():
-        for passage in aligned_passages(text, source, matches, *limits):
-            note(chain, *passage)
-    for chain, source, matches in uncut_chains():
+    found, aligned, text, pairs, is_cut = [], [], words.tolist(), pair_slots(words), np.zeros(len(words), bool)
+    limits = search.min_words, search.min_identity, search.max_gap_edits
+    for chain in sorted(chains, key=rank):
+        matches = [Match(start, there - chain["first_word"], length) for start, there, length in chain["matches"]]
+        if is_cut[matches[0].start] and is_cut[matches[0].start : matches[-1].start + matches[-1].length].all():
+            continue
+        excerpt = np.frombuffer(chain["words"], np.uint32)
+        if may_be_alike(pairs, pair_slots(excerpt), matches, search.min_words, search.min_identity):
+            aligned.append((chain, excerpt, matches))
+            for passage in aligned_passages(text, excerpt.tolist(), matches, *limits):
+                note(chain, *passage)
+    for chain, excerpt, matches in aligned:
+        source = excerpt.tolist()
         for match in matches:
             is_open = not is_cut[match.start : match.start + match.length].all()
             if is_open and (passage := passage_around(text, source, match, *limits)):
                 note(chain, *passage)
-    if not is_cut.all():
-        found += _leftovers(search.min_words, words, chains, is_cut)
-    return sorted(found, key=lambda passage: passage[:2])
+    return found
 
 
-def _leftovers(width: int, words: np.ndarray, chains: list[dict], is_cut: np.ndarray) -> Iterator[tuple]:
-    """Passages that cover every run of `width` words which an excerpt holds unchanged and which isn't wholly cut yet.
+def _leftovers(width: int, n_words: int, passages: list[tuple], repeats: list[dict]) -> list[tuple]:
+    """Passages that cover what `passages` leave of the verbatim `repeats`, whose starts and ends both ascend.
 
-    An alignment uses each source word once, so it stops short where a text repeats a phrase more often than its source.
+    Each is trimmed to the uncut words, but to no fewer than `width`.
     """
-    excerpts = [np.frombuffer(chain["words"], np.uint32) for chain in chains]
-    offsets = offsets_of(np.array([len(part) for part in (words, *excerpts)]))
-    hashes, owner = grams(np.concatenate([words, *excerpts], dtype=np.uint64), width), owners(offsets)
-    places = np.flatnonzero(owner[: len(hashes)] == owner[width - 1 :])
-    starts, known = places[places < len(words)], places[places >= len(words)]
-    known_hashes, firsts = np.unique(hashes[known], return_index=True)
-    uncut = offsets_of(~is_cut)
-    starts = starts[(uncut[starts + width] > uncut[starts]) & np.isin(hashes[starts], known_hashes)]
-    for run in np.split(starts, np.flatnonzero(np.diff(starts) > 1) + 1):
-        for start in np.union1d(run[::width], run[-1:]).tolist():
-            place = known[firsts[np.searchsorted(known_hashes, hashes[start])]]
-            chain = chains[owner[place] - 1]
-            source_start = chain["first_word"] + int(place - offsets[owner[place]])
-            yield start, start + width, chain["source_id"], source_start, source_start + width, 0
+    found, is_cut = [], np.zeros(n_words, bool)
+    for start, end, *_ in passages:
+        is_cut[start:end] = True
+    for repeat, next_start in zip(repeats, [*(repeat["start"] for repeat in repeats[1:]), n_words]):
+        start = repeat["start"]
+        end, shift = start + repeat["length"], repeat["source_start"] - start
+        if is_cut[start : min(end, next_start)].all():
+            continue
+        uncut = start + np.flatnonzero(~is_cut[start:end])
+        start = min(int(uncut[0]), end - width)
+        end = max(int(uncut[-1]) + 1, start + width)
+        is_cut[start:end] = True
+        found.append((start, end, repeat["source_id"], start + shift, end + shift, 0))
+    return found

@@ -86,6 +86,14 @@ def test_evenly_spread_edits_hide_no_passage(spark):
     assert count_cut_copies(spark, sources, copies) == 50
 
 
+def test_a_verbatim_repeat_goes_though_shorter_parts_of_it_came_first(spark):
+    parts = [part for n in range(50) for whole in [prose(n, 60)] for part in (whole[:40], whole[20:], whole, whole)]
+    texts = [text_of(prose(1000 + n, 20), part, prose(2000 + n, 20)) for n, part in enumerate(parts)]
+    rows = remove_passages(table(spark, enumerate(texts))).orderBy("doc_id").collect()
+    assert sum(row.passages == [(20, 80, row.doc_id - 1, 20, 80, 0)] for row in rows[3::4]) == 50
+    assert [row.n_removed_words for row in rows] == [0, 0, 0, 60] * 50
+
+
 def test_a_refrain_goes_whole_though_its_source_has_it_less_often(spark):
     refrains = [prose(period, period) for period in (1, 2, 3, 7, 20)]
     sources = [prose(100 + n, 30) + refrain * (100 // len(refrain)) for n, refrain in enumerate(refrains)]
