@@ -67,3 +67,22 @@ def test_class_weights_without_defaults(spark):
 def test_the_audit_of_an_empty_table_counts_only_parents(spark):
     parent = spark.createDataFrame([(1,), (1,), (2,), (None,)], "sk_id_curr long")
     assert quality.key_audit(parent.limit(0), parent, "sk_id_curr").collect() == [(0, 0, 0, 0, 0, 0, 2)]
+
+
+def test_the_audit_does_not_depend_on_how_rows_are_dealt_out(spark):
+    history = spark.range(6000).selectExpr(
+        "CASE WHEN id < 3000 THEN 7 WHEN id < 5900 THEN id % 1000 END AS sk_id_curr",
+        "if(id < 3000, 1D, decode(id div 1000, 3, 0D, 4, -0D, double('nan'))) AS amount",
+    )
+    parent = spark.range(3000).selectExpr("if(id < 1200, id + 100, 7) AS sk_id_curr")
+    for rows_per_task in 500, 10_000:
+        audit = quality.key_audit(history, parent, "sk_id_curr", rows_per_task)
+        assert audit.collect() == [(6000, 100, 297, 2999 + 1000 + 99, 1000, 3003, 300)]
+
+
+@pytest.mark.parametrize("size", [10_000, 40_000])
+def test_no_task_holds_more_distinct_rows_as_a_table_grows(spark, size):
+    table = spark.range(size, numPartitions=1).selectExpr("id % 2 AS sk_id_curr", "id % 2 * id AS amount")
+    distinct = quality._distinct_rows(table, 1000)
+    held = distinct.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
+    assert sum(rows for _, rows in held) == size // 2 + 1 and max(rows for _, rows in held) <= 1000
