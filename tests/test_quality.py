@@ -60,6 +60,15 @@ def test_cleaning_needs_the_target(spark, small_dir, tmp_path):
         clean_applications(spark, write_table(tmp_path, "application_train", unlabelled))
 
 
+def test_whole_numbers_are_told_apart_over_their_entire_range(spark):
+    numbers = [*range(-130, 130), -(2**63), 2**62, 2**62 + 1, 2**63 - 1]
+    table = spark.createDataFrame([(number, None) for number in [*numbers, *numbers, None]], "number long, empty int")
+    assert sorted(quality.column_reconciliation({"t": table}).collect()) == [
+        ("t", "empty", "int", 529, 529, 0, None, None, None),
+        ("t", "number", "bigint", 529, 1, 264, -(2.0**63), 2.0**63, None),
+    ]
+
+
 def test_class_weights_without_defaults(spark):
     assert quality.class_weights(spark.range(4).selectExpr("0 AS target")).collect() == [(0, 4, 1.0, 1.0, None)]
 

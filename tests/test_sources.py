@@ -8,6 +8,7 @@ import pytest
 
 from riskframe import DEFAULTS
 from riskframe.plans.ingestion import ingest_bureau_extract, ingest_source_csv
+from riskframe.sources import csv_files
 from riskframe.sources.csv_files import read_csv, write_csv
 from riskframe.sources.files import Files
 from riskframe.sources.inputs import Inputs, MissingTableError
@@ -77,6 +78,27 @@ def test_a_stray_quote_fails_the_job_and_names_the_file(spark, tmp_path, body):
         read_csv(spark, str(tmp_path / "t.csv"), "bureau_balance").collect()
 
 
+def test_only_the_lines_that_open_or_close_a_record_are_sorted(spark, tmp_path, monkeypatch):
+    sorted_lines = []
+
+    def record(lines, *arguments, position=csv_files.with_positions):
+        sorted_lines.append(lines.count())
+        return position(lines, *arguments)
+
+    monkeypatch.setattr(csv_files, "with_positions", record)
+    for name in "ab":
+        (tmp_path / f"{name}.csv").write_text("SK_ID_BUREAU,STATUS\n" + "1,C\n" * 5000 + '2,"a\n1,C\nb"\n3,"\n"')
+    copies = read_csv(spark, str(tmp_path), "bureau_balance").groupBy("sk_id_bureau", "status").count()
+    assert sorted(copies.collect()) == [(1, "C", 10_000), (2, "a\n1,C\nb", 2), (3, "\n", 2)]
+    assert sorted_lines == [8]
+
+
+def test_a_quote_that_never_closes_is_reported_by_its_line(spark, tmp_path):
+    (tmp_path / "t.csv").write_text('SK_ID_BUREAU,STATUS\n1,C\n2,"C\n' + "3,C\n" * 100_000)
+    with pytest.raises(ValueError, match="Stray quote.*t.csv, line 3"):
+        read_csv(spark, str(tmp_path / "t.csv"), "bureau_balance")
+
+
 def test_a_rewrite_of_any_file_changes_the_stamp(spark, tmp_path):
     stamps = set()
     for name in "ab":
