@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from riskframe.columns import APPLICANT, MODEL, SCORE, TARGET
 from riskframe.models import explanation, store
+from riskframe.models.features import align
 from riskframe.operators import curves, review, thresholds
 from riskframe.operators.comparison import comparison_table
 from riskframe.operators.scores import has_outcome
@@ -91,7 +92,7 @@ def trained_champion_console(
             portfolio.validate(outputs)
             training.train_and_promote(portfolio, outputs, training.base_boosting_method)
     scorer = trained_scorer(trained, name, settings)
-    applicants = snapshot(scorer.inputs(portfolio, portfolio.held_out()))
+    applicants = align(portfolio.holdout_rows(scorer.feature_set), scorer.model.features)
     scored = snapshot(applicants.select(APPLICANT, TARGET, scorer.risk().alias(SCORE)))
     cases = scored.where(has_outcome())
     operating = publishing.derive_policy(cases, settings)["operating_threshold"]
