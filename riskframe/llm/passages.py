@@ -14,6 +14,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -74,10 +75,10 @@ def remove_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) ->
     schema = "doc long, source long, first_word long, stop_word long, matches array<array<long>>"
     chains = stored(map_hits(rows, partial(_seeds, search), partial(_chain, search), schema), "chains")
 
-    schema = "doc long, source long, start int, source_start int, length int"
+    schema = "doc long, source long, start int, source_start int, length int, times int, period int"
     repeats = stored(map_hits(rows, partial(_all_kmers, search.min_words), _join_windows, schema), "repeats")
     repeats = repeats.join(rows.selectExpr("doc AS source", "doc_id AS source_id"), "source")
-    repeat = F.struct("start", "length", "source_id", "source_start")
+    repeat = F.struct("start", "length", "source_id", "source_start", "times", "period")
     repeats = repeats.groupBy("doc").agg(F.sort_array(F.collect_list(repeat)).alias("repeats"))
 
     excerpts = stored(_excerpts(chains, rows), "excerpts")
@@ -171,13 +172,22 @@ def _chain(search: PassageSearch, hits: np.ndarray) -> Iterator[pa.RecordBatch]:
 
 
 def _join_windows(hits: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Windows that follow one another in both texts are a single repeat."""
+    """Windows that follow one another in both texts are a single repeat.
+
+    Every period of a refrain repeats the same words of the source, so one row stands for all of them: the repeat
+    occurs so many `times`, each a `period` of words after the last.
+    """
     hits = hits.take(np.lexsort((hits["start"], hits["doc"])))
     places = np.arange(len(hits))
     is_first = changes(hits["doc"], hits["source"], hits["start"] - places, hits["source_start"] - places)
     repeats = hits.compress(is_first)
     repeats["length"] += hits["start"][np.roll(is_first, -1)] - repeats["start"]
-    yield pa.record_batch({name: repeats[name].copy() for name in ("doc", "source", "start", "source_start", "length")})
+    periods = np.roll(repeats["start"], -1) - repeats["start"]
+    is_new = changes(repeats["doc"], repeats["source"], repeats["source_start"], repeats["length"])
+    is_new[2:] |= ~is_new[1:-1] & (periods[1:-1] != periods[:-2])
+    times = np.diff(np.flatnonzero(is_new), append=len(repeats)).astype(np.int32)
+    columns = {name: repeats[name][is_new] for name in ("doc", "source", "start", "source_start", "length")}
+    yield pa.record_batch({**columns, "times": times, "period": periods[is_new] * (times > 1)})
 
 
 def _excerpts(chains: DataFrame, rows: DataFrame) -> DataFrame:
@@ -255,8 +265,8 @@ def _leftovers(width: int, n_words: int, passages: list[tuple], repeats: list[di
     found, is_cut = [], np.zeros(n_words, bool)
     for start, end, *_ in passages:
         is_cut[start:end] = True
-    for repeat, next_start in zip(repeats, [*(repeat["start"] for repeat in repeats[1:]), n_words]):
-        start = repeat["start"]
+    places = [(run["start"] + turn * run["period"], run) for run in repeats for turn in range(run["times"])]
+    for (start, repeat), (next_start, _) in pairwise([*places, (n_words, None)]):
         end, shift = start + repeat["length"], repeat["source_start"] - start
         if is_cut[start : min(end, next_start)].all():
             continue

@@ -3,6 +3,7 @@ from itertools import combinations, pairwise
 
 import pytest
 
+from riskframe.llm import passages
 from riskframe.llm.chaining import Match, collinear_chains
 from riskframe.llm.edits import edit_distance
 from riskframe.llm.passages import remove_passages
@@ -105,6 +106,23 @@ def test_a_refrain_goes_whole_though_its_source_has_it_less_often(spark):
             assert edits or texts[row.doc_id][start:end] == texts[source][source_start:source_end]
 
 
+def test_a_refrain_takes_a_few_rows_however_often_it_recurs(spark, monkeypatch):
+    tables = {}
+
+    def record(frame, label, store=passages.stored):
+        return tables.setdefault(label, store(frame, label))
+
+    monkeypatch.setattr(passages, "stored", record)
+    refrain, verse = prose(1, 2), prose(2, 60)
+    texts = [prose(100 + n, 20) + refrain * (100 + 50 * n) for n in range(20)]
+    verses = [word for n, gap in enumerate([15, 15, 15, 20, 25, 25, 15]) for word in verse + prose(200 + n, gap)]
+    texts += [verse[:40], verse[20:], verse, verses]
+    rows = remove_passages(table(spark, enumerate(map(text_of, texts)))).orderBy("doc_id").collect()
+    assert [row.n_removed_words for row in rows] == [0, *(len(text) - 20 for text in texts[1:20]), 0, 0, 0, 7 * 60]
+    assert [passage.start_word for passage in rows[-1].passages] == [0, 75, 150, 225, 305, 390, 475]
+    assert tables["repeats"].where("doc < 20").count() <= 2 * 19
+
+
 def test_odd_rows(spark):
     text = text_of(prose(0, 40_000))
     docs = with_clashes(table(spark, [(None, text), (5, text), (5, text), (6, None), (7, " ")]), "passages")
