@@ -13,9 +13,11 @@ import numpy as np
 from riskframe.llm.edits import edit_distance
 
 _PAIR_SLOTS = 1 << 15
+_STRIDE = 16
 _RESUMING_WORDS = 3
+_MAX_SKIP = 4
 # How many words an extension may skip in either text to get past an edit, cheapest first.
-_SKIPS = sorted(product(range(5), repeat=2), key=lambda skip: (max(skip), abs(skip[0] - skip[1])))[1:]
+_SKIPS = sorted(product(range(_MAX_SKIP + 1), repeat=2), key=lambda skip: (max(skip), abs(skip[0] - skip[1])))[1:]
 
 
 class Match(NamedTuple):
@@ -154,25 +156,45 @@ def _reaches(
 
     A diagonal is given up once only more than `min_words` could make up for its edits: those are a passage themselves.
     """
-    front, edits = {0: (0, 0)}, 0
+    equal = _equal_words(text, source, 0, 0)
+    if _have_parted(text, source, equal, equal, max_gap):
+        yield equal, equal, 0
+        return
+    front, edits, size, source_size = {0: (0, 0)}, 0, len(text), len(source)
     while front:
-        ends, following = [], {}
+        farthest, following = (), {}
         for diagonal, (begun, gap) in front.items():
-            here, stop = begun, min(len(text), len(source) - diagonal)
+            here, stop = begun, size if size + diagonal < source_size else source_size - diagonal
             while here < stop and text[here] == source[here + diagonal]:
                 here += 1
             if here > begun or not edits:
-                ends.append((here, here + diagonal, edits))
-                gap = 0
+                farthest, gap = max(farthest, (here, here + diagonal, edits)), 0
             if here < stop and gap < max_gap and edits <= (here + min_words) * (1 - min_identity):
-                for other, place in (diagonal - 1, here + 1), (diagonal, here + 1), (diagonal + 1, here):
-                    if other not in following or place > following[other][0]:
-                        following[other] = place, gap + 1
-        if ends:
-            yield max(ends)
+                for other in diagonal - 1, diagonal:
+                    if other not in following or here >= following[other][0]:
+                        following[other] = here + 1, gap + 1
+                # The diagonals ascend, so none has reached the next one yet.
+                following[diagonal + 1] = here, gap + 1
+        if farthest:
+            yield farthest
         front, edits = following, edits + 1
 
 
+def _have_parted(text: list[int], source: list[int], here: int, there: int, gap: int) -> bool:
+    """Whether no two equal words follow, wherever up to `gap` words are skipped in each text."""
+    return set(text[here : here + gap + 1]).isdisjoint(source[there : there + gap + 1])
+
+
+def _equal_words(text: list[int], source: list[int], here: int, there: int) -> int:
+    """For how many words both texts agree."""
+    end, shift, stop = here, there - here, min(len(text), len(source) - there + here)
+    while end + _STRIDE <= stop and text[end : end + _STRIDE] == source[end + shift : end + shift + _STRIDE]:
+        end += _STRIDE
+    while end < stop and text[end] == source[end + shift]:
+        end += 1
+    return end - here
+
+
 def _equal_runs(text: list[int], source: list[int], chain: Sequence[Match]) -> list[Match]:
     """The runs of equal words in and around the matches, in order and without overlaps."""
     runs: list[Match] = []
@@ -194,12 +216,11 @@ def _equal_runs(text: list[int], source: list[int], chain: Sequence[Match]) -> l
 def _extend(text: list[int], source: list[int], here: int, there: int) -> Iterator[Match]:
     """Follow both texts while they agree, and past any small edit after which they agree again."""
     while True:
-        length, room = 0, min(len(text) - here, len(source) - there)
-        while length < room and text[here + length] == source[there + length]:
-            length += 1
-        if length:
+        if length := _equal_words(text, source, here, there):
             yield Match(here, there, length)
         here, there = here + length, there + length
+        if _have_parted(text, source, here, there, _MAX_SKIP):
+            return
         for skip, other in _SKIPS:
             ahead = text[here + skip : here + skip + _RESUMING_WORDS]
             if len(ahead) == _RESUMING_WORDS and ahead == source[there + other : there + other + _RESUMING_WORDS]:

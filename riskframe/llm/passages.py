@@ -15,6 +15,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from riskframe.llm.chaining import Match, aligned_passages, collinear_chains, ma
 from riskframe.llm.occurrences import map_hits, seeds_at
 from riskframe.llm.spans import merged_spans, without_spans
 from riskframe.llm.staging import keyed, stored, unkeyed
-from riskframe.llm.words import Words, grams, shingles, split_words, window_minima
+from riskframe.llm.words import Hashes, Words, grams, shingles, split_words, window_minima
 
 # Excerpts of sources begin and end on multiples of this, so that many chains can share one.
 _EXCERPT_STEP = 32
@@ -60,6 +61,15 @@ class PassageSearch:
         return max(min(math.floor((self.min_words + 1 - _SUPPORT) / (edits + 1)), self.seed_words), 1)
 
 
+class _Chain(NamedTuple):
+    """Matches with an `excerpt` that begins at the source's `first_word`. They count the source's words from there."""
+
+    source_id: int | None
+    first_word: int
+    matches: list[Match]
+    excerpt: np.ndarray
+
+
 def remove_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
     """Cut from each `text` of `docs` (doc_id, text) the passages that a document with a smaller id has too.
 
@@ -210,7 +220,7 @@ def _excerpts(chains: DataFrame, rows: DataFrame) -> DataFrame:
 
 def _cut(search: PassageSearch, texts: pa.Array, chains: pa.Array, repeats: pa.Array) -> list[tuple]:
     words, offsets, results = split_words(texts), text_bytes(texts).offsets, []
-    columns = texts.cast(pa.binary()).to_pylist(), chains.to_pylist(), repeats.to_pylist()
+    columns = texts.cast(pa.binary()).to_pylist(), _ranked_chains(chains), repeats.to_pylist()
     for row, (data, own_chains, own_repeats) in enumerate(zip(*columns)):
         own = slice(*words.offsets[row : row + 2])
         passages = _passages(search, words.hashes[own].astype(np.uint32), own_chains) if own_chains else []
@@ -224,35 +234,55 @@ def _cut(search: PassageSearch, texts: pa.Array, chains: pa.Array, repeats: pa.A
     return results
 
 
-def _passages(search: PassageSearch, words: np.ndarray, chains: list[dict]) -> list[tuple]:
-    """Align the longest chains first. One that lies within the passages found so far is skipped.
+def _ranked_chains(column: pa.Array) -> Iterator[list[_Chain]]:
+    """Each document's chains, those that match most words first. They are unpacked by column, not value by value."""
+    chains, by_doc = column.flatten(), offsets_of(column.value_lengths().fill_null(0).to_numpy())
+    by_chain = offsets_of(chains.field("matches").value_lengths().to_numpy())
+    starts, source_starts, lengths = chains.field("matches").flatten().flatten().to_numpy().reshape(-1, 3).T
+    first_words, excerpts = chains.field("first_word").to_numpy(), text_bytes(chains.field("words"))
+    source_starts = source_starts - first_words[owners(by_chain)]
+    matches = list(map(Match, starts.tolist(), source_starts.tolist(), lengths.tolist()))
+    hashes = excerpts.data.view(np.uint32)
+    fields = (
+        chains.field("source_id").to_pylist(),
+        first_words.tolist(),
+        (matches[first:stop] for first, stop in pairwise(by_chain.tolist())),
+        Hashes(hashes, excerpts.offsets // hashes.itemsize).rows(),
+    )
+    unpacked, matched = list(map(_Chain, *fields)), np.diff(offsets_of(lengths)[by_chain])
+    order = np.lexsort((starts[by_chain[:-1]], chains.field("source").to_numpy(), -matched, owners(by_doc)))
+    ranked = [unpacked[index] for index in order.tolist()]
+    return (ranked[first:stop] for first, stop in pairwise(by_doc.tolist()))
+
+
+def _passages(search: PassageSearch, words: np.ndarray, chains: list[_Chain]) -> list[tuple]:
+    """Align the chains in their order. One that lies within the passages found so far is skipped.
 
     That stops where edits crowd, so each match that is still uncut afterwards is extended by the dearer, exact method.
     """
 
-    def rank(chain: dict) -> tuple:
-        return -sum(length for _, _, length in chain["matches"]), chain["source"], chain["matches"]
+    def is_open(first: Match, last: Match) -> bool:
+        return is_cut.find(0, first.start, last.start + last.length) >= 0
 
-    def note(chain: dict, start: int, end: int, source_start: int, source_end: int, edits: int) -> None:
-        is_cut[start:end], shift = True, chain["first_word"]
-        found.append((start, end, chain["source_id"], source_start + shift, source_end + shift, edits))
+    def note(chain: _Chain, start: int, end: int, source_start: int, source_end: int, edits: int) -> None:
+        is_cut[start:end], shift = b"\1" * (end - start), chain.first_word
+        found.append((start, end, chain.source_id, source_start + shift, source_end + shift, edits))
 
-    found, aligned, text, pairs, is_cut = [], [], words.tolist(), pair_slots(words), np.zeros(len(words), bool)
+    found, aligned, text, pairs, is_cut = [], [], words.tolist(), pair_slots(words), bytearray(len(words))
     limits = search.min_words, search.min_identity, search.max_gap_edits
-    for chain in sorted(chains, key=rank):
-        matches = [Match(start, there - chain["first_word"], length) for start, there, length in chain["matches"]]
-        if is_cut[matches[0].start] and is_cut[matches[0].start : matches[-1].start + matches[-1].length].all():
+    for chain in chains:
+        if not is_open(chain.matches[0], chain.matches[-1]):
             continue
-        excerpt = np.frombuffer(chain["words"], np.uint32)
-        if may_be_alike(pairs, pair_slots(excerpt), matches, search.min_words, search.min_identity):
-            aligned.append((chain, excerpt, matches))
-            for passage in aligned_passages(text, excerpt.tolist(), matches, *limits):
+        if may_be_alike(pairs, pair_slots(chain.excerpt), chain.matches, search.min_words, search.min_identity):
+            aligned.append(chain)
+            for passage in aligned_passages(text, chain.excerpt.tolist(), chain.matches, *limits):
                 note(chain, *passage)
-    for chain, excerpt, matches in aligned:
-        source = excerpt.tolist()
-        for match in matches:
-            is_open = not is_cut[match.start : match.start + match.length].all()
-            if is_open and (passage := passage_around(text, source, match, *limits)):
+    for chain in aligned:
+        if not is_open(chain.matches[0], chain.matches[-1]):
+            continue
+        source = chain.excerpt.tolist()
+        for match in chain.matches:
+            if is_open(match, match) and (passage := passage_around(text, source, match, *limits)):
                 note(chain, *passage)
     return found
 
