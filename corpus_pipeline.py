@@ -18,11 +18,10 @@ from riskframe.llm.packing import pack_documents
 from riskframe.llm.passages import remove_passages
 from riskframe.llm.quality import fit_quality_model, grade_documents
 from riskframe.llm.queries import CLEAN, graded_ratings, read_table, tokenizer_file
-from riskframe.llm.staging import releasing_shuffles, scratch_tables, session_option
+from riskframe.llm.staging import BATCH_BYTES, BATCH_OPTION, releasing_shuffles, scratch_tables, small_batches
 from riskframe.session import fresh_folder
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
-_BATCH_OPTION, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "5m"
 
 
 def _in_small_batches(stage: Stage) -> Stage:
@@ -33,8 +32,8 @@ def _in_small_batches(stage: Stage) -> Stage:
 
     @wraps(stage)
     def limited(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-        if spark.conf.get(_BATCH_OPTION, None) is None:
-            spark.conf.set(_BATCH_OPTION, _BATCH_BYTES)
+        if spark.conf.get(BATCH_OPTION, None) is None:
+            spark.conf.set(BATCH_OPTION, BATCH_BYTES)
         return stage(spark, docs, sf_dir)
 
     return limited
@@ -99,7 +98,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         path = fresh_folder(spark, name)
-        with scratch_tables(spark), session_option(spark, _BATCH_OPTION, spark.conf.get(_BATCH_OPTION, _BATCH_BYTES)):
+        with scratch_tables(spark), small_batches(spark):
             kept = stage(spark, docs, sf_dir)
             with releasing_shuffles(spark):
                 kept.write.parquet(path)

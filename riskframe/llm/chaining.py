@@ -143,9 +143,12 @@ def may_be_alike(
     reach, share = math.ceil((len(source_pairs) + 1) / max(min_identity, 1e-9)), 2 * min_identity - 1
     is_known = np.zeros(_PAIR_SLOTS, bool)
     is_known[pairs[max(chain[0].start - reach, 0) : chain[-1].start + reach]] = True
+    known, fewest = is_known[source_pairs], max(int(min_words * min_identity) - 1, 0)
+    if np.count_nonzero(known) - share * fewest < share - 1 - 1e-6:
+        return False
     surplus = np.zeros(len(source_pairs) + 1)
-    np.add.accumulate(is_known[source_pairs] - share, out=surplus[1:])
-    ends = surplus[max(int(min_words * min_identity) - 1, 0) :]
+    np.add.accumulate(known - share, out=surplus[1:])
+    ends = surplus[fewest:]
     return len(ends) > 0 and (ends - np.minimum.accumulate(surplus[: len(ends)])).max() >= share - 1 - 1e-6
 
 

@@ -6,9 +6,9 @@ corpus has for one bucket.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
-from itertools import chain, groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.llm.batches import changes, runs, text_slices
+from riskframe.llm.batches import changes, packed, text_slices
 from riskframe.llm.words import Words, mix, split_words
 
 # `length` words that begin at `start` in the document `doc`.
@@ -24,6 +24,7 @@ _PLACE = [("doc", "<i8"), ("start", "<i4"), ("length", "<i4")]
 _SEED = np.dtype([("hash", "<u8"), *_PLACE])
 _HIT = np.dtype([*_PLACE, ("source", "<i8"), ("source_start", "<i4")])
 _BUCKET_TEXT_BYTES = 4 << 20
+_CACHED_RECORDS = 1 << 12
 _PARCELS = "bucket long, records binary"
 
 Sampler = Callable[[Words, np.ndarray], np.ndarray]
@@ -46,7 +47,7 @@ def map_hits(
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, parcels in _opened(batches, _HIT, "bucket"):
-            yield from function(np.concatenate([*parcels]))
+            yield from function(_records(parcels, _HIT))
 
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = max((rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _BUCKET_TEXT_BYTES, tasks)
@@ -63,63 +64,103 @@ def _deal(sample: Sampler, buckets: int, batches: Iterator[pa.RecordBatch]) -> I
         seeds = sample(split_words(batch["text"]), batch["doc"].to_numpy())
         if not len(seeds):
             continue
-        order, is_later = np.argsort(seeds["hash"]), np.ones(len(seeds), bool)
-        is_later[np.minimum.reduceat(order, np.flatnonzero(changes(seeds["hash"][order])))] = False
-        for mark in False, True:
-            part = seeds.compress(is_later == mark)
-            for parcels in _parcels(part, part["hash"] % buckets):
-                yield parcels.append_column("is_later", np.full(len(parcels), mark))
+        hashes, is_later = np.ascontiguousarray(seeds["hash"]), np.zeros(len(seeds), bool)
+        order, ordered = _by_hash(hashes)
+        is_later[order[~changes(ordered)]] = True
+        for parcels in _parcels(seeds, 2 * (hashes % buckets) + is_later):
+            bucket, mark = np.divmod(parcels["bucket"].to_numpy(), 2)
+            yield pa.record_batch({"bucket": bucket, "records": parcels["records"], "is_later": mark > 0})
 
 
 def _look_up(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Parcels of hits by document. The later seeds only stream past, so a very common one doesn't fill the memory."""
     for (_, is_later), parcels in _opened(batches, _SEED, "bucket", "is_later"):
-        for seeds in _gathered(parcels) if is_later else [np.concatenate([*parcels])]:
+        for some in _gathered(parcels) if is_later else [parcels]:
+            seeds = _records(some, _SEED)
             if not is_later:
-                firsts, seeds = _split_firsts(seeds)
-            first = firsts.take(np.searchsorted(firsts["hash"], seeds["hash"]))
+                hashes, firsts, others = _split_firsts(seeds)
+                held, seeds = seeds, seeds.take(others)
+            order, wanted = _by_hash(np.ascontiguousarray(seeds["hash"]))
+            places = np.empty(len(seeds), np.int64)
+            places[order] = firsts.take(np.searchsorted(hashes, wanted))
+            first = held.take(places)
             fields = seeds["doc"], seeds["start"], seeds["length"], first["doc"], first["start"]
             hits = np.rec.fromarrays(fields, _HIT).compress(first["doc"] < seeds["doc"])
             yield from _parcels(hits, mix(hits["doc"].astype(np.uint64)) % buckets)
 
 
-def _split_firsts(seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The first seed with each hash, in the order of the hashes, and all the others."""
-    order = np.argsort(seeds["hash"])
-    is_first = changes(seeds["hash"][order])
-    is_tied = ~(is_first & np.roll(is_first, -1))
-    tied = seeds.take(order[is_tied])
-    order[is_tied] = order[is_tied][np.lexsort((tied["start"], tied["doc"], tied["hash"]))]
-    return seeds.take(order[is_first]), seeds.take(order[~is_first])
+def _by_hash(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stable order of `hashes`, and the hashes in that order.
+
+    Sorting numbers is several times faster than `argsort`, so each carries its place in its lowest bits. A second
+    sort is needed only if two hashes differ in nothing but those.
+    """
+    low = np.uint64((1 << len(hashes).bit_length()) - 1)
+    keys = hashes & ~low
+    keys |= np.arange(len(hashes), dtype=np.uint64)
+    keys.sort()
+    keys &= low
+    order = keys.view(np.int64)
+    ordered = hashes.take(order)
+    if (ordered[1:] < ordered[:-1]).any():
+        again = np.argsort(ordered, kind="stable")
+        return order[again], ordered[again]
+    return order, ordered
+
+
+def _split_firsts(seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct hashes in order, the place of the first seed with each, and the places of all other seeds."""
+    order, hashes = _by_hash(np.ascontiguousarray(seeds["hash"]))
+    is_first = changes(hashes)
+    ties = np.flatnonzero(~(is_first & np.roll(is_first, -1)))
+    tied = seeds.take(order[ties])
+    order[ties] = order[ties][np.lexsort((tied["start"], tied["doc"], tied["hash"]))]
+    return hashes[is_first], order[is_first], np.sort(order[~is_first])
 
 
 def _parcels(records: np.ndarray, buckets: np.ndarray) -> Iterator[pa.RecordBatch]:
     """A row for each bucket. The records' first bytes come first, then their second, which compresses far better."""
     if len(records):
-        order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max())), kind="stable")
-        buckets, data = buckets[order].astype(np.int64), np.frombuffer(records.take(order), np.uint8)
-        data = data.reshape(len(records), -1)
-        contents = [data[start:stop].T.tobytes() for start, stop in runs(buckets)]
-        yield pa.record_batch({"bucket": buckets[changes(buckets)], "records": pa.array(contents, pa.binary())})
+        buckets = buckets.astype(np.min_scalar_type(buckets.max()))
+        order = np.argsort(buckets, kind="stable")
+        buckets, data = buckets.take(order), np.frombuffer(records.take(order), np.uint8).reshape(len(records), -1)
+        offsets = np.append(np.flatnonzero(changes(buckets)), len(records))
+        contents = np.concatenate([data[start:stop].T for start, stop in pairwise(offsets.tolist())], axis=None)
+        contents = packed(contents, offsets * records.itemsize)
+        yield pa.record_batch({"bucket": buckets[offsets[:-1]].astype(np.int64), "records": contents})
 
 
 def _opened(batches: Iterator[pa.RecordBatch], dtype: np.dtype, *keys: str) -> Iterator[tuple]:
-    """Each run of equal `keys`, with the records of its parcels."""
+    """Each run of equal `keys`, with its parcels as tables of bytes that have a column per record."""
 
-    def records(parcel: dict) -> np.ndarray:
-        return np.frombuffer(parcel["records"], np.uint8).reshape(dtype.itemsize, -1).T.ravel().view(dtype)
+    def rows() -> Iterator[tuple[tuple, np.ndarray]]:
+        for batch in batches:
+            for key, data in zip(zip(*(batch[name].to_pylist() for name in keys)), batch["records"].to_pylist()):
+                yield key, np.frombuffer(data, np.uint8).reshape(dtype.itemsize, -1)
 
-    for key, parcels in groupby(chain.from_iterable(batch.to_pylist() for batch in batches), itemgetter(*keys)):
-        yield key, map(records, parcels)
+    for key, parcels in groupby(rows(), itemgetter(0)):
+        yield key, map(itemgetter(1), parcels)
     pa.default_memory_pool().release_unused()
 
 
-def _gathered(parts: Iterator[np.ndarray], records: int = 1 << 18) -> Iterator[np.ndarray]:
+def _records(parcels: Iterable[np.ndarray], dtype: np.dtype) -> np.ndarray:
+    """The records of all `parcels`. Their bytes are put back in order in blocks that fit the processor's cache."""
+    parcels, done = list(parcels), 0
+    data = np.empty((sum(parcel.shape[1] for parcel in parcels), dtype.itemsize), np.uint8)
+    for some in _gathered(parcels, _CACHED_RECORDS):
+        block = np.concatenate(some, axis=1)
+        for place, values in enumerate(block):
+            data[done : done + len(values), place] = values
+        done += block.shape[1]
+    return data.ravel().view(dtype)
+
+
+def _gathered(parcels: Iterable[np.ndarray], records: int = 1 << 18) -> Iterator[list[np.ndarray]]:
     held, count = [], 0
-    for part in parts:
-        held.append(part)
-        if (count := count + len(part)) >= records:
-            yield np.concatenate(held)
+    for parcel in parcels:
+        held.append(parcel)
+        if (count := count + parcel.shape[1]) >= records:
+            yield held
             held, count = [], 0
     if held:
-        yield np.concatenate(held)
+        yield held

@@ -26,7 +26,7 @@ from riskframe.llm.batches import changes, offsets_of, owners, packed, per_text,
 from riskframe.llm.chaining import Match, aligned_passages, collinear_chains, may_be_alike, pair_slots, passage_around
 from riskframe.llm.occurrences import map_hits, seeds_at
 from riskframe.llm.spans import merged_spans, without_spans
-from riskframe.llm.staging import keyed, stored, unkeyed
+from riskframe.llm.staging import keyed, small_batches, stored, unkeyed
 from riskframe.llm.words import Hashes, Words, grams, shingles, split_words, window_minima
 
 # Excerpts of sources begin and end on multiples of this, so that many chains can share one.
@@ -82,16 +82,17 @@ def remove_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) ->
     without an id come last. Columns with the three names are replaced; all others are kept.
     """
     rows = keyed(docs)
-    schema = "doc long, source long, first_word long, stop_word long, matches array<array<long>>"
-    chains = stored(map_hits(rows, partial(_seeds, search), partial(_chain, search), schema), "chains")
+    with small_batches(docs.sparkSession):
+        schema = "doc long, source long, first_word long, stop_word long, matches array<array<long>>"
+        chains = stored(map_hits(rows, partial(_seeds, search), partial(_chain, search), schema), "chains")
+        schema = "doc long, source long, start int, source_start int, length int, times int, period int"
+        repeats = stored(map_hits(rows, partial(_all_kmers, search.min_words), _join_windows, schema), "repeats")
+        excerpts = stored(_excerpts(chains, rows), "excerpts")
 
-    schema = "doc long, source long, start int, source_start int, length int, times int, period int"
-    repeats = stored(map_hits(rows, partial(_all_kmers, search.min_words), _join_windows, schema), "repeats")
     repeats = repeats.join(rows.selectExpr("doc AS source", "doc_id AS source_id"), "source")
     repeat = F.struct("start", "length", "source_id", "source_start", "times", "period")
     repeats = repeats.groupBy("doc").agg(F.sort_array(F.collect_list(repeat)).alias("repeats"))
 
-    excerpts = stored(_excerpts(chains, rows), "excerpts")
     chain = F.struct("source", "source_id", "first_word", "matches", "words")
     by_doc = chains.join(excerpts, _EXCERPT).groupBy("doc").agg(F.collect_list(chain).alias("chains"))
     cut = per_text(partial(_cut, search), _RESULT)("text", "chains", "repeats")
@@ -99,7 +100,9 @@ def remove_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) ->
 
 
 def _seeds(search: PassageSearch, words: Words, docs: np.ndarray) -> np.ndarray:
-    return np.concatenate([_all_kmers(search.short_words, words, docs), _minimizers(search, words, docs)])
+    """Both kinds of seeds. They are joined as bytes, because NumPy would copy records field by field."""
+    short, long = _all_kmers(search.short_words, words, docs), _minimizers(search, words, docs)
+    return np.concatenate([short.view(np.uint8), long.view(np.uint8)]).view(short.dtype)
 
 
 def _all_kmers(width: int, words: Words, docs: np.ndarray) -> np.ndarray:

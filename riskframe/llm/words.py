@@ -119,12 +119,14 @@ def prefixes(words: Words, length: int) -> Hashes:
 
 
 def grams(hashes: np.ndarray, width: int) -> np.ndarray:
-    """The hash of every `width` consecutive hashes."""
-    count = max(len(hashes) - width + 1, 0)
-    combined = hashes[:count].copy()
-    for shift in range(1, width):
-        combined *= GOLDEN
-        combined += hashes[shift : shift + count]
+    """The hash of every `width` consecutive hashes: a polynomial in `GOLDEN`, built up by doubling its length."""
+    combined, done = hashes, 1
+    for bit in f"{width:b}"[1:]:
+        combined = combined[:-done] * np.uint64(pow(int(GOLDEN), done, 1 << 64)) + combined[done:]
+        done *= 2
+        if bit == "1":
+            combined = combined[:-1] * GOLDEN + hashes[done:]
+            done += 1
     return mix(combined)
 
 

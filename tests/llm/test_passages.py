@@ -4,10 +4,11 @@ from itertools import combinations, pairwise
 import pytest
 
 from riskframe.llm import passages
-from riskframe.llm.chaining import Match, collinear_chains
+from riskframe.llm.chaining import Match, collinear_chains, passage_around
 from riskframe.llm.edits import edit_distance
 from riskframe.llm.passages import remove_passages
 from riskframe.llm.queries import read_table, repeated_passages
+from riskframe.llm.staging import BATCH_OPTION
 from tests.llm.corpus import edited, keeps_clashes, levenshtein_rows, prose, table, text_of, with_clashes
 
 
@@ -123,6 +124,37 @@ def test_a_refrain_takes_a_few_rows_however_often_it_recurs(spark, monkeypatch):
     assert tables["repeats"].where("doc < 20").count() <= 2 * 19
 
 
+def test_no_alignment_is_tried_beyond_where_two_texts_have_parted():
+    compared = []
+
+    class Word(int):
+        __hash__ = int.__hash__
+
+        def __eq__(self, other):
+            compared.append(other)
+            return int(self) == int(other)
+
+    text, source = ([*map(Word, [*range(own, own + 99), *range(60), *range(own, own + 99)])] for own in (100, 200))
+    assert passage_around(text, source, Match(99, 99, 60), 50, 0.8, 12) == (99, 159, 99, 159, 0)
+    assert len(compared) <= 4
+
+
+@pytest.mark.parametrize("chosen", [None, "1k"])
+def test_seeds_travel_in_small_batches_and_the_session_keeps_its_own_limit(spark, monkeypatch, chosen):
+    session, limits = spark.newSession(), []
+    if chosen:
+        session.conf.set(BATCH_OPTION, chosen)
+
+    def record(frame, label, store=passages.stored):
+        limits.append(session.conf.get(BATCH_OPTION))
+        return store(frame, label)
+
+    monkeypatch.setattr(passages, "stored", record)
+    rows = remove_passages(table(session, enumerate([text_of(prose(0, 60))] * 2))).orderBy("doc_id").collect()
+    assert [row.n_removed_words for row in rows] == [0, 60]
+    assert limits == [chosen or "5m"] * 3 and session.conf.get(BATCH_OPTION, None) == chosen
+
+
 def test_odd_rows(spark):
     text = text_of(prose(0, 40_000))
     docs = with_clashes(table(spark, [(None, text), (5, text), (5, text), (6, None), (7, " ")]), "passages")
