@@ -12,6 +12,7 @@ from riskframe.models.linear import fit_logistic
 from riskframe.models.tuning import propose_trials
 from riskframe.plans import scoring, training
 from riskframe.plans.features import stratified_folds
+from riskframe.plans.portfolio import FULL_RELATIONAL, OPTIONAL_HISTORY, Portfolio
 from riskframe.plans.publishing import COMPARISON, MANIFEST
 from riskframe.settings import Boosting
 from riskframe.sources.csv_files import write_csv
@@ -135,6 +136,18 @@ def test_cross_validation_scores_everyone_and_reports_what_the_scores_show(spark
         assert summary == pytest.approx([np.mean(values), np.std(values)])
 
 
+def test_training_side_and_holdout_share_one_summary_of_the_history(spark, small_dir, monkeypatch):
+    plain, summarised = Portfolio(spark, small_dir), spark.sparkContext.accumulator(0)
+    expected = plain.with_features(plain.applications(), FULL_RELATIONAL)
+    (summarise,) = OPTIONAL_HISTORY["installments_payments"]
+    counted = F.udf(lambda _: summarised.add(1) is None, "boolean").asNondeterministic()("sk_id_curr")
+    monkeypatch.setitem(OPTIONAL_HISTORY, "installments_payments", (lambda rows: summarise(rows).where(counted),))
+    portfolio = Portfolio(spark, small_dir)
+    trained, held = portfolio.training_side(FULL_RELATIONAL), portfolio.holdout_rows(FULL_RELATIONAL)
+    assert_same_rows(trained.union(held.select(trained.columns)).collect(), expected.select(trained.columns).collect())
+    assert summarised.value == summarise(plain.tables.read("installments_payments")).count()
+
+
 def test_the_search_marks_its_best_trial_and_saves_it_for_the_refit(spark, small_dir, brief, tmp_path):
     outputs, options = Outputs(spark, str(tmp_path)), {"output_dir": str(tmp_path), "settings": brief}
     with pytest.raises(FileNotFoundError, match="run the search first"):
